@@ -180,7 +180,9 @@ def cross_validate(training: TrainingSet, strengths: Sequence[str] = STRENGTHS,
 def fit_binary(examples: DataFrame, is_positive: Column, margin: str, strength: float, iterations: int) -> LinearSVCModel:
     """One support vector machine over ``features``, whose ``transform`` adds only its two-sided ``margin``."""
     machine = LinearSVC(regParam=strength, maxIter=iterations, standardization=False)
-    model = machine.fit(examples.select("features", is_positive.cast("double").alias("label")))
+    # Declared as two classes, or MLlib would refuse examples that happen to lack one.
+    label = is_positive.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    model = machine.fit(examples.select("features", label))
     return model.setRawPredictionCol(margin).setPredictionCol("")
 
 

@@ -76,7 +76,9 @@ def array_of(kind: str) -> str:
     """The elements of ``value`` if it is a JSON array that holds only this kind of value, else null."""
     elements = "json_extract(value, '$[*]')"
     only = f"json_type(value) = 'ARRAY' AND len([1 FOR item IN {elements} IF json_type(item) <> '{kind}']) = 0"
-    return f"try(CASE WHEN {only} THEN {elements} END)"
+    # DuckDB forgives a comma before the closing bracket, which JSON does not allow.
+    strict = r"NOT regexp_matches(value, ',\s*\]\s*$')"
+    return f"try(CASE WHEN {only} AND {strict} THEN {elements} END)"
 
 
 def _elements(topic: str) -> str:

@@ -9,11 +9,9 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-MAX_JOBS_AT_ONCE = 9
 
-
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run the actions at once, so that the cores that one leaves idle serve another. Results keep their order."""
-    with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 9) -> list[Result]:
+    """Run the actions together, so that the cores that one leaves idle serve another. Results keep their order."""
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

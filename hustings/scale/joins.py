@@ -12,6 +12,8 @@ from hustings.scale.lineage import materialize_measured
 HOT_KEY_ROWS_SETTING = "spark.hustings.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
 MAX_HOT_KEYS = 2_000
+# Shards reach tasks by hash, so it takes several per task to load them evenly.
+SHARDS_PER_TASK = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -39,7 +41,7 @@ class HotKeys:
         counts = rows.groupBy(F.xxhash64(*on).alias("key")).count().where(F.col("count") > limit)
         self._hashes = [row.key for row in counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect()]
         self._is_hot = F.xxhash64(*on).isin(self._hashes)
-        self._shards = shuffle_partitions(spark)
+        self._shards = SHARDS_PER_TASK * shuffle_partitions(spark)
         self.join_columns = [*on, "_salt"] if self._hashes else list(on)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
