@@ -63,6 +63,7 @@ def _settings(options: argparse.Namespace) -> Settings:
         feed_start=options.feed_start,
         feed_complete=options.feed_complete,
         subscribe_at=options.subscribe_at,
+        summary_runs=(options.received_before,),
         community=options.community,
         model=options.model,
         csv=options.csv,
@@ -87,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     add("jobs", nargs="+", choices=JOBS, metavar="JOB", help="one or more of the jobs below")
     add("--input", action="append", required=True, help="a folder of input tables and topics; may be repeated")
     add("--output", required=True, help="the folder for topics, tables and checkpoints; name it again to resume")
+    add("--received-before", type=_instant, help="append summary records only for posts received before this UTC time")
     add("--community", default=DEFAULTS.community, help="whose top posts to follow (default: %(default)s)")
 
     add = parser.add_argument_group("streams").add_argument

@@ -30,8 +30,8 @@ def _matches(text: Column | str, pattern: str) -> Column:
 
 
 def _lower_each(parts: Column) -> Column:
-    """Lower-case non-empty, single-line strings. Unlike ``transform``, this stays in generated code."""
-    return F.array_remove(F.split(F.lower(F.array_join(parts, "\n")), "\n"), "")
+    """Lower-cased only after they are found, since lower-casing can turn one letter into a letter and a mark."""
+    return F.transform(parts, lambda part: F.lower(part))
 
 
 def or_empty(text: Column | str) -> Column:

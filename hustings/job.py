@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,12 @@ from hustings.operators.tagging import Watchlist
 from hustings.scale.lineage import scratch_folder
 from hustings.sources.batch_folder import BatchFolder
 from hustings.sources.files import Location
-from hustings.sources.tables import SCHEMAS, Folders, Tables, occupy_cores
+from hustings.sources.tables import SCHEMAS, Folders, Tables
 from hustings.sources.topics import FolderTopic, KafkaTopic, Topic
 from hustings.streaming.runner import TRIGGER_INTERVAL, Streams
 
 TEXT_MESSAGE = "msg_id bigint, published_at timestamp, value string"
+SECOND_WEEK = FEED_START + timedelta(weeks=1)
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,12 @@ class Settings:
     feed_complete: bool = True
     """Whether the input ends with this run, so that the newest intervals can be summarised too."""
 
-    subscribe_at: datetime = datetime(2024, 3, 11, tzinfo=timezone.utc)
+    subscribe_at: datetime = SECOND_WEEK
     """When a reader of only the latest messages first subscribes."""
 
+    summary_runs: tuple[datetime | None, ...] = (SECOND_WEEK, None, None)
+    """The runs that append summary records. Each sees the posts received before its time, or all of them."""
+
     community: str = MAIN_COMMUNITY
     """The community whose top posts are followed."""
 
@@ -93,18 +97,22 @@ class Job:
         """The stored submissions that mention anyone."""
         return self.watchlist.relevant(self.posts())
 
+    def arriving(self, table: str) -> DataFrame:
+        """A table's present and future rows as a stream."""
+        return self.tables.stream(table, self.settings.files_per_batch)
+
     def arriving_posts(self, table: str = "submissions") -> DataFrame:
         """Submissions or readings as a stream, with their ``line``."""
-        arriving = self.tables.stream(table, self.settings.files_per_batch)
-        return with_line(occupy_cores(arriving, self.tables.locate(table)))
+        return with_line(self.tables.stream_for_text_work(table, self.settings.files_per_batch))
 
     def live_feed(self) -> DataFrame:
         """The stream of submissions created since the feed was opened."""
         return new_posts(self.arriving_posts(), self.settings.feed_start)
 
     def input_topic(self, name: str) -> Topic:
-        if self.settings.brokers:
-            return KafkaTopic(self.spark, self.settings.brokers, name, SCHEMAS[name])
+        """A topic to read. A following job that is given none waits for another job to publish it in the output."""
+        if self.settings.brokers or (self.settings.follow and not self.tables.has(name)):
+            return self.output_topic(name)
         return FolderTopic(self.tables.locate(name), SCHEMAS[name], self.settings.files_per_batch)
 
     def messages(self, name: str) -> DataFrame:

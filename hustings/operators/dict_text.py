@@ -35,7 +35,8 @@ def recover_posts(messages: DataFrame) -> DataFrame:
 
     converted = F.from_json(as_json(F.when(F.col("_direct").isNull(), value)), payloads.HOT_POST)
     posts = with_computed(with_computed(messages, "_direct", direct), "_post", F.coalesce("_direct", converted))
-    return with_integer_figures(posts.select(*messages.columns, F.col("_post").isNotNull().alias("recovered"), "_post.*"))
+    recovered = F.col("_post").isNotNull().alias("recovered")
+    return with_integer_figures(posts.select(*messages.columns, recovered, "_post.*"))
 
 
 def dict_text_to_json(text: str) -> str | None:
@@ -45,7 +46,8 @@ def dict_text_to_json(text: str) -> str | None:
         literal = ast.parse(source, mode="eval").body
         if not isinstance(literal, ast.Dict):
             return None
-        return json.dumps({_scalar(key, source): _scalar(item, source) for key, item in zip(literal.keys, literal.values)})
+        items = zip(literal.keys, literal.values)
+        return json.dumps({_scalar(key, source): _scalar(value, source) for key, value in items})
     except (SyntaxError, ValueError, RecursionError, MemoryError):
         return None
 

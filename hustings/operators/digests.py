@@ -3,14 +3,11 @@
 import logging
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.times import MINUTE, floor_time, utc_date
-from hustings.scale.lineage import materialize, materialize_measured
-from hustings.scale.ordering import first_of_each, running_sum, scan
+from hustings.scale.ordering import first_of_each
 
 log = logging.getLogger(__name__)
 
@@ -22,10 +19,6 @@ POSTING_ORDER = ("created_at", "post_id", "received_at")
 PROMPT_MARKER = "Paragraphs to summarise"
 MAX_TEMPLATE_BYTES = 4 * 1024 * 1024
 
-PIECE_LENGTH = 4_000
-# Long intervals are cut into pieces block by block; a block holds about this many pieces' worth of text.
-PIECES_PER_BLOCK = 2_000
-
 
 def in_intervals(lines: DataFrame, time: str, seconds: int = INTERVAL) -> DataFrame:
     """Add ``window_start``, the start of the interval that holds each line's ``time``."""
@@ -45,7 +38,7 @@ def gather(lines: DataFrame, order: Sequence[str]) -> DataFrame:
         F.count("line").alias("n_posts"),
         F.count_if(~has_line).alias("n_skipped"),
         F.get(sorted_lines, 0).alias("first_line"),
-        _each_ended(sorted_lines).alias("text"),
+        each_ended(sorted_lines).alias("text"),
     )
     return seconds.groupBy("window_start").agg(
         F.sum("n_posts").alias("n_posts"),
@@ -94,88 +87,6 @@ def build_prompts(digests: DataFrame, openings: dict[int, str]) -> DataFrame:
     return opened.select("template_id", "window_start", F.concat("opening", "text").alias("prompt"))
 
 
-def split_into_pieces(
-    lines: DataFrame, order: Sequence[str], limit: int = PIECE_LENGTH, pieces_per_block: int = PIECES_PER_BLOCK
-) -> DataFrame:
-    """Cut each interval's text into consecutive pieces of at most ``limit`` characters, filling each before the next.
-
-    A line is never cut, so a longer one stands alone. Filling is sequential, but all that a block of lines needs to
-    know of its past is how full the open piece is. So every block works out, side by side, where each possible
-    first cut would lead. A walk over these small tables gives each block its true start, and the blocks then
-    number their pieces side by side again. No task sees more than one block of an interval's text.
-    """
-    sized = materialize(lines.select("window_start", *order, "line", (F.char_length("line") + 1).alias("length")))
-    placed = scan(sized, ["window_start"], order, {"end": running_sum("length")})
-    in_order = F.sort_array(F.collect_list(F.struct("end", "length", "line"))).alias("lines")
-    block = F.floor((F.col("end") - F.col("length")) / (limit * pieces_per_block)).alias("block")
-    blocks, layout = materialize_measured(placed.groupBy("window_start", block).agg(in_order), last=F.max("block"))
-    if layout["last"]:
-        blocks = blocks.join(_block_starts(blocks, limit), ["window_start", "block"])
-    else:
-        blocks = blocks.withColumns({"fill": F.lit(limit), "pieces_before": F.lit(0)})
-
-    @F.pandas_udf("array<int>")
-    def pieces_begun(lengths: pd.Series, fills: pd.Series) -> pd.Series:
-        return pd.Series([_pieces_begun(block, fill, limit) for block, fill in zip(lengths, fills)], dtype=object)
-
-    numbered = blocks.withColumn("begun", pieces_begun("lines.length", "fill"))
-    numbered = numbered.select("window_start", "pieces_before", F.inline(F.arrays_zip("lines", "begun")))
-    piece_no = (F.col("pieces_before") + F.col("begun")).cast("int").alias("piece_no")
-    return numbered.groupBy("window_start", piece_no).agg(
-        F.count("*").alias("n_posts"), _each_ended(F.sort_array(F.collect_list("lines"))["line"]).alias("text")
-    )
-
-
-def _each_ended(lines: Column) -> Column:
+def each_ended(lines: Column) -> Column:
+    """An array of lines as one text in which each is followed by a line feed."""
     return F.array_join(F.array_append(lines, ""), "\n")
-
-
-def _block_starts(blocks: DataFrame, limit: int) -> DataFrame:
-    """For each block, the ``fill`` of the piece that is open when it starts, and the ``pieces_before`` it."""
-
-    @F.pandas_udf("array<bigint>")
-    def outcomes(lengths: pd.Series) -> pd.Series:
-        return lengths.map(lambda block: _outcomes(block, limit).ravel())
-
-    def walk(interval: pd.DataFrame) -> pd.DataFrame:
-        interval = interval.sort_values("block")
-        starts, fill, pieces = [], limit, 0
-        for table in interval["outcomes"]:
-            starts.append((fill, pieces))
-            ends, fills_after, pieces_begun = table.reshape(3, -1)
-            cut = np.searchsorted(ends, limit - fill, side="right")
-            fill, pieces = (fill + ends[-1], pieces) if cut == len(ends) else (fills_after[cut], pieces + pieces_begun[cut])
-        return interval[["start", "block"]].assign(fill=[start[0] for start in starts], pieces_before=[start[1] for start in starts])
-
-    tables = blocks.select(F.unix_micros("window_start").alias("start"), "block", outcomes("lines.length").alias("outcomes"))
-    starts = tables.groupBy("start").applyInPandas(walk, "start bigint, block bigint, fill bigint, pieces_before bigint")
-    return starts.withColumn("window_start", F.timestamp_micros("start")).drop("start")
-
-
-def _next_cuts(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each line ends, and which line would begin the next piece if this line began one."""
-    ends = np.cumsum(lengths, dtype=np.int64)
-    overflowing = np.searchsorted(ends, ends - lengths + limit, side="right")
-    return ends, np.maximum(overflowing, np.arange(1, len(ends) + 1))
-
-
-def _outcomes(lengths: np.ndarray, limit: int) -> np.ndarray:
-    """For each line that could be a block's first cut: its end, the last piece's fill, and the pieces begun."""
-    ends, following = _next_cuts(lengths, limit)
-    last_cut = np.flatnonzero(ends - lengths <= limit)
-    begun = np.ones(len(last_cut), dtype=np.int64)
-    while (goes_on := following[last_cut] < len(ends)).any():
-        last_cut = np.where(goes_on, following[last_cut], last_cut)
-        begun += goes_on
-    return np.stack([ends[: len(begun)], ends[-1] - (ends - lengths)[last_cut], begun])
-
-
-def _pieces_begun(lengths: np.ndarray, fill: int, limit: int) -> np.ndarray:
-    """For each line of a block, how many pieces the block has begun up to and including that line."""
-    ends, following = _next_cuts(lengths, limit)
-    begins = np.zeros(len(ends), dtype=np.int32)
-    cut = np.searchsorted(ends, limit - fill, side="right")
-    while cut < len(ends):
-        begins[cut] = 1
-        cut = following[cut]
-    return np.cumsum(begins, dtype=np.int32)

@@ -90,7 +90,8 @@ def gains_per_fetch(readings: DataFrame, watchlist: Watchlist) -> DataFrame:
     distinct = tagged_readings(readings, watchlist).distinct()
     compared = scan(distinct, ["post_id"], ["fetched_at"], last_known, inclusive=False)
     gains = [
-        total(F.col(figure) - F.coalesce(F.col(gain)["figure"], F.lit(0))).alias(gain) for gain, figure in figures.items()
+        total(F.col(figure) - F.coalesce(F.col(gain)["figure"], F.lit(0))).alias(gain)
+        for gain, figure in figures.items()
     ]
     return explode_tags(compared).groupBy("entity", "fetched_at").agg(F.count("*").alias("posts"), *gains)
 

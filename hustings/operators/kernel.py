@@ -5,7 +5,6 @@ Every text is mapped to its whitened similarities to the landmarks, and linear m
 texts. The work grows linearly with the corpus, and no two texts are ever compared unless one is a landmark.
 """
 
-from collections.abc import Sequence
 from functools import partial
 from itertools import combinations
 from typing import NamedTuple
@@ -20,9 +19,8 @@ from hustings.functions.evaluation import with_computed
 from hustings.functions.labels import CLASSES, best_class
 from hustings.functions.text import terms
 from hustings.operators.sentiment import TrainingSet, fit_binary
-from hustings.operators.vocabulary import count_arrays
+from hustings.operators.vocabulary import TermTable
 from hustings.scale.concurrency import side_by_side
-from hustings.scale.joins import Lookup
 from hustings.scale.lineage import materialize, materialize_measured
 
 LANDMARKS = 768
@@ -33,36 +31,37 @@ CONTESTS = list(combinations(CLASSES, 2))
 
 _TEXTS_AT_ONCE = 256
 _VOCABULARY_SCHEMA = "term string, term_id bigint"
-_LANDMARK_SCHEMA = "indices array<int>, values array<double>, weights array<double>"
+_LANDMARK_SCHEMA = "counts array<struct<index: int, n: int>>, weights array<double>"
 _SETTINGS_SCHEMA = "width bigint, gamma double, intercepts array<double>"
 
 
 class KernelModel:
     """Landmark texts with a weight in each contest between two classes. The class with the most wins is predicted."""
 
-    def __init__(self, vocabulary: Lookup, landmarks: pa.Table, settings: Row):
+    def __init__(self, vocabulary: TermTable, landmarks: pa.Table, settings: Row):
         self._vocabulary = vocabulary
         self._landmarks = landmarks
         self._settings = settings
 
     @classmethod
     def train(cls, training: TrainingSet, landmarks: int = LANDMARKS, cost: float = 1.0) -> "KernelModel":
-        """Fit with the usual defaults of a kernel machine: a ``cost`` of 1, and gamma scaled to the counts' variance."""
+        """Fit with a kernel machine's usual defaults: a ``cost`` of 1, and gamma scaled to the counts' variance."""
         if not training.size:
             raise ValueError("there are no labelled texts to train on")
         counts, sums = materialize_measured(
             training.counts,
-            values=F.sum(F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value)),
-            squares=F.sum(F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value * value)),
+            values=F.sum(F.aggregate("counts.n", F.lit(0.0), lambda so_far, n: so_far + n)),
+            squares=F.sum(F.aggregate("counts.n", F.lit(0.0), lambda so_far, n: so_far + n**2)),
         )
         spread = sums["squares"] / training.size - (sums["values"] / training.size) ** 2 / training.width
         gamma = 1 / spread if spread > 0 else 1.0
 
-        eligible = counts.where(F.size("indices") <= MAX_LANDMARK_TERMS).select("indices", "values").distinct()
-        chosen = eligible.orderBy(F.xxhash64("indices", "values")).limit(landmarks).toArrow()
+        eligible = counts.where(F.size("counts") <= MAX_LANDMARK_TERMS).select("counts").distinct()
+        chosen = eligible.orderBy(F.xxhash64("counts")).limit(landmarks).toArrow()
         if not chosen.num_rows:
             raise ValueError(f"a landmark needs a text with at most {MAX_LANDMARK_TERMS} distinct terms")
-        whitening = _inverse_root(_similarities(_as_counts(chosen), _as_counts(chosen), gamma))
+        landmark_counts = _as_counts(chosen["counts"].combine_chunks())
+        whitening = _inverse_root(_similarities(landmark_counts, landmark_counts, gamma))
         spark = counts.sparkSession
         mapped = _projected(spark, chosen, gamma, whitening)
         examples = materialize(counts.select("actual", array_to_vector(mapped).alias("features")))
@@ -83,7 +82,7 @@ class KernelModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KernelModel":
         return cls(
-            Lookup(spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary"), ["term"]),
+            TermTable(spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")),
             spark.read.schema(_LANDMARK_SCHEMA).parquet(f"{path}/landmarks").toArrow(),
             spark.read.schema(_SETTINGS_SCHEMA).parquet(f"{path}/settings").first(),
         )
@@ -91,12 +90,13 @@ class KernelModel:
     def save(self, path: str) -> None:
         spark = self._vocabulary.table.sparkSession
         self._vocabulary.table.select("term", "term_id").write.parquet(f"{path}/vocabulary")
-        for name, table in (("landmarks", self._landmarks), ("settings", pa.Table.from_pylist([self._settings.asDict()]))):
+        settings = pa.Table.from_pylist([self._settings.asDict()])
+        for name, table in {"landmarks": self._landmarks, "settings": settings}.items():
             spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/{name}")
 
-    def classify(self, rows: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
-        """The ``keys``, which must tell the rows apart, and the ``predicted`` class."""
-        counts = count_arrays(rows.withColumn("terms", terms(text)), keys, self._vocabulary, self._settings.width)
+    def classify(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """Add the ``predicted`` class."""
+        counts = self._vocabulary.add_counts(rows.withColumn("terms", terms(text)), self._settings.width)
         weights = np.array(self._landmarks["weights"].to_pylist())
         margins = _projected(rows.sparkSession, self._landmarks, self._settings.gamma, weights)
         wins = {name: F.lit(0) for name in CLASSES}
@@ -104,7 +104,7 @@ class KernelModel:
             first_wins = (F.col("margins")[place] + self._settings.intercepts[place] > 0).cast("int")
             wins[first] += first_wins
             wins[second] += 1 - first_wins
-        return with_computed(counts, "margins", margins).select(*keys, best_class(wins).alias("predicted"))
+        return with_computed(counts, "margins", margins).select(*rows.columns, best_class(wins).alias("predicted"))
 
 
 class _Counts(NamedTuple):
@@ -125,10 +125,10 @@ class _Counts(NamedTuple):
         return np.bincount(self.owners, self.values**2, self.texts)
 
 
-def _as_counts(texts: pa.Table) -> _Counts:
-    indices, values = texts["indices"].combine_chunks(), texts["values"].combine_chunks()
-    owners = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
-    return _Counts(len(indices), owners, indices.flatten().to_numpy(), values.flatten().to_numpy())
+def _as_counts(texts: pa.Array) -> _Counts:
+    indices, values = texts.flatten().flatten()
+    owners = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
+    return _Counts(len(texts), owners, indices.to_numpy(), values.to_numpy().astype(float))
 
 
 def _similarities(texts: _Counts, landmarks: _Counts, gamma: float) -> np.ndarray:
@@ -146,16 +146,15 @@ def _inverse_root(similarities: np.ndarray) -> np.ndarray:
 
 def _projected(spark: SparkSession, landmarks: pa.Table, gamma: float, projection: np.ndarray) -> Column:
     """Each row's similarities to the landmarks, multiplied by ``projection``."""
-    shared = spark.sparkContext.broadcast((tuple(_as_counts(landmarks)), projection))
+    shared = spark.sparkContext.broadcast((tuple(_as_counts(landmarks["counts"].combine_chunks())), projection))
 
     @F.arrow_udf("array<double>")
-    def project(indices: pa.Array, values: pa.Array) -> pa.Array:
+    def project(texts: pa.Array) -> pa.Array:
         landmark_counts, matrix = _Counts(*shared.value[0]), shared.value[1]
-        texts = pa.table({"indices": indices, "values": values})
         result = np.empty((len(texts), matrix.shape[1]))
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
             part = slice(start, start + _TEXTS_AT_ONCE)
             result[part] = _similarities(_as_counts(texts[part]), landmark_counts, gamma) @ matrix
         return pa.ListArray.from_arrays(np.arange(len(result) + 1, dtype=np.int32) * matrix.shape[1], result.ravel())
 
-    return project("indices", "values")
+    return project("counts")

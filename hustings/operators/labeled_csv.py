@@ -34,7 +34,8 @@ def labeled_records(files: DataFrame, text_column: str = TEXT_COLUMN, label_colu
     repeated headers are dropped, and an empty or missing field is null.
     """
     usable = check_headers(files, text_column, label_column).where(F.size("missing") == 0)
-    records = usable.select("file_id", "header", F.explode(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("record"))
+    record = F.explode(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("record")
+    records = usable.select("file_id", "header", record)
     records = with_computed(records.where(F.col("record") != ""), "fields", _fields(F.col("record")))
 
     def field(name: str) -> Column:
@@ -50,6 +51,7 @@ def labeled_records(files: DataFrame, text_column: str = TEXT_COLUMN, label_colu
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inside = F.replace(F.regexp_extract(field, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, rf"\A{_QUOTED}", ""))).otherwise(field)
+        after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)

@@ -13,7 +13,7 @@ from hustings.scale.lineage import materialize, materialize_measured
 from hustings.scale.ordering import order_statistics
 
 AUTHORITY_ITERATIONS = 20
-ITERATIONS_PER_CHECKPOINT = 4
+ITERATIONS_PER_CHECKPOINT = 2
 
 
 def with_domain(rows: DataFrame) -> DataFrame:
@@ -44,10 +44,9 @@ def with_domain_totals(counts: DataFrame) -> DataFrame:
 def domain_lean(mentions: DataFrame, min_posts: int = 3) -> DataFrame:
     """How much more than usual each person's posts link a site, and the exact median score of those posts."""
     keys = ["entity", "domain"]
-    scores, size = materialize_measured(
-        with_domain(mentions).where(F.col("domain").isNotNull()).groupBy(*keys, "score").agg(F.count("*").alias("posts")),
-        posts=F.sum("posts"),
-    )
+    linking = with_domain(mentions).where(F.col("domain").isNotNull())
+    scores = linking.groupBy(*keys, "score").agg(F.count("*").alias("posts"))
+    scores, size = materialize_measured(scores, posts=F.sum("posts"))
     middle = {"lower": lambda n: F.ceil(n / 2), "upper": lambda n: F.floor(n / 2) + 1}
     medians = order_statistics(scores, keys, "score", "posts", middle)
     per_entity = Lookup(scores.groupBy("entity").agg(F.sum("posts").alias("entity_posts")), ["entity"])
@@ -89,11 +88,9 @@ def resolve_crossposts(posts: DataFrame) -> DataFrame:
     posts = materialize(posts.select("post_id", "parent_id", link_domain("url").alias("domain")))
     chains = find_roots(posts.select(F.col("post_id").alias("node"), F.col("parent_id").alias("parent")))
     originals = posts.where(F.col("parent_id").isNull()).select(F.col("post_id").alias("root"), "domain")
-    return (
-        Lookup(originals, ["root"])
-        .attach(chains, "left")
-        .select(F.col("node").alias("post_id"), "status", F.col("root").alias("root_id"), F.col("depth").cast("int"), "domain")
-    )
+    credited = Lookup(originals, ["root"]).attach(chains, "left")
+    credited = credited.withColumnsRenamed({"node": "post_id", "root": "root_id"})
+    return credited.select("post_id", "status", "root_id", F.col("depth").cast("int"), "domain")
 
 
 def story_threads(posts: DataFrame) -> DataFrame:
@@ -136,7 +133,9 @@ def domain_authority(posts: DataFrame, iterations: int = AUTHORITY_ITERATIONS) -
 
     def report(kind: str, scores: DataFrame) -> DataFrame:
         degrees = links.groupBy(F.col(kind).alias("node")).agg(F.count("*").alias("edges"))
-        return degrees.join(scores, "node").select(F.lit(kind).alias("kind"), F.col("node").alias("name"), "edges", "score")
+        return degrees.join(scores, "node").select(
+            F.lit(kind).alias("kind"), F.col("node").alias("name"), "edges", "score"
+        )
 
     communities = links.select(F.col("community").alias("node"), F.lit(1.0).alias("score")).distinct()
     with edges("community", "domain") as outward, edges("domain", "community") as back:

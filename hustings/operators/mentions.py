@@ -39,7 +39,7 @@ def mention_counts(posts: DataFrame, watchlist: Watchlist) -> DataFrame:
     ``posts`` mention them and ``occurrences`` is how often their exact name stands in those posts.
     ``payload_count`` is what a search of the tagged envelopes would find, where every tag repeats its whole line.
     """
-    hits = watchlist.mentions(posts).select("entity", F.size("tags").alias("n_tags"), occurrences("line", "entity").alias("hits"))
+    hits = watchlist.mentions(posts).withColumns({"n_tags": F.size("tags"), "hits": occurrences("line", "entity")})
     counts = hits.groupBy("entity").agg(
         F.count("*").alias("posts"),
         F.sum("hits").alias("occurrences"),
@@ -112,7 +112,9 @@ def co_mentions(posts: DataFrame, watchlist: Watchlist) -> DataFrame:
     return pairs.withColumn("overlap", overlap).where(F.col("entity_a") < F.col("entity_b"))
 
 
-def mention_spikes(posts: DataFrame, watchlist: Watchlist, hours: int = 24, factor: int = 3, floor: int = 3) -> DataFrame:
+def mention_spikes(
+    posts: DataFrame, watchlist: Watchlist, hours: int = 24, factor: int = 3, floor: int = 3
+) -> DataFrame:
     """Hours with at least ``floor`` mentions and over ``factor`` times the mean of the ``hours`` before.
 
     The first ``hours`` of the table have no full baseline and are never spikes.

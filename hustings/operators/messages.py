@@ -51,7 +51,8 @@ def unpack_lines(messages: DataFrame) -> DataFrame:
 
 def unpack_post_strings(messages: DataFrame) -> DataFrame:
     """One row per tagged post, with its five fields as they were sent."""
-    return _unpack(messages, payloads.TAGGED_POST, [F.col("element.post_data")[name].alias(name) for name in POST_FIELDS])
+    fields = [F.col("element.post_data")[name].alias(name) for name in POST_FIELDS]
+    return _unpack(messages, payloads.TAGGED_POST, fields)
 
 
 def unpack_posts(messages: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def message_part(size: Column, bytes_so_far: Column, max_bytes: int) -> Column:
 
 def _pack(rows: DataFrame, element: Column, sources: Sequence[str], max_bytes: int) -> DataFrame:
     """Cut each input partition into messages, so no task gathers more than one message's worth of elements."""
-    elements = rows.select(F.spark_partition_id().alias("slice"), F.struct(*sources).alias("source"), element.alias("json"))
+    elements = rows.select(F.spark_partition_id(), F.struct(*sources), element).toDF("slice", "source", "json")
     size = F.octet_length("json") + 1
     so_far = Window.partitionBy("slice").orderBy("source").rowsBetween(Window.unboundedPreceding, 0)
     parts = elements.withColumn("part", message_part(size, F.sum(size).over(so_far), max_bytes))

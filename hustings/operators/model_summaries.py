@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.digests import ARRIVAL_ORDER, PROMPT_MARKER, gather, split_into_pieces
+from hustings.operators.digests import ARRIVAL_ORDER, PROMPT_MARKER, gather
+from hustings.operators.pieces import split_into_pieces
 from hustings.scale.joins import Lookup
 from hustings.scale.lineage import materialize, materialize_measured
 

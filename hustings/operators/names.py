@@ -37,7 +37,8 @@ def list_names(lines: DataFrame, load_recogniser: Callable[[], Recogniser] | Non
 
 def rising_untracked_names(lines: DataFrame, watchlist: Watchlist, k: int = 10) -> DataFrame:
     """Each day's names of two or more words that gained the most messages on the day before and are not tracked."""
-    named = lines.select(utc_date("published_at").alias("msg_date"), F.explode(F.array_distinct(name_phrases("line"))).alias("phrase"))
+    phrase = F.explode(F.array_distinct(name_phrases("line"))).alias("phrase")
+    named = lines.select(utc_date("published_at").alias("msg_date"), phrase)
     daily = named.where(F.col("phrase").contains(" ")).groupBy("msg_date", "phrase").agg(F.count("*").alias("messages"))
     untracked = watchlist.tag(daily, "phrase").where(F.size("tags") == 0)
     day_before = Window.partitionBy("phrase").orderBy(F.unix_date("msg_date")).rangeBetween(-1, -1)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hustings.functions.times import DAY, HOUR, utc_date
 from hustings.operators.posts import created_within, latest_deliveries, recent_posts
-from hustings.scale.ordering import first_of_each, top_k
+from hustings.scale.joins import Lookup
+from hustings.scale.ordering import first_of_each, time_span, top_k
 
 LIST_LENGTH = 10
 MAIN_COMMUNITY = "politics"
@@ -17,16 +18,22 @@ def best_first(score: str = "score") -> list[Column]:
     return [F.desc_nulls_last(score), F.asc("post_id")]
 
 
-def top_per_fetch(readings: DataFrame, community: str | None = MAIN_COMMUNITY, k: int = LIST_LENGTH) -> DataFrame:
-    """At every fetch, the top posts of the past day in one community, or in each. Repeated readings count once."""
-    candidates = recent_posts(readings, community, DAY, F.col("fetched_at")).distinct()
-    return top_k(candidates, ["community", "fetched_at"], best_first(), k)
+def top_lists(readings: DataFrame, community: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
+    """At every fetch, the ids of the past day's top posts in one community, or in each. Repeats count once."""
+    candidates = recent_posts(readings, community, DAY, F.col("fetched_at"))
+    candidates = candidates.select("community", "fetched_at", "post_id", "score").distinct()
+    return top_k(candidates, ["community", "fetched_at"], best_first(), k).drop("score")
+
+
+def top_per_fetch(readings: DataFrame, community: str = MAIN_COMMUNITY, k: int = LIST_LENGTH) -> DataFrame:
+    """The whole readings of a community's ``top_lists``. Only the winners' texts are ever shuffled."""
+    winners = Lookup(top_lists(readings, community, k).drop("community"), ["fetched_at", "post_id"])
+    return winners.attach(readings.where(F.col("community") == community)).distinct()
 
 
 def top_list_tenure(readings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """How often, how high and from when to when each post stood in its community's top list."""
-    lists = top_per_fetch(readings.select("community", "post_id", "created_at", "fetched_at", "score"), None, k)
-    return lists.groupBy("community", "post_id").agg(
+    return top_lists(readings, k=k).groupBy("community", "post_id").agg(
         F.count("*").cast("int").alias("times_listed"),
         F.min("position").alias("best_position"),
         F.min("fetched_at").alias("first_listed_at"),
@@ -52,8 +59,7 @@ def top_per_community_day(submissions: DataFrame, k: int = LIST_LENGTH) -> DataF
 def top_by_period(submissions: DataFrame, community: str = MAIN_COMMUNITY, k: int = LIST_LENGTH) -> DataFrame:
     """The top posts of the hour, day and week up to the newest post, in ``community`` and in the whole forum."""
     posts = latest_deliveries(submissions)
-    newest = posts.agg(F.max(F.unix_micros("created_at"))).first()[0]
-    as_of = F.timestamp_micros(F.lit(newest).cast("bigint"))
+    _, as_of = time_span(posts, "created_at")
     periods = [F.when(created_within(seconds, as_of), name) for name, seconds in PERIODS.items()]
     scopes = [F.when(F.col("community") == community, community), F.lit("all")]
     listed = (

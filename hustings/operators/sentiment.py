@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from hustings.functions.labels import CLASSES, best_class, sentiment_class
 from hustings.functions.text import terms
-from hustings.operators.vocabulary import TermWeights, build_vocabulary, count_arrays, sparse_vector
+from hustings.operators.vocabulary import TermTable, build_vocabulary, sparse_vector
 from hustings.scale.concurrency import side_by_side
-from hustings.scale.joins import Lookup
 from hustings.scale.lineage import materialize, materialize_measured
 from hustings.scale.ordering import top_k
 
@@ -47,24 +46,17 @@ class TrainingSet:
     """
 
     def __init__(self, labeled: DataFrame, keep: Sequence[str] = (), max_features: int = MAX_FEATURES):
-        documents, size = materialize_measured(
-            labeled.select(
-                F.monotonically_increasing_id().alias("example"),
-                *keep,
-                sentiment_class("sentiment").alias("actual"),
-                terms("text").alias("terms"),
-            ),
-            texts=F.count("*"),
-        )
+        documents = labeled.select(*keep, sentiment_class("sentiment").alias("actual"), terms("text").alias("terms"))
+        documents, size = materialize_measured(documents, texts=F.count("*"))
         self.size: int = size["texts"]
-        self.vocabulary = Lookup(build_vocabulary(documents).drop("occurrences"), ["term"])
-        self.width = max(1, min(self.vocabulary.row_count, max_features))
-        self.counts = count_arrays(documents, ["example", *keep, "actual"], self.vocabulary, self.width)
+        self.vocabulary = TermTable(build_vocabulary(documents).drop("occurrences"))
+        self.width = max(1, min(self.vocabulary.size, max_features))
+        self.counts = self.vocabulary.add_counts(documents, self.width).drop("terms")
 
     @cached_property
     def examples(self) -> DataFrame:
         """The counts as ``features`` vectors, computed once."""
-        return materialize(self.counts.withColumn("features", sparse_vector(self.width)).drop("indices", "values"))
+        return materialize(self.counts.withColumn("features", sparse_vector(self.width)).drop("counts"))
 
 
 class SentimentModel:
@@ -101,9 +93,9 @@ class SentimentModel:
         return self
 
     def classify(self, rows: DataFrame, text: str = "line") -> DataFrame:
-        """Add ``known_terms``, a ``score_`` column per class and the best class as ``sentiment``. Null text is empty."""
+        """Add ``known_terms``, a ``score_`` column per class and the best class as ``sentiment``."""
         weights, intercepts = self._scorer
-        summed = weights.add_sums(rows.withColumn("terms", terms(text))).drop("terms")
+        summed = weights.add_sums(rows.withColumn("terms", terms(text)), *_SCORES).drop("terms")
         scored = summed.withColumns({score: F.col(score) + intercepts[name] for name, score in zip(CLASSES, _SCORES)})
         return scored.withColumn("sentiment", best_class({name: F.col(score) for name, score in zip(CLASSES, _SCORES)}))
 
@@ -111,12 +103,13 @@ class SentimentModel:
         """The common terms that push hardest towards each class."""
         common = self.table.where((F.col("term") != _INTERCEPT) & (F.col("texts") >= min_texts))
         weights = common.unpivot("term", list(CLASSES), "sentiment", "weight")
-        return top_k(weights, ["sentiment"], [F.desc("weight"), "term"], k).select("sentiment", "position", "term", "weight")
+        ranked = top_k(weights, ["sentiment"], [F.desc("weight"), "term"], k)
+        return ranked.select("sentiment", "position", "term", "weight")
 
     @cached_property
-    def _scorer(self) -> tuple[TermWeights, dict[str, float]]:
+    def _scorer(self) -> tuple[TermTable, dict[str, float]]:
         is_intercept = F.col("term") == _INTERCEPT
-        weights = TermWeights(self.table.where(~is_intercept).select("term", *CLASSES).toDF("term", *_SCORES))
+        weights = TermTable(self.table.where(~is_intercept).select("term", *CLASSES).toDF("term", *_SCORES))
         return weights, self.table.where(is_intercept).collect()[0].asDict()
 
 
@@ -168,7 +161,7 @@ def cross_validate(training: TrainingSet, strengths: Sequence[str] = STRENGTHS,
     spark = examples.sparkSession
     correct = side_by_side(spark, [partial(count_correct, *trial) for trial in trials])
     results = [
-        {"strength": strength, "fold": fold, "n_train": training.size - sizes[fold], "n_test": sizes[fold], "correct": hits}
+        dict(strength=strength, fold=fold, n_train=training.size - sizes[fold], n_test=sizes[fold], correct=hits)
         for (strength, fold), hits in zip(trials, correct)
     ]
     overall = {each: sum(result["correct"] for result in results if result["strength"] == each) for each in strengths}
@@ -177,7 +170,9 @@ def cross_validate(training: TrainingSet, strengths: Sequence[str] = STRENGTHS,
     return table.withColumns({"fold": F.col("fold").cast("int"), "chosen": F.col("strength") == best})
 
 
-def fit_binary(examples: DataFrame, is_positive: Column, margin: str, strength: float, iterations: int) -> LinearSVCModel:
+def fit_binary(
+    examples: DataFrame, is_positive: Column, margin: str, strength: float, iterations: int
+) -> LinearSVCModel:
     """One support vector machine over ``features``, whose ``transform`` adds only its two-sided ``margin``."""
     machine = LinearSVC(regParam=strength, maxIter=iterations, standardization=False)
     # Declared as two classes, or MLlib would refuse examples that happen to lack one.

@@ -55,7 +55,8 @@ def engagement_quantiles(mentions: DataFrame) -> DataFrame:
 def as_domain_counters(mentions: DataFrame) -> DataFrame:
     """Two counts of 1 for each linking mention: one for its site, and one under a null site for the person's total."""
     linking = with_domain(mentions).where(F.col("domain").isNotNull())
-    return linking.select("entity", F.explode(F.array("domain", F.lit(None))).alias("domain"), F.lit(1).alias("estimate"))
+    counter = F.explode(F.array("domain", F.lit(None))).alias("domain")
+    return linking.select("entity", counter, F.lit(1).alias("estimate"))
 
 
 def merge_domain_counters(counters: DataFrame, capacity: int = HEAVY_COUNTERS) -> DataFrame:

@@ -36,6 +36,11 @@ def pack_domains(counts: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> DataF
     return _pack(counts, record, (), domain_order(), max_bytes)
 
 
+def only_snapshots(messages: DataFrame) -> DataFrame:
+    """The messages that are a complete, non-empty array of strings; their records are not parsed."""
+    return messages.where(F.array_size(payloads.json_strings("value")) > 0)
+
+
 def unpack_engagement(messages: DataFrame) -> DataFrame:
     """One row per record of each engagement snapshot. A broken record keeps its ``position`` and has null fields."""
     return _unpack(messages, payloads.ENGAGEMENT_RECORD).toDF(*IDENTITY, "position", "entity", "upvotes", "comments")

@@ -14,7 +14,7 @@ from hustings.scale.ordering import top_k
 
 SUMMARY_SENTENCES = 3
 CENTRALITY_ITERATIONS = 10
-ITERATIONS_PER_CHECKPOINT = 4
+ITERATIONS_PER_CHECKPOINT = 2
 DAMPING = 0.85
 
 
@@ -26,9 +26,11 @@ def rank_sentences(lines: DataFrame, k: int = SUMMARY_SENTENCES) -> DataFrame:
     """
     said = lines.select("window_start", F.explode(sentences("line")).alias("sentence"))
     distinct = said.groupBy("window_start", "sentence").agg(F.count("*").alias("copies"))
-    distinct = materialize(distinct.withColumns({"id": F.monotonically_increasing_id(), "words": content_words("sentence")}))
+    described = {"id": F.monotonically_increasing_id(), "words": content_words("sentence")}
+    distinct = materialize(distinct.withColumns(described))
     uses = distinct.select("window_start", "copies", F.explode("words").alias("word"))
-    weights = Lookup(uses.groupBy("window_start", "word").agg(F.sum("copies").alias("weight")), ["window_start", "word"])
+    in_interval = ["window_start", "word"]
+    weights = Lookup(uses.groupBy(*in_interval).agg(F.sum("copies").alias("weight")), in_interval)
     covered = distinct.select("window_start", "id", F.explode(F.array_distinct("words")).alias("word"))
     scores = weights.attach(covered).groupBy("id").agg(F.sum("weight").alias("score"))
     scored = distinct.select("id", "window_start", "sentence").join(scores, "id", "left").fillna(0, ["score"])

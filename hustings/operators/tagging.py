@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.evaluation import with_computed
@@ -88,8 +88,8 @@ class Watchlist:
 
     def with_position(self, rows: DataFrame, order: Sequence[str], rows_each: int = 1) -> DataFrame:
         """Number a table from 1 that has at most ``rows_each`` rows per tracked person, and so fits one task."""
-        listed = rows.orderBy(*order).limit(len(self.entities) * rows_each)
-        return listed.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+        listed = rows.orderBy(*order).limit(len(self.entities) * rows_each).coalesce(1)
+        return listed.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def explode_tags(rows: DataFrame) -> DataFrame:
@@ -104,8 +104,9 @@ def _matches(keywords: Sequence[str], whole_word: bool) -> Column:
     found = reduce(operator.or_, [lowered.contains(word) for word in shortest]) if shortest else F.lit(False)
     if not whole_word:
         return found
-    choices = "|".join(map(re.escape, keywords))
-    return found & lowered.rlike(f"(?<!{WORD_CHARACTER})(?:{choices})(?!{WORD_CHARACTER}){WHOLE_CODE_POINTS}")
+    # Each keyword comes before its look behind, so that this is tried at a match only and not at every character.
+    choices = "|".join(f"{word}(?<!{WORD_CHARACTER}{word})" for word in map(re.escape, keywords))
+    return found & lowered.rlike(f"(?:{choices})(?!{WORD_CHARACTER}){WHOLE_CODE_POINTS}")
 
 
 def _automaton_tags(keywords: Mapping[str, Sequence[str]], whole_word: bool, rows: DataFrame) -> Column:

@@ -1,21 +1,26 @@
 """The themes of the talk about tracked people, learned by latent Dirichlet allocation."""
 
+import re
+
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.text import terms
 from hustings.functions.times import utc_date
 from hustings.operators.tagging import Watchlist, explode_tags
-from hustings.operators.vocabulary import build_vocabulary, count_arrays, sparse_vector
+from hustings.operators.vocabulary import TermTable, build_vocabulary, sparse_vector
 from hustings.scale.joins import Lookup
-from hustings.scale.lineage import materialize
+from hustings.scale.lineage import materialize, materialize_measured
 from hustings.scale.ordering import first_of_each
 
 THEMES = 8
-ITERATIONS = 10
+# Online learning (Hoffman et al., 2010): so many updates, from batches that together are so many times the corpus.
+UPDATES = 10
+PASSES = 2
+MIN_POSTS_PER_UPDATE = 1_000
 TERMS_PER_LABEL = 8
 # MLlib broadcasts a matrix of this many rows and one column per theme.
 MAX_FEATURES = 2**18
@@ -23,41 +28,42 @@ MAX_FEATURES = 2**18
 _SCHEMA = "entity string, post_date date, topic int, top_terms string, posts bigint, share double"
 
 
-def theme_mix(posts: DataFrame, watchlist: Watchlist, themes: int = THEMES, iterations: int = ITERATIONS) -> DataFrame:
+def theme_mix(posts: DataFrame, watchlist: Watchlist, themes: int = THEMES, updates: int = UPDATES) -> DataFrame:
     """Per person, day and ``topic``: the topic's ``top_terms``, and its mean ``share`` in that day's ``posts``.
 
     Stop words, the tracked keywords and words of a single post say nothing about themes and are left out. A post
     with no other word counts equally towards every theme, so a person's shares of a day always sum to 1.
     """
-    keywords = " ".join(word for words in watchlist.keywords.values() for word in words)
-    uninformative = F.concat(F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " "), terms(F.lit(keywords)))
+    spark = posts.sparkSession
     relevant = watchlist.tag(posts).where(F.size("tags") > 0)
-    documents = materialize(
-        relevant.select(
-            F.monotonically_increasing_id().alias("document"),
-            utc_date("created_at").alias("post_date"),
-            "tags",
-            terms("line").alias("terms"),
-        )
-    )
-    informative = (F.col("texts") > 1) & ~F.array_contains(uninformative, F.col("term"))
-    vocabulary = Lookup(build_vocabulary(documents, keep=informative), ["term"])
-    if not vocabulary.row_count:
-        return posts.sparkSession.createDataFrame([], _SCHEMA)
+    documents = relevant.select(utc_date("created_at").alias("post_date"), "tags", terms("line").alias("terms"))
+    documents, size = materialize_measured(documents, posts=F.count("*"))
+    vocabulary = TermTable(build_vocabulary(documents, keep=_is_informative(watchlist)))
+    if not vocabulary.size:
+        return spark.createDataFrame([], _SCHEMA)
 
-    width = min(vocabulary.row_count, MAX_FEATURES)
-    counts = count_arrays(documents, ["document", "post_date", "tags"], vocabulary, width)
+    width = min(vocabulary.size, MAX_FEATURES)
+    counts = vocabulary.add_counts(documents, width)
     vectors = materialize(counts.select("post_date", "tags", sparse_vector(width).alias("features")))
-    model = LDA(k=themes, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=1).fit(vectors)
+    batch_share = min(1.0, max(PASSES / updates, MIN_POSTS_PER_UPDATE / size["posts"]))
+    model = LDA(k=themes, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=1).fit(vectors)
 
     mixed = model.transform(vectors).select("post_date", "tags", vector_to_array("topicDistribution").alias("mix"))
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.array_repeat(F.lit(1 / themes), themes))
     shares = explode_tags(mixed).select("entity", "post_date", F.posexplode(mix).alias("topic", "share"))
-    daily = shares.groupBy("entity", "post_date", "topic").agg(F.count("*").alias("posts"), F.avg("share").alias("share"))
+    daily = shares.groupBy("entity", "post_date", "topic").agg(
+        F.count("*").alias("posts"), F.avg("share").alias("share")
+    )
     labels = Lookup(_labels(model.describeTopics(TERMS_PER_LABEL), vocabulary.table, width), ["topic"])
     return labels.attach(daily).select("entity", "post_date", "topic", "top_terms", "posts", "share")
 
 
+def _is_informative(watchlist: Watchlist) -> Column:
+    keywords = [word for words in watchlist.keywords.values() for word in words]
+    words = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *keywords])
+    return (F.col("texts") > 1) & ~F.col("term").isin(sorted(set(re.findall(r"[^\W_]+", words))))
+
+
 def _labels(topics: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
     """Each topic's heaviest terms. Where terms share an index, the commonest stands for it."""
     heaviest = topics.select("topic", F.posexplode("termIndices").alias("place", "index"))

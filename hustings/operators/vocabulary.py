@@ -3,24 +3,26 @@
 ``documents`` always have a ``terms`` column, as made by ``hustings.functions.text.terms``.
 """
 
-from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from hustings.scale.joins import Lookup
 from hustings.scale.lineage import materialize
 from hustings.scale.ordering import number_rows
 
+_COUNTS = "array<struct<index: int, n: int>>"
+
 
 def distinct_terms(documents: DataFrame) -> DataFrame:
     """Every ``term`` of the documents once."""
-    return documents.select(F.explode("terms").alias("term")).distinct()
+    return documents.select(F.explode(F.array_distinct("terms")).alias("term")).distinct()
 
 
 def build_vocabulary(documents: DataFrame, keep: Column | None = None) -> DataFrame:
@@ -38,76 +40,114 @@ def build_vocabulary(documents: DataFrame, keep: Column | None = None) -> DataFr
     return numbered.select("term", (F.col("place") - 1).alias("term_id"), "occurrences", "texts")
 
 
-def term_counts(documents: DataFrame, keys: Sequence[str], vocabulary: Lookup) -> DataFrame:
-    """How often (``n``) each document, identified by ``keys``, uses each term of the vocabulary."""
-    uses = vocabulary.attach(documents.select(*keys, F.explode("terms").alias("term")))
-    return uses.groupBy(*keys, "term_id", "term").agg(F.count("*").cast("int").alias("n"))
-
-
-def count_arrays(documents: DataFrame, keys: Sequence[str], vocabulary: Lookup, width: int) -> DataFrame:
-    """Each document's term counts as rising ``indices`` below ``width`` and their ``values``, empty ones included.
+class TermTable:
+    """A table with one row per ``term``, to be applied to documents.
 
-    MLlib holds a model's coefficients in one array. Where the vocabulary is larger than ``width``, terms share
-    indices, as in feature hashing, so that array stays bounded and no term is dropped.
+    While it is small enough to broadcast, tasks look terms up in it and nothing is shuffled. That takes an Arrow
+    function, since Spark's own maps are searched linearly. A larger table is joined to the documents term by term.
     """
-    uses = vocabulary.attach(documents.select(*keys, F.explode_outer("terms").alias("term")), "left")
-    counts = uses.repartition(*keys).groupBy(*keys, (F.col("term_id") % width).cast("int").alias("index")).count()
-    entry = F.when(F.col("index").isNotNull(), F.struct("index", F.col("count").cast("double").alias("value")))
-    entries = F.sort_array(F.collect_list(entry))
-    return counts.groupBy(*keys).agg(entries["index"].alias("indices"), entries["value"].alias("values"))
 
+    def __init__(self, table: DataFrame):
+        self._lookup = Lookup(table, ["term"])
+        self.table = self._lookup.table
+        self.size = self._lookup.row_count
 
-def sparse_vector(width: int) -> Column:
-    """``indices`` and ``values`` as an MLlib vector. Reading its stored form is the one way to build it in the JVM."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"), "indices", "values")
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType([StructField("vector", VectorUDT())]))["vector"]
+    def add_sums(self, documents: DataFrame, *weights: str) -> DataFrame:
+        """Add ``known_terms``, the uses of terms that the table has, and the sums of its ``weights`` over them."""
+        if not self._lookup.fits_broadcast:
+            keyed, uses = self._joined(documents)
+            totals = [F.count("*").alias("known_terms"), *[F.sum(name).alias(name) for name in weights]]
+            summed = keyed.join(uses.groupBy("_document").agg(*totals), "_document", "left")
+            return summed.fillna(0, ["known_terms", *weights]).drop("_document")
 
+        shared = self._shared
 
-class TermWeights:
-    """A table of ``term`` and any number of weight columns, to be summed over the terms of documents."""
+        @F.arrow_udf(", ".join(["known_terms bigint", *[f"{name} double" for name in weights]]))
+        def sums(terms: pa.Array) -> pa.Array:
+            owners, rows = _find(terms, shared.value)
+            totals = [np.bincount(owners, shared.value[name].to_numpy()[rows], len(terms)) for name in weights]
+            columns = [np.bincount(owners, minlength=len(terms)), *[total.astype(float) for total in totals]]
+            return pa.StructArray.from_arrays(columns, ["known_terms", *weights])
 
-    def __init__(self, table: DataFrame):
-        self._columns = [name for name in table.columns if name != "term"]
-        self._lookup = Lookup(table, ["term"])
-        self._in_task = _summing_function(self._lookup.table, self._columns) if self._lookup.fits_broadcast else None
+        return documents.withColumn("_sums", sums("terms")).select(*documents.columns, "_sums.*")
 
-    def add_sums(self, documents: DataFrame) -> DataFrame:
-        """Add ``known_terms``, the uses of terms that the table has, and each weight's sum over those uses.
+    def add_counts(self, documents: DataFrame, width: int) -> DataFrame:
+        """Add ``counts``: by rising ``index``, a known term's ``term_id``, how often (``n``) the document uses it.
 
-        A table small enough to broadcast is applied without any shuffle; a larger one is joined term by term.
+        MLlib holds a model's coefficients in one array. Where the vocabulary is larger than ``width``, terms share
+        indices, as in feature hashing, so that this array stays bounded and no term is dropped.
         """
-        if self._in_task:
-            return documents.withColumn("_sums", self._in_task("terms")).select(*documents.columns, "_sums.*")
+        if not self._lookup.fits_broadcast:
+            keyed, uses = self._joined(documents)
+            entries = uses.groupBy("_document", (F.col("term_id") % width).alias("index")).count()
+            in_order = F.sort_array(F.collect_list(F.struct("index", "count"))).cast(_COUNTS)
+            counted = keyed.join(entries.groupBy("_document").agg(in_order.alias("counts")), "_document", "left")
+            return counted.withColumn("counts", F.coalesce("counts", F.array())).drop("_document")
+
+        shared = self._shared
+
+        @F.arrow_udf(_COUNTS)
+        def counts(terms: pa.Array) -> pa.Array:
+            owners, rows = _find(terms, shared.value)
+            cells, n = np.unique(owners * width + shared.value["term_id"].to_numpy()[rows] % width, return_counts=True)
+            entries = pa.StructArray.from_arrays([(cells % width).astype(np.int32), n.astype(np.int32)], ["index", "n"])
+            return pa.ListArray.from_arrays(np.searchsorted(cells, np.arange(len(terms) + 1) * width), entries)
+
+        return documents.withColumn("counts", counts("terms"))
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow().to_pandas().set_index("term"))
+
+    def _joined(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         keyed = materialize(documents.withColumn("_document", F.monotonically_increasing_id()))
-        uses = self._lookup.attach(keyed.select("_document", F.explode("terms").alias("term")))
-        sums = uses.groupBy("_document").agg(
-            F.count("*").alias("known_terms"), *[F.sum(name).alias(name) for name in self._columns]
-        )
-        return keyed.join(sums, "_document", "left").fillna(0, ["known_terms", *self._columns]).drop("_document")
+        return keyed, self._lookup.attach(keyed.select("_document", F.explode("terms").alias("term")))
+
+
+def _find(terms: pa.Array, table: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each use of a known term in a batch of documents, the document's number and the term's row."""
+    uses = terms.flatten().dictionary_encode()
+    rows = table.index.get_indexer(uses.dictionary.to_numpy(zero_copy_only=False))[uses.indices.to_numpy()]
+    owners = np.repeat(np.arange(len(terms)), terms.value_lengths().fill_null(0).to_numpy())
+    return owners[rows >= 0], rows[rows >= 0]
 
 
-def _summing_function(table: DataFrame, columns: Sequence[str]):
-    """An Arrow function from arrays of terms to their sums; Spark's own maps are searched linearly."""
-    loaded = table.toArrow()
-    index = pd.Index(loaded["term"].to_numpy(zero_copy_only=False), dtype=object)
-    shared = table.sparkSession.sparkContext.broadcast((index, [loaded[name].to_numpy() for name in columns]))
+def sparse_vector(width: int) -> Column:
+    """A document's ``counts`` as an MLlib vector."""
+
+    @F.arrow_udf(VectorUDT())
+    def vector(counts: pa.Array) -> pa.Array:
+        offsets = np.concatenate([[0], np.cumsum(counts.value_lengths().to_numpy())])
+        indices, n = counts.flatten().flatten()
+        fields = {
+            "type": np.zeros(len(counts), np.int8),
+            "size": np.full(len(counts), width, np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, indices),
+            "values": pa.ListArray.from_arrays(offsets, n.cast(pa.float64())),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    return vector("counts")
 
-    @F.arrow_udf(", ".join(["known_terms bigint", *[f"{name} double" for name in columns]]))
-    def sums(documents: pa.Array) -> pa.Array:
-        known, weights = shared.value
-        uses = documents.flatten().dictionary_encode()
-        rows = known.get_indexer(uses.dictionary.to_numpy(zero_copy_only=False))[uses.indices.to_numpy()]
-        owners = np.repeat(np.arange(len(documents)), documents.value_lengths().fill_null(0).to_numpy())
-        owners, rows = owners[rows >= 0], rows[rows >= 0]
-        totals = [np.bincount(owners, weight[rows], len(documents)).astype(float) for weight in weights]
-        return pa.StructArray.from_arrays([np.bincount(owners, None, len(documents)), *totals], ["known_terms", *columns])
 
-    return sums
+def term_counts(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """One row per document and vocabulary term in it, with the ``term_id`` and its number ``n`` of uses.
+
+    Equal terms are counted within their row, as runs of the sorted terms, so nothing is grouped or shuffled.
+    """
+    kept = [name for name in documents.columns if name != "terms"]
+    in_order = F.array_join(F.sort_array("terms"), " ")
+    equal_neighbours = F.regexp_extract_all(in_order, F.lit(r"(\S++)(?: \1(?!\S))*+"), 0)
+    runs = documents.select(*kept, F.explode(equal_neighbours).alias("run"))
+    term = F.substring_index("run", " ", 1)
+    n = ((F.octet_length("run") + 1) / (F.octet_length(term) + 1)).cast("int")
+    counted = runs.select(*kept, term.alias("term"), n.alias("n"))
+    return Lookup(vocabulary.select("term", "term_id"), ["term"]).attach(counted).select(*kept, "term_id", "term", "n")
 
 
 def vocabulary_coverage(documents: DataFrame, known: DataFrame) -> DataFrame:
     """Per ``community``, how many term uses lie outside the ``known`` terms, and how many posts use none of them."""
-    counted = TermWeights(known.select("term")).add_sums(documents.select("community", "terms"))
+    counted = TermTable(known.select("term")).add_sums(documents.select("community", "terms"))
     used, unknown = F.sum(F.size("terms")), F.sum(F.size("terms") - F.col("known_terms"))
     return counted.groupBy("community").agg(
         F.count("*").alias("posts"),

@@ -49,20 +49,21 @@ def engagement_totals_stream(spark: SparkSession, input_dir: Folders, settings:
     job = Job(spark, input_dir, settings)
     envelopes = job.input_topic("post_envelopes").subscribe()
     topic = job.output_topic("engagement_snapshots")
+    rejected = job.quarantine("post_envelopes", "engagement_totals")
     with job.streams() as streams:
-        stages.publish_engagement(streams, envelopes, topic, job.quarantine("post_envelopes", "engagement_totals"))
-    totals = snapshots.unpack_engagement(snapshots.latest_of_run(topic.read(), streams.run_id))
+        run_id = stages.publish_engagement(streams, envelopes, topic, rejected)
+    totals = snapshots.unpack_engagement(snapshots.latest_of_run(topic.read(), run_id))
     return totals.select("entity", "upvotes", "comments", F.col("position").cast("int"))
 
 
 def upvote_history_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the topic of engagement snapshots into each person's curve of cumulative upvotes."""
-    return _history(Job(spark, input_dir, settings)).select("run_id", "step", "hours", "entity", "upvotes")
+    return _history(Job(spark, input_dir, settings), "upvotes")
 
 
 def comment_history_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the topic of engagement snapshots into each person's curve of cumulative comments."""
-    return _history(Job(spark, input_dir, settings)).select("run_id", "step", "hours", "entity", "comments")
+    return _history(Job(spark, input_dir, settings), "comments")
 
 
 def top_posts_to_engagement(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,8 +77,8 @@ def top_posts_to_engagement(spark: SparkSession, input_dir: Folders, settings: S
     with job.streams() as streams:
         envelopes = start_post_tagging(job, streams, top_posts)
         streams.hand_over()
-        stages.publish_per_fetch(top_posts, envelopes, job.watchlist, topic, streams.run_id)
-        points = stages.record_engagement_points(streams, topic.subscribe(), job.output / "engagement_history")
+        stages.publish_per_fetch(top_posts, envelopes, job.watchlist, topic, streams.run_id("engagement_per_fetch"))
+        points = stages.record_points(streams, "top_post_history", topic.subscribe(), job.output / "top_post_history")
     curves = snapshots.engagement_history(points.read()).withColumnRenamed("published_at", "fetched_at")
     return curves.select("entity", "step", "hours", "fetched_at", "upvotes", "comments")
 
@@ -99,8 +100,9 @@ def upsert_current_posts(spark: SparkSession, input_dir: Folders, settings: Sett
     return table.read()
 
 
-def _history(job: Job) -> DataFrame:
+def _history(job: Job, metric: str) -> DataFrame:
     messages = job.input_topic("engagement_snapshots").subscribe()
     with job.streams() as streams:
-        points = stages.record_engagement_points(streams, messages, job.output / "engagement_history")
-    return snapshots.engagement_history(points.read())
+        points = stages.record_points(streams, f"{metric}_history", messages, job.output / f"{metric}_history")
+    history = snapshots.engagement_history(points.read().select(*snapshots.IDENTITY, "position", "entity", metric))
+    return history.select("run_id", "step", "hours", "entity", metric)

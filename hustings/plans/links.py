@@ -11,6 +11,7 @@ from hustings.operators import links, sketches, snapshots
 from hustings.operators.posts import latest_deliveries
 from hustings.plans.feeds import publish_fetches
 from hustings.plans.messages import start_post_tagging
+from hustings.scale.ordering import number_rows
 from hustings.sources.tables import Folders
 from hustings.sources.topics import Topic
 from hustings.streaming import snapshots as stages
@@ -20,10 +21,17 @@ from hustings.streaming.engagement import keep_domain_counters
 def extract_link_domains(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Register the SQL function extract_domain, and apply it to every distinct posted link."""
     register_sql_functions(spark)
-    return spark.sql(
-        "SELECT url, extract_domain(url) AS domain, posts FROM (SELECT url, count(*) AS posts FROM {rows} GROUP BY url)",
-        rows=Job(spark, input_dir, settings).tables.read("submissions"),
-    )
+    statement = """
+        SELECT url, extract_domain(url) AS domain, posts
+        FROM (SELECT url, count(*) AS posts FROM {submissions} GROUP BY url)"""
+    return spark.sql(statement, submissions=Job(spark, input_dir, settings).tables.read("submissions"))
+
+
+def domain_counts(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the sites that all stored posts about each person link, beside each site's total over all people."""
+    job = Job(spark, input_dir, settings)
+    counts = links.with_domain_totals(links.domain_counts(job.watchlist.mentions(job.posts())))
+    return number_rows(counts, links.domain_order(), "position")
 
 
 def domain_counts_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
@@ -100,5 +108,5 @@ def _count_domains(job: Job, envelopes: Topic) -> DataFrame:
     topic = job.output_topic("domain_snapshots")
     rejected = job.quarantine("post_envelopes", "domain_counts")
     with job.streams() as streams:
-        stages.publish_domain_counts(streams, envelopes.subscribe(), topic, rejected)
-    return snapshots.unpack_domains(snapshots.latest_of_run(topic.read(), streams.run_id))
+        run_id = stages.publish_domain_counts(streams, envelopes.subscribe(), topic, rejected)
+    return snapshots.unpack_domains(snapshots.latest_of_run(topic.read(), run_id))

@@ -16,6 +16,11 @@ from hustings.plans.common_sql import (
 
 LINK_DOMAINS = f"SELECT url, {DOMAIN} AS domain, count(*) AS posts FROM submissions GROUP BY url"
 
+DOMAIN_COUNTS = f"""
+SELECT *, sum(n) OVER (PARTITION BY domain)::BIGINT AS domain_total,
+       row_number() OVER (ORDER BY entity DESC, n DESC, domain NULLS LAST) AS position
+FROM (SELECT entity, {DOMAIN} AS domain, count(*) AS n FROM {MENTIONS} GROUP BY ALL)"""
+
 REPORTED_DOMAIN_COUNTS = f"""
 SELECT *, row_number() OVER (ORDER BY entity DESC NULLS LAST, n DESC, domain NULLS LAST) AS position
 FROM (SELECT entity, {DOMAIN} AS domain, count(*) AS n FROM {TAGGED_POSTS} GROUP BY ALL)"""

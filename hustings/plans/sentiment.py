@@ -65,7 +65,7 @@ def kernel_sentiment_model(spark: SparkSession, input_dir: Folders, settings: Se
     trained = KernelModel.train(TrainingSet(labeled.where(~sentiment.is_held_out())))
     path = ModelStore(job.output / "kernel_model").add(trained.save)
     marked = labeled.withColumns({"held_out": sentiment.is_held_out(), "actual": sentiment_class("sentiment")})
-    return KernelModel.load(spark, path).classify(marked, ["text_id", "held_out", "actual"])
+    return KernelModel.load(spark, path).classify(marked).select("text_id", "held_out", "actual", "predicted")
 
 
 def predict_post_sentiment(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,6 +87,12 @@ def domain_sentiment_engagement(spark: SparkSession, input_dir: Folders, setting
     return mood.tone_by_domain(_classified_mentions(Job(spark, input_dir, settings), "url", "score"))
 
 
+def sentiment_grid(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the negative, neutral and positive stored posts about every tracked person."""
+    job = Job(spark, input_dir, settings)
+    return mood.sentiment_board(mood.sentiment_counts(_classified_mentions(job)), job.watchlist)
+
+
 def sentiment_board_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Classify the tagged-line topic, and keep a board of negative, neutral and positive posts per person."""
     job = Job(spark, input_dir, settings)
@@ -134,9 +140,11 @@ def _saved(job: Job, model: SentimentModel) -> SentimentModel:
 
 def _model(job: Job) -> SentimentModel:
     """The model named in the settings, else the newest in the output folder, else one trained now on all texts."""
-    if path := job.settings.model or _models(job).newest():
-        return SentimentModel.load(job.spark, path)
-    return _saved(job, SentimentModel.train(TrainingSet(_labeled_texts(job))))
+
+    def train_and_save(path: str) -> None:
+        SentimentModel.train(TrainingSet(_labeled_texts(job))).save(path)
+
+    return SentimentModel.load(job.spark, job.settings.model or _models(job).newest(or_save=train_and_save))
 
 
 def _classified_mentions(job: Job, *columns: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.times import HOUR
 from hustings.job import DEFAULTS, Job, Settings
-from hustings.operators import digests, model_summaries, summaries
+from hustings.operators import digests, model_summaries, pieces, summaries
 from hustings.scale.lineage import materialize
 from hustings.scale.ordering import number_rows
 from hustings.sources.answer_store import AnswerStore
@@ -74,7 +74,7 @@ def build_interval_prompts(spark: SparkSession, input_dir: Folders, settings: Se
 def split_digest_for_prompts(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Split each hour's relevant text into pieces that fit a prompt, without cutting or losing a post."""
     hourly = digests.in_intervals(Job(spark, input_dir, settings).relevant_posts(), "received_at", HOUR)
-    return digests.split_into_pieces(hourly, digests.ARRIVAL_ORDER)
+    return pieces.split_into_pieces(hourly, digests.ARRIVAL_ORDER)
 
 
 def rank_interval_sentences(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
@@ -99,14 +99,15 @@ def read_archived_interval(spark: SparkSession, input_dir: Folders, settings: Se
 
 
 def append_summary_records(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fill the numbered summary store in three runs: up to the subscription time, with all posts, and again.
+    """Add the intervals that the numbered summary store lacks, run by run, and never rewrite a stored one.
 
-    Each run adds only the intervals that are not stored yet, with their first line as a stand-in summary.
+    An interval's first line stands in for its summary.
     """
     job = Job(spark, input_dir, settings)
     lines = _by_posting(job)
     store = SummaryStore(job.output / "summary_records")
-    for visible in (lines.where(F.col("received_at") < F.lit(settings.subscribe_at)), lines, lines):
+    for as_of in settings.summary_runs:
+        visible = lines if as_of is None else lines.where(F.col("received_at") < F.lit(as_of))
         gathered = digests.gather(store.unstored(visible), digests.POSTING_ORDER)
         store.append(gathered.withColumnRenamed("first_line", "summary"))
     return store.read().drop("n_posts")

@@ -1,6 +1,5 @@
 """Many-to-one joins that broadcast only what has been measured, and otherwise spread hot keys."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +8,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from hustings.scale.lineage import materialize_measured
 
+BROADCAST_BYTES_SETTING = "spark.hustings.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS_SETTING = "spark.hustings.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
 MAX_HOT_KEYS = 2_000
@@ -22,10 +23,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    """The most bytes, as measured and uncompressed, that a table may have to be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def hot_key_limit(spark: SparkSession) -> int:
+    """The most rows of one key that are left to a single task."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 class HotKeys:
@@ -37,13 +41,15 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         spark = rows.sparkSession
-        limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        counts = rows.groupBy(F.xxhash64(*on).alias("key")).count().where(F.col("count") > limit)
+        counts = rows.groupBy(F.xxhash64(*on).alias("key")).count().where(F.col("count") > hot_key_limit(spark))
         self._hashes = [row.key for row in counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect()]
         self._is_hot = F.xxhash64(*on).isin(self._hashes)
         self._shards = SHARDS_PER_TASK * shuffle_partitions(spark)
         self.join_columns = [*on, "_salt"] if self._hashes else list(on)
 
+    def __bool__(self) -> bool:
+        return bool(self._hashes)
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Prepare the many side."""
         if not self._hashes:
@@ -75,6 +81,11 @@ class Lookup:
         return hot.scatter(rows).join(hot.replicate(self.table).hint("merge"), hot.join_columns, how).drop("_salt")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match no row of ``keys`` in its columns."""
+    return rows if keys.isEmpty() else Lookup(keys.distinct(), keys.columns).attach(rows, "left_anti")
+
+
 def _row_bytes(table: DataFrame) -> Column:
     size = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:

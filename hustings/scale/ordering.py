@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hustings.functions.evaluation import as_column
+from hustings.scale.joins import HotKeys, hot_key_limit
 from hustings.scale.lineage import materialize_measured
 
 Order = Sequence[Column | str]
@@ -26,6 +27,12 @@ def first_of_each(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame
     return top_k(rows, by, order, 1).drop("position")
 
 
+def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The earliest and the latest ``time`` as constants, which unlike a subquery can be pushed into a scan."""
+    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return F.timestamp_micros(F.lit(first).cast("bigint")), F.timestamp_micros(F.lit(last).cast("bigint"))
+
+
 class Running(NamedTuple):
     """An associative running aggregate: its input, how rows are folded, and how two partial results combine."""
 
@@ -49,45 +56,49 @@ def scan(
 ) -> DataFrame:
     """Add running aggregates over each group's rows in ``order``, up to or just before each row.
 
-    The rows are cut into evenly sized ranges, so a large group spans several. Each range is scanned on its own
-    and then corrected by what the group's earlier ranges hold. Only a range's first group can have begun
-    earlier, so there is at most one correction per range, and that many rows can always be broadcast.
-    ``rows`` is read twice, since Spark samples it to choose the ranges.
+    This is a plain window once no group has been found too large for a task, and a scan by ranges otherwise.
+    """
+    valued = rows.withColumns({name: aggregate.value for name, aggregate in aggregates.items()})
+    frame = (Window.unboundedPreceding, 0 if inclusive else -1)
+    if by:
+        valued, size = materialize_measured(valued, rows=F.count("*"))
+        if size["rows"] <= hot_key_limit(rows.sparkSession) or not HotKeys(valued, by):
+            return valued.withColumns(_folded(aggregates, Window.partitionBy(*by).orderBy(*order).rowsBetween(*frame)))
+    return _scan_by_ranges(valued, by, order, aggregates, frame)
+
+
+def _scan_by_ranges(
+    rows: DataFrame, by: Sequence[str], order: Order, aggregates: dict[str, Running], frame: tuple[int, int]
+) -> DataFrame:
+    """Cut the rows into even ranges, scan each on its own, and correct it by what its group's earlier ranges hold.
+
+    Only a range's first group can have begun earlier, so there is at most one correction per range, and that many
+    rows can always be broadcast. Copies of one row are told apart by their task of origin, so they split too.
     """
-    inputs = {f"_in_{name}": aggregate.value for name, aggregate in aggregates.items()}
     sort = [*by, *order, "_origin"]
     ranged, layout = materialize_measured(
-        rows.withColumns({**inputs, "_origin": F.spark_partition_id()})
+        rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
         last_range=F.max("_range"),
     )
-
-    def folded(name: str) -> Column:
-        return aggregates[name].fold(F.col(f"_in_{name}"))
-
-    so_far = Window.partitionBy("_range", *by).orderBy("_row")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    scanned = ranged.withColumns({name: folded(name).over(so_far) for name in aggregates})
-    if layout["last_range"]:
-        earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        keys = ["_range", *by]
-        carried = (
-            ranged.groupBy(*keys)
-            .agg(*[folded(name).alias(f"_in_{name}") for name in aggregates])
-            .select(
-                *[F.col(key).alias(f"_of_{key}") for key in keys],
-                *[folded(name).over(earlier).alias(f"_carried_{name}") for name in aggregates],
-                F.count("*").over(earlier).alias("_earlier_ranges"),
-            )
-            .where(F.col("_earlier_ranges") > 0)
-        )
-        same_piece = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
-        scanned = scanned.join(F.broadcast(carried), same_piece, "left").withColumns(
-            {name: each.combine(F.col(f"_carried_{name}"), F.col(name)) for name, each in aggregates.items()}
-        )
-    return scanned.select(*rows.columns, *aggregates)
+    keys = ["_range", *by]
+    scanned = ranged.withColumns(_folded(aggregates, Window.partitionBy(*keys).orderBy("_row").rowsBetween(*frame)))
+    if not layout["last_range"]:
+        return scanned.select(*rows.columns)
+
+    totals = ranged.groupBy(*keys).agg(*[each.fold(F.col(name)).alias(name) for name, each in aggregates.items()])
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.withColumns({**_folded(aggregates, earlier), "_earlier": F.count("*").over(earlier)})
+    carried = carried.where(F.col("_earlier") > 0).toDF(*[f"_carried_{name}" for name in carried.columns])
+    same_piece = [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in keys]
+    corrected = {name: each.combine(F.col(f"_carried_{name}"), F.col(name)) for name, each in aggregates.items()}
+    return scanned.join(F.broadcast(carried), same_piece, "left").withColumns(corrected).select(*rows.columns)
+
+
+def _folded(aggregates: dict[str, Running], window: WindowSpec) -> dict[str, Column]:
+    return {name: aggregate.fold(F.col(name)).over(window) for name, aggregate in aggregates.items()}
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:

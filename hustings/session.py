@@ -5,6 +5,9 @@ from pyspark.sql import SparkSession
 # Fixed when the application starts.
 APPLICATION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every stream runs in a session of its own; these two let them all reuse the same generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

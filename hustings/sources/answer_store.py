@@ -23,14 +23,11 @@ class AnswerStore:
         """Replace each ``prompt`` by its ``summary``, asking only for those not stored. Null where asking failed."""
         model = F.lit(self._summariser.name)
         keyed = materialize(prompts.withColumn("prompt_id", F.sha2(F.concat_ws("\n", model, "prompt"), 256)))
-        unanswered = keyed.select("prompt_id", "prompt").distinct().join(self.answers(), "prompt_id", "left_anti")
+        unanswered = keyed.select("prompt_id", "prompt").distinct().join(self._answered(), "prompt_id", "left_anti")
         self._folder.append_next(answer_prompts(unanswered, self._summariser).withColumn("model", model))
-        wanted = self.answers().join(keyed.select("prompt_id").distinct(), "prompt_id", "left_semi")
+        wanted = self._answered().join(keyed.select("prompt_id").distinct(), "prompt_id", "left_semi")
         answers = Lookup(wanted.select("prompt_id", "summary"), ["prompt_id"])
         return answers.attach(keyed.drop("prompt"), "left").drop("prompt_id")
 
-    def answers(self) -> DataFrame:
+    def _answered(self) -> DataFrame:
         return self._folder.read().where(F.col("summary").isNotNull())
-
-    def failures(self) -> DataFrame:
-        return self._folder.read().where(F.col("summary").isNull())

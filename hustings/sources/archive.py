@@ -23,7 +23,7 @@ class TextArchive:
     COLUMNS = "window_start timestamp, post_id bigint, created_at timestamp, received_at timestamp, line string"
 
     def __init__(self, location: Location):
-        self._folder = BatchFolder(location, f"{self.COLUMNS}, day date", partition_by=["day"])
+        self._folder = BatchFolder(location, f"{self.COLUMNS}, second bigint, day date", partition_by=["day"])
 
     @classmethod
     def columns_of(cls, lines: DataFrame) -> DataFrame:
@@ -43,23 +43,26 @@ class TextArchive:
 
     def read(self) -> DataFrame:
         """Every archived line."""
-        return self._folder.read().drop("day")
+        return self.columns_of(self._folder.read())
 
     def read_intervals(self, intervals: DataFrame) -> DataFrame:
         """The lines of the intervals whose ``window_start`` occurs in ``intervals``."""
-        wanted = Lookup(intervals.select("window_start").distinct(), ["window_start"])
-        micros = F.unix_micros("window_start")
-        lines = self._folder.read()
+        wanted = Lookup(intervals.select(F.unix_seconds("window_start").alias("second")).distinct(), ["second"])
+        day = utc_date(F.timestamp_seconds("second"))
         if wanted.row_count <= MAX_NAMED_INTERVALS:
-            starts = [F.timestamp_micros(F.lit(row[0])) for row in wanted.table.select(micros).collect()]
-            days = [row[0] for row in wanted.table.select(utc_date("window_start")).distinct().collect()]
-            return lines.where(F.col("day").isin(days) & F.col("window_start").isin(starts)).drop("day")
-        first, last = (F.timestamp_micros(F.lit(at)) for at in wanted.table.agg(F.min(micros), F.max(micros)).first())
-        in_span = F.col("day").between(utc_date(first), utc_date(last)) & F.col("window_start").between(first, last)
-        return wanted.attach(lines.where(in_span), "left_semi").drop("day")
+            named = wanted.table.select(day.alias("day"), "second").collect()
+            on_day, at_second = (F.col(name).isin(list({row[name] for row in named})) for name in ("day", "second"))
+            return self.columns_of(self._folder.read().where(on_day & at_second))
+        ends = wanted.table.agg(F.min(day), F.max(day), F.min("second"), F.max("second")).first()
+        in_span = F.col("day").between(*ends[:2]) & F.col("second").between(*ends[2:])
+        return self.columns_of(wanted.attach(self._folder.read().where(in_span), "left_semi"))
 
 
 def _laid_out(lines: DataFrame) -> DataFrame:
-    """Consecutive intervals in the same file; a busy interval is split over as many files as it needs."""
-    ranged = lines.withColumn("day", utc_date("window_start")).repartitionByRange("window_start", "post_id")
-    return ranged.sortWithinPartitions("day", "window_start")
+    """Consecutive intervals in the same file; a busy interval is split over as many files as it needs.
+
+    The start is repeated as a plain ``second``, for which Parquet keeps statistics however timestamps are written.
+    """
+    keyed = lines.withColumns({"day": utc_date("window_start"), "second": F.unix_seconds("window_start")})
+    ranged = keyed.withColumn("origin", F.spark_partition_id()).repartitionByRange("second", "origin")
+    return ranged.sortWithinPartitions("day", "second")

@@ -27,6 +27,8 @@ def write_once(target: Location, write: Callable[[str], None]) -> bool:
         return False
     attempt = target.beside(f"_attempt-{uuid.uuid4().hex}")
     write(attempt.path)
+    if target.exists():
+        return False
     attempt.rename_to(target)
     return True
 

@@ -34,7 +34,11 @@ class Location:
         """The names directly inside this folder, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        entries = self._file_system.listStatus(self._hadoop_path)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Joined on the Java side, since fetching the entries one by one would take minutes for a large folder.
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(posixpath.basename(path) for path in listing.split("\0") if path)
 
     def size(self) -> int:
         """The bytes in and below this location."""

@@ -32,6 +32,10 @@ class _Segment(NamedTuple):
         return f"{self.first:012d}_{self.last:012d}"
 
 
+def _following(segments: list[_Segment]) -> int:
+    return segments[-1].last + 1 if segments else 0
+
+
 class MergeTable:
     """Rows kept under a merge rule.
 
@@ -54,21 +58,22 @@ class MergeTable:
 
     def next_batch_id(self) -> int:
         """One more than the last batch merged; 0 for a new table."""
-        return max((segment.last + 1 for segment in self._segments()), default=0)
+        return _following(self._segments())
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge ``rows`` as the given batch, or as the next one. A batch that was merged before is skipped."""
-        expected = self.next_batch_id()
+        segments = self._segments()
+        expected = _following(segments)
         batch_id = expected if batch_id is None else batch_id
         if batch_id < expected:
             return
-        absorbed = self._due_for_rewrite()
+        absorbed = self._due_for_rewrite(segments)
         rows = self._folder.conform(rows)
         if absorbed:
             rows = rows.unionByName(self._folder.read([segment.name for segment in absorbed]))
         segment = _Segment(absorbed[0].first if absorbed else batch_id, batch_id)
         merged = self._resolve(rows)
-        self._folder.append(segment.name, self._standing(merged) if absorbed == self._segments() else merged)
+        self._folder.append(segment.name, self._standing(merged) if absorbed == segments else merged)
 
     def read(self, keys: Transform | None = None) -> DataFrame:
         """The table as of now. ``keys`` may drop the rows of unwanted keys before they are resolved."""
@@ -94,8 +99,7 @@ class MergeTable:
                 live.append(segment)
         return live
 
-    def _due_for_rewrite(self) -> list[_Segment]:
-        segments = self._segments()
+    def _due_for_rewrite(self, segments: list[_Segment]) -> list[_Segment]:
         sizes = [self._folder.batch_location(segment.name).size() for segment in segments]
         for index, size in enumerate(sizes):
             if size <= max(self._small, sum(sizes[index + 1 :])):

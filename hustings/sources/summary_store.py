@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hustings.scale.joins import without_keys
 from hustings.scale.lineage import materialize, materialize_measured
 from hustings.scale.ordering import number_rows
 from hustings.sources.batch_folder import no_rows, write_once
@@ -29,14 +30,16 @@ class SummaryStore:
 
     def unstored(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``window_start`` has no record yet."""
-        return rows.join(self._index().select("window_start"), "window_start", "left_anti")
+        return without_keys(rows, self._index().select("window_start"))
 
     def append(self, summaries: DataFrame) -> int:
         """Store the new intervals as one run, in time order under the next free serials, and return their number."""
         fresh, size = materialize_measured(self.unstored(summaries), records=F.count("*"))
+        run_no = len(self._runs()) + 1
+        run = self._location / f"{_RUN}{run_no:012d}"
         if not size["records"]:
+            run.make_folder()
             return 0
-        run_no = len(self._runs()) + 1
         last_serial = self._index().agg(F.max("serial")).first()[0] or 0
         numbered = number_rows(fresh.select("window_start"), ["window_start"], "place")
         index = materialize(numbered.select((F.col("place") + last_serial).alias("serial"), "window_start"))
@@ -46,7 +49,7 @@ class SummaryStore:
             records.to(StructType.fromDDL(_RECORD)).write.json(f"{path}/records")
             index.write.parquet(f"{path}/index")
 
-        if not write_once(self._location / f"{_RUN}{run_no:012d}", write):
+        if not write_once(run, write):
             raise RuntimeError(f"another writer stored run {run_no} in {self._location.path}")
         return size["records"]
 
@@ -58,5 +61,6 @@ class SummaryStore:
 
     def _read(self, part: str, file_format: str, schema: str) -> DataFrame:
         spark = self._location.spark
-        paths = [f"{self._location.path}/{run}/{part}" for run in self._runs()]
-        return spark.read.format(file_format).schema(schema).load(paths) if paths else no_rows(spark, schema)
+        if not any((self._location / run / part).exists() for run in self._runs()):
+            return no_rows(spark, schema)
+        return spark.read.format(file_format).schema(schema).load(f"{self._location.path}/{_RUN}*/{part}")

@@ -43,13 +43,13 @@ class Tables:
         self.spark = spark
         self._folders = [folders] if isinstance(folders, (str, PathLike)) else list(folders)
 
+    def has(self, name: str) -> bool:
+        return self._find(name) is not None
+
     def locate(self, name: str) -> Location:
         """Where a table is; the first folder that has it wins."""
-        for folder in self._folders:
-            for entry in (f"{name}.parquet", name):
-                location = Location(self.spark, posixpath.join(folder, entry))
-                if location.exists():
-                    return location
+        if location := self._find(name):
+            return location
         raise FileNotFoundError(f"no table {name} in {', '.join(map(str, self._folders))}")
 
     def read(self, name: str) -> DataFrame:
@@ -59,12 +59,22 @@ class Tables:
     def read_for_text_work(self, name: str) -> DataFrame:
         """A whole table, dealt over the cores if its few small files would leave them idle."""
         location = self.locate(name)
-        return occupy_cores(self._read(location, name), location)
+        return _occupy_cores(self._read(location, name), location)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's present and future files as a stream."""
         return stream_files(self.locate(name), SCHEMAS[name], files_per_batch)
 
+    def stream_for_text_work(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """``stream``, dealt over the cores if the table is one small file. A folder may grow, and is left as it is."""
+        location = self.locate(name)
+        rows = stream_files(location, SCHEMAS[name], files_per_batch)
+        return _occupy_cores(rows, location) if location.is_file() else rows
+
+    def _find(self, name: str) -> Location | None:
+        paths = [posixpath.join(folder, entry) for folder in self._folders for entry in (f"{name}.parquet", name)]
+        return next(filter(Location.exists, (Location(self.spark, path) for path in paths)), None)
+
     def _read(self, location: Location, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(location.path).select(*_column_names(SCHEMAS[name]))
 
@@ -72,7 +82,8 @@ class Tables:
 def stream_files(location: Location, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow Parquet files. A backlog is worked off in batches sized to the cluster, or of ``files_per_batch``."""
     spark = location.spark
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    # By default, a file that is moved in with a modification time over a week old would be skipped in silence.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -88,7 +99,7 @@ def _column_names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(",")]
 
 
-def occupy_cores(rows: DataFrame, location: Location) -> DataFrame:
+def _occupy_cores(rows: DataFrame, location: Location) -> DataFrame:
     """Repartition a small input only. A large one has enough row groups and is never shuffled for this."""
     cores = location.spark.sparkContext.defaultParallelism
     sizes = location.file_sizes(at_most=cores)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from hustings.sources.batch_folder import BatchFolder
 from hustings.sources.files import Location
-from hustings.sources.tables import occupy_cores, stream_files
+from hustings.sources.tables import stream_files
 
 _HEADER = "hustings"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -48,7 +48,7 @@ class FolderTopic:
         location = self._folder.location
         if not location.exists():
             location.make_folder()
-        messages = occupy_cores(stream_files(location, self._schema, self._files_per_batch), location)
+        messages = stream_files(location, self._schema, self._files_per_batch)
         return messages if since is None else messages.where(F.col("published_at") >= F.lit(since))
 
     def read(self) -> DataFrame:

@@ -5,13 +5,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.times import shift_time
+from hustings.functions.times import MICROS, shift_time
 from hustings.operators.digests import in_intervals
 from hustings.operators.health import LISTING_HORIZON, match_listings, settle_matches
 from hustings.operators.messages import decode_lines, hot_post_record
 from hustings.operators.posts import first_deliveries
 from hustings.operators.rankings import top_per_fetch
+from hustings.scale.joins import Lookup, without_keys
 from hustings.scale.lineage import cached, materialize, materialize_measured
+from hustings.scale.ordering import time_span
 from hustings.sources.archive import TextArchive
 from hustings.sources.files import Location
 from hustings.sources.merge_table import MergeTable
@@ -26,7 +28,6 @@ _MATCH = (
     "post_id bigint, received_at timestamp, fetched_at timestamp, "
     "feed_upvotes bigint, listed_upvotes bigint, gain bigint"
 )
-_SUBSCRIBED = "since-%Y%m%dT%H%M%S.%f"
 
 
 def publish(streams: Streams, stage: str, messages: DataFrame, topic: Topic) -> None:
@@ -55,7 +56,7 @@ def publish_new_fetches(readings: DataFrame, community: str, topic: Topic) -> No
 
     A top list needs its whole fetch, so this runs after a fetch has landed and not on its files as they arrive.
     """
-    unpublished = readings.join(topic.read().select("fetched_at").distinct(), "fetched_at", "left_anti")
+    unpublished = without_keys(readings, topic.read().select("fetched_at"))
     messages = top_per_fetch(unpublished, community).select(
         F.col("fetched_at").alias("published_at"), hot_post_record().alias("value"), "fetched_at", "position", "post_id"
     )
@@ -71,11 +72,9 @@ def publish_by_time(stage: str, messages: DataFrame, topic: Topic) -> None:
 
 def follow_lines(streams: Streams, reader: str, topic: Topic, table: Location, since: datetime | None) -> None:
     """Store the decoded messages that ``reader`` gets. Its first start fixes its starting point for good."""
-    subscription = streams.checkpoints / f"subscription_{reader}"
-    if not subscription.names():
-        (subscription / (since.astimezone(timezone.utc).strftime(_SUBSCRIBED) if since else "earliest")).make_folder()
-    start = subscription.names()[0]
-    since = None if start == "earliest" else datetime.strptime(start, _SUBSCRIBED).replace(tzinfo=timezone.utc)
+    if since is not None:
+        micros = streams.remember(f"read_{reader}_since", round(since.timestamp() * MICROS))
+        since = datetime.fromtimestamp(micros / MICROS, timezone.utc)
     lines = decode_lines(topic.subscribe(since)).withColumn("reader", F.lit(reader))
     streams.to_table(f"read_{reader}", lines.select("reader", "msg_id", "published_at", "line"), table)
 
@@ -98,14 +97,16 @@ def join_feed_to_listings(streams: Streams, feed: DataFrame, readings: DataFrame
     def side(rows: DataFrame, listed: bool, time: str) -> DataFrame:
         return rows.select("post_id", F.lit(listed), time, "score").toDF("post_id", "listed", "seen_at", "upvotes")
 
+    def stored_near(new: DataFrame) -> DataFrame:
+        first, last = time_span(new, "seen_at")
+        near = F.col("seen_at").between(shift_time(first, -LISTING_HORIZON), shift_time(last, LISTING_HORIZON))
+        touched = Lookup(new.select("post_id").distinct(), ["post_id"])
+        return materialize(sightings.read(lambda rows: touched.attach(rows.where(near), "left_semi")))
+
     def handle(batch: Batch) -> None:
-        micros = F.unix_micros("seen_at")
-        new, span = materialize_measured(batch.rows.distinct(), first=F.min(micros), last=F.max(micros))
+        new = materialize(batch.rows.distinct())
         sightings.merge(new, batch.id)
-        first, last = (F.timestamp_micros(F.lit(span[end]).cast("bigint")) for end in ("first", "last"))
-        near = F.col("seen_at").between(shift_time(first, -LISTING_HORIZON), shift_time(last, LISTING_HORIZON))
-        touched = new.select("post_id").distinct()
-        known = materialize(sightings.read(lambda rows: rows.where(near).join(touched, "post_id", "left_semi")))
+        known = stored_near(new) if batch.id else new
         deliveries = known.where(~F.col("listed")).drop("listed").toDF("post_id", "received_at", "feed_upvotes")
         listings = known.where("listed").drop("listed").toDF("post_id", "fetched_at", "listed_upvotes")
         matches.merge(match_listings(deliveries, listings).unionByName(deliveries, allowMissingColumns=True), batch.id)

@@ -1,6 +1,6 @@
 """Starting, chaining and awaiting the streaming stages of a job."""
 
-import zlib
+import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -35,10 +35,16 @@ class Streams:
         self._trigger = {"processingTime": interval} if follow else {"availableNow": True}
         self._queries: list[StreamingQuery] = []
 
-    @property
-    def run_id(self) -> int:
-        """A number that stays the same for as long as the job keeps its checkpoints, and so its running totals."""
-        return zlib.crc32(self.checkpoints.path.encode())
+    def remember(self, name: str, value: int) -> int:
+        """The value that was first given for ``name``. It lasts as long as the checkpoints do."""
+        kept = self.checkpoints / name
+        if not kept.names():
+            (kept / str(value)).make_folder()
+        return int(kept.names()[0])
+
+    def run_id(self, stage: str) -> int:
+        """What tells a stage's running totals from those of another deployment: the time of its first start."""
+        return self.remember(f"{stage}_run", time.time_ns() // 1000)
 
     def each_batch(self, stage: str, rows: DataFrame, handle: Callable[[Batch], None], mode: str = "append") -> None:
         """Start a stage that passes every micro-batch to ``handle``, which must tolerate a replay."""

@@ -10,7 +10,7 @@ from hustings.operators.engagement import reported_totals, totals_after_each_fet
 from hustings.operators.links import domain_counts
 from hustings.operators.messages import unpack_posts, unreadable_envelopes
 from hustings.operators.tagging import Watchlist
-from hustings.scale.lineage import materialize
+from hustings.scale.joins import without_keys
 from hustings.sources.batch_folder import BatchFolder
 from hustings.sources.files import Location
 from hustings.sources.merge_table import MergeTable
@@ -23,45 +23,51 @@ _POINT = f"{_IDENTITY}, position bigint, entity string, upvotes bigint, comments
 _DOMAIN_TOTAL = f"{_IDENTITY}, domain string, n bigint"
 
 
-def publish_engagement(streams: Streams, envelopes: DataFrame, topic: Topic, rejected: BatchFolder) -> None:
-    """Publish everyone's all-time upvotes and comments after each batch; unreadable envelopes are set aside."""
-    totals = reported_totals(unpack_posts(envelopes))
-    _publish_snapshots(streams, "engagement_totals", totals, snapshots.pack_engagement, topic)
+def publish_engagement(streams: Streams, envelopes: DataFrame, topic: Topic, rejected: BatchFolder) -> int:
+    """Publish everyone's all-time upvotes and comments after each batch, under the run id that is returned."""
     _set_aside(streams, "engagement_rejects", envelopes, rejected)
+    totals = reported_totals(unpack_posts(envelopes))
+    return _publish_snapshots(streams, "engagement_totals", totals, snapshots.pack_engagement, topic)
 
 
-def publish_domain_counts(streams: Streams, envelopes: DataFrame, topic: Topic, rejected: BatchFolder) -> None:
-    """Publish the all-time counts of linked sites per person after each batch; unreadable envelopes are set aside."""
-    _publish_snapshots(streams, "domain_counts", domain_counts(unpack_posts(envelopes)), snapshots.pack_domains, topic)
+def publish_domain_counts(streams: Streams, envelopes: DataFrame, topic: Topic, rejected: BatchFolder) -> int:
+    """Publish the all-time counts of linked sites per person after each batch, under the run id that is returned."""
     _set_aside(streams, "domain_rejects", envelopes, rejected)
+    counts = domain_counts(unpack_posts(envelopes))
+    return _publish_snapshots(streams, "domain_counts", counts, snapshots.pack_domains, topic)
 
 
 def publish_per_fetch(top_posts: Topic, envelopes: Topic, watchlist: Watchlist, topic: Topic, run_id: int) -> None:
     """Publish one snapshot of the engagement totals for every fetch that has none yet, timed by its fetch."""
     tagged = unpack_posts(envelopes.read()).withColumn("fetched_at", F.col("source.published_at"))
     totals = totals_after_each_fetch(tagged, top_posts.read(), watchlist)
-    published = topic.read().select("published_at").distinct()
-    due = totals.withColumnRenamed("fetched_at", "published_at").join(published, "published_at", "left_anti")
-    messages = snapshots.pack_engagement(materialize(due), by=["published_at"])
+    published = topic.read().where(F.col("run_id") == run_id).select("published_at")
+    due = without_keys(totals.withColumnRenamed("fetched_at", "published_at"), published)
+    messages = snapshots.pack_engagement(due, by=["published_at"])
     identity = {"run_id": F.lit(run_id), "msg_id": F.unix_micros("published_at")}
     publish_by_time("engagement_per_fetch", messages.withColumns(identity), topic)
 
 
-def record_engagement_points(streams: Streams, messages: DataFrame, location: Location) -> BatchFolder:
-    """Append every snapshot's records to a history.
+def record_points(streams: Streams, stage: str, messages: DataFrame, location: Location) -> BatchFolder:
+    """Append every engagement snapshot's records to a history.
 
     Steps are not stored, since a late snapshot moves all later ones; ``engagement_history`` numbers them.
     """
     history = BatchFolder(location, _POINT)
     points = snapshots.unpack_engagement(messages)
-    streams.each_batch("engagement_history", points, lambda batch: history.append(batch.name, batch.rows))
+    streams.each_batch(stage, points, lambda batch: history.append(batch.name, batch.rows))
     return history
 
 
 def keep_domain_totals(streams: Streams, messages: DataFrame, location: Location) -> MergeTable:
     """Keep each run's links per site, replaced only when a newer snapshot of that run arrives."""
     table = MergeTable(location, _DOMAIN_TOTAL, snapshots.latest_domain_totals)
-    return streams.merge_into("domain_totals", snapshots.unpack_domains(messages), table)
+
+    def handle(batch: Batch) -> None:
+        table.merge(snapshots.unpack_domains(snapshots.latest_snapshots(batch.rows)), batch.id)
+
+    streams.each_batch("domain_totals", snapshots.only_snapshots(messages), handle)
+    return table
 
 
 def _set_aside(streams: Streams, stage: str, envelopes: DataFrame, rejected: BatchFolder) -> None:
@@ -70,9 +76,11 @@ def _set_aside(streams: Streams, stage: str, envelopes: DataFrame, rejected: Bat
 
 def _publish_snapshots(
     streams: Streams, stage: str, totals: DataFrame, pack: Callable[[DataFrame], DataFrame], topic: Topic
-) -> None:
+) -> int:
+    run_id = streams.run_id(stage)
+
     def handle(batch: Batch) -> None:
-        identity = {"run_id": F.lit(streams.run_id), "msg_id": F.lit(batch.id)}
-        topic.publish(batch.name, pack(batch.rows).withColumns(identity))
+        topic.publish(batch.name, pack(batch.rows).withColumns({"run_id": F.lit(run_id), "msg_id": F.lit(batch.id)}))
 
     streams.each_batch(stage, totals, handle, mode="complete")
+    return run_id

@@ -41,7 +41,11 @@ def _sorter(
 ) -> Callable[[Batch], None]:
     def handle(batch: Batch) -> None:
         with cached(batch.rows):
-            envelopes.publish(batch.name, pack(explode_tags(batch.rows.where("readable")), SOURCES))
-            rejected.append(batch.name, batch.rows.where(~F.col("readable")))
+            readable = F.col("readable")
+            tagged, unreadable = batch.rows.agg(F.count_if(readable), F.count_if(~readable)).first()
+            if tagged:
+                envelopes.publish(batch.name, pack(explode_tags(batch.rows.where(readable)), SOURCES))
+            if unreadable:
+                rejected.append(batch.name, batch.rows.where(~readable))
 
     return handle

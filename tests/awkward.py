@@ -35,7 +35,8 @@ TITLES = [
     "Weather report",
     "It is Mira",
 ]
-BODIES = [None, "", "", "Arden said\r\nso.\tTruly... yes \n\n", 'a "quote" and a \\ and \u00a0', "long words here. " * 260]
+LONG_BODY = "long words here. " * 260
+BODIES = [None, "", "", "Arden said\r\nso.\tTruly... yes \n\n", 'a "quote" and a \\ and \u00a0', LONG_BODY]
 URLS = [
     None,
     "",
@@ -50,6 +51,7 @@ URLS = [
     "https:///http://e.example f/",
 ]
 FIGURES = ["7", "-3", "+5", " 42 ", "\t4", "4\n", "12.7", "1.2k", "", "3000000000", "99999999999999999999", "٣", None]
+DOMAINS = ["a.example", "A.example", "", None]
 SCORES = [None, -4, 0, 0, 1, 5, 5, 90, 3_000_000_000]
 IDS = ["Arden", "Arden", "Ardenne", "Éloy", "O'Bree", "arden", "Stranger", "\uffee", "🙂", "", None]
 STRAYS = [None, "", "ping", "null", "17", "[]", " [ ] ", "{}", "[null]", "[17]", "[[]]", "[", "[] []", "[]]"]
@@ -69,7 +71,8 @@ def _submissions() -> list[dict]:
     rows = []
     for post_id in range(-5, 150):
         day = _random.choice([-1, 0, 0, 1, 6, 6, 7, 15])
-        created_at = at(days=day, hours=_random.choice([0, 0, 2, 6]), seconds=_random.choice([-1, 0, 119, 120, 1800, 3601]))
+        hour, second = _random.choice([0, 0, 2, 6]), _random.choice([-1, 0, 119, 120, 1800, 3601])
+        created_at = at(days=day, hours=hour, seconds=second)
         origin = {
             "created_at": created_at,
             "community": _random.choice(["politics", "politics", "Politics", "", "çafé"]),
@@ -78,8 +81,12 @@ def _submissions() -> list[dict]:
         for delay in _random.sample([0, 0.5, 600, 600.000001, 172_800], _random.choice([1, 1, 2])):
             delivery = post(post_id, received_at=created_at + (at(seconds=delay) - at()), **origin, **_content())
             rows += [delivery] * _random.choice([1, 1, 1, 2])
-    chain = [post(200 + link, f"Link {link}", parent_id=199 + link if link else None, url=f"http://{link}.example") for link in range(21)]
-    return rows + chain + [post(300, "Arden again", created_at=at(days=6, hours=2), url="http://a.example")] * 90
+    chain = [
+        post(200 + link, f"Link {link}", parent_id=199 + link if link else None, url=f"http://{link}.example")
+        for link in range(21)
+    ]
+    copies = [post(300, "Arden again", created_at=at(days=6, hours=2), url="http://a.example")] * 90
+    return rows + chain + copies + [post(301, "Arden", selftext="plain usual " * 5)]
 
 
 def _readings() -> list[dict]:
@@ -115,12 +122,14 @@ def _some_of(**fields: object) -> dict:
 def _post_data(figures: list) -> dict:
     content = _content()
     upvotes, comments = _random.choices(figures, k=2)
-    return _some_of(title=content["title"], text=content["selftext"], url=content["url"], upvotes=upvotes, comments=comments)
+    title, text, url = content["title"], content["selftext"], content["url"]
+    return _some_of(title=title, text=text, url=url, upvotes=upvotes, comments=comments)
 
 
 def _arrays(element) -> list:
     whole = [json.dumps([element() for _ in range(_random.randint(1, 6))]) for _ in range(25)]
-    broken = [whole[0][:-1], whole[1][:30], whole[2] + " x", whole[3][1:-1], whole[4][:-1] + ", 3]", whole[5][:-1] + ",]"]
+    broken = [whole[0][:-1], whole[1][:30], whole[2] + " x", whole[3][1:-1]]
+    broken += [whole[4][:-1] + ", 3]", whole[5][:-1] + ",]"]
     return whole + whole[:2] + broken + STRAYS
 
 
@@ -149,8 +158,10 @@ HOT_POSTS = [
     *STRAYS,
 ]
 CSV_FILES = [
-    'clean_text,sentiment\ngood day,positive\n\n"a, ""b""\r\nc",neutral\nclean_text,sentiment\n"clean_text",sentiment\n,\n',
-    'sentiment,id,clean_text\r\nPositive,1, spaced \r\n\r\nneutral \r\npositive,2,x,surplus\r\n,3,""\r\nneutral,4,back\\',
+    'clean_text,sentiment\ngood day,positive\n\n"a, ""b""\r\nc",neutral\n'
+    + 'clean_text,sentiment\n"clean_text",sentiment\n,\n',
+    "sentiment,id,clean_text\r\nPositive,1, spaced \r\n\r\nneutral \r\n"
+    + 'positive,2,x,surplus\r\n,3,""\r\nneutral,4,back\\',
     '"clean_text","sentiment"\nsay "hi",positive\n"closed" tail,neutral\n""\n \n"never closed,positive\nmore\n',
     "clean_text,sentiment",
     "text,sentiment\nlost,positive\n",
@@ -169,14 +180,19 @@ TABLES = {
         + [None, b"", "Arden é".encode()[:-1], b"Arden \xed\xa0\x80", b"Arden \xc0\x80", "Arden \ufffd".encode()]
     ),
     "hot_post_messages": _topic(HOT_POSTS),
-    "line_envelopes": _topic(_arrays(lambda: _some_of(ID=_random.choice(IDS), line=_random.choice(TITLES))) + ['["{}"]']),
+    "line_envelopes": _topic(
+        _arrays(lambda: _some_of(ID=_random.choice(IDS), line=_random.choice(TITLES))) + ['["{}"]']
+    ),
     "post_envelopes": _topic(
         _arrays(lambda: _some_of(ID=_random.choice(IDS), post_data=_post_data(FIGURES)))
-        + ['[{"ID": "Arden", "post_data": "gone"}, {"ID": "Only Junk", "post_data": {"upvotes": "x"}}]', "[{'ID': 'Arden'}]"]
+        + ['[{"ID": "Arden", "post_data": "gone"}, {"ID": "Only Junk", "post_data": {"upvotes": "x"}}]']
+        + ["[{'ID': 'Arden'}]"]
+    ),
+    "engagement_snapshots": _topic(
+        _arrays(lambda: _record(**{"sum(upvotes)": _count(), "sum(comments)": _count()})), runs=True
     ),
-    "engagement_snapshots": _topic(_arrays(lambda: _record(**{"sum(upvotes)": _count(), "sum(comments)": _count()})), runs=True),
     "domain_snapshots": [
-        *_topic(_arrays(lambda: _record(domain=_random.choice(["a.example", "A.example", "", None]), count=_count())), runs=True),
+        *_topic(_arrays(lambda: _record(domain=_random.choice(DOMAINS), count=_count())), runs=True),
         {"msg_id": 1, "run_id": 9, "published_at": at(), "value": json.dumps(['{"ID": "Arden", "count": 1}'])},
         {"msg_id": 2, "run_id": 9, "published_at": at(), "value": '["cut o"]'},
         {"msg_id": 3, "run_id": 9, "published_at": at(), "value": '[{"ID": "Arden", "count": 5}]'},
@@ -185,11 +201,13 @@ TABLES = {
         {"text_id": text_id, "clean_text": title and f"{title} {_TONES[label]}", "sentiment": label}
         for text_id, label, title in zip(range(-10, 80), _LABELS, TITLES * 6)
     ],
-    "labeled_files": [{"file_id": place, "file_name": f"{place}.csv", "content": text} for place, text in enumerate(CSV_FILES)],
+    "labeled_files": [
+        {"file_id": place, "file_name": f"{place}.csv", "content": text} for place, text in enumerate(CSV_FILES)
+    ],
     "prompt_templates": [
         {"template_id": 1, "template": "paragraphs to summarise"},
         {"template_id": 2, "template": None},
-        {"template_id": 4, "template": "Keep $1, {x} and \\.\r\nParagraphs to summarise: stale Paragraphs to summarise"},
+        {"template_id": 4, "template": "Keep $1, {x} and \\.\r\nParagraphs to summarise: old Paragraphs to summarise"},
         {"template_id": 3, "template": "Be brief. Paragraphs to summarise"},
     ],
 }

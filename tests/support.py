@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.scale.joins import HOT_KEY_ROWS_SETTING
+from hustings.scale.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from hustings.sources.merge_table import SMALL_SEGMENT_SETTING
 from hustings.sources.tables import SCHEMAS
 
@@ -24,11 +24,12 @@ AS_ON_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "America/St_Johns",
-    HOT_KEY_ROWS_SETTING: "3",
+    BROADCAST_BYTES_SETTING: "-1",
+    HOT_KEY_ROWS_SETTING: "2",
     SMALL_SEGMENT_SETTING: "0",
 }
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = dict(bigint=pa.int64(), string=pa.string(), binary=pa.binary(), timestamp=pa.timestamp("us", "UTC"))
 
 
 def at(**offset: float) -> datetime:

@@ -29,7 +29,8 @@ def test_jobs_run_side_by_side_and_feed_later_jobs(spark, awkward_dir, tmp_path)
     assert_same_rows(counts, sql(awkward_dir, links_sql.REPORTED_DOMAIN_COUNTS))
 
     cli.main(["domain_totals_stream", "--input", first, "--output", second, "--drain"])
-    assert tuples(result(spark, second, "domain_totals_stream").drop("run_id")) == tuples(counts.groupBy("domain").sum("n"))
+    totals = result(spark, second, "domain_totals_stream").drop("run_id")
+    assert tuples(totals) == tuples(counts.groupBy("domain").sum("n"))
 
 
 def test_a_followed_flow_carries_new_posts_through_all_its_stages(spark, tmp_path):
@@ -42,7 +43,8 @@ def test_a_followed_flow_carries_new_posts_through_all_its_stages(spark, tmp_pat
             time.sleep(0.3)
         pytest.fail(f"the total never reached {posts}")
 
-    folder = write_tables(tmp_path / "input", submissions=[post(1, "Arden")], tracked_keywords=keywords(Arden=["arden"]))
+    watchlist = keywords(Arden=["arden"])
+    folder = write_tables(tmp_path / "input", submissions=[post(1, "Arden")], tracked_keywords=watchlist)
     arguments = ["live_feed_to_mentions", "--input", folder, "--output", f"{tmp_path}/output", "--trigger", "1 second"]
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(cli.main, arguments)

@@ -9,14 +9,15 @@ from tests.support import keywords, post, sql, tuples, write_tables
 
 
 def assert_reach_within_bounds(spark, folder):
-    estimated, exact = tuples(mentions.approx_entity_reach(spark, folder)), tuples(sql(folder, mentions_sql.EXACT_REACH))
+    estimated = tuples(mentions.approx_entity_reach(spark, folder))
+    exact = tuples(sql(folder, mentions_sql.EXACT_REACH))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for estimates, truths in zip(estimated, exact):
         assert all(abs(estimate - truth) <= max(2, 0.05 * truth) for estimate, truth in zip(estimates[3:], truths[3:]))
 
 
 def assert_quantiles_within_bounds(spark, folder):
-    exact = {(entity, metric): figures for entity, metric, figures in tuples(sql(folder, engagement_sql.SORTED_FIGURES))}
+    exact = {row[:2]: row[2] for row in tuples(sql(folder, engagement_sql.SORTED_FIGURES))}
     for row in engagement.approx_engagement_quantiles(spark, folder).collect():
         figures = exact.pop((row.entity, row.metric))
         assert (row.n, row.lowest, row.highest) == (len(figures), figures[0], figures[-1])

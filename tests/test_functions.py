@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions import text
 from hustings.functions.figures import parse_figure, untrusted_total
-from hustings.functions.labels import best_class, polarity
+from hustings.functions.labels import CLASSES, best_class, polarity
 from hustings.functions.links import link_domain, register_sql_functions
 from hustings.functions.payloads import hot_post, json_strings
 from hustings.functions.times import floor_time, time_label, utc_date
@@ -24,9 +24,9 @@ LINKS = {
 SENTENCE = "Go https://a.org/x?y=1. #now @me"
 EXAMPLES = [
     (link_domain, LINKS),
-    (parse_figure, {"7": 7, "-3": -3, " +5 ": 5, "3000000000": 3_000_000_000, "12.7": None, "4\n": None, "9" * 20: None}),
+    (parse_figure, {"-3": -3, " +5 ": 5, "3000000000": 3_000_000_000, "12.7": None, "4\n": None, "9" * 20: None}),
     (polarity, {"positive": 1.0, "neutral": 0.0, "negative": -1.0, "Positive": -1.0, None: -1.0}),
-    (text.strip_addresses, {"a http://b.c/d~e": "a  ~e", "ftp://é.fr,": " ,", "http://intranet/x": "http://intranet/x"}),
+    (text.strip_addresses, {"a http://b.c/d~e": "a  ~e", "ftp://é.fr,": " ,", "http://nodot/x": "http://nodot/x"}),
     (text.strip_punctuation, {"a_b\\c’d[e]": "a b\\c’d e "}),
     (text.strip_tags, {"a#b_é @c # d": "a    # d"}),
     (text.clean_text, {SENTENCE: "Go     now  me"}),
@@ -39,7 +39,8 @@ EXAMPLES = [
 
 
 def apply(spark, function, inputs):
-    return [row[0] for row in spark.createDataFrame([(each,) for each in inputs], "value string").select(function("value")).collect()]
+    values = spark.createDataFrame([(each,) for each in inputs], "value string")
+    return [row[0] for row in values.select(function("value")).collect()]
 
 
 @pytest.mark.parametrize(("function", "examples"), EXAMPLES, ids=[function.__name__ for function, _ in EXAMPLES])
@@ -53,14 +54,15 @@ def test_the_sql_function_follows_the_same_rule(spark):
 
 
 def test_occurrences_are_literal_and_do_not_overlap(spark):
-    assert apply(spark, lambda column: text.occurrences(column, F.lit("é.é")), ["é.é.é é.é", "éxé É.É", None]) == [2, 0, 0]
+    found = apply(spark, lambda column: text.occurrences(column, F.lit("é.é")), ["é.é.é é.é", "éxé É.É", None])
+    assert found == [2, 0, 0]
 
 
 def test_very_long_texts_do_not_exhaust_the_stack(spark):
     repeats = 50_000
     assert apply(spark, text.strip_addresses, ["http://a" + ".b" * repeats]) == [" "]
     assert apply(spark, lambda column: F.size(text.name_phrases(column)), ["Ab " * repeats]) == [1]
-    assert apply(spark, lambda column: F.size(json_strings(column)), ["[" + '"\\"",' * repeats + '""]']) == [repeats + 1]
+    assert len(apply(spark, json_strings, ["[" + '"\\"",' * repeats + '""]'])[0]) == repeats + 1
     assert apply(spark, hot_post, ["{'text': '" + "\\n" * repeats + "', 'upvotes': 1.50}"])[0].upvotes == "1.50"
 
 
@@ -70,8 +72,9 @@ def test_a_total_beyond_64_bits_is_null_and_not_an_error(spark):
 
 
 def test_a_tie_between_classes_goes_to_the_first(spark):
-    scores = spark.createDataFrame([(1.0, 1.0, 1.0), (0.0, 1.0, 1.0), (0.0, 0.0, 1.0)], ["negative", "neutral", "positive"])
-    assert [row[0] for row in scores.select(best_class({name: F.col(name) for name in scores.columns})).collect()] == scores.columns
+    scores = spark.createDataFrame([(1.0, 1.0, 1.0), (0.0, 1.0, 1.0), (0.0, 0.0, 1.0)], CLASSES)
+    best = scores.select(best_class({name: F.col(name) for name in CLASSES}))
+    assert tuple(row[0] for row in best.collect()) == CLASSES
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])

@@ -44,24 +44,28 @@ def test_roots_of_chains_that_end_break_or_circle(spark):
         + [(node, "missing", None, None) for node, _ in broken]
         + [(node, "cycle", None, None) for node, _ in circling]
     )
-    assert_same_rows(find_roots(spark.createDataFrame(rooted + broken + circling, "node bigint, parent bigint")), expected)
+    nodes = spark.createDataFrame(rooted + broken + circling, "node bigint, parent bigint")
+    assert_same_rows(find_roots(nodes), expected)
 
 
 def test_story_threads(spark, graph_dir):
     posts = {post["post_id"]: post for post in records(graph_dir, LATEST_POSTS)}
-    edges = [(post_id, (trait, post[trait])) for post_id, post in posts.items() for trait in ("url", "title") if post[trait]]
+    traits = ("url", "title")
+    edges = [(post_id, (trait, post[trait])) for post_id, post in posts.items() for trait in traits if post[trait]]
     edges += [(post_id, post["parent_id"]) for post_id, post in posts.items() if post["parent_id"] in posts]
     expected = []
     for members in {frozenset(node for node in group if node in posts) for group in groups_of(edges).values()}:
         story = [posts[post_id] for post_id in members]
         times = [post["created_at"] for post in story]
         figures = [sum(post[name] or 0 for post in story) for name in ("score", "num_comments")]
-        expected.append((min(members), len(story), len({post["community"] for post in story}), min(times), max(times), *figures))
+        communities = len({post["community"] for post in story})
+        expected.append((min(members), len(story), communities, min(times), max(times), *figures))
     assert_same_rows(links.story_threads(spark, graph_dir), [row for row in expected if row[1] > 1])
 
 
 def test_domain_authority(spark, graph_dir):
-    edges = records(graph_dir, f"(SELECT DISTINCT community, {DOMAIN} AS domain FROM {RELEVANT} WHERE domain IS NOT NULL)")
+    linked = f"(SELECT DISTINCT community, {DOMAIN} AS domain FROM {RELEVANT} WHERE domain IS NOT NULL)"
+    edges = records(graph_dir, linked)
     scores = {"community": {edge["community"]: 1.0 for edge in edges}}
     for source, target in [("community", "domain"), ("domain", "community")] * 20:
         received = Counter()

@@ -40,4 +40,5 @@ def test_files_in_storage_each_have_their_own_header(spark, tmp_path, max_whole_
         (tmp_path / name).write_bytes(content.encode())
     labeled, unusable = read_labeled_csv(spark, str(tmp_path), max_whole_file_bytes=max_whole_file_bytes)
     assert_same_rows(labeled.drop("file_id"), [record for text in contents.values() for record in parse(text) or []])
-    assert [(row.file_name.rpartition("/")[2], row.missing) for row in unusable.collect()] == [("unusable.csv", ["clean_text"])]
+    (reported,) = unusable.collect()
+    assert reported.file_name.endswith("/unusable.csv") and reported.missing == ["clean_text"]

@@ -19,6 +19,10 @@ from tests.support import assert_same_rows, at, records, tuples
 QUOTED = re.compile(r""""((?:[^"\\]|\\.)*)"|'((?:[^'\\]|\\.)*)'""")
 
 
+def as_written(digits):
+    return "number", digits
+
+
 def refuse(constant):
     raise ValueError(constant)
 
@@ -26,7 +30,7 @@ def refuse(constant):
 def strict_json(text):
     """A JSON value with numbers as written, or None."""
     try:
-        return json.loads(text, parse_int=lambda digits: ("number", digits), parse_float=lambda digits: ("number", digits), parse_constant=refuse)
+        return json.loads(text, parse_int=as_written, parse_float=as_written, parse_constant=refuse)
     except (TypeError, ValueError):
         return None
 
@@ -52,7 +56,7 @@ def dictionary_post(text):
         parsed = ast.literal_eval(text)
     except (SyntaxError, ValueError):
         return None
-    flat = isinstance(parsed, dict) and all(value is None or type(value) in (str, int, float) for value in parsed.values())
+    flat = isinstance(parsed, dict) and {type(value) for value in parsed.values()} <= {str, int, float, type(None)}
     return five_fields(parsed) if flat else None
 
 
@@ -135,10 +139,12 @@ def test_envelopes_are_split_by_size_and_lose_nothing(spark):
 
 def test_a_snapshot_in_many_parts_is_read_as_one(spark, either_scale):
     counts = [("Arden", f"{n}.example" if n else None, n) for n in range(60)]
-    parts = snapshots.pack_domains(spark.createDataFrame(counts, "entity string, domain string, n bigint"), max_bytes=400)
+    table = spark.createDataFrame(counts, "entity string, domain string, n bigint")
+    parts = snapshots.pack_domains(table, max_bytes=400)
     sizes = [len(row.value) for row in parts.collect()]
     assert len(sizes) > 5 and max(sizes) <= 400
-    sent_twice = parts.select("*", F.lit(1).alias("run_id"), F.lit(at()).alias("published_at"), F.explode(F.lit([1, 2])).alias("msg_id"))
+    stamped = parts.withColumns({"run_id": F.lit(1), "published_at": F.lit(at())})
+    sent_twice = stamped.withColumn("msg_id", F.explode(F.lit([1, 2])))
     unpacked = snapshots.unpack_domains(sent_twice)
     expected = [(step, 60 - n, domain) for _, domain, n in counts for step in (1, 2)]
     assert_same_rows(snapshots.with_steps(unpacked).select("step", "position", "domain"), expected)

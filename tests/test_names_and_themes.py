@@ -24,7 +24,7 @@ FRAMES = [
 
 
 def messages(lines):
-    return [{"msg_id": number, "published_at": at(), "value": line and line.encode()} for number, line in enumerate(lines)]
+    return [dict(msg_id=number, published_at=at(), value=line and line.encode()) for number, line in enumerate(lines)]
 
 
 def sentences(frames, count):
@@ -40,9 +40,12 @@ def test_a_saved_recogniser_finds_names_in_contexts_it_has_not_seen(spark, tmp_p
     settings = Settings(output=str(tmp_path / "output"))
     training = messages([line for line, _ in sentences(FRAMES, 300)])
     text.recognize_named_entities(spark, write_tables(tmp_path / "training", line_messages=training), settings)
-    unseen = list(sentences(["{place} welcomes {person}", "Voters doubt that {person} left {organisation} for {place}"], 40))
+    frames = ["{place} welcomes {person}", "Voters doubt that {person} left {organisation} for {place} There it is"]
+    unseen = list(sentences(frames, 40))
     folder = write_tables(tmp_path / "unseen", line_messages=messages([line for line, _ in unseen] + [None, ""]))
-    expected = [(number, place, *name) for number, (_, names) in enumerate(unseen) for place, name in enumerate(names, 1)]
+    expected = [
+        (number, place, *name) for number, (_, names) in enumerate(unseen) for place, name in enumerate(names, 1)
+    ]
     assert_same_rows(text.recognize_named_entities(spark, folder, settings), expected)
 
 
@@ -53,15 +56,19 @@ def test_a_callers_recogniser_replaces_the_capitalisation_rule(spark, tmp_path):
 
 
 def test_each_person_gets_the_themes_planted_for_them(spark, tmp_path):
-    planted = {"Arden": "tax budget deficit wage rent loan tariff bond debt", "Quist": "goal match coach league team cup fans pitch referee"}
+    planted = {
+        "Arden": "tax budget deficit wage rent loan tariff bond debt",
+        "Quist": "goal match coach league team cup fans pitch referee",
+    }
     chooser = random.Random(0)
     posts = [
-        post(number, f"{entity} and the " + " ".join(chooser.choices(words.split(), k=12)), created_at=at(days=number % 2))
+        post(number, " ".join([entity, "and", *chooser.choices(words.split(), k=12)]), created_at=at(days=number % 2))
         for number in range(150)
         for entity, words in planted.items()
     ]
     watchlist = keywords(Arden=["arden"], Quist=["quist"])
-    folder = write_tables(tmp_path, submissions=[*posts, post(999, "Arden"), post(998, None)], tracked_keywords=watchlist)
+    posts += [post(999, "Arden"), post(998, None)]
+    folder = write_tables(tmp_path, submissions=posts, tracked_keywords=watchlist)
     whole, own = Counter(), Counter()
     for entity, day, _, top_terms, _, share in tuples(text.discussion_topics(spark, folder)):
         whole[entity, day] += share

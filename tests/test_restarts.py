@@ -60,7 +60,8 @@ def instalments(job) -> list[dict]:
     if job in FETCH_BY_FETCH:
         spans = [(at(days=-9), at(hours=6)), (at(hours=6), at(days=7)), (at(days=7), at(days=99))]
         readings = awkward.TABLES["post_readings"]
-        return [{"post_readings": [row for row in readings if start <= row["fetched_at"] < end]} for start, end in spans]
+        parts = [[row for row in readings if start <= row["fetched_at"] < end] for start, end in spans]
+        return [{"post_readings": part} for part in parts]
     growing = {name: rows for name, rows in awkward.TABLES.items() if name != "tracked_keywords"}
     shuffled = {name: random.Random(1).sample(rows, len(rows)) for name, rows in growing.items()}
     return [{name: rows[part::3] for name, rows in shuffled.items()} for part in range(3)]

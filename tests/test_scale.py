@@ -8,7 +8,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from hustings.scale.joins import Lookup, broadcast_limit
+from hustings.scale.joins import BROADCAST_BYTES_SETTING, Lookup
 from hustings.scale.lineage import materialize_measured, shared_folder
 from hustings.scale.ordering import number_rows, order_statistics, running_max, running_sum, scan
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, configured
@@ -43,7 +43,8 @@ def test_order_statistics(skewed, either_scale):
     ranks = {"lowest": lambda n: F.lit(1), "middle": lambda n: F.ceil(n / 2), "highest": lambda n: n}
     ordered = {key: sorted(value for value in values if value is not None) for key, values in VALUES.items()}
     expected = [(key, each[0], each[(len(each) - 1) // 2], each[-1]) for key, each in ordered.items() if each]
-    assert_same_rows(order_statistics(skewed.groupBy("key", "value").count(), ["key"], "value", "count", ranks), expected)
+    histogram = skewed.groupBy("key", "value").count()
+    assert_same_rows(order_statistics(histogram, ["key"], "value", "count", ranks), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -60,10 +61,10 @@ def test_a_hot_key_is_joined_in_several_tasks_and_nothing_is_broadcast(spark, sk
     assert sum(per_task) == GROUPS["hot"] > max(per_task)
 
 
-@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("2048b", 2048), ("3MB", 3 * 2**20), ("1g", 2**30)])
-def test_the_broadcast_limit_follows_the_session(spark, setting, limit):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
-        assert broadcast_limit(spark) == limit
+def test_a_table_is_broadcast_by_its_bytes_and_not_by_its_rows(spark):
+    with configured(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        assert Lookup(spark.range(3).withColumn("text", F.lit("x")), ["id"]).fits_broadcast
+        assert not Lookup(spark.range(3).withColumn("text", F.lit("x" * 400)), ["id"]).fits_broadcast
 
 
 def test_measuring_leaves_the_sessions_own_models_usable(spark):

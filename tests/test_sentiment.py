@@ -11,7 +11,7 @@ from hustings.job import Settings
 from hustings.operators.kernel import KernelModel
 from hustings.operators.sentiment import SentimentModel, TrainingSet
 from hustings.plans import sentiment
-from hustings.plans.common_sql import DOMAIN, ENTITIES, LATEST_POSTS, LIVE, MENTIONS, TAGGED_LINES, terms
+from hustings.plans.common_sql import DOMAIN, LATEST_POSTS, LIVE, MENTIONS, TAGGED_LINES, terms
 from hustings.sources.files import Location
 from hustings.streaming.sentiment import running_counts
 from tests import awkward
@@ -61,6 +61,15 @@ def per_class(rows, value=lambda row: 1):
     return [sum(value(row) for row in rows if row["sentiment"] == name) for name in CLASSES]
 
 
+def board_of(mentions):
+    bars = []
+    for entity in sorted({row["entity"] for row in awkward.KEYWORDS}):
+        counts = per_class([mention for mention in mentions if mention["entity"] == entity])
+        for name, n in zip(CLASSES, counts):
+            bars.append((entity, name, f"{entity}_{name}", len(bars) + 1, n, sum(counts)))
+    return bars
+
+
 def test_a_model_trained_on_csv_files_classifies_unseen_texts(spark, sample_dir):
     result = sentiment.train_sentiment_model(spark, sample_dir).collect()
     labels = {row["text_id"]: class_of(row["sentiment"]) for row in records(sample_dir, "labeled_texts")}
@@ -82,7 +91,8 @@ def test_tuning_chooses_the_best_strength_and_saves_a_model(spark, sample_dir, t
     texts = records(sample_dir, "labeled_texts")
     folds = Counter(row["text_id"] % 3 for row in texts)
     assert all((trial.n_test, trial.n_train) == (folds[trial.fold], len(texts) - folds[trial.fold]) for trial in trials)
-    correct = {each: sum(trial.correct for trial in trials if trial.strength == each) for each in ("0.1", "0.01", "0.001")}
+    strongest_first = ("0.1", "0.01", "0.001")
+    correct = {each: sum(trial.correct for trial in trials if trial.strength == each) for each in strongest_first}
     best = max(correct, key=correct.get)
     assert len(trials) == 9 and [trial.strength for trial in trials if trial.chosen] == [best] * 3
     assert correct[best] >= max(Counter(class_of(row["sentiment"]) for row in texts).values()) + 0.2 * len(texts)
@@ -94,7 +104,8 @@ def test_the_strongest_terms_are_typical_of_their_class(spark, sample_dir):
     strongest = sentiment.sentiment_term_weights(spark, sample_dir).orderBy("position").collect()
     for name in CLASSES:
         listed = [row for row in strongest if row.sentiment == name]
-        own, others = ([text["used"] for text in texts if (class_of(text["sentiment"]) == name) == side] for side in (True, False))
+        own = [text["used"] for text in texts if class_of(text["sentiment"]) == name]
+        others = [text["used"] for text in texts if class_of(text["sentiment"]) != name]
         uses = [[sum(row.term in used for used in side) for side in (own, others)] for row in listed]
         assert [row.position for row in listed] == list(range(1, 21))
         assert listed == sorted(listed, key=lambda row: (-row.weight, row.term))
@@ -111,7 +122,8 @@ def test_scores_are_exactly_the_sums_of_the_saved_weights(spark, awkward_dir, sa
 
 def test_word_order_does_not_change_a_score(spark, saved_model, either_scale):
     words = "good bad plain arden fine poor usual garden unknown".split() * 5
-    lines = spark.createDataFrame([(" ".join(random.Random(seed).sample(words, len(words))),) for seed in range(20)], ["line"])
+    shuffled = [random.Random(seed).sample(words, len(words)) for seed in range(20)]
+    lines = spark.createDataFrame([(" ".join(each),) for each in shuffled], ["line"])
     assert SentimentModel.load(spark, saved_model).classify(lines).drop("line").distinct().count() == 1
 
 
@@ -132,17 +144,18 @@ def test_tone_by_domain(spark, awkward_dir, saved_model, classified):
     assert_same_rows(sentiment.domain_sentiment_engagement(spark, awkward_dir, Settings(model=saved_model)), expected)
 
 
-def test_the_board_counts_every_tracked_element_across_a_restart(spark, awkward_dir, saved_model, classified, tmp_path):
+def test_the_grid_of_stored_posts(spark, awkward_dir, saved_model, classified):
+    grid = sentiment.sentiment_grid(spark, awkward_dir, Settings(model=saved_model))
+    assert_same_rows(grid, board_of(list(classified(MENTIONS))))
+
+
+def test_the_board_counts_every_tracked_element_across_a_restart(spark, saved_model, classified, tmp_path):
     write_tables(tmp_path / "input", tracked_keywords=awkward.KEYWORDS)
     for half in range(2):
         folder = write_tables(tmp_path / "input", line_envelopes=awkward.TABLES["line_envelopes"][half::2])
-        board = sentiment.sentiment_board_stream(spark, folder, Settings(output=f"{tmp_path}/output", model=saved_model))
-    lines, expected = list(classified(TAGGED_LINES)), []
-    for entity in sorted(row["entity"] for row in records(awkward_dir, ENTITIES)):
-        counts = per_class([line for line in lines if line["entity"] == entity])
-        for name, n in zip(CLASSES, counts):
-            expected.append((entity, name, f"{entity}_{name}", len(expected) + 1, n, sum(counts)))
-    assert_same_rows(board, expected)
+        settings = Settings(output=f"{tmp_path}/output", model=saved_model)
+        board = sentiment.sentiment_board_stream(spark, folder, settings)
+    assert_same_rows(board, board_of(list(classified(TAGGED_LINES))))
     assert len(list(tmp_path.glob("output/sentiment_board/boards/*/time_label=????-??-??_??-??-??"))) == 2
 
 
@@ -170,7 +183,7 @@ def test_degenerate_training_sets_give_the_only_class(spark, texts):
     training = TrainingSet(spark.createDataFrame([(text, "neutral") for text in texts], LABELED))
     unseen = spark.range(1).withColumn("text", F.lit("aa"))
     assert SentimentModel.train(training).classify(unseen, "text").first().sentiment == "neutral"
-    assert KernelModel.train(training).classify(unseen, ["id"]).first().predicted == "neutral"
+    assert KernelModel.train(training).classify(unseen).first().predicted == "neutral"
 
 
 def test_training_without_texts_is_refused(spark):
@@ -180,11 +193,13 @@ def test_training_without_texts_is_refused(spark):
 
 def test_the_kernel_model_classifies_held_out_texts(spark, sample_dir):
     result = sentiment.kernel_sentiment_model(spark, sample_dir).collect()
-    assert sorted(row.text_id for row in result) == sorted(row["text_id"] for row in records(sample_dir, "labeled_texts"))
+    texts = records(sample_dir, "labeled_texts")
+    assert sorted(row.text_id for row in result) == sorted(row["text_id"] for row in texts)
     assert_clearly_beats_guessing([(row.actual, row.predicted) for row in result if row.held_out])
 
 
 def test_the_kernel_model_learns_negation_which_no_linear_model_can(spark):
-    rule = [("good", "positive"), ("bad", "negative"), ("not good", "negative"), ("not bad", "positive"), ("so so", "neutral")]
+    rule = [("good", "positive"), ("bad", "negative"), ("so so", "neutral")]
+    rule += [("not good", "negative"), ("not bad", "positive")]
     model = KernelModel.train(TrainingSet(spark.createDataFrame(rule * 40, LABELED)))
-    assert_same_rows(model.classify(spark.createDataFrame(rule, LABELED), ["text"]), rule)
+    assert_same_rows(model.classify(spark.createDataFrame(rule, LABELED)).drop("sentiment"), rule)

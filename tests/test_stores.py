@@ -70,7 +70,8 @@ def test_a_backfill_leaves_the_new_tags_and_a_second_one_changes_nothing(spark,
 
 
 def test_reading_an_interval_opens_only_its_day(spark, location):
-    lines = spark.createDataFrame([(at(days=day), day, at(), at(), "é \n") for day in range(3)] * 2, TextArchive.COLUMNS)
+    rows = [(at(days=day), day, at(), at(), "é \n") for day in range(3)]
+    lines = spark.createDataFrame(rows * 2, TextArchive.COLUMNS)
     archive = TextArchive(location)
     for _ in range(2):
         archive.backfill(lines)
@@ -84,7 +85,8 @@ def test_reading_an_interval_opens_only_its_day(spark, location):
 
 def test_summary_records_are_plain_utf8_and_never_rewritten(spark, location):
     def summaries(text, *minutes):
-        return spark.createDataFrame([(at(minutes=each), text, text) for each in minutes], ["window_start", "text", "summary"])
+        rows = [(at(minutes=each), text, text) for each in minutes]
+        return spark.createDataFrame(rows, ["window_start", "text", "summary"])
 
     assert SummaryStore(location).append(summaries("é 🙂\n", 4, 2)) == 2
     assert SummaryStore(location).append(summaries("later", 0, 2)) == 1

@@ -12,8 +12,8 @@ from pathlib import Path
 import pytest
 
 from hustings.job import Settings
-from hustings.operators.digests import split_into_pieces
 from hustings.operators.model_summaries import PermanentFailure, Summariser
+from hustings.operators.pieces import split_into_pieces
 from hustings.plans import summaries, summaries_sql
 from hustings.sources.chat import ChatModel
 from tests import awkward
@@ -76,7 +76,8 @@ def test_a_long_interval_is_summarised_in_stages_that_read_every_post(spark, tmp
 
     posts = [post(number, f"Arden <{number}>", selftext="x" * 5_000) for number in range(40)]
     folder = write_tables(tmp_path, submissions=[*posts, post(99, "Arden <5>", created_at=at(hours=1))], **SETUP)
-    written = summaries.chat_model_summaries(spark, folder, Settings(summariser=Summariser(add_up, "adder", attempts=1)))
+    settings = Settings(summariser=Summariser(add_up, "adder", attempts=1))
+    written = summaries.chat_model_summaries(spark, folder, settings)
     assert_same_rows(written, [(at(), 40, f"<{sum(range(40))}>", "adder"), (at(hours=1), 1, "<5>", "adder")])
 
 
