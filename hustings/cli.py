@@ -27,26 +27,36 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the named jobs side by side in one application, and store each result under ``OUTPUT/results``."""
+    """Run the named jobs in one application, and store each result under ``OUTPUT/results``.
+
+    Jobs that follow their input run side by side. Drained ones run in the order given, so each can feed the next.
+    """
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(f"hustings {' '.join(options.jobs)}")
     runs = [partial(_run, spark, name, options.input, _settings(options)) for name in options.jobs]
-    for name, path in zip(options.jobs, side_by_side(spark, runs, at_once=len(runs))):
-        print(f"{name}: {path}")
+    if options.drain or len(runs) == 1:
+        for run in runs:
+            run()
+    else:
+        side_by_side(spark, [partial(_or_stop_all, spark, run) for run in runs], at_once=len(runs))
+
 
+def _run(spark: SparkSession, name: str, inputs: Sequence[str], settings: Settings) -> None:
+    result = JOBS[name](spark, inputs, settings)
+    results = BatchFolder(Location(spark, settings.output) / "results" / name, result.schema.toDDL())
+    results.append_next(result)
+    print(f"{name}: {results.batch_location(results.batch_names()[-1]).path}")
 
-def _run(spark: SparkSession, name: str, inputs: Sequence[str], settings: Settings) -> str:
+
+def _or_stop_all(spark: SparkSession, run: Callable[[], None]) -> None:
+    """End the application if a job fails, which the endless jobs beside it would otherwise hide."""
     try:
-        result = JOBS[name](spark, inputs, settings)
+        run()
     except Exception:
-        # Otherwise the endless jobs beside this one would keep the failed application alive.
-        for query in spark.streams.active:
-            query.stop()
+        logging.getLogger(__name__).exception("a job failed, so all jobs are stopped")
+        spark.stop()
         raise
-    results = BatchFolder(Location(spark, settings.output) / "results" / name, result.schema.toDDL())
-    results.append_next(result)
-    return results.batch_location(results.batch_names()[-1]).path
 
 
 def _settings(options: argparse.Namespace) -> Settings:

@@ -21,7 +21,9 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING_ARRAY = rf"\A{_SPACE}\[(?:{_SPACE}{_DOUBLE_QUOTED}{_SPACE},?)*+{_SPACE}\]{_SPACE}\z"
 _UP_TO_NUMBER = rf"""\G((?:{_DOUBLE_QUOTED}|{_SINGLE_QUOTED}|[^"':]++|:(?!\s*+{_NUMBER}\s*+[,}}]))*+:\s*+)({_NUMBER})"""
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default Spark reads a JSON string of over 20 million characters as a corrupt record.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_STRICT = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _whole_value(payload: Column | str, data_type: str, options: dict[str, str]) -> Column:

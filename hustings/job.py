@@ -74,12 +74,12 @@ DEFAULTS = Settings()
 
 
 class Job:
-    """One run of a job over the tables in ``input_dir``."""
+    """One run of a job over the tables in ``input_dir``, and any topics that other jobs have put in its output."""
 
     def __init__(self, spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS):
         self.spark = spark
         self.settings = settings
-        self.tables = Tables(spark, input_dir)
+        self.tables = Tables(spark, input_dir, *filter(None, [settings.output]))
 
     @cached_property
     def output(self) -> Location:
@@ -110,7 +110,7 @@ class Job:
         return new_posts(self.arriving_posts(), self.settings.feed_start)
 
     def input_topic(self, name: str) -> Topic:
-        """A topic to read. A following job that is given none waits for another job to publish it in the output."""
+        """A topic to read. A following job that finds none waits for another job to publish it in the output."""
         if self.settings.brokers or (self.settings.follow and not self.tables.has(name)):
             return self.output_topic(name)
         return FolderTopic(self.tables.locate(name), SCHEMAS[name], self.settings.files_per_batch)

@@ -25,7 +25,7 @@ def recover_posts(messages: DataFrame) -> DataFrame:
     escape, are handed to Python, which takes their syntax tree apart and never evaluates it.
     """
     value = F.col("value")
-    plain = F.from_json(value, payloads.HOT_POST, {"allowSingleQuotes": "true"})
+    plain = F.from_json(value, payloads.HOT_POST, {**payloads.ANY_LENGTH, "allowSingleQuotes": "true"})
     direct = F.when(value.rlike(_PLAIN_DICT), plain).otherwise(payloads.json_object(value, payloads.HOT_POST))
 
     @F.pandas_udf("string")
@@ -33,7 +33,7 @@ def recover_posts(messages: DataFrame) -> DataFrame:
         with warnings.catch_warnings(action="ignore"):
             return texts.map(dict_text_to_json, na_action="ignore")
 
-    converted = F.from_json(as_json(F.when(F.col("_direct").isNull(), value)), payloads.HOT_POST)
+    converted = F.from_json(as_json(F.when(F.col("_direct").isNull(), value)), payloads.HOT_POST, payloads.ANY_LENGTH)
     posts = with_computed(with_computed(messages, "_direct", direct), "_post", F.coalesce("_direct", converted))
     recovered = F.col("_post").isNotNull().alias("recovered")
     return with_integer_figures(posts.select(*messages.columns, recovered, "_post.*"))

@@ -16,7 +16,9 @@ def engagement_totals(posts: DataFrame, watchlist: Watchlist) -> DataFrame:
     totals = watchlist.mentions(posts).groupBy("entity").agg(
         F.count("*").alias("posts"), F.sum("score").alias("upvotes"), F.sum("num_comments").alias("comments")
     )
-    return watchlist.with_position(totals, ["entity"])
+    # One row per tracked person at most, so one task can number them.
+    by_name = totals.coalesce(1).sortWithinPartitions("entity")
+    return by_name.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def reported_totals(tagged_posts: DataFrame) -> DataFrame:

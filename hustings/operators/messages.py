@@ -11,8 +11,8 @@ from hustings.functions.figures import parse_figure
 from hustings.functions.payloads import POST_FIELDS, to_record
 from hustings.functions.text import decode_utf8
 
-# Below the megabyte that Kafka accepts by default.
-MAX_MESSAGE_BYTES = 512 * 1024
+# Small enough for a task to hold the thousands of envelopes that Spark reads from Parquet at a time.
+MAX_ENVELOPE_BYTES = 128 * 1024
 
 
 def decode_lines(messages: DataFrame) -> DataFrame:
@@ -65,12 +65,12 @@ def with_integer_figures(posts: DataFrame) -> DataFrame:
     return posts.withColumns({name: parse_figure(name) for name in ("upvotes", "comments")})
 
 
-def pack_lines(mentions: DataFrame, sources: Sequence[str], max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
+def pack_lines(mentions: DataFrame, sources: Sequence[str], max_bytes: int = MAX_ENVELOPE_BYTES) -> DataFrame:
     """Envelopes of ``{ID, line}``. The ``sources`` columns of each element are listed beside the payload."""
     return _pack(mentions, to_record(F.col("entity").alias("ID"), "line"), sources, max_bytes)
 
 
-def pack_posts(mentions: DataFrame, sources: Sequence[str], max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
+def pack_posts(mentions: DataFrame, sources: Sequence[str], max_bytes: int = MAX_ENVELOPE_BYTES) -> DataFrame:
     """Envelopes of ``{ID, post_data}``. The ``sources`` columns of each element are listed beside the payload."""
     element = to_record(F.col("entity").alias("ID"), F.struct(*POST_FIELDS).alias("post_data"))
     return _pack(mentions, element, sources, max_bytes)

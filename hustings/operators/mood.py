@@ -30,9 +30,10 @@ def sentiment_board(counts: DataFrame, watchlist: Watchlist) -> DataFrame:
     """The bars of a chart: one for every tracked person and class, in that order, and 0 where nothing was seen."""
     everyone = watchlist.complete(counts).withColumn("entity_total", sum(F.col(name) for name in CLASSES))
     bars = everyone.unpivot(["entity", "entity_total"], list(CLASSES), "sentiment", "n")
-    return watchlist.with_position(bars, ["entity", "sentiment"], rows_each=len(CLASSES)).select(
-        "entity", "sentiment", F.concat_ws("_", "entity", "sentiment").alias("label"), "position", "n", "entity_total"
-    )
+    people_before = F.array_position(watchlist.entity_array, F.col("entity")) - 1
+    position = people_before * len(CLASSES) + F.array_position(F.lit(list(CLASSES)), F.col("sentiment"))
+    label = F.concat_ws("_", "entity", "sentiment").alias("label")
+    return bars.select("entity", "sentiment", label, position.cast("int").alias("position"), "n", "entity_total")
 
 
 def daily_trend(mentions: DataFrame) -> DataFrame:

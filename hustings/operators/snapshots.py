@@ -14,15 +14,17 @@ from hustings.functions.evaluation import with_computed
 from hustings.functions.payloads import to_record
 from hustings.operators.engagement import STEP_HOURS
 from hustings.operators.links import domain_order, domain_totals
-from hustings.operators.messages import MAX_MESSAGE_BYTES, message_part
+from hustings.operators.messages import message_part
 from hustings.scale.joins import Lookup
 from hustings.scale.lineage import materialize
 from hustings.scale.ordering import Order, running_sum, scan
 
 IDENTITY = ("run_id", "published_at", "msg_id")
+# Below the megabyte that Kafka accepts by default.
+MAX_PART_BYTES = 900 * 1024
 
 
-def pack_engagement(totals: DataFrame, by: Sequence[str] = (), max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
+def pack_engagement(totals: DataFrame, by: Sequence[str] = (), max_bytes: int = MAX_PART_BYTES) -> DataFrame:
     """The messages of one engagement snapshot per ``by`` group, people in order of name."""
     record = to_record(
         F.col("entity").alias("ID"), F.col("upvotes").alias("sum(upvotes)"), F.col("comments").alias("sum(comments)")
@@ -30,7 +32,7 @@ def pack_engagement(totals: DataFrame, by: Sequence[str] = (), max_bytes: int =
     return _pack(totals, record, by, [F.asc_nulls_first("entity")], max_bytes)
 
 
-def pack_domains(counts: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
+def pack_domains(counts: DataFrame, max_bytes: int = MAX_PART_BYTES) -> DataFrame:
     """The messages of one snapshot of domain counts."""
     record = to_record(F.col("entity").alias("ID"), "domain", F.col("n").alias("count"))
     return _pack(counts, record, (), domain_order(), max_bytes)

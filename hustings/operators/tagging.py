@@ -86,11 +86,6 @@ class Watchlist:
         blank = F.transform(unseen, lambda entity: F.struct(entity.alias("entity"), *zeros))
         return seen.select(*by, F.inline(F.concat("seen", blank)))
 
-    def with_position(self, rows: DataFrame, order: Sequence[str], rows_each: int = 1) -> DataFrame:
-        """Number a table from 1 that has at most ``rows_each`` rows per tracked person, and so fits one task."""
-        listed = rows.orderBy(*order).limit(len(self.entities) * rows_each).coalesce(1)
-        return listed.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
-
 
 def explode_tags(rows: DataFrame) -> DataFrame:
     """One row per element of ``tags``, as ``entity``; untagged rows disappear."""

@@ -17,6 +17,8 @@ SQL_DEFAULTS = {
     # Parquet keeps no statistics for the default, older timestamp type, and so could not skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Starting a stage that is already running must fail, and not quietly cut the first run short.
+    "spark.sql.streaming.stopActiveRunOnRestart": "false",
 }
 
 

@@ -1,16 +1,21 @@
 """The answers that a summariser has given, kept so that no prompt is paid for twice."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.operators.model_summaries import Summariser, answer_prompts
 from hustings.scale.joins import Lookup
-from hustings.scale.lineage import materialize
+from hustings.scale.lineage import materialize, materialize_measured
 from hustings.sources.batch_folder import BatchFolder
 from hustings.sources.files import Location
 
 _SCHEMA = "prompt_id string, model string, summary string, attempts int, error string"
 
+# Answers are stored in instalments of about this many, which is the most that an interrupted run asks again.
+PROMPTS_PER_COMMIT = 20_000
+
 
 class AnswerStore:
     """Answers by a digest of model and prompt. A failure is recorded too, and tried again by the next run."""
@@ -24,7 +29,11 @@ class AnswerStore:
         model = F.lit(self._summariser.name)
         keyed = materialize(prompts.withColumn("prompt_id", F.sha2(F.concat_ws("\n", model, "prompt"), 256)))
         unanswered = keyed.select("prompt_id", "prompt").distinct().join(self._answered(), "prompt_id", "left_anti")
-        self._folder.append_next(answer_prompts(unanswered, self._summariser).withColumn("model", model))
+        unanswered, size = materialize_measured(unanswered, prompts=F.count("*"))
+        commits = math.ceil(size["prompts"] / PROMPTS_PER_COMMIT)
+        for commit in range(commits):
+            due = unanswered.where(F.pmod(F.xxhash64("prompt_id"), F.lit(commits)) == commit)
+            self._folder.append_next(answer_prompts(due, self._summariser).withColumn("model", model))
         wanted = self._answered().join(keyed.select("prompt_id").distinct(), "prompt_id", "left_semi")
         answers = Lookup(wanted.select("prompt_id", "summary"), ["prompt_id"])
         return answers.attach(keyed.drop("prompt"), "left").drop("prompt_id")

@@ -10,6 +10,8 @@ from hustings.sources.files import Location
 
 _PREFIX = "batch="
 _RUN = "run-"
+# Parquet would buffer a hundred rows before it looked at their size, and one row can be a whole interval's text.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -52,7 +54,8 @@ class BatchFolder:
         """Store ``rows`` as the batch ``name``; false if that batch was stored before."""
 
         def write(path: str) -> None:
-            self.conform(rows).write.format(self._format).partitionBy(self._partition_by).save(path)
+            writer = self.conform(rows).write.format(self._format).options(**_LARGE_ROWS)
+            writer.partitionBy(self._partition_by).save(path)
 
         return write_once(self.batch_location(name), write)
 

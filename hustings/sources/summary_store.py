@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hustings.functions.payloads import ANY_LENGTH
 from hustings.scale.joins import without_keys
 from hustings.scale.lineage import materialize, materialize_measured
 from hustings.scale.ordering import number_rows
@@ -63,4 +64,5 @@ class SummaryStore:
         spark = self._location.spark
         if not any((self._location / run / part).exists() for run in self._runs()):
             return no_rows(spark, schema)
-        return spark.read.format(file_format).schema(schema).load(f"{self._location.path}/{_RUN}*/{part}")
+        reader = spark.read.format(file_format).schema(schema).options(**ANY_LENGTH, mode="FAILFAST")
+        return reader.load(f"{self._location.path}/{_RUN}*/{part}")

@@ -32,16 +32,17 @@ Folders = str | PathLike | Sequence[str | PathLike]
 
 _MIB = 1024 * 1024
 _BYTES_WORTH_A_TASK = _MIB // 4
-_BYTES_SPARK_SPLITS_WELL = 32 * _MIB
+_SMALL_TABLE_BYTES = 256 * _MIB
+_FEW_FILES = 16
 _BATCH_BYTES_PER_CORE = 256 * _MIB
 
 
 class Tables:
     """The tables in one or more folders, each a Parquet file or folder called ``name`` or ``name.parquet``."""
 
-    def __init__(self, spark: SparkSession, folders: Folders):
+    def __init__(self, spark: SparkSession, folders: Folders, *fallbacks: str):
         self.spark = spark
-        self._folders = [folders] if isinstance(folders, (str, PathLike)) else list(folders)
+        self._folders = [*([folders] if isinstance(folders, (str, PathLike)) else folders), *fallbacks]
 
     def has(self, name: str) -> bool:
         return self._find(name) is not None
@@ -102,8 +103,7 @@ def _column_names(schema: str) -> list[str]:
 def _occupy_cores(rows: DataFrame, location: Location) -> DataFrame:
     """Repartition a small input only. A large one has enough row groups and is never shuffled for this."""
     cores = location.spark.sparkContext.defaultParallelism
-    sizes = location.file_sizes(at_most=cores)
+    sizes = location.file_sizes(at_most=_FEW_FILES + 1)
+    is_small = 0 < len(sizes) <= _FEW_FILES and sum(sizes) <= _SMALL_TABLE_BYTES
     tasks = min(cores, sum(sizes) // _BYTES_WORTH_A_TASK)
-    if 2 * len(sizes) <= tasks and 0 < sum(sizes) < cores * _BYTES_SPARK_SPLITS_WELL:
-        return rows.repartition(tasks)
-    return rows
+    return rows.repartition(tasks) if is_small and tasks >= 2 * len(sizes) else rows

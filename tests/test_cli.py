@@ -2,11 +2,13 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
 from hustings import cli
 from hustings.plans import engagement_sql, links_sql
+from tests import awkward
 from tests.support import assert_same_rows, keywords, post, sql, tuples, write_tables
 
 
@@ -14,6 +16,26 @@ def result(spark, output, job):
     return spark.read.parquet(f"{output}/results/{job}").drop("batch")
 
 
+@contextmanager
+def following(spark, *arguments):
+    """Runs the command in the background until the block ends, and gives a way to wait for its effects."""
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.3)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(cli.main, [*arguments, "--trigger", "1 second"])
+        try:
+            yield wait_until
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+            running.result()
+
+
 def test_help_says_what_every_job_does(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
@@ -21,39 +43,34 @@ def test_help_says_what_every_job_does(capsys):
     assert all(name in shown and job.__doc__.splitlines()[0] in shown for name, job in cli.JOBS.items())
 
 
-def test_jobs_run_side_by_side_and_feed_later_jobs(spark, awkward_dir, tmp_path):
-    first, second = str(tmp_path / "first"), str(tmp_path / "second")
-    cli.main(["engagement_totals_stream", "domain_counts_stream", "--input", awkward_dir, "--output", first, "--drain"])
-    assert_same_rows(result(spark, first, "engagement_totals_stream"), sql(awkward_dir, engagement_sql.REPORTED_TOTALS))
-    counts = result(spark, first, "domain_counts_stream")
-    assert_same_rows(counts, sql(awkward_dir, links_sql.REPORTED_DOMAIN_COUNTS))
+def test_drained_jobs_feed_one_another(spark, tmp_path):
+    folder = write_tables(tmp_path / "input", post_envelopes=awkward.TABLES["post_envelopes"])
+    cli.main(["domain_counts_stream", "domain_totals_stream", "--input", folder, "--output", str(tmp_path), "--drain"])
+    counts, totals = (result(spark, tmp_path, job) for job in ("domain_counts_stream", "domain_totals_stream"))
+    assert_same_rows(counts, sql(folder, links_sql.REPORTED_DOMAIN_COUNTS))
+    assert tuples(totals.drop("run_id")) == tuples(counts.groupBy("domain").sum("n"))
+
 
-    cli.main(["domain_totals_stream", "--input", first, "--output", second, "--drain"])
-    totals = result(spark, second, "domain_totals_stream").drop("run_id")
-    assert tuples(totals) == tuples(counts.groupBy("domain").sum("n"))
+def test_two_followed_jobs_share_one_application(spark, awkward_dir, tmp_path):
+    jobs = {
+        "engagement_totals_stream": engagement_sql.REPORTED_TOTALS,
+        "domain_counts_stream": links_sql.REPORTED_DOMAIN_COUNTS,
+    }
+    with following(spark, *jobs, "--input", awkward_dir, "--output", str(tmp_path)) as wait_until:
+        wait_until(lambda: sum(bool(query.lastProgress) for query in spark.streams.active) == 4)
+    for job, statement in jobs.items():
+        assert_same_rows(result(spark, tmp_path, job), sql(awkward_dir, statement))
 
 
 def test_a_followed_flow_carries_new_posts_through_all_its_stages(spark, tmp_path):
-    def wait_for_total(posts):
-        deadline = time.monotonic() + 120
-        while not running.done() and time.monotonic() < deadline:
-            saved = sorted(tmp_path.glob("output/mention_growth/batch=*"))
-            if saved and [row.posts for row in spark.read.parquet(str(saved[-1])).collect()] == [posts]:
-                return
-            time.sleep(0.3)
-        pytest.fail(f"the total never reached {posts}")
+    def totals():
+        saved = sorted(tmp_path.glob("mention_growth/batch=*"))
+        return saved and [row.posts for row in spark.read.parquet(str(saved[-1])).collect()]
 
     watchlist = keywords(Arden=["arden"])
     folder = write_tables(tmp_path / "input", submissions=[post(1, "Arden")], tracked_keywords=watchlist)
-    arguments = ["live_feed_to_mentions", "--input", folder, "--output", f"{tmp_path}/output", "--trigger", "1 second"]
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(cli.main, arguments)
-        try:
-            wait_for_total(1)
-            write_tables(tmp_path / "input", submissions=[post(2, "arden"), post(3, "nobody")])
-            wait_for_total(2)
-            assert len(spark.streams.active) == 3
-        finally:
-            for query in spark.streams.active:
-                query.stop()
-        running.result()
+    with following(spark, "live_feed_to_mentions", "--input", folder, "--output", str(tmp_path)) as wait_until:
+        wait_until(lambda: totals() == [1])
+        write_tables(tmp_path / "input", submissions=[post(2, "arden"), post(3, "nobody")])
+        wait_until(lambda: totals() == [2])
+        assert len(spark.streams.active) == 3

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hustings.functions.labels import CLASSES
 from hustings.job import Settings
 from hustings.operators.kernel import KernelModel
-from hustings.operators.sentiment import SentimentModel, TrainingSet
+from hustings.operators.sentiment import SentimentModel, TrainingSet, cross_validate
 from hustings.plans import sentiment
 from hustings.plans.common_sql import DOMAIN, LATEST_POSTS, LIVE, MENTIONS, TAGGED_LINES, terms
 from hustings.sources.files import Location
@@ -99,6 +99,12 @@ def test_tuning_chooses_the_best_strength_and_saves_a_model(spark, sample_dir, t
     assert SentimentModel.load(spark, f"{tmp_path}/sentiment_model/version-1").strongest_terms().count() == 60
 
 
+def test_a_fold_learns_nothing_from_the_texts_that_it_is_tested_on(spark):
+    own_words = [(text_id, f"only{text_id}", "negative" if text_id % 4 else "positive") for text_id in range(120)]
+    training = TrainingSet(spark.createDataFrame(own_words, f"text_id bigint, {LABELED}"), keep=["text_id"])
+    assert_same_rows(cross_validate(training, ["0.001"]).select("n_test", "correct"), [(40, 30)] * 3)
+
+
 def test_the_strongest_terms_are_typical_of_their_class(spark, sample_dir):
     texts = records(sample_dir, f"(SELECT sentiment, {terms('clean_text')} AS used FROM labeled_texts)")
     strongest = sentiment.sentiment_term_weights(spark, sample_dir).orderBy("position").collect()

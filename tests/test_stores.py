@@ -97,6 +97,12 @@ def test_summary_records_are_plain_utf8_and_never_rewritten(spark, location):
     assert stored == [(1, "é 🙂\n"), (2, "é 🙂\n"), (3, "later")]
 
 
+def test_the_text_of_a_very_busy_interval_is_read_back_whole(spark, location):
+    store = SummaryStore(location)
+    store.append(spark.range(1).select(F.lit(at()).alias("window_start"), F.repeat("id", 21_000_000).alias("text")))
+    assert_same_rows(store.read().select("serial", F.length("text")), [(1, 21_000_000)])
+
+
 def test_tables_are_searched_for_in_every_input_folder(spark, tmp_path):
     tables = Tables(spark, [tmp_path / "nothing", write_tables(tmp_path, tracked_keywords=keywords(Arden=["arden"]))])
     assert_same_rows(tables.read("tracked_keywords"), [("Arden", "arden")])
