@@ -30,11 +30,17 @@ def _whole_value(payload: Column | str, data_type: str, options: dict[str, str])
     """Parse exactly one JSON value.
 
     On its own ``from_json`` ignores trailing text and takes a lone object for an array. Inside a frame it
-    must read on to the frame's last field, and it converts nothing.
+    must read on to the frame's last field, and it converts nothing. It also steps over a field that fails, which
+    is right for one of the wrong type but not for broken syntax; a second look at just those payloads tells which.
     """
     framed = F.concat(F.lit('{"values":['), payload, F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"values array<{data_type}>, closed boolean", options)
-    return bind(parsed, lambda frame: F.when(frame["closed"] & (F.size(frame["values"]) == 1), frame["values"][0]))
+    schema = f"values array<{data_type}>, closed boolean, flawed string"
+
+    def only_value(frame: Column) -> Column:
+        well_formed = frame["flawed"].isNull() | F.from_json(frame["flawed"], "closed boolean", options)["closed"]
+        return F.when(frame["closed"] & (F.size(frame["values"]) == 1) & well_formed, frame["values"][0])
+
+    return bind(F.from_json(framed, schema, {**options, "columnNameOfCorruptRecord": "flawed"}), only_value)
 
 
 def json_object(payload: Column | str, fields: str) -> Column:

@@ -1,28 +1,16 @@
 """Labelled CSV files against Python's own CSV reader."""
 
-import csv
-import io
-
 import pytest
 
 from hustings.job import Settings
 from hustings.plans import sentiment
 from hustings.sources.csv_files import read_labeled_csv
+from tests.plain_readers import csv_records
 from tests.support import assert_same_rows, records
 
 
-def parse(content):
-    """The labelled records of a file, or None if its header lacks a column."""
-    header, *rows = [row for row in csv.reader(io.StringIO(content, newline="")) if row] or [[]]
-    if not {"clean_text", "sentiment"} <= set(header):
-        return None
-    named = [dict(zip(header, row)) for row in rows if row != header]
-    pairs = [(row.get("clean_text") or None, row.get("sentiment") or None) for row in named]
-    return [(text, label, {"positive": 1.0, "neutral": 0.0}.get(label, -1.0)) for text, label in pairs]
-
-
 def test_records_are_read_and_unusable_files_reported(spark, any_dir, tmp_path):
-    files = {file["file_id"]: parse(file["content"]) for file in records(any_dir, "labeled_files")}
+    files = {file["file_id"]: csv_records(file["content"]) for file in records(any_dir, "labeled_files")}
     expected = [(file_id, *record) for file_id, parsed in files.items() for record in parsed or []]
     assert_same_rows(sentiment.read_labeled_csv(spark, any_dir, Settings(output=str(tmp_path))), expected)
     reported = spark.read.schema("file_id bigint").json(f"{tmp_path}/unusable_files").select("file_id")
@@ -39,6 +27,7 @@ def test_files_in_storage_each_have_their_own_header(spark, tmp_path, max_whole_
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
     labeled, unusable = read_labeled_csv(spark, str(tmp_path), max_whole_file_bytes=max_whole_file_bytes)
-    assert_same_rows(labeled.drop("file_id"), [record for text in contents.values() for record in parse(text) or []])
+    expected = [record for text in contents.values() for record in csv_records(text) or []]
+    assert_same_rows(labeled.drop("file_id"), expected)
     (reported,) = unusable.collect()
     assert reported.file_name.endswith("/unusable.csv") and reported.missing == ["clean_text"]

@@ -29,7 +29,7 @@ def test_tagging_lowers_each_line_once_and_stays_in_the_jvm(spark, awkward_dir,
 @pytest.mark.parametrize("job", [messages.parse_hot_post_messages, messages.unpack_post_envelopes])
 def test_a_message_is_parsed_once_and_not_shuffled(spark, awkward_dir, job):
     steps = plan(job(spark, awkward_dir).where("title IS NOT NULL"))
-    assert steps.count("from_json") == 1 and "Exchange" not in steps
+    assert steps.count("from_json(StructField(values") == 1 and "Exchange" not in steps
 
 
 def test_top_lists_are_cut_before_every_shuffle(spark, awkward_dir):
