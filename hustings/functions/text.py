@@ -10,6 +10,7 @@ from hustings.functions.evaluation import as_column
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 # What the classifier's cleaning removes; \w is any Unicode letter, number or underscore.
+# The host's "++" matches what "+" would, but without recursion however many dots there are.
 ADDRESS = r"(https?|ftp)://[\w-]+(\.[\w-]+)++([\w.,@?^=%&:/+#-]*[\w@?^=%&/+#-])?"
 TAG = r"[#@]\w+"
 PUNCTUATION = string.punctuation.replace("\\", "")

@@ -7,13 +7,12 @@ from hustings.functions.evaluation import with_computed
 from hustings.functions.figures import total
 from hustings.functions.links import link_domain
 from hustings.functions.times import seconds_between
-from hustings.scale.graphs import Propagation, connected_components, find_roots
+from hustings.scale.graphs import ITERATIONS_PER_CHECKPOINT, Propagation, connected_components, find_roots
 from hustings.scale.joins import Lookup
 from hustings.scale.lineage import materialize, materialize_measured
 from hustings.scale.ordering import order_statistics
 
 AUTHORITY_ITERATIONS = 20
-ITERATIONS_PER_CHECKPOINT = 2
 
 
 def with_domain(rows: DataFrame) -> DataFrame:

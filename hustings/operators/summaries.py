@@ -1,21 +1,15 @@
-"""Offline summaries of what was said, chosen from the posts' own sentences and headlines."""
+"""Offline summaries of what was said, chosen from the posts' own sentences."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.evaluation import with_computed
 from hustings.functions.text import content_words, sentences
-from hustings.functions.times import utc_date
 from hustings.operators.digests import ARRIVAL_ORDER, gather
-from hustings.scale.graphs import Propagation
 from hustings.scale.joins import Lookup
 from hustings.scale.lineage import materialize
 from hustings.scale.ordering import top_k
 
 SUMMARY_SENTENCES = 3
-CENTRALITY_ITERATIONS = 10
-ITERATIONS_PER_CHECKPOINT = 2
-DAMPING = 0.85
 
 
 def rank_sentences(lines: DataFrame, k: int = SUMMARY_SENTENCES) -> DataFrame:
@@ -43,31 +37,3 @@ def extractive_summaries(lines: DataFrame, k: int = SUMMARY_SENTENCES) -> DataFr
     best_first = F.sort_array(F.collect_list(F.struct("position", "sentence")))["sentence"]
     chosen = rank_sentences(lines, k).groupBy("window_start").agg(F.array_join(best_first, "\n").alias("summary"))
     return gather(lines, ARRIVAL_ORDER).join(chosen, "window_start", "left").fillna("", ["summary"])
-
-
-def headline_centrality(posts: DataFrame, iterations: int = CENTRALITY_ITERATIONS) -> DataFrame:
-    """How central each distinct title is to its day, by a damped walk from titles to their words and back.
-
-    Going through the words costs one edge per word of a title, where comparing titles would cost one per pair.
-    Scores are kept at a mean of 1 while walking, and divided by the day's number of titles at the end.
-    """
-    titles = posts.select(utc_date("created_at").alias("post_date"), "title").distinct()
-    titles = with_computed(titles, "words", F.array_distinct(content_words("title"))).where(F.size("words") > 0)
-    titles = materialize(titles.withColumn("title_id", F.monotonically_increasing_id()))
-    uses = titles.select("post_date", "title_id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
-    words = uses.groupBy("post_date", "word").agg(F.count("*").alias("n_titles"))
-    edges = Lookup(words.withColumn("word_id", F.monotonically_increasing_id()), ["post_date", "word"]).attach(uses)
-
-    def split_evenly(source: str, target: str, among: str) -> Propagation:
-        return Propagation(edges.select(source, target, 1 / F.col(among)).toDF("source", "target", "weight"))
-
-    scores = titles.select(F.col("title_id").alias("node"), F.lit(1.0).alias("score"))
-    with split_evenly("title_id", "word_id", "n_words") as out, split_evenly("word_id", "title_id", "n_titles") as back:
-        for iteration in range(1, iterations + 1):
-            scores = back.push(out.push(scores)).withColumn("score", 1 - DAMPING + DAMPING * F.col("score"))
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                scores = materialize(scores)
-
-    days = Lookup(titles.groupBy("post_date").agg(F.count("*").alias("n_titles")), ["post_date"])
-    scored = days.attach(titles.join(scores.withColumnRenamed("node", "title_id"), "title_id"))
-    return scored.select("post_date", "title", (F.col("score") / F.col("n_titles")).alias("score"))

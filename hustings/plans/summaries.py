@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.times import HOUR
 from hustings.job import DEFAULTS, Job, Settings
-from hustings.operators import digests, model_summaries, pieces, summaries
+from hustings.operators import centrality, digests, model_summaries, pieces, summaries
 from hustings.scale.lineage import materialize
 from hustings.scale.ordering import number_rows
 from hustings.sources.answer_store import AnswerStore
@@ -84,7 +84,7 @@ def rank_interval_sentences(spark: SparkSession, input_dir: Folders, settings: S
 
 def central_headlines(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Score each day's relevant headlines by how central they are to that day's talk."""
-    return summaries.headline_centrality(Job(spark, input_dir, settings).relevant_posts())
+    return centrality.headline_centrality(Job(spark, input_dir, settings).relevant_posts())
 
 
 def read_archived_interval(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:

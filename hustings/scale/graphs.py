@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from hustings.scale.joins import HotKeys, Lookup, shuffle_partitions
 from hustings.scale.lineage import as_written_table
 
+# Planning time grows quickly with the number of passes that one plan holds.
+ITERATIONS_PER_CHECKPOINT = 2
 # The most edges that a task contracts at a time, which bounds its memory.
 CONTRACTION_EDGES = 4_000_000
 

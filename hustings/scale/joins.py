@@ -1,6 +1,8 @@
 """Many-to-one joins that broadcast only what has been measured, and otherwise spread hot keys."""
 
+import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from hustings.scale.lineage import materialize_measured
 BROADCAST_BYTES_SETTING = "spark.hustings.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS_SETTING = "spark.hustings.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 2_000
 # Shards reach tasks by hash, so it takes several per task to load them evenly.
 SHARDS_PER_TASK = 4
@@ -35,33 +37,35 @@ def hot_key_limit(spark: SparkSession) -> int:
 class HotKeys:
     """The keys of a join's many side that are too frequent for one task.
 
-    Their rows are dealt over all tasks, and the one row that each matches is copied to all tasks. Other keys
-    are joined as usual; none of them holds more than one row in ``MAX_HOT_KEYS``, or the configured row count.
+    Each is split into shards in proportion to its rows, and the one row that it matches is copied to every shard.
+    Other keys are joined as usual; none holds more than one row in ``MAX_HOT_KEYS``, or the configured row count.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        spark = rows.sparkSession
-        counts = rows.groupBy(F.xxhash64(*on).alias("key")).count().where(F.col("count") > hot_key_limit(spark))
-        self._hashes = [row.key for row in counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect()]
-        self._is_hot = F.xxhash64(*on).isin(self._hashes)
-        self._shards = SHARDS_PER_TASK * shuffle_partitions(spark)
-        self.join_columns = [*on, "_salt"] if self._hashes else list(on)
+        # A hash depends on the type, which the other side's key may not share.
+        self._key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+        limit, partitions = hot_key_limit(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+        counts = rows.groupBy(self._key.alias("key")).agg(F.count("*").alias("rows")).where(F.col("rows") > limit)
+        hottest = counts.orderBy(F.desc("rows"), "key").limit(MAX_HOT_KEYS).collect()
+        self._shards_of = {row.key: SHARDS_PER_TASK * min(partitions, math.ceil(row.rows / limit)) for row in hottest}
+        self.join_columns = [*on, "_salt"] if self else list(on)
 
     def __bool__(self) -> bool:
-        return bool(self._hashes)
+        return bool(self._shards_of)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Prepare the many side."""
-        if not self._hashes:
-            return rows
-        return rows.withColumn("_salt", F.when(self._is_hot, F.spark_partition_id() % self._shards).otherwise(0))
+        """Prepare the many side. Rows are dealt out by their task of origin, which also parts exact copies."""
+        return rows.withColumn("_salt", F.spark_partition_id() % self._shards) if self else rows
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Prepare the side with one row per key."""
-        if not self._hashes:
-            return table
-        last = F.when(self._is_hot, self._shards - 1).otherwise(0)
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._shards - 1))) if self else table
+
+    @cached_property
+    def _shards(self) -> Column:
+        keys = list(self._shards_of)
+        shards = F.map_from_arrays(F.lit(keys), F.lit(list(self._shards_of.values())))
+        return F.when(self._key.isin(keys), shards[self._key]).otherwise(1)
 
 
 class Lookup:

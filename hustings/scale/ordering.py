@@ -58,13 +58,14 @@ def scan(
 
     This is a plain window once no group has been found too large for a task, and a scan by ranges otherwise.
     """
+    if not by:
+        return scan(rows.withColumn("_table", F.lit(0)), ["_table"], order, aggregates, inclusive).drop("_table")
     valued = rows.withColumns({name: aggregate.value for name, aggregate in aggregates.items()})
+    valued, size = materialize_measured(valued, rows=F.count("*"))
     frame = (Window.unboundedPreceding, 0 if inclusive else -1)
-    if by:
-        valued, size = materialize_measured(valued, rows=F.count("*"))
-        if size["rows"] <= hot_key_limit(rows.sparkSession) or not HotKeys(valued, by):
-            return valued.withColumns(_folded(aggregates, Window.partitionBy(*by).orderBy(*order).rowsBetween(*frame)))
-    return _scan_by_ranges(valued, by, order, aggregates, frame)
+    if size["rows"] > hot_key_limit(rows.sparkSession) and HotKeys(valued, by):
+        return _scan_by_ranges(valued, by, order, aggregates, frame)
+    return valued.withColumns(_folded(aggregates, Window.partitionBy(*by).orderBy(*order).rowsBetween(*frame)))
 
 
 def _scan_by_ranges(

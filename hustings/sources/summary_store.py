@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from hustings.functions.payloads import ANY_LENGTH
 from hustings.scale.joins import without_keys
-from hustings.scale.lineage import materialize, materialize_measured
+from hustings.scale.lineage import materialize_measured
 from hustings.scale.ordering import number_rows
 from hustings.sources.batch_folder import no_rows, write_once
 from hustings.sources.files import Location
@@ -43,7 +43,7 @@ class SummaryStore:
             return 0
         last_serial = self._index().agg(F.max("serial")).first()[0] or 0
         numbered = number_rows(fresh.select("window_start"), ["window_start"], "place")
-        index = materialize(numbered.select((F.col("place") + last_serial).alias("serial"), "window_start"))
+        index = numbered.select((F.col("place") + last_serial).alias("serial"), "window_start")
         records = fresh.join(index, "window_start").withColumn("run_no", F.lit(run_no))
 
         def write(path: str) -> None:

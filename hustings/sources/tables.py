@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hustings.functions.payloads import ANY_LENGTH
 from hustings.sources.files import Location
 
 _POST = "community string, title string, selftext string, url string, score bigint, num_comments bigint"
@@ -38,7 +40,7 @@ _BATCH_BYTES_PER_CORE = 256 * _MIB
 
 
 class Tables:
-    """The tables in one or more folders, each a Parquet file or folder called ``name`` or ``name.parquet``."""
+    """The tables in one or more folders, each a file or folder called ``name``, ``name.parquet`` or ``name.json``."""
 
     def __init__(self, spark: SparkSession, folders: Folders, *fallbacks: str):
         self.spark = spark
@@ -73,15 +75,17 @@ class Tables:
         return _occupy_cores(rows, location) if location.is_file() else rows
 
     def _find(self, name: str) -> Location | None:
-        paths = [posixpath.join(folder, entry) for folder in self._folders for entry in (f"{name}.parquet", name)]
+        entries = (f"{name}.parquet", f"{name}.json", name)
+        paths = [posixpath.join(folder, entry) for folder in self._folders for entry in entries]
         return next(filter(Location.exists, (Location(self.spark, path) for path in paths)), None)
 
     def _read(self, location: Location, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(location.path).select(*_column_names(SCHEMAS[name]))
+        schema = StructType.fromDDL(SCHEMAS[name])
+        return self.spark.read.load(location.path, schema=schema, **_format_of(location)).select(*schema.names)
 
 
 def stream_files(location: Location, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow Parquet files. A backlog is worked off in batches sized to the cluster, or of ``files_per_batch``."""
+    """Follow arriving files. A backlog is worked off in batches sized to the cluster, or of ``files_per_batch``."""
     spark = location.spark
     # By default, a file that is moved in with a modification time over a week old would be skipped in silence.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
@@ -92,12 +96,15 @@ def stream_files(location: Location, schema: str, files_per_batch: int | None =
     if location.is_file():
         # The file source follows folders and patterns only.
         folder, name = posixpath.split(location.path)
-        return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
-    return reader.parquet(location.path)
+        return reader.load(posixpath.join(folder, f"{{{name}}}"), **_format_of(location))
+    return reader.load(location.path, **_format_of(location))
 
 
-def _column_names(schema: str) -> list[str]:
-    return [column.split()[0] for column in schema.split(",")]
+def _format_of(location: Location) -> dict[str, str]:
+    """Parquet, or one JSON record per line. A malformed record fails the job instead of becoming a row of nulls."""
+    if location.path.endswith(".json"):
+        return {"format": "json", "mode": "FAILFAST", **ANY_LENGTH}
+    return {"format": "parquet"}
 
 
 def _occupy_cores(rows: DataFrame, location: Location) -> DataFrame:

@@ -27,7 +27,7 @@ def count_mentions(streams: Streams, envelopes: DataFrame, watchlist: Watchlist,
         saved.append(batch.name, counts.withColumn("time_label", time_label(F.current_timestamp())))
 
     totals = mentions.envelope_mention_counts(open_envelopes(envelopes, TAGGED_LINE), watchlist)
-    streams.each_batch("count_mentions", totals, handle, mode="complete")
+    streams.aggregate("count_mentions", totals, handle, "complete", small_state=True)
     return saved
 
 
@@ -39,7 +39,7 @@ def record_growth(streams: Streams, envelopes: DataFrame, watchlist: Watchlist,
         saved.append(batch.name, mentions.mention_growth(batch.rows, watchlist))
 
     hourly = mentions.hourly_mentions(unpack_lines(envelopes).withColumn("received_at", F.col("source.published_at")))
-    streams.each_batch("mention_growth", hourly, handle, mode="complete")
+    streams.aggregate("mention_growth", hourly, handle, "complete", small_state=True)
     return saved
 
 
@@ -53,7 +53,7 @@ def keep_sliding_windows(streams: Streams, tagged: DataFrame, location: Location
     def handle(batch: Batch) -> None:
         table.merge(batch.rows.withColumn("revision", F.lit(batch.id)), batch.id)
 
-    streams.each_batch("sliding_mentions", mentions.sliding_mentions(tagged), handle, mode="update")
+    streams.aggregate("sliding_mentions", mentions.sliding_mentions(tagged), handle, "update", small_state=True)
     return table
 
 

@@ -1,5 +1,6 @@
 """Starting, chaining and awaiting the streaming stages of a job."""
 
+import threading
 import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -7,11 +8,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hustings.scale.joins import shuffle_partitions
 from hustings.scale.lineage import cached
+from hustings.session import configured
 from hustings.sources.files import Location
 from hustings.sources.merge_table import MergeTable
 
 TRIGGER_INTERVAL = "5 seconds"
+# Every partition of a stream's state writes files in every batch, so a small state should not have thousands.
+SMALL_STATE_PARTITIONS = 4
+
+# A stream copies the session's settings as it starts, and must not see those meant for another.
+_starting = threading.RLock()
 
 
 class Batch(NamedTuple):
@@ -22,6 +30,9 @@ class Batch(NamedTuple):
     name: str
 
 
+Handler = Callable[[Batch], None]
+
+
 class Streams:
     """The stages of one job, each with a checkpoint of its own so that it resumes where it stopped.
 
@@ -46,20 +57,28 @@ class Streams:
         """What tells a stage's running totals from those of another deployment: the time of its first start."""
         return self.remember(f"{stage}_run", time.time_ns() // 1000)
 
-    def each_batch(self, stage: str, rows: DataFrame, handle: Callable[[Batch], None], mode: str = "append") -> None:
+    def each_batch(self, stage: str, rows: DataFrame, handle: Handler, mode: str = "append") -> None:
         """Start a stage that passes every micro-batch to ``handle``, which must tolerate a replay."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             handle(Batch(batch, batch_id, f"{stage}-{batch_id:012d}"))
 
-        def on_stateful_batch(batch: DataFrame, batch_id: int) -> None:
+        self._start(stage, rows.writeStream.outputMode(mode).foreachBatch(on_batch))
+
+    def aggregate(self, stage: str, totals: DataFrame, handle: Handler, mode: str, small_state: bool = False) -> None:
+        """``each_batch`` for a streaming aggregate, whose state is small if it has only rows per person and time."""
+
+        def handle_once_computed(batch: Batch) -> None:
             # State is committed by reading the batch, which a handler may skip on a replay or do twice.
-            with cached(batch):
-                batch.count()
-                on_batch(batch, batch_id)
+            with cached(batch.rows):
+                batch.rows.count()
+                handle(batch)
 
-        handler = on_batch if mode == "append" else on_stateful_batch
-        self._start(stage, rows.writeStream.outputMode(mode).foreachBatch(handler))
+        spark = totals.sparkSession
+        with _starting:
+            few = {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS))}
+            with configured(spark, few if small_state else {}):
+                self.each_batch(stage, totals, handle_once_computed, mode)
 
     def merge_into(self, stage: str, rows: DataFrame, table: MergeTable) -> MergeTable:
         """Start a stage that merges every micro-batch into ``table``."""
@@ -91,4 +110,5 @@ class Streams:
 
     def _start(self, stage: str, writer: DataStreamWriter) -> None:
         checkpoint = (self.checkpoints / stage).path
-        self._queries.append(writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start())
+        with _starting:
+            self._queries.append(writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start())

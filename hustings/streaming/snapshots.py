@@ -82,5 +82,5 @@ def _publish_snapshots(
     def handle(batch: Batch) -> None:
         topic.publish(batch.name, pack(batch.rows).withColumns({"run_id": F.lit(run_id), "msg_id": F.lit(batch.id)}))
 
-    streams.each_batch(stage, totals, handle, mode="complete")
+    streams.aggregate(stage, totals, handle, "complete")
     return run_id

@@ -11,7 +11,7 @@ from hustings.operators.tagging import Watchlist, explode_tags
 from hustings.scale.lineage import cached
 from hustings.sources.batch_folder import BatchFolder
 from hustings.sources.topics import Topic
-from hustings.streaming.runner import Batch, Streams
+from hustings.streaming.runner import Batch, Handler, Streams
 
 # Beside each envelope stands, for every element, the message that it came from.
 SOURCES = ("msg_id", "published_at")
@@ -36,9 +36,7 @@ def _tagged_or_unreadable(rows: DataFrame, watchlist: Watchlist) -> DataFrame:
     return needed.withColumn("value", F.when(~F.col("readable"), F.col("value")))
 
 
-def _sorter(
-    pack: Callable[[DataFrame, Sequence[str]], DataFrame], envelopes: Topic, rejected: BatchFolder
-) -> Callable[[Batch], None]:
+def _sorter(pack: Callable[[DataFrame, Sequence[str]], DataFrame], envelopes: Topic, rejected: BatchFolder) -> Handler:
     def handle(batch: Batch) -> None:
         with cached(batch.rows):
             readable = F.col("readable")

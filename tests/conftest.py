@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from hustings.session import build_session
+from hustings.session import build_session, configured
 from tests import awkward
-from tests.support import AS_ON_A_CLUSTER, configured, write_tables
+from tests.support import AS_ON_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,8 @@
 """Building input tables and comparing results."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -11,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hustings.scale.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from hustings.sources.merge_table import SMALL_SEGMENT_SETTING
@@ -97,21 +96,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | Sequence
     assert tuples(actual) == loosened
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_selected(request: pytest.FixtureRequest, run: Callable) -> dict[Callable, Future]:
     """Call ``run`` with the ``job`` of every selected test that uses this fixture.
 

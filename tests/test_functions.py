@@ -11,7 +11,8 @@ from hustings.functions.labels import CLASSES, best_class, polarity
 from hustings.functions.links import link_domain, register_sql_functions
 from hustings.functions.payloads import hot_post, json_strings
 from hustings.functions.times import floor_time, time_label, utc_date
-from tests.support import at, configured, tuples
+from hustings.session import configured
+from tests.support import at, tuples
 
 LINKS = {
     "https://www.a.org/x": "a.org",

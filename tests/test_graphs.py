@@ -2,6 +2,7 @@
 
 import random
 import re
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,7 +10,9 @@ import pytest
 from hustings.plans import links, summaries
 from hustings.plans.common_sql import DOMAIN, LATEST_POSTS, RELEVANT
 from hustings.scale.graphs import connected_components, find_roots
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, configured, records
+from hustings.scale.joins import HOT_KEY_ROWS_SETTING
+from hustings.session import configured
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, records
 
 
 @pytest.fixture
@@ -93,3 +96,6 @@ def test_central_headlines(spark, graph_dir):
             scores = {title: 0.15 / len(titles) + 0.85 * sum(map(shares.get, words)) for title, words in titles.items()}
         expected += [(day, title, score) for title, score in scores.items()]
     assert_same_rows(summaries.central_headlines(spark, graph_dir), expected)
+    half_of_the_days_busy = statistics.median_low(sum(map(len, titles.values())) for titles in days.values())
+    with configured(spark, {HOT_KEY_ROWS_SETTING: str(half_of_the_days_busy)}):
+        assert_same_rows(summaries.central_headlines(spark, graph_dir), expected)

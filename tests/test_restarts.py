@@ -7,10 +7,12 @@ import pytest
 
 from hustings.job import Settings
 from hustings.plans import engagement, feeds, links, mentions, messages, rankings, summaries
+from hustings.session import configured
 from hustings.sources.files import Location
+from hustings.streaming.runner import SMALL_STATE_PARTITIONS
 from tests import awkward
 from tests.statements import STATEMENTS
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, at, configured, run_selected, sql, write_tables
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, at, run_selected, sql, write_tables
 
 IN_ANY_ORDER = [
     feeds.publish_live_feed,
@@ -104,3 +106,10 @@ def test_a_restarted_reader_keeps_its_first_starting_point(spark, tmp_path):
         settings = Settings(output=str(tmp_path / "output"), subscribe_at=at(hours=1) + timedelta(days=msg_id))
         received = feeds.read_line_topic(spark, input_dir, settings)
     assert_same_rows(received.where("reader = 'latest'").select("msg_id"), [(1,), (2,)])
+
+
+def test_a_small_state_has_few_partitions_and_the_session_keeps_its_own(spark, awkward_dir, tmp_path):
+    with configured(spark, {"spark.sql.shuffle.partitions": "50"}):
+        mentions.count_mentions_stream(spark, awkward_dir, Settings(output=str(tmp_path)))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    assert len(list(tmp_path.glob("checkpoints/count_mentions/state/0/[0-9]*"))) == SMALL_STATE_PARTITIONS

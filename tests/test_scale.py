@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from hustings.scale.joins import BROADCAST_BYTES_SETTING, Lookup
 from hustings.scale.lineage import materialize_measured, shared_folder
 from hustings.scale.ordering import number_rows, order_statistics, running_max, running_sum, scan
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, configured
+from hustings.session import configured
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows
 
 GROUPS = {"hot": 300, None: 120, "small": 2, "single": 1}
 VALUES = {key: random.Random(size).choices([None, -3, 0, 1, 8, 20], k=size) for key, size in GROUPS.items()}
@@ -53,6 +54,10 @@ def test_a_lookup_equals_a_join(spark, skewed, either_scale, how):
     assert_same_rows(Lookup(table, ["key"]).attach(skewed, how), skewed.join(table, "key", how).toArrow())
 
 
+def test_a_hot_key_still_matches_a_key_of_a_wider_type(spark, either_scale):
+    assert Lookup(spark.range(3), ["id"]).attach(spark.range(50).select(F.lit(1).alias("id"))).count() == 50
+
+
 def test_a_hot_key_is_joined_in_several_tasks_and_nothing_is_broadcast(spark, skewed):
     with configured(spark, AS_ON_A_CLUSTER):
         joined = Lookup(spark.createDataFrame([("hot",)], "key string"), ["key"]).attach(skewed)

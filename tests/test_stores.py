@@ -1,13 +1,15 @@
 """The stores survive replays and failed writes, and read no more than they must."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from hustings.job import Settings
-from hustings.plans import mentions
+from hustings.plans import feeds, mentions
+from hustings.session import configured
 from hustings.sources.archive import TextArchive
 from hustings.sources.batch_folder import BatchFolder
 from hustings.sources.files import Location
@@ -16,7 +18,7 @@ from hustings.sources.summary_store import SummaryStore
 from hustings.sources.tables import Tables
 from hustings.sources.tag_table import TagTable
 from hustings.sources.topics import KafkaTopic
-from tests.support import assert_same_rows, at, configured, keywords, tuples, write_tables
+from tests.support import assert_same_rows, at, keywords, post, tuples, write_tables
 
 
 @pytest.fixture
@@ -110,6 +112,14 @@ def test_tables_are_searched_for_in_every_input_folder(spark, tmp_path):
         tables.read("submissions")
 
 
+def test_posts_can_land_as_json_lines(spark, tmp_path):
+    (tmp_path / "submissions.json").mkdir()
+    (tmp_path / "submissions.json" / "first").write_text(json.dumps(post(1, "Arden\né"), default=datetime.isoformat))
+    folder = write_tables(tmp_path, tracked_keywords=keywords(Arden=["arden"]))
+    assert_same_rows(feeds.publish_live_feed(spark, folder), [(1, "Arden\né ")])
+    assert_same_rows(mentions.tag_posts(spark, folder), [(1, at(), "Arden", 1, True)])
+
+
 def test_messages_survive_the_form_of_kafka_records(spark):
     schema = "msg_id bigint, published_at timestamp, value string, sources array<struct<at: timestamp>>"
     topic = KafkaTopic(spark, "broker.example:9092", "lines", schema)
