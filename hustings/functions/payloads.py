@@ -19,6 +19,7 @@ _DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING_ARRAY = rf"\A{_SPACE}\[(?:{_SPACE}{_DOUBLE_QUOTED}{_SPACE},?)*+{_SPACE}\]{_SPACE}\z"
+_FLAT_OBJECT = rf'\A\{{(?:{_DOUBLE_QUOTED}|[^"{{}}\[\]]++)*+\}}\z'
 _UP_TO_NUMBER = rf"""\G((?:{_DOUBLE_QUOTED}|{_SINGLE_QUOTED}|[^"':]++|:(?!\s*+{_NUMBER}\s*+[,}}]))*+:\s*+)({_NUMBER})"""
 
 # By default Spark reads a JSON string of over 20 million characters as a corrupt record.
@@ -59,6 +60,20 @@ def json_strings(payload: Column | str) -> Column:
     return F.when(as_column(payload).rlike(_STRING_ARRAY), F.from_json(payload, "array<string>", _STRICT))
 
 
+def json_records(payload: Column | str, fields: str) -> Column:
+    """A complete JSON array of strings, each read as an object of ``fields`` and null where it is none.
+
+    Starting the parser costs more than a small record does, so flat records are first tried all in one call.
+    """
+
+    def parse(strings: Column) -> Column:
+        all_flat = F.forall(strings, lambda record: record.rlike(_FLAT_OBJECT))
+        together = json_objects(F.concat(F.lit("["), F.array_join(strings, ","), F.lit("]")), fields)
+        return F.coalesce(F.when(all_flat, together), F.transform(strings, lambda record: json_object(record, fields)))
+
+    return bind(json_strings(payload), parse)
+
+
 def hot_post(payload: Column | str) -> Column:
     """A top-post message, single quotes allowed, as five strings with numbers as they were written."""
     payload = as_column(payload)

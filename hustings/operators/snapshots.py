@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions import payloads
-from hustings.functions.evaluation import with_computed
 from hustings.functions.payloads import to_record
 from hustings.operators.engagement import STEP_HOURS
 from hustings.operators.links import domain_order, domain_totals
@@ -117,6 +116,6 @@ def _pack(table: DataFrame, record: Column, by: Sequence[str], order: Order, max
 
 
 def _unpack(messages: DataFrame, fields: str) -> DataFrame:
-    strings = messages.select(*IDENTITY, "records_before", F.posexplode(payloads.json_strings("value")))
+    records = messages.select(*IDENTITY, "records_before", F.posexplode(payloads.json_records("value", fields)))
     position = F.coalesce("records_before", F.lit(0)) + F.col("pos") + 1
-    return with_computed(strings, "record", payloads.json_object("col", fields)).select(*IDENTITY, position, "record.*")
+    return records.select(*IDENTITY, position, "col.*")
