@@ -21,7 +21,7 @@ from hustings.functions.text import terms
 from hustings.operators.sentiment import TrainingSet, fit_binary
 from hustings.operators.vocabulary import TermTable
 from hustings.scale.concurrency import side_by_side
-from hustings.scale.lineage import materialize, materialize_measured
+from hustings.scale.lineage import materialize
 
 LANDMARKS = 768
 # Landmarks are broadcast, so only texts with at most this many distinct terms can be one. All texts are trained on.
@@ -48,14 +48,8 @@ class KernelModel:
         """Fit with a kernel machine's usual defaults: a ``cost`` of 1, and gamma scaled to the counts' variance."""
         if not training.size:
             raise ValueError("there are no labelled texts to train on")
-        counts, sums = materialize_measured(
-            training.counts,
-            values=F.sum(F.aggregate("counts.n", F.lit(0.0), lambda so_far, n: so_far + n)),
-            squares=F.sum(F.aggregate("counts.n", F.lit(0.0), lambda so_far, n: so_far + n**2)),
-        )
-        spread = sums["squares"] / training.size - (sums["values"] / training.size) ** 2 / training.width
-        gamma = 1 / spread if spread > 0 else 1.0
-
+        counts = materialize(training.counts)
+        gamma = _scaled_gamma(counts, training.width)
         eligible = counts.where(F.size("counts") <= MAX_LANDMARK_TERMS).select("counts").distinct()
         chosen = eligible.orderBy(F.xxhash64("counts")).limit(landmarks).toArrow()
         if not chosen.num_rows:
@@ -64,7 +58,7 @@ class KernelModel:
         whitening = _inverse_root(_similarities(landmark_counts, landmark_counts, gamma))
         spark = counts.sparkSession
         mapped = _projected(spark, chosen, gamma, whitening)
-        examples = materialize(counts.select("actual", array_to_vector(mapped).alias("features")))
+        examples = materialize(counts.select("actual", "influence", array_to_vector(mapped).alias("features")))
         present = {row.actual for row in examples.select("actual").distinct().collect()}
 
         def fit(first: str, second: str) -> tuple[np.ndarray, float]:
@@ -107,6 +101,17 @@ class KernelModel:
         return with_computed(counts, "margins", margins).select(*rows.columns, best_class(wins).alias("predicted"))
 
 
+def _scaled_gamma(counts: DataFrame, width: int) -> float:
+    """One over the number of features times the variance of all counts, zeros included."""
+
+    def mean_sum(power: int) -> Column:
+        per_text = F.aggregate("counts.n", F.lit(0.0), lambda so_far, n: so_far + n**power)
+        return F.sum(per_text * F.col("influence")) / F.sum("influence")
+
+    spread = counts.agg(mean_sum(2) - mean_sum(1) ** 2 / width).first()[0]
+    return 1 / spread if spread > 0 else 1.0
+
+
 class _Counts(NamedTuple):
     """The non-zero term counts of several texts, each with the number of the text that owns it."""
 

@@ -27,6 +27,8 @@ ITERATIONS = 10
 FOLDS = 3
 HOLD_OUT_ONE_IN = 5
 
+# A text more than this many times the usual length counts for less in training.
+LONG_TEXT_FACTOR = 4
 # The most coefficients per class that MLlib is asked to hold: 32 MiB.
 MAX_FEATURES = 2**22
 # Weights are multiples of this, so that their sums are exact and a score does not depend on word order.
@@ -41,17 +43,23 @@ _MODEL_SCHEMA = ", ".join(["term string", "texts bigint", *[f"{name} double" for
 class TrainingSet:
     """Labelled ``text`` and ``sentiment`` rows as ``examples`` with an ``actual`` class and term counts.
 
+    With raw counts a text's pull on the model grows with its length, so that a few very long texts would drown all
+    others. Each example therefore has an ``influence``, which is 1 unless the text is unusually long.
+
     A term that a subset of the examples never uses gets no weight from training on that subset, so the subsets of
     a cross-validation can share one vocabulary without learning from each other.
     """
 
     def __init__(self, labeled: DataFrame, keep: Sequence[str] = (), max_features: int = MAX_FEATURES):
         documents = labeled.select(*keep, sentiment_class("sentiment").alias("actual"), terms("text").alias("terms"))
-        documents, size = materialize_measured(documents, texts=F.count("*"))
+        length = F.greatest(F.size("terms"), F.lit(1))
+        usual_length = F.coalesce(F.exp(F.avg(F.when(F.size("terms") > 0, F.log(length)))), F.lit(1.0))
+        documents, size = materialize_measured(documents, texts=F.count("*"), usual_length=usual_length)
+        influence = F.least(F.lit(1.0), LONG_TEXT_FACTOR * size["usual_length"] / length) ** 2
         self.size: int = size["texts"]
         self.vocabulary = TermTable(build_vocabulary(documents).drop("occurrences"))
         self.width = max(1, min(self.vocabulary.size, max_features))
-        self.counts = self.vocabulary.add_counts(documents, self.width).drop("terms")
+        self.counts = self.vocabulary.add_counts(documents.withColumn("influence", influence), self.width).drop("terms")
 
     @cached_property
     def examples(self) -> DataFrame:
@@ -174,10 +182,10 @@ def fit_binary(
     examples: DataFrame, is_positive: Column, margin: str, strength: float, iterations: int
 ) -> LinearSVCModel:
     """One support vector machine over ``features``, whose ``transform`` adds only its two-sided ``margin``."""
-    machine = LinearSVC(regParam=strength, maxIter=iterations, standardization=False)
+    machine = LinearSVC(regParam=strength, maxIter=iterations, standardization=False, weightCol="influence")
     # Declared as two classes, or MLlib would refuse examples that happen to lack one.
     label = is_positive.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    model = machine.fit(examples.select("features", label))
+    model = machine.fit(examples.select("features", "influence", label))
     return model.setRawPredictionCol(margin).setPredictionCol("")
 
 

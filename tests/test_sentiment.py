@@ -86,6 +86,14 @@ def test_the_confusion_matrix_covers_the_held_out_texts(spark, sample_dir):
     assert_clearly_beats_guessing(outcomes)
 
 
+def test_a_few_enormous_training_texts_do_not_ruin_the_model(spark, sample_dir, tmp_path):
+    texts = records(sample_dir, "labeled_texts")
+    everything = " ".join(row["clean_text"] or "" for row in texts) * 2
+    enormous = [dict(text_id=-1 - place, clean_text=everything, sentiment=name) for place, name in enumerate(CLASSES)]
+    cells = sentiment.evaluate_sentiment_model(spark, write_tables(tmp_path, labeled_texts=texts + enormous)).collect()
+    assert_clearly_beats_guessing([(cell.actual, cell.predicted) for cell in cells for _ in range(cell.n)])
+
+
 def test_tuning_chooses_the_best_strength_and_saves_a_model(spark, sample_dir, tmp_path):
     trials = sentiment.tune_sentiment_model(spark, sample_dir, Settings(output=str(tmp_path))).collect()
     texts = records(sample_dir, "labeled_texts")
