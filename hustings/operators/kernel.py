@@ -57,8 +57,8 @@ class KernelModel:
         landmark_counts = _as_counts(chosen["counts"].combine_chunks())
         whitening = _inverse_root(_similarities(landmark_counts, landmark_counts, gamma))
         spark = counts.sparkSession
-        mapped = _projected(spark, chosen, gamma, whitening)
-        examples = materialize(counts.select("actual", "influence", array_to_vector(mapped).alias("features")))
+        features = array_to_vector(_projected(spark, chosen, gamma, whitening)).alias("features")
+        examples = training.for_fitting(counts.select("actual", "influence", features))
         present = {row.actual for row in examples.select("actual").distinct().collect()}
 
         def fit(first: str, second: str) -> tuple[np.ndarray, float]:

@@ -26,6 +26,7 @@ STRENGTHS = ("0.001", "0.01", "0.1")
 ITERATIONS = 10
 FOLDS = 3
 HOLD_OUT_ONE_IN = 5
+MIN_EXAMPLES_PER_TASK = 5_000
 
 # A text more than this many times the usual length counts for less in training.
 LONG_TEXT_FACTOR = 4
@@ -63,8 +64,12 @@ class TrainingSet:
 
     @cached_property
     def examples(self) -> DataFrame:
-        """The counts as ``features`` vectors, computed once."""
-        return materialize(self.counts.withColumn("features", sparse_vector(self.width)).drop("counts"))
+        """The counts as ``features`` vectors."""
+        return self.for_fitting(self.counts.withColumn("features", sparse_vector(self.width)).drop("counts"))
+
+    def for_fitting(self, examples: DataFrame) -> DataFrame:
+        """Examples computed once, in no more tasks than they fill: each task sends a whole gradient at every step."""
+        return materialize(examples).coalesce(1 + self.size // MIN_EXAMPLES_PER_TASK)
 
 
 class SentimentModel:
