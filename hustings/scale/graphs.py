@@ -129,13 +129,13 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(batch)
         if sum(part.num_rows for part in held) >= CONTRACTION_EDGES:
-            yield _as_stars(pa.Table.from_batches(held))
+            yield as_stars(pa.Table.from_batches(held))
             held = []
     if held:
-        yield _as_stars(pa.Table.from_batches(held))
+        yield as_stars(pa.Table.from_batches(held))
 
 
-def _as_stars(edges: pa.Table) -> pa.RecordBatch:
+def as_stars(edges: pa.Table) -> pa.RecordBatch:
     """The same connections as ``edges``, each node tied straight to the least node that these edges lead it to."""
     ids, ends = np.unique(np.concatenate([column.to_numpy() for column in edges.columns]), return_inverse=True)
     left, right = np.split(ends, 2)

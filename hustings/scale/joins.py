@@ -81,8 +81,13 @@ class Lookup:
         """Join the table to ``rows``, in which one key may be arbitrarily frequent."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.on, how)
-        hot = HotKeys(rows, self.on)
-        return hot.scatter(rows).join(hot.replicate(self.table).hint("merge"), hot.join_columns, how).drop("_salt")
+        return spread_join(rows, self.table, self.on, how)
+
+
+def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle-join a large ``table`` with one row per key to ``rows``, which are read twice to find their hot keys."""
+    hot = HotKeys(rows, on)
+    return hot.scatter(rows).join(hot.replicate(table).hint("merge"), hot.join_columns, how).drop("_salt")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class Tables:
     def read_for_text_work(self, name: str) -> DataFrame:
         """A whole table, dealt over the cores if its few small files would leave them idle."""
         location = self.locate(name)
-        return _occupy_cores(self._read(location, name), location)
+        return occupy_cores(self._read(location, name), location)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's present and future files as a stream."""
@@ -72,7 +72,7 @@ class Tables:
         """``stream``, dealt over the cores if the table is one small file. A folder may grow, and is left as it is."""
         location = self.locate(name)
         rows = stream_files(location, SCHEMAS[name], files_per_batch)
-        return _occupy_cores(rows, location) if location.is_file() else rows
+        return occupy_cores(rows, location) if location.is_file() else rows
 
     def _find(self, name: str) -> Location | None:
         entries = (f"{name}.parquet", f"{name}.json", name)
@@ -107,7 +107,7 @@ def _format_of(location: Location) -> dict[str, str]:
     return {"format": "parquet"}
 
 
-def _occupy_cores(rows: DataFrame, location: Location) -> DataFrame:
+def occupy_cores(rows: DataFrame, location: Location) -> DataFrame:
     """Repartition a small input only. A large one has enough row groups and is never shuffled for this."""
     cores = location.spark.sparkContext.defaultParallelism
     sizes = location.file_sizes(at_most=_FEW_FILES + 1)
