@@ -135,7 +135,7 @@ def _reach(
 ) -> tuple[int, int, int]:
     """The most rewarding extension from a pair of places in one direction: its words on both sides, and its edits."""
     points = _wavefront(ours, theirs, at, source_at, step, edit_cost, END_PATIENCE)
-    return max(points, key=lambda point: min(point[:2]) - edit_cost * point[2])
+    return max(points, key=lambda point: (min(point[:2]) - edit_cost * point[2], point[2]))
 
 
 def _wavefront(
