@@ -32,6 +32,9 @@ STOP_WORDS = frozenset(
 # Common English insults.
 INSULTS = frozenset("asshole bastard bitch dumbass idiot imbecile loser moron scum scumbag slut whore".split())
 
+_PLAIN_WORD = rf"""(?<![^{SPACE}])["'(“‘«¿¡]?+\p{{L}}[\p{{L}}\p{{M}}'’-]*+[.,;:!?]?+["')”»]?+[.,]?+(?![^{SPACE}])"""
+_SENTENCE_END = r"""(?<![!?])[.!?…。]["')”»]?\s*\z"""
+
 
 class Rule(NamedTuple):
     """A vote from two SQL conditions on a document's figures. ``bad`` goes first; if neither holds, it abstains."""
@@ -48,7 +51,7 @@ RULES = (
     Rule("plain_words", bad="n_plain_words < 0.7 * n_words", good="n_plain_words >= 0.85 * n_words"),
     Rule("stop_words", bad="n_stop_words < 0.05 * n_words", good="n_stop_words >= 0.15 * n_words"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
-    Rule("shouting", bad="n_shouted_words > 0.3 * n_words"),
+    Rule("shouting", bad="n_shouted_words > 0.3 * n_words", good="n_shouted_words <= 0.05 * n_words"),
     Rule("ended_lines", bad="n_ended_lines < 0.3 * n_lines", good="n_ended_lines > 0.9 * n_lines"),
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_words", bad="n_repeat_words > 0.3 * n_words"),
@@ -130,7 +133,6 @@ def _figures(docs: DataFrame, abusive_words: Collection[str]) -> DataFrame:
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
     words, terms, lines = F.col("parts.words"), F.col("parts.terms"), F.col("parts.lines")
-    plain_word = rf"""(?<![^{SPACE}])["'(“‘«¿¡]?+\p{{L}}[\p{{L}}\p{{M}}'’-]*+[.,;:!?]?+["')”»]?+[.,]?+(?![^{SPACE}])"""
     figures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -138,8 +140,8 @@ def _figures(docs: DataFrame, abusive_words: Collection[str]) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(words),
         "n_lines": F.size(lines),
-        "n_ended_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(r"""[.!?…。"”»]\s*\z"""))),
-        "n_plain_words": count_matches("text", plain_word),
+        "n_ended_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(_SENTENCE_END))),
+        "n_plain_words": count_matches("text", _PLAIN_WORD),
         "n_shouted_words": count_matches("text", r"\p{Lu}{2,}+"),
         "n_stop_words": F.size(F.filter(terms, lambda term: term.isin(sorted(STOP_WORDS)))),
         "n_abusive_words": F.size(F.filter(terms, lambda term: term.isin(sorted(abusive_words)))),
