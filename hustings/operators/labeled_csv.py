@@ -15,6 +15,11 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted field open."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
 def check_headers(files: DataFrame, text_column: str = TEXT_COLUMN, label_column: str = LABEL_COLUMN) -> DataFrame:
     """Add each file's ``header`` and the needed columns that are ``missing`` from it."""
     first_record = F.regexp_extract("content", rf"\A(?:\r?\n)*+{_RECORD}", 1)

@@ -1,14 +1,18 @@
-"""Labelled CSV files read straight from storage."""
-
-from functools import reduce
+"""Labelled CSV files of any size, read straight from storage."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.labels import polarity
-from hustings.operators.labeled_csv import LABEL_COLUMN, TEXT_COLUMN, labeled_records, unusable_files
+from hustings.operators.labeled_csv import LABEL_COLUMN, TEXT_COLUMN, ends_in_quotes, labeled_records, unusable_files
+from hustings.scale.joins import Lookup
+from hustings.scale.lineage import materialize
+from hustings.scale.ordering import running_max, running_sum, scan
+
+PIECE_BYTES = 1024 * 1024
 
-MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
+_FILE = ["file_id"]
+_IN_ORDER = ["split", "row"]
+_BYTE_ORDER_MARK = "\ufeff".encode()
 
 
 def read_labeled_csv(
@@ -16,27 +20,61 @@ def read_labeled_csv(
     path: str,
     text_column: str = TEXT_COLUMN,
     label_column: str = LABEL_COLUMN,
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    piece_bytes: int = PIECE_BYTES,
 ) -> tuple[DataFrame, DataFrame]:
     """The labelled records of the CSV files at ``path``, and the files that lack a needed column.
 
-    Every file has a header of its own. Small files, however many, are read whole in a single scan. Each large one
-    is streamed through Spark's CSV reader, so that no task holds it in memory.
+    A file is read as lines by as many tasks as it has splits. The lines are regrouped into pieces of whole records,
+    and each piece is parsed under its file's header as if it were a file. So one grammar applies at every size.
+    """
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_size"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+            F.concat("value", F.lit("\n")).alias("line"),
+        )
+    )
+    piece = F.when(F.col("record_start") > F.col("header_start"), F.floor(F.col("record_start") / piece_bytes))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(*_IN_ORDER, "line")))["line"], "")
+    pieces = materialize(_placed(lines).groupBy("file_id", "file_name", piece.alias("piece")).agg(text.alias("text")))
+    headers = pieces.where(F.col("piece").isNull()).select("file_id", "file_name", F.col("text").alias("content"))
+    bodies = Lookup(headers.drop("file_name"), _FILE).attach(pieces.where(F.col("piece").isNotNull()))
+    bodies = bodies.select("file_id", F.concat("content", "text").alias("content"))
+    return labeled_records(bodies, text_column, label_column), unusable_files(headers, text_column, label_column)
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    """Add each line's ``record_start`` and its file's ``header_start``, and end a last line as its file does."""
+    placed = lines.join(_record_starts(lines), "row")
+    files = placed.groupBy(*_FILE).agg(
+        F.min(F.when(~F.col("line").isin("\n", "\r\n"), F.col("record_start"))).alias("header_start"),
+        F.max("end").alias("last_end"),
+    )
+    # The line reader skips a byte order mark, and does not say whether the last line had a line feed.
+    unread = F.col("file_size") - (F.col("end") - 1)
+    had_none = (F.col("end") == F.col("last_end")) & unread.isin(0, len(_BYTE_ORDER_MARK))
+    line = F.when(had_none, F.rtrim("line", F.lit("\n"))).otherwise(F.col("line"))
+    return Lookup(files, _FILE).attach(placed).withColumn("line", line)
+
+
+def _record_starts(lines: DataFrame) -> DataFrame:
+    """Per ``row``, the byte at which its line has its ``end``, and that at which its record starts.
+
+    A line either settles whether it ends inside quotes, or keeps that state, or flips it. So the state after a line
+    is that of the last settling line, flipped as often as the lines since then say.
     """
-    files = spark.read.format("binaryFile").load(path)
-    files = files.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "length", "content")
-    is_small = F.col("length") <= max_whole_file_bytes
-    content = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
-    small = files.where(is_small).select("file_id", "file_name", content.alias("content"))
-    records = [labeled_records(small, text_column, label_column)]
-    unusable = [unusable_files(small, text_column, label_column)]
-
-    for file_id, file_name in files.where(~is_small).select("file_id", "file_name").collect():
-        rows = spark.read.csv(file_name, header=True, multiLine=True, escape='"')
-        if missing := [name for name in (text_column, label_column) if name not in rows.columns]:
-            unusable.append(spark.range(1).select(*map(F.lit, (file_id, file_name, rows.columns, missing))))
-            continue
-        cells = F.array(*[F.col(f"`{name}`") for name in rows.columns])
-        labeled = rows.where(cells != F.lit(rows.columns)).select(text_column, label_column).toDF("text", "sentiment")
-        records.append(labeled.select(F.lit(file_id), "text", "sentiment", polarity("sentiment")))
-    return reduce(DataFrame.union, records), reduce(DataFrame.union, unusable)
+    from_outside, from_inside = ends_in_quotes(F.col("line")), ends_in_quotes(F.concat(F.lit('"'), "line"))
+    effects = lines.select(*_FILE, *_IN_ORDER, F.octet_length("line"), from_outside, from_inside)
+    effects = effects.toDF(*_FILE, *_IN_ORDER, "size", "opens", "stays_open")
+    flips = (F.col("opens") & ~F.col("stays_open")).cast("int")
+    counted = scan(effects, _FILE, _IN_ORDER, {"end": running_sum("size"), "flips": running_sum(flips)})
+    settled = F.struct("end", (F.col("opens").cast("int") + F.col("flips")).alias("parity"))
+    last_settled = running_max(F.when(F.col("opens") == F.col("stays_open"), settled))
+    states = scan(counted, _FILE, _IN_ORDER, {"settled": last_settled})
+    ends_record = (F.zeroifnull("settled.parity") + F.col("flips")) % 2 == 0
+    last_record_end = running_max(F.when(ends_record, F.col("end")))
+    starts = scan(states, _FILE, _IN_ORDER, {"record_start": last_record_end}, inclusive=False)
+    return starts.select("row", "end", F.zeroifnull("record_start").alias("record_start"))

@@ -4,9 +4,11 @@ import pytest
 
 from hustings.job import Settings
 from hustings.plans import sentiment
+from hustings.session import configured
 from hustings.sources.csv_files import read_labeled_csv
+from tests import awkward
 from tests.plain_readers import csv_records
-from tests.support import assert_same_rows, records
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, records
 
 
 def test_records_are_read_and_unusable_files_reported(spark, any_dir, tmp_path):
@@ -17,17 +19,26 @@ def test_records_are_read_and_unusable_files_reported(spark, any_dir, tmp_path):
     assert_same_rows(reported, [(file_id,) for file_id, parsed in files.items() if parsed is None])
 
 
-@pytest.mark.parametrize("max_whole_file_bytes", [1_000, 0], ids=["whole", "streamed"])
-def test_files_in_storage_each_have_their_own_header(spark, tmp_path, max_whole_file_bytes):
+@pytest.mark.parametrize("piece_bytes, split_bytes", [(1_000, "1m"), (1, "64")], ids=["whole", "split"])
+def test_files_in_storage_follow_one_grammar_at_every_size(spark, tmp_path, piece_bytes, split_bytes):
     contents = {
         "first one.csv": 'clean_text,sentiment\n"a, ""b""\nc",positive\nclean_text,sentiment\n\n back\\ ,\nshort\n',
         "second.csv": "sentiment,id,clean_text\r\nneutral,1,café\r\nnegative,2,long,surplus\r\n",
         "unusable.csv": "text,sentiment\nlost,positive\n",
+        "lf_header.csv": "clean_text,sentiment\ngood,positive\r\nplain,neutral\r\n",
+        "one_lf_record.csv": "clean_text,sentiment\r\ngood,positive\nplain,neutral\r\n",
+        "quoted_crlf.csv": 'clean_text,sentiment\r\n"two\r\nlines",positive\r\n',
+        "two_cases.csv": "clean_text,Sentiment,sentiment\ngood,negative,positive\n",
+        "marked.csv": '\ufeff\r\n\nsentiment,clean_text\nneutral,"\n"\nneutral,"a\n""\n\nb","\n"\npositive,"open\nend',
+        "long.csv": "clean_text,sentiment\n" + '"x\n,y\n""z",neutral\n5" nails,positive\n' * 12,
+        **{f"awkward{place}.csv": content for place, content in enumerate(awkward.CSV_FILES[:4])},
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
-    labeled, unusable = read_labeled_csv(spark, str(tmp_path), max_whole_file_bytes=max_whole_file_bytes)
-    expected = [record for text in contents.values() for record in csv_records(text) or []]
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"}
+    with configured(spark, {**settings, **(AS_ON_A_CLUSTER if piece_bytes == 1 else {})}):
+        labeled, unusable = read_labeled_csv(spark, str(tmp_path), piece_bytes=piece_bytes)
+    expected = [record for text in contents.values() for record in csv_records(text.removeprefix("\ufeff")) or []]
     assert_same_rows(labeled.drop("file_id"), expected)
     (reported,) = unusable.collect()
     assert reported.file_name.endswith("/unusable.csv") and reported.missing == ["clean_text"]
