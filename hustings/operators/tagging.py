@@ -3,33 +3,38 @@
 import json
 import operator
 import re
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, reduce
+from itertools import groupby
+from os.path import commonprefix
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.evaluation import with_computed
 from hustings.functions.text import WHOLE_CODE_POINTS, WORD_CHARACTER
 
-# A watchlist is a setting that every task holds, so its size is checked. A short one is compiled into the plan;
-# a long one is matched by an automaton, whose cost per text does not grow with the list.
+# A watchlist is a setting that every task holds, so its size is checked.
 MAX_KEYWORDS = 200_000
-MAX_COMPILED_KEYWORDS = 128
+# Only the plan depends on this: up to so many keywords are searched for one by one, and more in one pass.
+MAX_SEPARATE_SEARCHES = 128
+
+# Java also tries a pattern between the two halves of a supplementary character, where no word ends.
+_WORD_END = rf"(?!{WORD_CHARACTER}|\p{{Cs}})"
 
 
 class Watchlist:
     """Tracked people and the keywords that mark a mention of each.
 
-    Keywords are literal, ignore case and by default also match inside longer words. Tagging
-    never shuffles, so it works alike on tables and streams.
+    Keywords are literal, ignore case and by default also match inside longer words; an empty one is in every text.
+    Tagging stays in the JVM and never shuffles, so it works alike on tables and streams.
     """
 
     def __init__(self, keywords: Mapping[str, Iterable[str]]):
         self.keywords = {entity: sorted({word.lower() for word in keywords[entity]}) for entity in sorted(keywords)}
         self.entities = list(self.keywords)
-        self._compiled = sum(map(len, self.keywords.values())) <= MAX_COMPILED_KEYWORDS
+        self._is_short = sum(map(len, self.keywords.values())) <= MAX_SEPARATE_SEARCHES
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Watchlist":
@@ -57,12 +62,12 @@ class Watchlist:
 
     def tag(self, rows: DataFrame, text: str = "line", whole_word: bool = False, name: str = "tags") -> DataFrame:
         """Add the people that ``text`` mentions, as an array in code point order."""
-        if self._compiled:
+        if self._is_short:
             found = [F.when(_matches(words, whole_word), entity) for entity, words in self.keywords.items()]
             nobody = F.lit(None).cast("string")
             tags = F.array_except(F.array(*found, nobody), F.array(nobody))
         else:
-            tags = _automaton_tags(self.keywords, whole_word, rows)
+            tags = _tags_in_one_pass(self.keywords, whole_word)
         return with_computed(rows.withColumn("_lowered", F.lower(text)), name, tags).drop("_lowered")
 
     def mentions(self, rows: DataFrame, text: str = "line", whole_word: bool = False) -> DataFrame:
@@ -71,7 +76,7 @@ class Watchlist:
 
     def relevant(self, rows: DataFrame, text: str = "line") -> DataFrame:
         """The rows that mention anyone, each once."""
-        if not self._compiled:
+        if not self._is_short:
             return self.tag(rows, text, name="_tags").where(F.size("_tags") > 0).drop("_tags")
         anyone = _matches(sorted({word for words in self.keywords.values() for word in words}), whole_word=False)
         tested = with_computed(rows.withColumn("_lowered", F.lower(text)), "_relevant", anyone)
@@ -101,37 +106,38 @@ def _matches(keywords: Sequence[str], whole_word: bool) -> Column:
         return found
     # Each keyword comes before its look behind, so that this is tried at a match only and not at every character.
     choices = "|".join(f"{word}(?<!{WORD_CHARACTER}{word})" for word in map(re.escape, keywords))
-    return found & lowered.rlike(f"(?:{choices})(?!{WORD_CHARACTER}){WHOLE_CODE_POINTS}")
+    return found & lowered.rlike(f"(?:{choices}){_WORD_END}{WHOLE_CODE_POINTS}")
 
 
-def _automaton_tags(keywords: Mapping[str, Sequence[str]], whole_word: bool, rows: DataFrame) -> Column:
-    """The tags of ``_lowered`` from one Aho-Corasick pass over each text."""
-    try:
-        import ahocorasick
-    except ImportError as error:
-        raise ImportError(f"more than {MAX_COMPILED_KEYWORDS} keywords need the pyahocorasick package") from error
+def _tags_in_one_pass(keywords: Mapping[str, Sequence[str]], whole_word: bool) -> Column:
+    """The tags of ``_lowered``, at a cost per text that does not grow with the number of keywords.
 
-    automaton = ahocorasick.Automaton()
+    A pattern shaped like a prefix tree finds the longest keyword at each place, which stands for those it begins with.
+    """
+    owners: dict[str, set[str]] = {}
     for entity, words in keywords.items():
         for word in words:
-            if not word:
-                raise ValueError(f"{entity} has an empty keyword")
-            automaton.add_word(word, (len(word), [*automaton.get(word, (0, []))[1], entity]))
-    automaton.make_automaton()
-    shared = rows.sparkSession.sparkContext.broadcast(automaton)
-
-    def stands_alone(text: str, start: int, end: int) -> bool:
-        return not re.search(r"\w", text[max(start - 1, 0) : start] + text[end : end + 1])
-
-    def tags_of(text: str | None) -> list[str]:
-        found = set()
-        for last, (length, entities) in shared.value.iter(text or ""):
-            if not whole_word or stands_alone(text, last + 1 - length, last + 1):
-                found.update(entities)
-        return sorted(found)
-
-    @F.pandas_udf("array<string>")
-    def tags(texts: pd.Series) -> pd.Series:
-        return texts.map(tags_of)
-
-    return tags("_lowered")
+            owners.setdefault(word, set()).add(entity)
+    # Spark searches a map linearly, so the keywords are dealt into many small ones.
+    buckets: list[dict[str, list[str]]] = [{} for _ in owners]
+    for word in owners:
+        ends = [end for end in range(len(word) + 1) if not (whole_word and re.match(r"\w", word[end : end + 1]))]
+        entities = {entity for end in ends for entity in owners.get(word[:end], ())}
+        buckets[zlib.crc32(word.encode()) % len(buckets)][word] = sorted(entities)
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, array<string>>>")
+
+    before, after = (f"(?<!{WORD_CHARACTER})", _WORD_END) if whole_word else ("", "")
+    pattern = f"{before}(?=({_prefix_tree(sorted(owners))}){after}){WHOLE_CODE_POINTS}"
+    found = F.array_distinct(F.regexp_extract_all("_lowered", F.lit(pattern), 1))
+    tags = F.transform(found, lambda word: table[(F.crc32(word) % len(buckets)).cast("int")][word])
+    return F.coalesce(F.sort_array(F.array_distinct(F.flatten(tags))), F.array())
+
+
+def _prefix_tree(words: Sequence[str]) -> str:
+    """A pattern for any of the sorted, distinct ``words`` that reads a shared beginning once and prefers the longest."""
+    shared = commonprefix(words)
+    if len(words) == 1:
+        return re.escape(shared)
+    by_next = groupby((word[len(shared) :] for word in words), key=lambda rest: rest[:1])
+    branches = [_prefix_tree(list(rests)) for _, rests in by_next]
+    return f"{re.escape(shared)}(?:{'|'.join(reversed(branches))})"

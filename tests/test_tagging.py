@@ -10,7 +10,7 @@ from tests import awkward
 from tests.support import tuples
 
 
-@pytest.fixture(params=[0, 500], ids=["compiled", "automaton"])
+@pytest.fixture(params=[0, 500], ids=["short", "long"])
 def people(request):
     people = {f"Extra {number}": [f"extra{number}x"] for number in range(request.param)}
     for row in awkward.KEYWORDS:
@@ -40,6 +40,20 @@ def test_a_relevant_line_is_kept_once(people, lines):
     assert tuples(Watchlist(people).relevant(lines)) == [row for row in tuples(lines) if mentioned(people, row[0])]
 
 
+@pytest.mark.parametrize("whole_word", [False, True])
+def test_one_more_keyword_changes_no_tag_and_brings_no_python(spark, whole_word):
+    people = {"All": [""], "A": ["ar", "de"], "B": ["arden", "c++ (x)"], "C": ["arden's way", "é🙂"], "D": ["ar", "𝐚"]}
+    texts = [None, "", " ", "Garden", "ARDEN'S WAY", "arden's ways", "x c++ (x)", "É🙂", "𝐚ar 𝐚", "𝐛", "ar-de", "no"]
+    lines = spark.createDataFrame([(text,) for text in texts], "line string")
+    spare = tagging.MAX_SEPARATE_SEARCHES - sum(map(len, people.values()))
+    for extra in (spare, spare + 1):
+        watchlist = Watchlist({**people, "Z": [f"extra{number}" for number in range(extra)]})
+        tagged = watchlist.tag(lines, whole_word=whole_word)
+        expected = [[] if text is None else mentioned(people, text, r"\w" if whole_word else "") for text in texts]
+        assert [row.tags for row in tagged.collect()] == expected
+        assert "Python" not in tagged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_watchlist_tags_nothing(lines):
     assert Watchlist({}).mentions(lines).count() == Watchlist({}).relevant(lines).count() == 0
 
