@@ -3,8 +3,6 @@
 Going through the words costs one edge per word of a title, where comparing titles would cost one per pair.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,60 +10,39 @@ from hustings.functions.evaluation import with_computed
 from hustings.functions.text import content_words
 from hustings.functions.times import utc_date
 from hustings.scale.graphs import ITERATIONS_PER_CHECKPOINT, Propagation
-from hustings.scale.joins import Lookup, hot_key_limit
+from hustings.scale.joins import Lookup
 from hustings.scale.lineage import materialize
 
 ITERATIONS = 10
 DAMPING = 0.85
 
-_SCHEMA = "post_date date, title string, score double"
-
 
 def headline_centrality(posts: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """The ``score`` of every distinct ``title`` of each ``post_date``; a day's scores sum to 1.
 
-    Days do not touch one another. Each quiet day is walked within one task, and the busy ones across the cluster.
+    All days are walked together as one graph, so a busy day is spread over the cluster like any other.
     """
     titles = posts.select(utc_date("created_at").alias("post_date"), "title").distinct()
     titles = with_computed(titles, "words", F.array_distinct(content_words("title"))).where(F.size("words") > 0)
-    titles = materialize(titles.withColumn("title_id", F.monotonically_increasing_id()))
-    is_busy = F.sum(F.size("words")) > hot_key_limit(posts.sparkSession)
-    sizes = titles.groupBy("post_date").agg(F.count("*").alias("day_titles"), is_busy.alias("busy"))
-    days = Lookup(sizes, ["post_date"])
-    titles = days.attach(titles)
-
-    quiet = titles.where(~F.col("busy")).groupBy("post_date")
-    scores = quiet.applyInArrow(lambda day: _walk_in_task(day, iterations), _SCHEMA)
-    if days.table.where("busy").isEmpty():
-        return scores
-    return scores.union(_walk_across_tasks(titles.where("busy"), iterations))
-
-
-def _walk_in_task(day: pa.Table, iterations: int) -> pa.Table:
-    word_lists = day["words"].combine_chunks()
-    words_per_title = word_lists.value_lengths().to_numpy()
-    titles = np.repeat(np.arange(len(day)), words_per_title)
-    words = word_lists.flatten().dictionary_encode().indices.to_numpy()
-    scores = np.ones(len(day))
-    for _ in range(iterations):
-        word_shares = np.bincount(words, (scores / words_per_title)[titles]) / np.bincount(words)
-        scores = 1 - DAMPING + DAMPING * np.bincount(titles, word_shares[words])
-    return day.select(["post_date", "title"]).append_column("score", pa.array(scores / len(day)))
+    titles = materialize(titles.withColumn("node", F.monotonically_increasing_id()))
+    days = Lookup(titles.groupBy("post_date").agg(F.count("*").alias("day_titles")), ["post_date"])
+    scored = days.attach(titles.drop("words")).join(_walk(titles, iterations), "node")
+    return scored.select("post_date", "title", (F.col("score") / F.col("day_titles")).alias("score"))
 
 
-def _walk_across_tasks(titles: DataFrame, iterations: int) -> DataFrame:
-    uses = titles.select("post_date", "title_id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+def _walk(titles: DataFrame, iterations: int) -> DataFrame:
+    """Each title's ``node`` and ``score``, on a scale where every title starts with 1."""
+    uses = titles.select("post_date", "node", F.size("words").alias("n_words"), F.explode("words").alias("word"))
     words = uses.groupBy("post_date", "word").agg(F.count("*").alias("n_titles"))
     edges = Lookup(words.withColumn("word_id", F.monotonically_increasing_id()), ["post_date", "word"]).attach(uses)
 
     def split_evenly(source: str, target: str, among: str) -> Propagation:
         return Propagation(edges.select(source, target, 1 / F.col(among)).toDF("source", "target", "weight"))
 
-    scores = titles.select(F.col("title_id").alias("node"), F.lit(1.0).alias("score"))
-    with split_evenly("title_id", "word_id", "n_words") as out, split_evenly("word_id", "title_id", "n_titles") as back:
+    scores = titles.select("node", F.lit(1.0).alias("score"))
+    with split_evenly("node", "word_id", "n_words") as out, split_evenly("word_id", "node", "n_titles") as back:
         for iteration in range(1, iterations + 1):
             scores = back.push(out.push(scores)).withColumn("score", 1 - DAMPING + DAMPING * F.col("score"))
             if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
-    scored = titles.join(scores.withColumnRenamed("node", "title_id"), "title_id")
-    return scored.select("post_date", "title", F.col("score") / F.col("day_titles"))
+    return scores
