@@ -1,5 +1,7 @@
 """Strict parsers for message payloads. Each gives null for a payload that is cut off or of the wrong shape."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ POST_FIELDS = ("title", "text", "url", "upvotes", "comments")
 HOT_POST = ", ".join(f"{name} string" for name in POST_FIELDS)
 TAGGED_LINE = "ID string, line string"
 TAGGED_POST = f"ID string, post_data struct<{HOT_POST}>"
+TAGGED_FIGURES = "ID string, post_data struct<url string, upvotes string, comments string>"
 ENGAGEMENT_RECORD = "ID string, `sum(upvotes)` bigint, `sum(comments)` bigint"
 DOMAIN_RECORD = "ID string, domain string, count bigint"
 
@@ -26,20 +29,25 @@ _UP_TO_NUMBER = rf"""\G((?:{_DOUBLE_QUOTED}|{_SINGLE_QUOTED}|[^"':]++|:(?!\s*+{_
 ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _STRICT = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The frame's field names cannot be guessed, so no payload can close the frame or imitate its end.
+_VALUES, _CLOSED = (f"{name}_{secrets.token_hex(8)}" for name in ("values", "closed"))
+
 
 def _whole_value(payload: Column | str, data_type: str, options: dict[str, str]) -> Column:
     """Parse exactly one JSON value.
 
-    On its own ``from_json`` ignores trailing text and takes a lone object for an array. Inside a frame it
-    must read on to the frame's last field, and it converts nothing. It also steps over a field that fails, which
+    On its own ``from_json`` ignores trailing text and takes a lone object for an array. Inside a frame it converts
+    nothing, and must find the frame's own key right after the value. It also steps over a field that fails, which
     is right for one of the wrong type but not for broken syntax; a second look at just those payloads tells which.
     """
-    framed = F.concat(F.lit('{"values":['), payload, F.lit('],"closed":true}'))
-    schema = f"values array<{data_type}>, closed boolean, flawed string"
+    framed = F.concat(F.lit(f'{{"{_VALUES}":{{"":'), payload, F.lit(f',"{_CLOSED}":null}},"{_CLOSED}":true}}'))
+    closed = f"{_CLOSED} boolean"
+    schema = f"{_VALUES} map<string, {data_type}>, {closed}, flawed string"
 
     def only_value(frame: Column) -> Column:
-        well_formed = frame["flawed"].isNull() | F.from_json(frame["flawed"], "closed boolean", options)["closed"]
-        return F.when(frame["closed"] & (F.size(frame["values"]) == 1) & well_formed, frame["values"][0])
+        alone = F.map_keys(frame[_VALUES]) == F.lit(["", _CLOSED])
+        well_formed = frame["flawed"].isNull() | F.from_json(frame["flawed"], closed, options)[_CLOSED]
+        return F.when(frame[_CLOSED] & alone & well_formed, frame[_VALUES][""])
 
     return bind(F.from_json(framed, schema, {**options, "columnNameOfCorruptRecord": "flawed"}), only_value)
 
