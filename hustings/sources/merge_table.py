@@ -1,5 +1,6 @@
 """A Parquet table that takes upserts batch by batch without being rewritten whole each time."""
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 SMALL_SEGMENT_SETTING = "spark.hustings.smallSegmentBytes"
 DEFAULT_SMALL_SEGMENT_BYTES = 8 * 1024 * 1024
+# Segments are filed by their last batch, so many to a folder. Finding the live ones then skips most of the history.
+BATCHES_PER_SHELF = 500
 
 
 def newest_revision(*keys: str) -> Transform:
@@ -21,6 +24,11 @@ def newest_revision(*keys: str) -> Transform:
     return lambda rows: first_of_each(rows, keys, [F.desc("revision")])
 
 
+def summed(*keys: str) -> Transform:
+    """The merge rule of running totals: per key, the sum of every other column."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+
 class _Segment(NamedTuple):
     """The merged rows of the batches ``first`` to ``last``."""
 
@@ -29,7 +37,7 @@ class _Segment(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"{self.first:012d}_{self.last:012d}"
+        return f"{self.last - self.last % BATCHES_PER_SHELF:012d}/{self.first:012d}_{self.last:012d}"
 
 
 def _following(segments: list[_Segment]) -> int:
@@ -84,21 +92,27 @@ class MergeTable:
 
     def superseded_paths(self) -> list[str]:
         """Folders that new readers no longer use, for a retention policy to expire."""
-        live = {segment.name for segment in self._segments()}
-        return [self._folder.batch_location(name).path for name in self._folder.batch_names() if name not in live]
+        stored = {segment for shelf in self._folder.batch_names() for segment in self._on_shelf(shelf)}
+        return [self._folder.batch_location(segment.name).path for segment in sorted(stored - set(self._segments()))]
 
     def _standing(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(self._deleted)) if self._deleted else rows
 
     def _segments(self) -> list[_Segment]:
         """The segments that no later one has absorbed, oldest first."""
-        stored = [_Segment(*map(int, name.split("_"))) for name in self._folder.batch_names()]
-        live: list[_Segment] = []
-        for segment in sorted(stored, key=lambda each: (each.first, -each.last)):
-            if not live or segment.first > live[-1].last:
-                live.append(segment)
+        live, covered_from = [], math.inf
+        for shelf in reversed(self._folder.batch_names()):
+            for segment in self._on_shelf(shelf) if int(shelf) < covered_from else ():
+                if segment.last < covered_from:
+                    live.insert(0, segment)
+                    covered_from = segment.first
         return live
 
+    def _on_shelf(self, shelf: str) -> list[_Segment]:
+        """The finished segments in one folder, newest first."""
+        names = [name for name in self._folder.batch_location(shelf).names() if name[0].isdigit()]
+        return sorted((_Segment(*map(int, name.split("_"))) for name in names), key=lambda segment: -segment.last)
+
     def _due_for_rewrite(self, segments: list[_Segment]) -> list[_Segment]:
         sizes = [self._folder.batch_location(segment.name).size() for segment in segments]
         for index, size in enumerate(sizes):

@@ -65,5 +65,5 @@ def test_bounds_hold_once_the_summaries_are_full(spark, tmp_path):
     assert_reach_within_bounds(spark, folder)
     assert_quantiles_within_bounds(spark, folder)
     assert_heavy_domains_within_bounds(spark, folder, Settings(output=str(tmp_path / "output"), files_per_batch=1))
-    states = spark.read.parquet(f"{tmp_path}/output/domain_counters").groupBy("batch").count()
-    assert all(row["count"] <= HEAVY_COUNTERS + 1 for row in states.collect())
+    states = [spark.read.parquet(str(state)) for state in tmp_path.glob("output/domain_counters/batch=*/[0-9]*")]
+    assert len(states) == 5 and all(state.count() <= HEAVY_COUNTERS + 1 for state in states)
