@@ -1,29 +1,34 @@
 """The archive of relevant post text, from which single intervals can be read back cheaply."""
 
+from bisect import bisect_left, bisect_right
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hustings.functions.times import utc_date
-from hustings.scale.joins import Lookup
-from hustings.sources.batch_folder import BatchFolder
+from hustings.sources.batch_folder import BatchFolder, no_rows
 from hustings.sources.files import Location
 
-# Up to this many intervals are named in the scan's filter; more are found by their time span and a join.
-MAX_NAMED_INTERVALS = 500
+_DAY = "day="
 
 
 class TextArchive:
-    """Lines as UTF-8 Parquet, in one folder per day and sorted by interval.
+    """Lines as UTF-8 Parquet sorted by interval, in folders ``day=DATE/FIRST_LAST_BATCH``.
+
+    The name gives the seconds at which a batch's first and last interval of that day start. Reading an interval
+    therefore lists one day, opens only the batches that span the interval, and in them only its row groups.
 
-    Reading an interval opens only its day's folders, and in them only the row groups that cover it. A folder for
-    each two-minute interval would prune no better and would leave a quarter of a million folders a year.
+    A batch is committed whole under ``_batches`` and then filed by day. A replay finishes what was left unfiled.
     """
 
     COLUMNS = "window_start timestamp, post_id bigint, created_at timestamp, received_at timestamp, line string"
 
     def __init__(self, location: Location):
-        self._folder = BatchFolder(location, f"{self.COLUMNS}, second bigint, day date", partition_by=["day"])
+        self._location = location
+        self._stored = f"{self.COLUMNS}, second bigint"
+        self._batches = BatchFolder(location / "_batches", f"{self._stored}, day date", partition_by=["day"])
 
     @classmethod
     def columns_of(cls, lines: DataFrame) -> DataFrame:
@@ -32,37 +37,60 @@ class TextArchive:
 
     def append(self, batch: str, lines: DataFrame) -> None:
         """Add one batch of a stream."""
-        self._folder.append(batch, _laid_out(lines))
+        self._batches.append(batch, _laid_out(lines))
+        self._file_by_day(batch)
 
     def backfill(self, lines: DataFrame) -> None:
         """Add what the archive still lacks of ``lines``, so that writing intervals again leaves no extra copies."""
         missing = self.columns_of(lines)
-        if self._folder.batch_names():
+        if earlier := self._batches.batch_names():
+            self._file_by_day(earlier[-1])
             missing = missing.exceptAll(self.read_intervals(lines))
-        self._folder.append_next(_laid_out(missing))
+        self._file_by_day(self._batches.append_next(_laid_out(missing)))
 
     def read(self) -> DataFrame:
         """Every archived line."""
-        return self.columns_of(self._folder.read())
+        days = [(self._location / name).path for name in self._location.names() if name.startswith(_DAY)]
+        return self.columns_of(self._read(days))
 
     def read_intervals(self, intervals: DataFrame) -> DataFrame:
         """The lines of the intervals whose ``window_start`` occurs in ``intervals``."""
-        wanted = Lookup(intervals.select(F.unix_seconds("window_start").alias("second")).distinct(), ["second"])
-        day = utc_date(F.timestamp_seconds("second"))
-        if wanted.row_count <= MAX_NAMED_INTERVALS:
-            named = wanted.table.select(day.alias("day"), "second").collect()
-            on_day, at_second = (F.col(name).isin(list({row[name] for row in named})) for name in ("day", "second"))
-            return self.columns_of(self._folder.read().where(on_day & at_second))
-        ends = wanted.table.agg(F.min(day), F.max(day), F.min("second"), F.max("second")).first()
-        in_span = F.col("day").between(*ends[:2]) & F.col("second").between(*ends[2:])
-        return self.columns_of(wanted.attach(self._folder.read().where(in_span), "left_semi"))
+        # The calendar bounds this list, however many lines there are.
+        wanted = _keyed(intervals).groupBy("day").agg(F.sort_array(F.collect_set("second"))).collect()
+        folders = [folder for day, seconds in wanted for folder in self._spanning(day, seconds)]
+        listed = ", ".join(f"{second}L" for _, seconds in wanted for second in seconds)
+        return self.columns_of(self._read(folders).where(f"second IN ({listed or 'NULL'})"))
 
+    def _file_by_day(self, batch: str) -> None:
+        spans = self._batches.read([batch]).groupBy("day").agg(F.min("second"), F.max("second"))
+        for day, first, last in spans.collect():
+            folder = self._location / f"{_DAY}{day}"
+            folder.make_folder()
+            (self._batches.batch_location(batch) / f"{_DAY}{day}").rename_to(folder / f"{first}_{last}_{batch}")
 
-def _laid_out(lines: DataFrame) -> DataFrame:
-    """Consecutive intervals in the same file; a busy interval is split over as many files as it needs.
+    def _spanning(self, day: date, seconds: list[int]) -> list[str]:
+        """The folders of a day that span any of the sorted ``seconds``."""
 
-    The start is repeated as a plain ``second``, for which Parquet keeps statistics however timestamps are written.
-    """
-    keyed = lines.withColumns({"day": utc_date("window_start"), "second": F.unix_seconds("window_start")})
-    ranged = keyed.withColumn("origin", F.spark_partition_id()).repartitionByRange("second", "origin")
+        def spans_any(name: str) -> bool:
+            first, last, _ = name.split("_", 2)
+            return bisect_left(seconds, int(first)) < bisect_right(seconds, int(last))
+
+        folder = self._location / f"{_DAY}{day}"
+        return [f"{folder.path}/{name}" for name in folder.names() if spans_any(name)]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        spark = self._location.spark
+        if not folders:
+            return no_rows(spark, self._stored)
+        return spark.read.schema(self._stored).parquet(*folders, recursiveFileLookup=True)
+
+
+def _keyed(lines: DataFrame) -> DataFrame:
+    """The start is repeated as a plain ``second``, for which Parquet keeps statistics however timestamps are written."""
+    return lines.withColumns({"day": utc_date("window_start"), "second": F.unix_seconds("window_start")})
+
+
+def _laid_out(lines: DataFrame) -> DataFrame:
+    """Consecutive intervals in the same file; a busy interval is split over as many files as it needs."""
+    ranged = _keyed(lines).withColumn("origin", F.spark_partition_id()).repartitionByRange("second", "origin")
     return ranged.sortWithinPartitions("day", "second")

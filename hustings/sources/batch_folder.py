@@ -59,11 +59,13 @@ class BatchFolder:
 
         return write_once(self.batch_location(name), write)
 
-    def append_next(self, rows: DataFrame) -> None:
-        """Store ``rows`` under the next run number, for a folder that holds one batch per run of a job."""
+    def append_next(self, rows: DataFrame) -> str:
+        """Store ``rows`` under the next run number and return that name, for a folder with one batch per run."""
         runs = [int(name.removeprefix(_RUN)) for name in self.batch_names() if name.startswith(_RUN)]
-        if not self.append(f"{_RUN}{max(runs, default=0) + 1:012d}", rows):
+        name = f"{_RUN}{max(runs, default=0) + 1:012d}"
+        if not self.append(name, rows):
             raise RuntimeError(f"another writer is using {self.location.path}")
+        return name
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly this folder's columns and types."""

@@ -13,7 +13,7 @@ from hustings.session import configured
 from hustings.sources.archive import TextArchive
 from hustings.sources.batch_folder import BatchFolder
 from hustings.sources.files import Location
-from hustings.sources.merge_table import SMALL_SEGMENT_SETTING, MergeTable
+from hustings.sources.merge_table import BATCHES_PER_SHELF, SMALL_SEGMENT_SETTING, MergeTable, summed
 from hustings.sources.summary_store import SummaryStore
 from hustings.sources.tables import Tables
 from hustings.sources.tag_table import TagTable
@@ -27,7 +27,7 @@ def location(spark, tmp_path):
 
 
 def summing_table(location):
-    return MergeTable(location, "key bigint, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    return MergeTable(location, "key bigint, n bigint", summed("key"))
 
 
 def test_a_batch_is_stored_once(spark, location):
@@ -56,12 +56,23 @@ def test_a_large_table_keeps_few_segments_and_is_not_rewritten_by_every_merge(sp
     table.merge(spark.range(20_000).select(F.xxhash64("id").alias("key"), F.lit(1).alias("n")))
     for _ in range(9):
         table.merge(spark.range(1).select(F.lit(7).alias("key"), F.lit(1).alias("n")))
-    live = {str(path) for path in Path(location.path).glob("batch=*")} - set(table.superseded_paths())
+    live = {str(path) for path in Path(location.path).glob("batch=*/*")} - set(table.superseded_paths())
     assert len(live) <= 4 and min(live).endswith("000000000000_000000000000")
     assert_same_rows(table.read().where("n > 1"), [(7, 9)])
     assert table.read().count() == 20_001
 
 
+def test_a_table_is_found_without_listing_its_older_history(spark, location, monkeypatch):
+    table = summing_table(location)
+    for shelf in range(3):
+        table.merge(spark.range(1).select(F.lit(7).alias("key"), F.lit(1).alias("n")), shelf * BATCHES_PER_SHELF)
+    assert len(table.superseded_paths()) == 2
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listed.append(Path(folder.path).name) or names(folder))
+    assert_same_rows(table.read(), [(7, 3)])
+    assert listed == ["store", f"batch={2 * BATCHES_PER_SHELF:012d}"]
+
+
 def test_a_backfill_leaves_the_new_tags_and_a_second_one_changes_nothing(spark, awkward_dir, tmp_path, either_scale):
     settings = Settings(output=str(tmp_path))
     wanted = tuples(mentions.retag_backfill(spark, awkward_dir, settings).where("change <> 'removed'").drop("change"))
@@ -78,13 +89,23 @@ def test_reading_an_interval_opens_only_its_day(spark, location):
     for _ in range(2):
         archive.backfill(lines)
     assert tuples(archive.read()) == tuples(lines)
-    other_days = list(Path(location.path).glob("*/day=2024-03-0[46]/*.parquet"))
+    other_days = list(Path(location.path).glob("day=2024-03-0[46]/*/*.parquet"))
     assert other_days
     for file in other_days:
         file.write_text("corrupted on purpose, so that opening this file fails")
     assert tuples(archive.read_intervals(lines.where("post_id = 1"))) == tuples(lines.where("post_id = 1"))
 
 
+def test_reading_an_interval_opens_only_the_batches_that_span_it(spark, location):
+    archive = TextArchive(location)
+    for batch in range(4):
+        rows = [(at(minutes=2 * interval), batch, at(), at(), "") for interval in (batch, batch + 1)]
+        archive.append(f"feed-{batch}", spark.createDataFrame(rows, TextArchive.COLUMNS))
+    lines = archive.read_intervals(spark.createDataFrame([(at(minutes=4),)], ["window_start"]))
+    assert_same_rows(lines.select("post_id"), [(1,), (2,)])
+    assert {Path(file).parent.name.split("_")[-1] for file in lines.inputFiles()} == {"feed-1", "feed-2"}
+
+
 def test_summary_records_are_plain_utf8_and_never_rewritten(spark, location):
     def summaries(text, *minutes):
         rows = [(at(minutes=each), text, text) for each in minutes]
