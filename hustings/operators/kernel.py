@@ -5,7 +5,7 @@ Every text is mapped to its whitened similarities to the landmarks, and linear m
 texts. The work grows linearly with the corpus, and no two texts are ever compared unless one is a landmark.
 """
 
-from functools import partial
+from functools import cached_property, partial
 from itertools import combinations
 from typing import NamedTuple
 
@@ -26,13 +26,12 @@ from hustings.scale.lineage import materialize
 LANDMARKS = 768
 # Landmarks are broadcast, so only texts with at most this many distinct terms can be one. All texts are trained on.
 MAX_LANDMARK_TERMS = 2_000
-ITERATIONS = 15
 CONTESTS = list(combinations(CLASSES, 2))
 
 _TEXTS_AT_ONCE = 256
 _VOCABULARY_SCHEMA = "term string, term_id bigint"
 _LANDMARK_SCHEMA = "counts array<struct<index: int, n: int>>, weights array<double>"
-_SETTINGS_SCHEMA = "width bigint, gamma double, intercepts array<double>"
+_SETTINGS_SCHEMA = "gamma double, intercepts array<double>"
 
 
 class KernelModel:
@@ -44,16 +43,22 @@ class KernelModel:
         self._settings = settings
 
     @classmethod
-    def train(cls, training: TrainingSet, landmarks: int = LANDMARKS, cost: float = 1.0) -> "KernelModel":
+    def train(
+        cls,
+        training: TrainingSet,
+        landmarks: int = LANDMARKS,
+        max_landmark_terms: int = MAX_LANDMARK_TERMS,
+        cost: float = 1.0,
+    ) -> "KernelModel":
         """Fit with a kernel machine's usual defaults: a ``cost`` of 1, and gamma scaled to the counts' variance."""
         if not training.size:
             raise ValueError("there are no labelled texts to train on")
         counts = materialize(training.counts)
         gamma = _scaled_gamma(counts, training.width)
-        eligible = counts.where(F.size("counts") <= MAX_LANDMARK_TERMS).select("counts").distinct()
+        eligible = counts.where(F.size("counts") <= max_landmark_terms).select("counts").distinct()
         chosen = eligible.orderBy(F.xxhash64("counts")).limit(landmarks).toArrow()
         if not chosen.num_rows:
-            raise ValueError(f"a landmark needs a text with at most {MAX_LANDMARK_TERMS} distinct terms")
+            raise ValueError(f"a landmark needs a text with at most {max_landmark_terms} distinct terms")
         landmark_counts = _as_counts(chosen["counts"].combine_chunks())
         whitening = _inverse_root(_similarities(landmark_counts, landmark_counts, gamma))
         spark = counts.sparkSession
@@ -66,12 +71,12 @@ class KernelModel:
                 return np.zeros(chosen.num_rows), 1.0 if first in present else -1.0
             contestants = examples.where(F.col("actual").isin(first, second))
             strength = 1 / (cost * contestants.count())
-            machine = fit_binary(contestants, F.col("actual") == first, "margin", strength, ITERATIONS)
+            machine = fit_binary(contestants, F.col("actual") == first, "margin", strength)
             return whitening @ machine.coefficients.toArray(), machine.intercept
 
         weights, intercepts = zip(*side_by_side(spark, [partial(fit, *contest) for contest in CONTESTS]))
         weighted = chosen.append_column("weights", pa.array(list(np.column_stack(weights))))
-        return cls(training.vocabulary, weighted, Row(width=training.width, gamma=gamma, intercepts=list(intercepts)))
+        return cls(training.vocabulary, weighted, Row(gamma=gamma, intercepts=list(intercepts)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KernelModel":
@@ -88,17 +93,26 @@ class KernelModel:
         for name, table in {"landmarks": self._landmarks, "settings": settings}.items():
             spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/{name}")
 
-    def classify(self, rows: DataFrame, text: str = "text") -> DataFrame:
-        """Add the ``predicted`` class."""
-        counts = self._vocabulary.add_counts(rows.withColumn("terms", terms(text)), self._settings.width)
-        weights = np.array(self._landmarks["weights"].to_pylist())
-        margins = _projected(rows.sparkSession, self._landmarks, self._settings.gamma, weights)
+    def prepare(self) -> "KernelModel":
+        """Send the landmarks to the executors now, once for all the batches of a stream."""
+        _ = self._margins
+        return self
+
+    def classify(self, rows: DataFrame, text: str = "line") -> DataFrame:
+        """Add the class with the most wins as ``sentiment``."""
+        counts = self._vocabulary.add_counts(rows.withColumn("terms", terms(text)))
         wins = {name: F.lit(0) for name in CLASSES}
         for place, (first, second) in enumerate(CONTESTS):
             first_wins = (F.col("margins")[place] + self._settings.intercepts[place] > 0).cast("int")
             wins[first] += first_wins
             wins[second] += 1 - first_wins
-        return with_computed(counts, "margins", margins).select(*rows.columns, best_class(wins).alias("predicted"))
+        contested = with_computed(counts, "margins", self._margins)
+        return contested.withColumn("sentiment", best_class(wins)).drop("terms", "counts", "margins")
+
+    @cached_property
+    def _margins(self) -> Column:
+        weights = np.array(self._landmarks["weights"].to_pylist())
+        return _projected(self._vocabulary.table.sparkSession, self._landmarks, self._settings.gamma, weights)
 
 
 def _scaled_gamma(counts: DataFrame, width: int) -> float:

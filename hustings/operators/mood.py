@@ -7,11 +7,11 @@ from hustings.functions.figures import total
 from hustings.functions.labels import CLASSES, polarity
 from hustings.functions.links import link_domain
 from hustings.functions.times import utc_date
-from hustings.operators.sentiment import SentimentModel
+from hustings.operators.sentiment import Classifier
 from hustings.operators.tagging import Watchlist, explode_tags
 
 
-def classified_mentions(posts: DataFrame, watchlist: Watchlist, model: SentimentModel) -> DataFrame:
+def classified_mentions(posts: DataFrame, watchlist: Watchlist, model: Classifier) -> DataFrame:
     """One row per mention with its post's ``sentiment``. Only relevant posts are classified, and each once."""
     return explode_tags(model.classify(watchlist.tag(posts).where(F.size("tags") > 0)))
 

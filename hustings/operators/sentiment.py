@@ -1,11 +1,13 @@
 """The three-class sentiment classifier: a linear support vector machine per class, over raw term counts.
 
-A model is a table with one row per term. It is trained with MLlib, saved as Parquet, and never has to fit on one
-machine. Training and scoring take their terms from the same expression, so they cannot drift apart.
+A model is a table with one row per term. It is trained with MLlib and saved as Parquet. Training and scoring take
+their terms from the same expression, so they cannot drift apart.
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property, partial
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -23,54 +25,72 @@ from hustings.scale.ordering import top_k
 
 STRENGTH = 0.001
 STRENGTHS = ("0.001", "0.01", "0.1")
-ITERATIONS = 10
+# A fit stops once its recent steps have together gained less than this share of its first loss.
+TOLERANCE = 0.02
 FOLDS = 3
 HOLD_OUT_ONE_IN = 5
 MIN_EXAMPLES_PER_TASK = 5_000
 
 # A text more than this many times the usual length counts for less in training.
 LONG_TEXT_FACTOR = 4
-# The most coefficients per class that MLlib is asked to hold: 32 MiB.
+# A larger vocabulary is refused. MLlib's solver keeps some twenty vectors of this length, 32 MiB each, per class.
 MAX_FEATURES = 2**22
 # Weights are multiples of this, so that their sums are exact and a score does not depend on word order.
 WEIGHT_UNIT = 2.0**-24
 
 # The row of the model table that holds the intercepts. No text has an empty term.
 _INTERCEPT = ""
+_UNLIMITED = 2**31 - 1
 _SCORES = [f"score_{name}" for name in CLASSES]
 _MODEL_SCHEMA = ", ".join(["term string", "texts bigint", *[f"{name} double" for name in CLASSES]])
 
 
+class Classifier(Protocol):
+    """What jobs need from a sentiment model."""
+
+    def prepare(self) -> "Classifier":
+        """Read the model now, so that a stream does not start on one that cannot be read."""
+
+    def classify(self, rows: DataFrame, text: str = "line") -> DataFrame:
+        """Add the ``sentiment`` of each row's text."""
+
+
 class TrainingSet:
     """Labelled ``text`` and ``sentiment`` rows as ``examples`` with an ``actual`` class and term counts.
 
     With raw counts a text's pull on the model grows with its length, so that a few very long texts would drown all
-    others. Each example therefore has an ``influence``, which is 1 unless the text is unusually long.
-
-    A term that a subset of the examples never uses gets no weight from training on that subset, so the subsets of
-    a cross-validation can share one vocabulary without learning from each other.
+    others. A text of over ``long_text_factor`` times the usual length therefore has an ``influence`` below 1, falling
+    with the square of its length. Without a factor, all texts count alike.
     """
 
-    def __init__(self, labeled: DataFrame, keep: Sequence[str] = (), max_features: int = MAX_FEATURES):
-        documents = labeled.select(*keep, sentiment_class("sentiment").alias("actual"), terms("text").alias("terms"))
+    def __init__(
+        self, labeled: DataFrame, long_text_factor: float | None = LONG_TEXT_FACTOR, max_features: int = MAX_FEATURES
+    ):
         length = F.greatest(F.size("terms"), F.lit(1))
         usual_length = F.coalesce(F.exp(F.avg(F.when(F.size("terms") > 0, F.log(length)))), F.lit(1.0))
-        documents, size = materialize_measured(documents, texts=F.count("*"), usual_length=usual_length)
-        influence = F.least(F.lit(1.0), LONG_TEXT_FACTOR * size["usual_length"] / length) ** 2
+        documents, size = materialize_measured(_documents(labeled), texts=F.count("*"), usual_length=usual_length)
+        influence = F.least(F.lit(1.0), (long_text_factor or math.inf) * size["usual_length"] / length) ** 2
         self.size: int = size["texts"]
         self.vocabulary = TermTable(build_vocabulary(documents).drop("occurrences"))
-        self.width = max(1, min(self.vocabulary.size, max_features))
-        self.counts = self.vocabulary.add_counts(documents.withColumn("influence", influence), self.width).drop("terms")
+        self.width = self.vocabulary.width(max_features)
+        self.counts = self.vocabulary.add_counts(documents.withColumn("influence", influence)).drop("terms")
 
     @cached_property
     def examples(self) -> DataFrame:
         """The counts as ``features`` vectors."""
-        return self.for_fitting(self.counts.withColumn("features", sparse_vector(self.width)).drop("counts"))
+        return self._as_vectors(self.counts)
+
+    def as_examples(self, labeled: DataFrame) -> DataFrame:
+        """Other labelled rows over this set's vocabulary, to test on."""
+        return self._as_vectors(self.vocabulary.add_counts(_documents(labeled)))
 
     def for_fitting(self, examples: DataFrame) -> DataFrame:
         """Examples computed once, in no more tasks than they fill: each task sends a whole gradient at every step."""
         return materialize(examples).coalesce(1 + self.size // MIN_EXAMPLES_PER_TASK)
 
+    def _as_vectors(self, counts: DataFrame) -> DataFrame:
+        return self.for_fitting(counts.withColumn("features", sparse_vector(self.width)).drop("terms", "counts"))
+
 
 class SentimentModel:
     """A trained classifier: per ``term``, the training ``texts`` that use it and its weight towards each class."""
@@ -79,18 +99,18 @@ class SentimentModel:
         self.table = table
 
     @classmethod
-    def train(cls, training: TrainingSet, strength: float = STRENGTH, iterations: int = ITERATIONS) -> "SentimentModel":
+    def train(cls, training: TrainingSet, strength: float = STRENGTH, tolerance: float = TOLERANCE) -> "SentimentModel":
         """Fit each class against the other two, with regularisation ``strength``."""
         if not training.size:
             raise ValueError("there are no labelled texts to train on")
         spark = training.examples.sparkSession
-        fitted = dict(zip(CLASSES, side_by_side(spark, _fits(training.examples, strength, iterations))))
+        fitted = dict(zip(CLASSES, side_by_side(spark, _fits(training.examples, strength, tolerance))))
         weights = {name: _in_units(model.coefficients.toArray()) for name, model in fitted.items()}
-        by_index = spark.createDataFrame(pa.table({"index": np.arange(training.width), **weights}))
-        indexed = training.vocabulary.table.withColumn("index", F.col("term_id") % training.width)
+        by_id = spark.createDataFrame(pa.table({"term_id": np.arange(training.width), **weights}))
+        weighted = training.vocabulary.table.join(by_id, "term_id")
         intercepts = [F.lit(float(_in_units(model.intercept))) for model in fitted.values()]
         intercept_row = spark.range(0, 1, 1, 1).select(F.lit(_INTERCEPT), F.lit(training.size), *intercepts)
-        return cls(indexed.join(by_index, "index").select("term", "texts", *CLASSES).union(intercept_row))
+        return cls(weighted.select("term", "texts", *CLASSES).union(intercept_row))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SentimentModel":
@@ -153,30 +173,32 @@ def confusion_matrix(outcomes: DataFrame) -> DataFrame:
     return matrix.withColumn("rate", F.try_divide("n", "support"))
 
 
-def cross_validate(training: TrainingSet, strengths: Sequence[str] = STRENGTHS, folds: int = FOLDS) -> DataFrame:
+def cross_validate(
+    labeled: DataFrame,
+    strengths: Sequence[str] = STRENGTHS,
+    folds: int = FOLDS,
+    long_text_factor: float | None = LONG_TEXT_FACTOR,
+) -> DataFrame:
     """Per strength and fold of ``text_id``, how many texts a model trained on the other folds gets ``correct``.
 
-    The strength with the most correct overall is ``chosen``, the stronger on a tie.
+    Each model has a vocabulary and length weights of its own. The strength with the most correct overall is
+    ``chosen``, the stronger on a tie.
     """
-    examples = training.examples.withColumn("fold", F.pmod("text_id", F.lit(folds)))
-    sizes = examples.agg(*[F.count_if(F.col("fold") == fold) for fold in range(folds)]).first()
-    trials = [(strength, fold) for strength in strengths for fold in range(folds)]
-
-    def count_correct(strength: str, fold: int) -> int:
-        if sizes[fold] in (0, training.size):
-            return 0
-        tested = examples.where(F.col("fold") == fold)
-        for fit in _fits(examples.where(F.col("fold") != fold), float(strength), ITERATIONS):
-            tested = fit().transform(tested)
-        predicted = best_class({name: vector_to_array(F.col(name))[1] for name in CLASSES})
-        return tested.agg(F.count_if(predicted == F.col("actual"))).first()[0]
-
-    spark = examples.sparkSession
-    correct = side_by_side(spark, [partial(count_correct, *trial) for trial in trials])
-    results = [
-        dict(strength=strength, fold=fold, n_train=training.size - sizes[fold], n_test=sizes[fold], correct=hits)
-        for (strength, fold), hits in zip(trials, correct)
-    ]
+    spark = labeled.sparkSession
+
+    def try_fold(fold: int) -> list[dict]:
+        is_tested = F.pmod("text_id", F.lit(folds)) == fold
+        training = TrainingSet(labeled.where(~is_tested), long_text_factor)
+        examples, tests = training.examples, training.as_examples(labeled.where(is_tested))
+        sizes = {"n_train": training.size, "n_test": tests.count()}
+
+        def try_strength(strength: str) -> dict:
+            correct = _count_correct(examples, tests, float(strength)) if all(sizes.values()) else 0
+            return {"strength": strength, "fold": fold, **sizes, "correct": correct}
+
+        return side_by_side(spark, [partial(try_strength, strength) for strength in strengths])
+
+    results = sum(side_by_side(spark, [partial(try_fold, fold) for fold in range(folds)]), [])
     overall = {each: sum(result["correct"] for result in results if result["strength"] == each) for each in strengths}
     best = max(strengths, key=lambda each: (overall[each], float(each)))
     table = spark.createDataFrame(pa.Table.from_pylist(results))
@@ -184,18 +206,30 @@ def cross_validate(training: TrainingSet, strengths: Sequence[str] = STRENGTHS,
 
 
 def fit_binary(
-    examples: DataFrame, is_positive: Column, margin: str, strength: float, iterations: int
+    examples: DataFrame, is_positive: Column, margin: str, strength: float, tolerance: float = TOLERANCE
 ) -> LinearSVCModel:
     """One support vector machine over ``features``, whose ``transform`` adds only its two-sided ``margin``."""
-    machine = LinearSVC(regParam=strength, maxIter=iterations, standardization=False, weightCol="influence")
+    machine = LinearSVC(regParam=strength, standardization=False, weightCol="influence")
+    machine.setTol(tolerance).setMaxIter(_UNLIMITED)
     # Declared as two classes, or MLlib would refuse examples that happen to lack one.
     label = is_positive.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     model = machine.fit(examples.select("features", "influence", label))
     return model.setRawPredictionCol(margin).setPredictionCol("")
 
 
-def _fits(examples: DataFrame, strength: float, iterations: int) -> list[partial[LinearSVCModel]]:
-    return [partial(fit_binary, examples, F.col("actual") == name, name, strength, iterations) for name in CLASSES]
+def _documents(labeled: DataFrame) -> DataFrame:
+    return labeled.select(sentiment_class("sentiment").alias("actual"), terms("text").alias("terms"))
+
+
+def _fits(examples: DataFrame, strength: float, tolerance: float = TOLERANCE) -> list[partial[LinearSVCModel]]:
+    return [partial(fit_binary, examples, F.col("actual") == name, name, strength, tolerance) for name in CLASSES]
+
+
+def _count_correct(examples: DataFrame, tests: DataFrame, strength: float) -> int:
+    for fit in _fits(examples, strength):
+        tests = fit().transform(tests)
+    predicted = best_class({name: vector_to_array(F.col(name))[1] for name in CLASSES})
+    return tests.agg(F.count_if(predicted == F.col("actual"))).first()[0]
 
 
 def _in_units(weights: np.ndarray | float) -> np.ndarray:

@@ -13,22 +13,27 @@ from hustings.functions.times import utc_date
 from hustings.operators.tagging import Watchlist, explode_tags
 from hustings.operators.vocabulary import TermTable, build_vocabulary, sparse_vector
 from hustings.scale.joins import Lookup
-from hustings.scale.lineage import materialize, materialize_measured
-from hustings.scale.ordering import first_of_each
+from hustings.scale.lineage import materialize
 
 THEMES = 8
-# Online learning (Hoffman et al., 2010): so many updates, from batches that together are so many times the corpus.
-UPDATES = 10
-PASSES = 2
-MIN_POSTS_PER_UPDATE = 1_000
+# Every update reads every post.
+UPDATES = 20
+# The Dirichlet prior on a post's themes and on a theme's terms. Expectation-maximisation needs it above 1.
+CONCENTRATION = 1.05
 TERMS_PER_LABEL = 8
-# MLlib broadcasts a matrix of this many rows and one column per theme.
-MAX_FEATURES = 2**18
+# A larger vocabulary is refused: MLlib broadcasts a matrix with a row per term and a column per theme.
+MAX_FEATURES = 2**22
 
 _SCHEMA = "entity string, post_date date, topic int, top_terms string, posts bigint, share double"
 
 
-def theme_mix(posts: DataFrame, watchlist: Watchlist, themes: int = THEMES, updates: int = UPDATES) -> DataFrame:
+def theme_mix(
+    posts: DataFrame,
+    watchlist: Watchlist,
+    themes: int = THEMES,
+    updates: int = UPDATES,
+    max_features: int = MAX_FEATURES,
+) -> DataFrame:
     """Per person, day and ``topic``: the topic's ``top_terms``, and its mean ``share`` in that day's ``posts``.
 
     Stop words, the tracked keywords and words of a single post say nothing about themes and are left out. A post
@@ -37,24 +42,24 @@ def theme_mix(posts: DataFrame, watchlist: Watchlist, themes: int = THEMES, upda
     spark = posts.sparkSession
     relevant = watchlist.tag(posts).where(F.size("tags") > 0)
     documents = relevant.select(utc_date("created_at").alias("post_date"), "tags", terms("line").alias("terms"))
-    documents, size = materialize_measured(documents, posts=F.count("*"))
+    documents = materialize(documents)
     vocabulary = TermTable(build_vocabulary(documents, keep=_is_informative(watchlist)))
     if not vocabulary.size:
         return spark.createDataFrame([], _SCHEMA)
 
-    width = min(vocabulary.size, MAX_FEATURES)
-    counts = vocabulary.add_counts(documents, width)
-    vectors = materialize(counts.select("post_date", "tags", sparse_vector(width).alias("features")))
-    batch_share = min(1.0, max(PASSES / updates, MIN_POSTS_PER_UPDATE / size["posts"]))
-    model = LDA(k=themes, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=1).fit(vectors)
+    features = sparse_vector(vocabulary.width(max_features)).alias("features")
+    length = F.aggregate("counts.n", F.lit(0), lambda total, n: total + n).alias("length")
+    vectors = materialize(vocabulary.add_counts(documents).select("post_date", "tags", features, length))
+    priors = {"docConcentration": [CONCENTRATION], "topicConcentration": CONCENTRATION}
+    model = LDA(k=themes, maxIter=updates, optimizer="em", seed=1, **priors).fit(vectors).toLocal()
 
-    mixed = model.transform(vectors).select("post_date", "tags", vector_to_array("topicDistribution").alias("mix"))
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.array_repeat(F.lit(1 / themes), themes))
-    shares = explode_tags(mixed).select("entity", "post_date", F.posexplode(mix).alias("topic", "share"))
-    daily = shares.groupBy("entity", "post_date", "topic").agg(
-        F.count("*").alias("posts"), F.avg("share").alias("share")
-    )
-    labels = Lookup(_labels(model.describeTopics(TERMS_PER_LABEL), vocabulary.table, width), ["topic"])
+    mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "smoothed")
+    mixed = explode_tags(model.transform(vectors).select("post_date", "tags", "length", mix))
+    # The inferred mix counts the prior as words of every theme, which would drown the few words of a short post.
+    own_words = F.col("smoothed") * (F.col("length") + themes * CONCENTRATION) - CONCENTRATION
+    share = F.coalesce(F.try_divide(F.greatest(own_words, F.lit(0.0)), "length"), F.lit(1 / themes))
+    daily = mixed.groupBy("entity", "post_date", "topic").agg(F.count("*").alias("posts"), F.avg(share).alias("share"))
+    labels = Lookup(_labels(model.describeTopics(TERMS_PER_LABEL), vocabulary.table), ["topic"])
     return labels.attach(daily).select("entity", "post_date", "topic", "top_terms", "posts", "share")
 
 
@@ -64,10 +69,8 @@ def _is_informative(watchlist: Watchlist) -> Column:
     return (F.col("texts") > 1) & ~F.col("term").isin(sorted(set(re.findall(r"[^\W_]+", words))))
 
 
-def _labels(topics: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
-    """Each topic's heaviest terms. Where terms share an index, the commonest stands for it."""
-    heaviest = topics.select("topic", F.posexplode("termIndices").alias("place", "index"))
-    named = vocabulary.withColumn("index", F.col("term_id") % width).join(heaviest, "index")
-    named = first_of_each(named, ["topic", "place"], [F.desc("occurrences"), "term"])
+def _labels(topics: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each topic's heaviest terms."""
+    named = vocabulary.join(topics.select("topic", F.posexplode("termIndices").alias("place", "term_id")), "term_id")
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return named.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))

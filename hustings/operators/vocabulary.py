@@ -71,27 +71,30 @@ class TermTable:
 
         return documents.withColumn("_sums", sums("terms")).select(*documents.columns, "_sums.*")
 
-    def add_counts(self, documents: DataFrame, width: int) -> DataFrame:
-        """Add ``counts``: by rising ``index``, a known term's ``term_id``, how often (``n``) the document uses it.
-
-        MLlib holds a model's coefficients in one array. Where the vocabulary is larger than ``width``, terms share
-        indices, as in feature hashing, so that this array stays bounded and no term is dropped.
-        """
+    def width(self, limit: int) -> int:
+        """The length of a vector with a place for every term. MLlib holds such vectors whole, hence the ``limit``."""
+        if self.size > limit:
+            raise ValueError(f"a model of {self.size} terms exceeds max_features={limit}; raise it if memory allows")
+        return max(1, self.size)
+
+    def add_counts(self, documents: DataFrame) -> DataFrame:
+        """Add ``counts``: by rising ``index``, a known term's ``term_id``, how often (``n``) the document uses it."""
         if not self._lookup.fits_broadcast:
             keyed, uses = self._joined(documents)
-            entries = uses.groupBy("_document", (F.col("term_id") % width).alias("index")).count()
+            entries = uses.groupBy("_document", F.col("term_id").alias("index")).count()
             in_order = F.sort_array(F.collect_list(F.struct("index", "count"))).cast(_COUNTS)
             counted = keyed.join(entries.groupBy("_document").agg(in_order.alias("counts")), "_document", "left")
             return counted.withColumn("counts", F.coalesce("counts", F.array())).drop("_document")
 
-        shared = self._shared
+        shared, width = self._shared, max(1, self.size)
 
         @F.arrow_udf(_COUNTS)
         def counts(terms: pa.Array) -> pa.Array:
             owners, rows = _find(terms, shared.value)
-            cells, n = np.unique(owners * width + shared.value["term_id"].to_numpy()[rows] % width, return_counts=True)
-            entries = pa.StructArray.from_arrays([(cells % width).astype(np.int32), n.astype(np.int32)], ["index", "n"])
-            return pa.ListArray.from_arrays(np.searchsorted(cells, np.arange(len(terms) + 1) * width), entries)
+            cells, n = np.unique(owners * width + shared.value["term_id"].to_numpy()[rows], return_counts=True)
+            owners, indices = np.divmod(cells, width)
+            entries = pa.StructArray.from_arrays([indices.astype(np.int32), n.astype(np.int32)], ["index", "n"])
+            return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(terms) + 1)), entries)
 
         return documents.withColumn("counts", counts("terms"))
 
@@ -142,7 +145,9 @@ def term_counts(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     term = F.substring_index("run", " ", 1)
     n = ((F.octet_length("run") + 1) / (F.octet_length(term) + 1)).cast("int")
     counted = runs.select(*kept, term.alias("term"), n.alias("n"))
-    return Lookup(vocabulary.select("term", "term_id"), ["term"]).attach(counted).select(*kept, "term_id", "term", "n")
+    ids = Lookup(vocabulary.select("term", "term_id"), ["term"])
+    # A shuffle join reads its rows twice, and they should be tokenised once.
+    return ids.attach(counted if ids.fits_broadcast else materialize(counted)).select(*kept, "term_id", "term", "n")
 
 
 def vocabulary_coverage(documents: DataFrame, known: DataFrame) -> DataFrame:
