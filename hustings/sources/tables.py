@@ -14,6 +14,7 @@ _POST = "community string, title string, selftext string, url string, score bigi
 _MESSAGE = "msg_id bigint, published_at timestamp"
 # A snapshot too large for one message comes in parts; records_before places a part and may be absent otherwise.
 _SNAPSHOT = f"{_MESSAGE}, run_id bigint, records_before bigint, value string"
+MARKS = "array<struct<start:int,phrase:string,kind:string>>"
 
 SCHEMAS = {
     "submissions": f"post_id bigint, created_at timestamp, received_at timestamp, {_POST}, parent_id bigint",
@@ -26,6 +27,7 @@ SCHEMAS = {
     "domain_snapshots": _SNAPSHOT,
     "labeled_texts": "text_id bigint, clean_text string, sentiment string",
     "labeled_files": "file_id bigint, file_name string, content string",
+    "annotated_texts": f"text_id bigint, text string, marks {MARKS}",
     "tracked_keywords": "entity string, keyword string",
     "prompt_templates": "template_id bigint, template string",
 }

@@ -55,6 +55,13 @@ DOMAINS = ["a.example", "A.example", "", None]
 SCORES = [None, -4, 0, 0, 1, 5, 5, 90, 3_000_000_000]
 IDS = ["Arden", "Arden", "Ardenne", "Éloy", "O'Bree", "arden", "Stranger", "\uffee", "🙂", "", None]
 STRAYS = [None, "", "ping", "null", "17", "[]", " [ ] ", "{}", "[null]", "[17]", "[[]]", "[", "[] []", "[]]"]
+# Made up to close whatever brackets a parser may put around a payload, and to imitate or reopen them.
+STRAYS += [
+    f"{value}{closing}{rest}"
+    for value in ('{"title":"Arden"}', '[{"ID":"Arden"}]', '["{}"]')
+    for closing, reopened in (("]", "[1"), ("}", '{"x":1'))
+    for rest in (',"closed":true} junk', f',"more":{reopened}')
+]
 
 
 def _content() -> dict:
@@ -170,6 +177,15 @@ CSV_FILES = [
 ]
 _TONES = {"positive": "good fine", "neutral": "plain usual", "negative": "bad poor", "Positive": "bad", None: "poor"}
 _LABELS = _random.choices(list(_TONES), k=90)
+_MARK = ("start", "phrase", "kind")
+_ANNOTATED = [
+    ("Arden visits Port Selm", [(1, "Arden", "person"), (1, "Arden", "person"), (99, "Port Selm", "place")]),
+    ("Arden's Plan", [(None, "Arden", "person"), (1, None, "place"), (9, "Plan", None), (1, "", "place")]),
+    ("nothing here", []),
+    ("Arden unread", None),
+    (None, [(1, "Arden", "person")]),
+    ("", []),
+]
 
 TABLES = {
     "tracked_keywords": KEYWORDS,
@@ -204,6 +220,10 @@ TABLES = {
     "labeled_files": [
         {"file_id": place, "file_name": f"{place}.csv", "content": text} for place, text in enumerate(CSV_FILES)
     ],
+    "annotated_texts": [
+        {"text_id": text_id, "text": text, "marks": marks and [dict(zip(_MARK, mark)) for mark in marks]}
+        for text_id, (text, marks) in enumerate(_ANNOTATED)
+    ],
     "prompt_templates": [
         {"template_id": 1, "template": "paragraphs to summarise"},
         {"template_id": 2, "template": None},

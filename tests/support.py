@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from hustings.scale.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from hustings.sources.files import Location
 from hustings.sources.merge_table import SMALL_SEGMENT_SETTING
-from hustings.sources.tables import SCHEMAS
+from hustings.sources.tables import MARKS, SCHEMAS
 
 # Makes a few rows take the paths of very many: no broadcasts, hot keys, several ranges and unmerged segments.
 # The time zone is one whose clocks change within the tables' dates.
@@ -28,7 +29,13 @@ AS_ON_A_CLUSTER = {
     SMALL_SEGMENT_SETTING: "0",
 }
 
-_ARROW_TYPES = dict(bigint=pa.int64(), string=pa.string(), binary=pa.binary(), timestamp=pa.timestamp("us", "UTC"))
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    MARKS: pa.list_(pa.struct({"start": pa.int32(), "phrase": pa.string(), "kind": pa.string()})),
+}
 
 
 def at(**offset: float) -> datetime:
@@ -50,7 +57,7 @@ def keywords(**people: Sequence[str]) -> list[dict]:
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Add one file to each named input table in ``folder``; fields that a row leaves out are null."""
     for name, rows in tables.items():
-        columns = [column.split() for column in SCHEMAS[name].split(",")]
+        columns = [column.split() for column in SCHEMAS[name].split(", ")]
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
         (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
         unfinished = folder / f"{name}.parquet" / f"_{uuid.uuid4().hex}.parquet"
@@ -104,3 +111,19 @@ def run_selected(request: pytest.FixtureRequest, run: Callable) -> dict[Callable
     items = [item for item in request.session.items if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         return {job: pool.submit(run, job) for job in dict.fromkeys(item.callspec.params["job"] for item in items)}
+
+
+class Outage:
+    """Makes a job fail just after it has committed a batch, and so before its checkpoint records that."""
+
+    def __init__(self, patch: pytest.MonkeyPatch):
+        self.pending: set[str] = set()
+        rename_to = Location.rename_to
+
+        def rename_and_fail(source: Location, target: Location) -> None:
+            rename_to(source, target)
+            for output in [each for each in list(self.pending) if target.path.startswith(each)]:
+                self.pending.remove(output)
+                raise OSError("simulated outage")
+
+        patch.setattr(Location, "rename_to", rename_and_fail)

@@ -4,10 +4,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.ml.clustering import LDA
 
 from hustings.job import Settings
+from hustings.operators.tagging import Watchlist
+from hustings.operators.themes import theme_mix
 from hustings.plans import text
-from tests.support import assert_same_rows, at, keywords, post, tuples, write_tables
+from tests.support import assert_same_rows, at, keywords, post, records, tuples, write_tables
 
 NAMES = {
     "person": ["Mira Arden", "Tolan Quist", "Bex O'Bree", "Ila Stone-Reyes", "Varo"],
@@ -20,7 +23,12 @@ FRAMES = [
     "The {organisation} opens an office near {place}",
     "Voters ask why the voters trust Dr. {person}",
     "Rain is likely, and the rain will last",
+    "{place} welcomes {person}",
+    "We had the {thing} with {person}'s Friend",
+    "A {thing} is for sale in {place}, see #Drevia or https://Varo.example",
 ]
+# Ordinary words, which a careless writer capitalises.
+THINGS = ["Café", "Tambourine", "Straße", "Выборы", "REPORT", "None"]
 
 
 def messages(lines):
@@ -33,22 +41,43 @@ def sentences(frames, count):
     for frame in chooser.choices(frames, k=count):
         chosen = {kind: chooser.choice(names) for kind, names in NAMES.items() if f"{{{kind}}}" in frame}
         in_order = sorted(chosen, key=lambda kind: frame.index(f"{{{kind}}}"))
-        yield frame.format(**chosen), [(chosen[kind].lower(), kind) for kind in in_order]
+        yield frame.format(**chosen, thing=chooser.choice(THINGS)), [(chosen[kind], kind) for kind in in_order]
 
 
 def test_a_saved_recogniser_finds_names_in_contexts_it_has_not_seen(spark, tmp_path, either_scale):
     settings = Settings(output=str(tmp_path / "output"))
-    training = messages([line for line, _ in sentences(FRAMES, 300)])
-    text.recognize_named_entities(spark, write_tables(tmp_path / "training", line_messages=training), settings)
-    frames = ["{place} welcomes {person}", "Voters doubt that {person} left {organisation} for {place} There it is"]
+    annotated = [
+        {"text_id": number, "text": line, "marks": [{"phrase": phrase, "kind": kind} for phrase, kind in names]}
+        for number, (line, names) in enumerate(sentences(FRAMES, 300))
+    ]
+    training = write_tables(tmp_path / "training", annotated_texts=annotated, line_messages=[])
+    text.recognize_named_entities(spark, training, settings)
+    frames = ["{place} welcomes the {thing}", "Voters doubt that {person} left {organisation} for {place}, or {thing}"]
     unseen = list(sentences(frames, 40))
     folder = write_tables(tmp_path / "unseen", line_messages=messages([line for line, _ in unseen] + [None, ""]))
     expected = [
-        (number, place, *name) for number, (_, names) in enumerate(unseen) for place, name in enumerate(names, 1)
+        (number, place, phrase.lower(), kind)
+        for number, (_, names) in enumerate(unseen)
+        for place, (phrase, kind) in enumerate(names, 1)
     ]
     assert_same_rows(text.recognize_named_entities(spark, folder, settings), expected)
 
 
+def test_precision_and_recall_on_held_out_annotated_texts(spark, sample_dir, tmp_path):
+    texts = records(sample_dir, "annotated_texts WHERE marks IS NOT NULL AND text <> ''")
+    held_out = {row["text"]: row["marks"] for row in texts[::5]}
+    training = [row for row in texts if row["text"] not in held_out]
+    folder = write_tables(tmp_path, annotated_texts=training, line_messages=messages(held_out))
+    found = set(tuples(text.recognize_named_entities(spark, folder).drop("position")))
+    marked = {
+        (number, mark["phrase"].lower(), mark["kind"])
+        for number, marks in enumerate(held_out.values())
+        for mark in marks
+        if mark["phrase"] and mark["kind"]
+    }
+    assert len(found & marked) >= 0.85 * max(len(found), len(marked))
+
+
 def test_a_callers_recogniser_replaces_the_capitalisation_rule(spark, tmp_path):
     folder = write_tables(tmp_path, line_messages=messages(["Ask x1 and Y2 and x1", "none", None]))
     settings = Settings(load_recogniser=lambda: lambda line: [word for word in line.split() if word[-1].isdigit()])
@@ -75,3 +104,15 @@ def test_each_person_gets_the_themes_planted_for_them(spark, tmp_path):
         own[entity, day] += share * (set(top_terms.split()[:4]) <= set(planted[entity].split()))
     assert list(whole.values()) == pytest.approx([1.0] * 4)
     assert min(own.values()) > 0.8
+
+
+def test_themes_are_learned_from_every_post_and_every_term(spark, monkeypatch):
+    uses = [800 - rank for rank in range(8)]
+    lines = [(at(), f"arden term{rank}") for rank, count in enumerate(uses) for _ in range(count)]
+    posts, watchlist = spark.createDataFrame(lines, ["created_at", "line"]), Watchlist({"Arden": ["arden"]})
+    models, fit = [], LDA.fit
+    monkeypatch.setattr(LDA, "fit", lambda *arguments: models.append(fit(*arguments)) or models[0])
+    theme_mix(posts, watchlist, themes=2, updates=1)
+    assert list(models[0].topicsMatrix().toArray().sum(axis=1)) == pytest.approx(uses)
+    with pytest.raises(ValueError, match="8 terms exceeds max_features=7"):
+        theme_mix(posts, watchlist, max_features=7)
