@@ -9,13 +9,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.digests import ARRIVAL_ORDER, PROMPT_MARKER, gather
-from hustings.operators.pieces import split_into_pieces
+from hustings.operators.digests import ARRIVAL_ORDER, gather
 from hustings.scale.joins import Lookup
 from hustings.scale.lineage import materialize, materialize_measured
 
 PROMPT_TEXT_LENGTH = 12_000
-SUMMARIES_PER_PROMPT = 8
+SUMMARIES_PER_PROMPT = 10
+
+Summarise = Callable[[DataFrame], DataFrame]
+"""Gives every row with a ``text`` its ``summary``, which is null where summarising failed."""
 
 
 class PermanentFailure(Exception):
@@ -47,13 +49,6 @@ class Summariser:
         return None, self.attempts, failure
 
 
-def _first_line(prompt: str) -> str:
-    return prompt.partition(PROMPT_MARKER)[2].strip().partition("\n")[0]
-
-
-DRY_RUN = Summariser(_first_line, name="dry-run")
-
-
 def answer_prompts(prompts: DataFrame, summariser: Summariser) -> DataFrame:
     """Add ``summary``, ``attempts`` and ``error`` for each ``prompt``. Every action on the result asks again."""
 
@@ -65,30 +60,26 @@ def answer_prompts(prompts: DataFrame, summariser: Summariser) -> DataFrame:
     return asked.select(*prompts.columns, "_answer.*")
 
 
-def summarise_whole(lines: DataFrame, opening: str, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each interval's digest with the ``summary`` of one prompt that holds all its text. Fails if any is unanswered."""
-    prompts = gather(lines, ARRIVAL_ORDER).withColumn("prompt", F.concat(F.lit(opening), "text"))
-    answered, failed = materialize_measured(answer(prompts), intervals=F.count_if(F.col("summary").isNull()))
-    if failed["intervals"]:
-        raise RuntimeError(f"the summariser failed for {failed['intervals']} intervals; run again to retry them")
-    return answered
+def summarise_whole(lines: DataFrame, summarise: Summarise) -> DataFrame:
+    """Each interval's digest with the ``summary`` of all its text at once. Fails if any is missing."""
+    digests = summarise(gather(lines, ARRIVAL_ORDER))
+    if failed := digests.where(F.col("summary").isNull()).count():
+        raise RuntimeError(f"the summariser failed for {failed} intervals; run again to retry them")
+    return digests
 
 
-def summarise_in_stages(
-    lines: DataFrame, opening: str, answer: Callable[[DataFrame], DataFrame], text_length: int = PROMPT_TEXT_LENGTH
-) -> DataFrame:
-    """``window_start``, ``n_posts`` and ``summary`` of each interval; the summary is null if any call for it failed.
+def summarise_in_stages(pieces: DataFrame, summarise: Summarise) -> DataFrame:
+    """From the numbered pieces of intervals to each one's ``n_posts``, ``summary`` and the ``rounds`` that it took.
 
-    ``answer`` turns a ``prompt`` column into ``summary``. An interval too long for one prompt is summarised piece by
-    piece, and those summaries again a few at a time until one is left, so every post is read and none is cut.
+    Every piece is summarised, and those summaries again a few at a time until one is left, so every post is read and
+    none is cut. The summary is null if summarising failed for any part of the interval.
     """
-    pieces = split_into_pieces(lines, ARRIVAL_ORDER, text_length)
     finished = []
     while True:
-        prompts = pieces.withColumn("prompt", F.concat(F.lit(opening), "text")).drop("text")
-        answered, most = materialize_measured(answer(prompts), pieces=F.max("piece_no"))
+        answered, most = materialize_measured(summarise(pieces).drop("text"), pieces=F.max("piece_no"))
+        result = ["window_start", "n_posts", "summary", F.lit(len(finished) + 1).alias("rounds")]
         if (most["pieces"] or 1) == 1:
-            return reduce(DataFrame.unionByName, finished, answered.select("window_start", "n_posts", "summary"))
+            return reduce(DataFrame.unionByName, finished, answered.select(*result))
         intervals = materialize(
             answered.groupBy("window_start").agg(
                 F.sum("n_posts").alias("n_posts"),
@@ -96,7 +87,7 @@ def summarise_in_stages(
                 ((F.count("*") > 1) & (F.count("summary") == F.count("*"))).alias("goes_on"),
             )
         )
-        finished.append(intervals.where(~F.col("goes_on")).drop("goes_on"))
+        finished.append(intervals.where(~F.col("goes_on")).select(*result))
         going_on = Lookup(intervals.where("goes_on").select("window_start"), ["window_start"]).attach(answered)
         in_order = F.sort_array(F.collect_list(F.struct("piece_no", "summary")))["summary"]
         pieces = (

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.functions.times import floor_time
 from hustings.operators.digests import each_ended
 from hustings.scale.lineage import materialize_measured
-from hustings.scale.ordering import running_sum, scan
+from hustings.scale.ordering import number_rows, running_sum, scan
 
 PIECE_LENGTH = 4_000
 # A block is the unit of work, and holds about this many pieces' worth of text.
@@ -52,6 +53,13 @@ def split_into_pieces(
     )
 
 
+def renumbered_within(pieces: DataFrame, seconds: int) -> DataFrame:
+    """The same pieces in the same order, as those of longer intervals of ``seconds``."""
+    placed = pieces.withColumn("longer", floor_time("window_start", seconds))
+    numbered = number_rows(placed, ["window_start", "piece_no"], "place", by=["longer"])
+    return numbered.select("longer", "place", "n_posts", "text").toDF("window_start", "piece_no", "n_posts", "text")
+
+
 def _block_starts(blocks: DataFrame, limit: int) -> DataFrame:
     """For each block, the ``fill`` of the piece that is open when it starts, and the ``pieces_before`` it."""
 

@@ -1,5 +1,7 @@
 """Offline summaries of what was said, chosen from the posts' own sentences."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,29 +13,41 @@ from hustings.scale.ordering import top_k
 
 SUMMARY_SENTENCES = 3
 
+_INTERVAL = ("window_start",)
+_PIECE = ("window_start", "piece_no")
+
 
-def rank_sentences(lines: DataFrame, k: int = SUMMARY_SENTENCES) -> DataFrame:
+def rank_sentences(lines: DataFrame, k: int = SUMMARY_SENTENCES, by: Sequence[str] = _INTERVAL) -> DataFrame:
     """Each interval's ``k`` distinct sentences that best cover its frequent words, after Luhn (1958).
 
-    A word weighs as much as it occurs in the interval, and a sentence scores the weights of its distinct words.
-    Words are joined by sentence id, so a long sentence is not shuffled again with each of its words.
+    A word weighs as much as it occurs in the interval, or other ``by`` group, and a sentence scores the weights of
+    its distinct words. Words are joined by sentence id, so a long sentence is not shuffled again with each of them.
     """
-    said = lines.select("window_start", F.explode(sentences("line")).alias("sentence"))
-    distinct = said.groupBy("window_start", "sentence").agg(F.count("*").alias("copies"))
+    said = lines.select(*by, F.explode(sentences("line")).alias("sentence"))
+    distinct = said.groupBy(*by, "sentence").agg(F.count("*").alias("copies"))
     described = {"id": F.monotonically_increasing_id(), "words": content_words("sentence")}
     distinct = materialize(distinct.withColumns(described))
-    uses = distinct.select("window_start", "copies", F.explode("words").alias("word"))
-    in_interval = ["window_start", "word"]
-    weights = Lookup(uses.groupBy(*in_interval).agg(F.sum("copies").alias("weight")), in_interval)
-    covered = distinct.select("window_start", "id", F.explode(F.array_distinct("words")).alias("word"))
+    uses = distinct.select(*by, "copies", F.explode("words").alias("word"))
+    weights = Lookup(uses.groupBy(*by, "word").agg(F.sum("copies").alias("weight")), [*by, "word"])
+    covered = distinct.select(*by, "id", F.explode(F.array_distinct("words")).alias("word"))
     scores = weights.attach(covered).groupBy("id").agg(F.sum("weight").alias("score"))
-    scored = distinct.select("id", "window_start", "sentence").join(scores, "id", "left").fillna(0, ["score"])
-    ranked = top_k(scored, ["window_start"], [F.desc("score"), "sentence"], k)
-    return ranked.select("window_start", "position", "sentence", "score")
+    scored = distinct.select("id", *by, "sentence").join(scores, "id", "left").fillna(0, ["score"])
+    return top_k(scored, by, [F.desc("score"), "sentence"], k).select(*by, "position", "sentence", "score")
 
 
 def extractive_summaries(lines: DataFrame, k: int = SUMMARY_SENTENCES) -> DataFrame:
     """Each interval's digest, with its best sentences as its ``summary``, one per line."""
+    return _with_summary(gather(lines, ARRIVAL_ORDER), rank_sentences(lines, k), _INTERVAL)
+
+
+def summarise_pieces(pieces: DataFrame, k: int = SUMMARY_SENTENCES) -> DataFrame:
+    """Replace the ``text`` of each numbered piece by a ``summary`` of its own best sentences that have words."""
+    pieces = materialize(pieces)
+    ranked = rank_sentences(pieces.withColumnRenamed("text", "line"), k, _PIECE)
+    return _with_summary(pieces.drop("text"), ranked.where(F.col("score") > 0), _PIECE)
+
+
+def _with_summary(rows: DataFrame, ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     best_first = F.sort_array(F.collect_list(F.struct("position", "sentence")))["sentence"]
-    chosen = rank_sentences(lines, k).groupBy("window_start").agg(F.array_join(best_first, "\n").alias("summary"))
-    return gather(lines, ARRIVAL_ORDER).join(chosen, "window_start", "left").fillna("", ["summary"])
+    chosen = ranked.groupBy(*by).agg(F.array_join(best_first, "\n").alias("summary"))
+    return rows.join(chosen, list(by), "left").fillna("", ["summary"])

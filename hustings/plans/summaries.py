@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.times import HOUR
+from hustings.functions.times import DAY, HOUR, utc_date
 from hustings.job import DEFAULTS, Job, Settings
 from hustings.operators import centrality, digests, model_summaries, pieces, summaries
 from hustings.scale.lineage import materialize
@@ -28,31 +28,45 @@ def summarize_intervals(spark: SparkSession, input_dir: Folders, settings: Setti
     job = Job(spark, input_dir, settings)
     openings = digests.prompt_openings(job.tables.read("prompt_templates"))
     if settings.summariser:
-        answer = AnswerStore(job.output / "answers", settings.summariser).answer
-        summarise = partial(model_summaries.summarise_whole, opening=digests.first_opening(openings), answer=answer)
+        summarise = partial(model_summaries.summarise_whole, summarise=_asking(job, openings))
     else:
         summarise = summaries.extractive_summaries
     stage = intervals.IntervalSummaries(job.output / "interval_summaries", summarise)
     with job.streams() as streams:
-        stage.follow(streams, job.watchlist.relevant(job.live_feed()))
-    stage.close(settings.feed_complete and not settings.follow)
+        stage.follow(streams, job.watchlist.relevant(job.live_feed()), settings.feed_complete and not settings.follow)
     return stage.store.read().select("window_start", "serial", "n_posts", "text", "summary")
 
 
 def chat_model_summaries(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Have a chat model summarise the relevant posts of every two minutes, asking for each prompt only once.
 
-    Without a summariser in the settings this is a dry run: every prompt is built as usual but is answered with the
-    first line of its posts, and the model column says so.
+    Without a summariser in the settings, a summary is the best sentences of all the interval's text, and the model
+    column says so.
     """
     job = Job(spark, input_dir, settings)
-    if not settings.summariser:
-        log.warning("no chat model is configured, so this is a dry run")
-    summariser = settings.summariser or model_summaries.DRY_RUN
-    opening = digests.first_opening(digests.prompt_openings(job.tables.read("prompt_templates")))
-    answers = AnswerStore(job.output / "answers", summariser)
-    written = model_summaries.summarise_in_stages(_by_arrival(job), opening, answers.answer)
-    return written.withColumn("model", F.lit(summariser.name))
+    openings = digests.prompt_openings(job.tables.read("prompt_templates"))
+    if settings.summariser:
+        parts = pieces.split_into_pieces(_by_arrival(job), digests.ARRIVAL_ORDER, model_summaries.PROMPT_TEXT_LENGTH)
+        written, model = model_summaries.summarise_in_stages(parts, _asking(job, openings)), settings.summariser.name
+    else:
+        log.warning("no chat model is configured, so the summaries are extractive")
+        written, model = summaries.extractive_summaries(_by_arrival(job)), "extractive"
+    return written.select("window_start", "n_posts", "summary", F.lit(model).alias("model"))
+
+
+def daily_briefing(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
+    """Condense each day's relevant posts into one summary, by summarising its pieces and then their summaries.
+
+    A summary is a text's best sentences, or the answer of the summariser in the settings.
+    """
+    job = Job(spark, input_dir, settings)
+    summarise = summaries.summarise_pieces
+    if settings.summariser:
+        summarise = _asking(job, digests.prompt_openings(job.tables.read("prompt_templates")))
+    parts = pieces.renumbered_within(split_digest_for_prompts(spark, input_dir, settings), DAY)
+    sizes = parts.groupBy("window_start").agg(F.count("*").alias("n_pieces"))
+    briefings = model_summaries.summarise_in_stages(parts, summarise).join(sizes, "window_start")
+    return briefings.select(utc_date("window_start").alias("briefing_date"), "n_posts", "n_pieces", "rounds", "summary")
 
 
 def interval_digest_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
@@ -113,6 +127,10 @@ def append_summary_records(spark: SparkSession, input_dir: Folders, settings: Se
     return store.read().drop("n_posts")
 
 
+def _asking(job: Job, openings: dict[int, str]) -> model_summaries.Summarise:
+    return AnswerStore(job.output / "answers", job.settings.summariser, digests.first_opening(openings)).summarise
+
+
 def _by_arrival(job: Job) -> DataFrame:
     return digests.in_intervals(job.relevant_posts(), "received_at")
 

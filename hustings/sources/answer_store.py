@@ -1,5 +1,6 @@
 """The answers that a summariser has given, kept so that no prompt is paid for twice."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 
 from hustings.operators.model_summaries import Summariser, answer_prompts
 from hustings.scale.joins import Lookup
-from hustings.scale.lineage import materialize, materialize_measured
+from hustings.scale.lineage import materialize, materialize_measured, scratch_folder
 from hustings.sources.batch_folder import BatchFolder
 from hustings.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = "prompt_id string, model string, summary string, attempts int, error string"
 
 # Answers are stored in instalments of about this many, which is the most that an interrupted run asks again.
@@ -20,23 +23,38 @@ PROMPTS_PER_COMMIT = 20_000
 class AnswerStore:
     """Answers by a digest of model and prompt. A failure is recorded too, and tried again by the next run."""
 
-    def __init__(self, location: Location, summariser: Summariser):
+    def __init__(self, location: Location, summariser: Summariser, opening: str):
         self._folder = BatchFolder(location, _SCHEMA)
         self._summariser = summariser
-
-    def answer(self, prompts: DataFrame) -> DataFrame:
-        """Replace each ``prompt`` by its ``summary``, asking only for those not stored. Null where asking failed."""
-        model = F.lit(self._summariser.name)
-        keyed = materialize(prompts.withColumn("prompt_id", F.sha2(F.concat_ws("\n", model, "prompt"), 256)))
-        unanswered = keyed.select("prompt_id", "prompt").distinct().join(self._answered(), "prompt_id", "left_anti")
-        unanswered, size = materialize_measured(unanswered, prompts=F.count("*"))
-        commits = math.ceil(size["prompts"] / PROMPTS_PER_COMMIT)
-        for commit in range(commits):
-            due = unanswered.where(F.pmod(F.xxhash64("prompt_id"), F.lit(commits)) == commit)
-            self._folder.append_next(answer_prompts(due, self._summariser).withColumn("model", model))
+        self._prompt = F.concat(F.lit(opening), "text").alias("prompt")
+
+    def summarise(self, texts: DataFrame) -> DataFrame:
+        """Add the ``summary`` of each ``text``, asking only for those not stored. Null, and logged, where that failed."""
+        prompt_id = F.sha2(F.concat_ws("\n", F.lit(self._summariser.name), self._prompt), 256)
+        keyed = materialize(texts.withColumn("prompt_id", prompt_id))
+        unanswered = keyed.select("prompt_id", self._prompt).distinct().join(self._answered(), "prompt_id", "left_anti")
+        asked = [self._ask(instalment) for instalment in _instalments(unanswered)]
+        if failed := self._folder.read(asked).where(F.col("summary").isNull()).count():
+            log.warning("%d prompts got no answer; their errors are in %s", failed, self._folder.location.path)
         wanted = self._answered().join(keyed.select("prompt_id").distinct(), "prompt_id", "left_semi")
-        answers = Lookup(wanted.select("prompt_id", "summary"), ["prompt_id"])
-        return answers.attach(keyed.drop("prompt"), "left").drop("prompt_id")
+        return Lookup(wanted.select("prompt_id", "summary"), ["prompt_id"]).attach(keyed, "left").drop("prompt_id")
+
+    def _ask(self, prompts: DataFrame) -> str:
+        answers = answer_prompts(prompts, self._summariser)
+        return self._folder.append_next(answers.withColumn("model", F.lit(self._summariser.name)))
 
     def _answered(self) -> DataFrame:
         return self._folder.read().where(F.col("summary").isNotNull())
+
+
+def _instalments(prompts: DataFrame) -> list[DataFrame]:
+    """The prompts written once, with a folder for each instalment, so that each reads only its own."""
+    spark = prompts.sparkSession
+    prompts, size = materialize_measured(prompts, prompts=F.count("*"))
+    if not size["prompts"]:
+        return []
+    instalment = F.pmod(F.xxhash64("prompt_id"), F.lit(math.ceil(size["prompts"] / PROMPTS_PER_COMMIT)))
+    folder = Location(spark, scratch_folder(spark))
+    prompts.withColumn("part", instalment).repartition("part").write.partitionBy("part").parquet(folder.path)
+    parts = [folder / name for name in folder.names() if name.startswith("part=")]
+    return [spark.read.schema(prompts.schema).parquet(part.path) for part in parts]

@@ -5,29 +5,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hustings.functions.payloads import ANY_LENGTH
-from hustings.scale.joins import without_keys
-from hustings.scale.lineage import materialize_measured
-from hustings.scale.ordering import number_rows
+from hustings.scale.joins import Lookup, without_keys
+from hustings.scale.ordering import running_sum, scan
 from hustings.sources.batch_folder import no_rows, write_once
 from hustings.sources.files import Location
 
-_INDEX = "serial bigint, window_start timestamp"
-_RECORD = f"{_INDEX}, run_no int, n_posts bigint, text string, summary string"
+_SUMMARY = "window_start timestamp, n_posts bigint, text string, summary string"
+_INDEX = "serial bigint, window_start timestamp, run_no int, n_posts bigint"
+_RECORD = f"{_INDEX}, text string, summary string"
 _RUN = "run-"
 
 
 class SummaryStore:
-    """One UTF-8 JSON record per interval. Records are only ever added, and their serials have no gaps.
+    """One UTF-8 JSON record per interval, under serials without gaps. Nothing stored is ever rewritten.
 
-    Each run commits its ``records`` together with an ``index`` of their serials and intervals, so the next run
-    finds out what is stored without parsing any text.
+    Each run commits its ``records`` together with an ``index`` of all records that now stand, so the next run finds
+    out what is stored without parsing any text. A record stands until a later run stores one under its serial.
     """
 
     def __init__(self, location: Location):
         self._location = location
 
     def read(self) -> DataFrame:
-        return self._read("records", "json", _RECORD)
+        """The standing record of every interval."""
+        spark, standing = self._location.spark, Lookup(self._index().select("serial", "run_no"), ["serial", "run_no"])
+        if not standing.row_count:
+            return no_rows(spark, _RECORD)
+        reader = spark.read.schema(_RECORD).options(**ANY_LENGTH, mode="FAILFAST")
+        records = reader.json(f"{self._location.path}/{_RUN}*/records")
+        return standing.attach(records, "left_semi").select(*records.columns)
 
     def unstored(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``window_start`` has no record yet."""
@@ -35,34 +41,46 @@ class SummaryStore:
 
     def append(self, summaries: DataFrame) -> int:
         """Store the new intervals as one run, in time order under the next free serials, and return their number."""
-        fresh, size = materialize_measured(self.unstored(summaries), records=F.count("*"))
+        return self.update(self.unstored(summaries))
+
+    def update(self, summaries: DataFrame) -> int:
+        """``append``, and supersede the records of the intervals whose ``n_posts`` has changed.
+
+        Serials are dealt without a look at the texts, which are computed once, on their way into the files.
+        """
+        summaries, stored = summaries.to(StructType.fromDDL(_SUMMARY)), self._index()
         run_no = len(self._runs()) + 1
         run = self._location / f"{_RUN}{run_no:012d}"
-        if not size["records"]:
+        entries = Lookup(_entries(summaries, stored, run_no), ["window_start"])
+        if not entries.row_count:
             run.make_folder()
             return 0
-        last_serial = self._index().agg(F.max("serial")).first()[0] or 0
-        numbered = number_rows(fresh.select("window_start"), ["window_start"], "place")
-        index = numbered.select((F.col("place") + last_serial).alias("serial"), "window_start")
-        records = fresh.join(index, "window_start").withColumn("run_no", F.lit(run_no))
 
         def write(path: str) -> None:
-            records.to(StructType.fromDDL(_RECORD)).write.json(f"{path}/records")
-            index.write.parquet(f"{path}/index")
+            entries.attach(summaries.drop("n_posts")).to(StructType.fromDDL(_RECORD)).write.json(f"{path}/records")
+            standing = entries.table.unionByName(entries.attach(stored, "left_anti"))
+            standing.hint("rebalance").write.parquet(f"{path}/index")
 
         if not write_once(run, write):
             raise RuntimeError(f"another writer stored run {run_no} in {self._location.path}")
-        return size["records"]
+        return entries.row_count
 
     def _runs(self) -> list[str]:
         return [name for name in self._location.names() if name.startswith(_RUN)]
 
     def _index(self) -> DataFrame:
-        return self._read("index", "parquet", _INDEX)
-
-    def _read(self, part: str, file_format: str, schema: str) -> DataFrame:
         spark = self._location.spark
-        if not any((self._location / run / part).exists() for run in self._runs()):
-            return no_rows(spark, schema)
-        reader = spark.read.format(file_format).schema(schema).options(**ANY_LENGTH, mode="FAILFAST")
-        return reader.load(f"{self._location.path}/{_RUN}*/{part}")
+        newest = next(filter(Location.exists, (self._location / run / "index" for run in reversed(self._runs()))), None)
+        return spark.read.schema(_INDEX).parquet(newest.path) if newest else no_rows(spark, _INDEX)
+
+
+def _entries(summaries: DataFrame, stored: DataFrame, run_no: int) -> DataFrame:
+    """The index rows of the intervals that are new or have another number of posts."""
+    known = stored.select("window_start", "serial", F.col("n_posts").alias("n_stored"))
+    is_new = F.col("serial").isNull()
+    compared = summaries.select("window_start", "n_posts").join(known, "window_start", "left")
+    changed = compared.where(is_new | (F.col("n_posts") != F.col("n_stored")))
+    placed = scan(changed, [], ["window_start"], {"place": running_sum(is_new.cast("int"))})
+    last_serial = stored.agg(F.max("serial")).first()[0] or 0
+    numbers = {"serial": F.coalesce("serial", F.col("place") + last_serial), "run_no": F.lit(run_no)}
+    return placed.withColumns(numbers).select(*stored.columns)

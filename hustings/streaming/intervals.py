@@ -17,6 +17,7 @@ from hustings.sources.summary_store import SummaryStore
 from hustings.streaming.runner import Batch, Streams
 
 _DIGEST = "window_start timestamp, n_posts bigint, n_late bigint, text string, revision bigint"
+_PENDING = "window_start timestamp, summarised boolean, revision bigint"
 
 # An interval stays open until one this much later has been seen, in case its files land out of order.
 CLOSING_DELAY = 2 * INTERVAL
@@ -44,35 +45,41 @@ def keep_digests(streams: Streams, lines: DataFrame, location: Location) -> Merg
 
 
 class IntervalSummaries:
-    """Archives lines by their interval of arrival, and summarises each interval once, when it has closed.
+    """Archives lines by their interval of arrival, and summarises each interval when it has closed.
 
-    ``summarise`` turns archived lines into one row per interval with ``n_posts``, ``text`` and ``summary``.
+    Nothing is closed while input waits to be read. A line that still comes late reopens its interval, whose record
+    is then superseded under the same serial. ``summarise`` turns archived lines into one row per interval with
+    ``n_posts``, ``text`` and ``summary``.
     """
 
     def __init__(self, location: Location, summarise: Callable[[DataFrame], DataFrame]):
         self.store = SummaryStore(location / "records")
         self._archive = TextArchive(location / "archive")
-        self._seen = MergeTable(location / "intervals", "window_start timestamp", DataFrame.distinct)
+        self._pending = MergeTable(location / "pending", _PENDING, newest_revision("window_start"), "summarised")
         self._summarise = summarise
 
-    def follow(self, streams: Streams, lines: DataFrame) -> None:
-        """Start archiving. An endless stream closes intervals as it goes; after a backlog, call ``close``."""
+    def follow(self, streams: Streams, lines: DataFrame, feed_complete: bool = False) -> None:
+        """Start the stage. If the feed is complete, the newest intervals are closed too."""
+        timed = TextArchive.columns_of(in_intervals(lines, "received_at"))
+        streams.backlog_by_backlog(
+            start=lambda backlog: backlog.each_batch("interval_summaries", timed, self._take),
+            caught_up=lambda: self._close(feed_complete),
+        )
 
-        def handle(batch: Batch) -> None:
-            with cached(batch.rows):
-                self._archive.append(batch.name, batch.rows)
-                self._seen.merge(batch.rows, batch.id)
-            if streams.follow:
-                self.close(feed_complete=False)
-
-        streams.each_batch("interval_summaries", TextArchive.columns_of(in_intervals(lines, "received_at")), handle)
+    def _take(self, batch: Batch) -> None:
+        with cached(batch.rows):
+            self._mark(batch.rows, summarised=False)
+            self._archive.append(batch.name, batch.rows)
 
-    def close(self, feed_complete: bool) -> None:
-        """Summarise and store the intervals that can get no more lines: all of them if the feed has ended."""
-        seen = self._seen.read()
+    def _close(self, feed_complete: bool) -> None:
+        due = self._pending.read()
         if not feed_complete:
-            last_closed = seen.agg(shift_time(F.max("window_start"), -CLOSING_DELAY)).scalar()
-            seen = seen.where(F.col("window_start") <= last_closed)
-        due = self.store.unstored(seen)
+            last_closed = due.agg(shift_time(F.max("window_start"), -CLOSING_DELAY)).scalar()
+            due = due.where(F.col("window_start") <= last_closed)
         if not due.isEmpty():
-            self.store.append(self._summarise(self._archive.read_intervals(due)))
+            self.store.update(self._summarise(self._archive.read_intervals(due)))
+            self._mark(due, summarised=True)
+
+    def _mark(self, intervals: DataFrame, summarised: bool) -> None:
+        marks = {"summarised": F.lit(summarised), "revision": F.lit(self._pending.next_batch_id())}
+        self._pending.merge(intervals.select("window_start").distinct().withColumns(marks))

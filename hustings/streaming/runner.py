@@ -3,13 +3,15 @@
 import threading
 import time
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hustings.functions.times import MICROS
 from hustings.scale.joins import shuffle_partitions
-from hustings.scale.lineage import cached
+from hustings.scale.lineage import cached, scratch_folder
 from hustings.session import configured
 from hustings.sources.files import Location
 from hustings.sources.merge_table import MergeTable
@@ -18,6 +20,7 @@ TRIGGER_INTERVAL = "5 seconds"
 # Every partition of a stream's state writes files in every batch, so a small state should not have thousands.
 SMALL_STATE_PARTITIONS = 4
 
+_EARLIEST = -(2**63)
 # A stream copies the session's settings as it starts, and must not see those meant for another.
 _starting = threading.RLock()
 
@@ -57,6 +60,11 @@ class Streams:
         """What tells a stage's running totals from those of another deployment: the time of its first start."""
         return self.remember(f"{stage}_run", time.time_ns() // 1000)
 
+    def starting_point(self, reader: str, since: datetime | None) -> datetime | None:
+        """When ``reader`` first subscribed, or None if it began with the earliest message. Restarts keep to this."""
+        micros = self.remember(f"{reader}_since", _EARLIEST if since is None else round(since.timestamp() * MICROS))
+        return None if micros == _EARLIEST else datetime.fromtimestamp(micros / MICROS, timezone.utc)
+
     def each_batch(self, stage: str, rows: DataFrame, handle: Handler, mode: str = "append") -> None:
         """Start a stage that passes every micro-batch to ``handle``, which must tolerate a replay."""
 
@@ -89,6 +97,23 @@ class Streams:
         """Start a stage that appends to a Parquet table through Spark's own exactly-once file sink."""
         self._start(stage, rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", table.path))
 
+    def backlog_by_backlog(self, start: Callable[["Streams"], None], caught_up: Callable[[], None]) -> None:
+        """Have the stages of ``start`` work off all waiting input, and then call ``caught_up``.
+
+        When following, this is repeated at every trigger. A batch cannot know whether more input waits behind it.
+        """
+
+        def work_off(*_tick: object) -> None:
+            with Streams(self.checkpoints, follow=False) as backlog:
+                start(backlog)
+            caught_up()
+
+        if not self.follow:
+            return work_off()
+        spark = self.checkpoints.spark
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        self._start_at(scratch_folder(spark), ticks.writeStream.foreachBatch(work_off))
+
     def hand_over(self) -> None:
         """Call between a stage and one that reads its output, so that a run to the end misses nothing."""
         if not self.follow:
@@ -109,6 +134,8 @@ class Streams:
                 query.stop()
 
     def _start(self, stage: str, writer: DataStreamWriter) -> None:
-        checkpoint = (self.checkpoints / stage).path
+        self._start_at((self.checkpoints / stage).path, writer)
+
+    def _start_at(self, checkpoint: str, writer: DataStreamWriter) -> None:
         with _starting:
             self._queries.append(writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start())

@@ -7,6 +7,7 @@ import re
 import urllib.error
 import urllib.request
 import uuid
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
@@ -15,9 +16,10 @@ from hustings.job import Settings
 from hustings.operators.model_summaries import PermanentFailure, Summariser
 from hustings.operators.pieces import split_into_pieces
 from hustings.plans import summaries, summaries_sql
+from hustings.sources import answer_store
 from hustings.sources.chat import ChatModel
 from tests import awkward
-from tests.support import assert_same_rows, at, post, sql, write_tables
+from tests.support import assert_same_rows, at, post, sql, tuples, write_tables
 
 OPENING = "Be brief. Paragraphs to summarise\n"
 SETUP = {name: awkward.TABLES[name] for name in ("tracked_keywords", "prompt_templates")}
@@ -48,6 +50,46 @@ def test_an_offline_summary_is_up_to_three_of_the_intervals_own_sentences(spark,
     assert "is rejected" in caplog.text
 
 
+def best_sentences(text):
+    def words(piece):
+        return [word.lower() for word in re.findall(r"[^\W_]{4,}", piece)]
+
+    weights = Counter(words(text))
+    sentences = {piece.strip(" ") for piece in re.split(r"[\r\n]|(?<=[.!?]) ", text)}
+    ranked = sorted((-sum(map(weights.get, set(words(each)))), each) for each in sentences if words(each))
+    return "\n".join(sentence for _, sentence in ranked[:3])
+
+
+def test_without_a_chat_model_a_summary_depends_on_all_the_text(spark, tmp_path):
+    titles = ["Arden waves", *[f"Arden backs the harbour budget, part {part}" for part in "abc"]]
+    folder = write_tables(tmp_path, submissions=[post(*each) for each in enumerate(titles)], **SETUP)
+    assert_same_rows(summaries.chat_model_summaries(spark, folder), [(at(), 4, "\n".join(titles[1:]), "extractive")])
+
+
+def test_a_daily_briefing_summarises_pieces_and_then_their_summaries(spark, any_dir):
+    days = defaultdict(list)
+    for window_start, _, n_posts, text in tuples(sql(any_dir, summaries_sql.PROMPT_PIECES)):
+        days[window_start.date()].append((n_posts, text))
+    expected = []
+    for day, pieces in days.items():
+        left, rounds = [best_sentences(text) for _, text in pieces], 1
+        while len(left) > 1:
+            left = [best_sentences("\n".join(left[start : start + 10])) for start in range(0, len(left), 10)]
+            rounds += 1
+        expected.append((day, sum(n_posts for n_posts, _ in pieces), len(pieces), rounds, *left))
+    assert_same_rows(summaries.daily_briefing(spark, any_dir), expected)
+
+
+def test_a_callers_summariser_writes_every_stage_of_a_briefing_in_instalments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(answer_store, "PROMPTS_PER_COMMIT", 2)
+    posts = [post(hour, f"Arden <{hour}>", created_at=at(hours=hour)) for hour in range(1, 6)]
+    folder = write_tables(tmp_path / "input", submissions=posts, **SETUP)
+    adder = recorded(tmp_path / "calls", lambda prompt: f"<{sum(map(int, re.findall('<([0-9]+)>', prompt)))}>")
+    briefing = summaries.daily_briefing(spark, folder, Settings(summariser=adder))
+    assert_same_rows(briefing, [(at().date(), 5, 5, 2, "<15>")])
+    assert len(calls(tmp_path / "calls")) == 6
+
+
 def test_an_open_interval_waits_and_each_prompt_reaches_the_summariser_once(spark, tmp_path):
     def run(feed_complete, *posts):
         folder = write_tables(tmp_path / "input", submissions=posts)
@@ -81,7 +123,7 @@ def test_a_long_interval_is_summarised_in_stages_that_read_every_post(spark, tmp
     assert_same_rows(written, [(at(), 40, f"<{sum(range(40))}>", "adder"), (at(hours=1), 1, "<5>", "adder")])
 
 
-def test_a_second_run_asks_only_what_failed(spark, tmp_path):
+def test_a_second_run_asks_only_what_failed(spark, tmp_path, caplog):
     def unreliable(prompt):
         if "second" in prompt:
             raise TimeoutError
@@ -94,6 +136,7 @@ def test_a_second_run_asks_only_what_failed(spark, tmp_path):
     posts = [post(1, "Arden first"), post(2, "Arden second", created_at=at(hours=1))]
     folder = write_tables(tmp_path / "input", submissions=posts, **SETUP)
     assert_same_rows(run(unreliable), [("early",), (None,)])
+    assert "1 prompts got no answer" in caplog.text
     assert_same_rows(run(lambda prompt: "late"), [("early",), ("late",)])
     assert calls(tmp_path / "calls") == [f"{OPENING}Arden first \n"] + [f"{OPENING}Arden second \n"] * 3
 
