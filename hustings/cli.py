@@ -72,10 +72,12 @@ def _settings(options: argparse.Namespace) -> Settings:
         brokers=options.brokers,
         feed_start=options.feed_start,
         feed_complete=options.feed_complete,
-        subscribe_at=options.subscribe_at,
+        from_latest=options.subscribe_at is not None,
+        subscribe_at=options.subscribe_at or _instant("now"),
         summary_runs=(options.received_before,),
         community=options.community,
         model=options.model,
+        long_text_factor=options.long_text_factor or None,
         csv=options.csv,
         summariser=summariser,
     )
@@ -107,11 +109,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--files-per-batch", type=int, help="the most input files in one micro-batch")
     add("--brokers", help="Kafka bootstrap servers; without them, topics are folders")
     add("--feed-start", type=_instant, default=DEFAULTS.feed_start, help="skip live posts created before this UTC time")
-    add("--subscribe-at", type=_instant, default="now", help="where a new reader of the latest messages starts")
+    add("--subscribe-at", type=_instant, help="new stages skip the messages before this UTC time, or before 'now'")
     add("--feed-complete", action="store_true", help="no more posts will come, so summarise the last intervals too")
 
     add = parser.add_argument_group("models").add_argument
-    add("--model", help="a saved sentiment model to use in place of training one")
+    add("--model", help="a saved linear or kernel sentiment model to use in place of training one")
+    add(
+        "--long-text-factor",
+        type=float,
+        default=DEFAULTS.long_text_factor,
+        help="training texts over so many times the usual length count for less; 0 for never (default: %(default)s)",
+    )
     add("--csv", help="labelled CSV files to use in place of the labeled_files table")
     add("--chat-endpoint", help="the chat-completions address of a model that writes the summaries")
     add("--chat-model", default="default", help="the name of that model")

@@ -15,8 +15,3 @@ def parse_figure(text: Column | str) -> Column:
 def total(figure: Column | str) -> Column:
     """The sum of a group's figures, with null counted as 0."""
     return F.coalesce(F.sum(figure), F.lit(0))
-
-
-def untrusted_total(figure: Column | str) -> Column:
-    """The sum of figures taken from messages: null, not a failed stream, if it does not fit 64 bits."""
-    return F.sum(as_column(figure).cast("decimal(28, 0)")).try_cast("bigint")

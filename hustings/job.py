@@ -11,6 +11,7 @@ from hustings.operators.model_summaries import Summariser
 from hustings.operators.names import Recogniser
 from hustings.operators.posts import FEED_START, new_posts, with_line
 from hustings.operators.rankings import MAIN_COMMUNITY
+from hustings.operators.sentiment import LONG_TEXT_FACTOR
 from hustings.operators.tagging import Watchlist
 from hustings.scale.lineage import scratch_folder
 from hustings.sources.batch_folder import BatchFolder
@@ -48,6 +49,9 @@ class Settings:
     feed_complete: bool = True
     """Whether the input ends with this run, so that the newest intervals can be summarised too."""
 
+    from_latest: bool = False
+    """Whether a new stage skips what its input topic held before ``subscribe_at``, instead of reading all of it."""
+
     subscribe_at: datetime = SECOND_WEEK
     """When a reader of only the latest messages first subscribes."""
 
@@ -58,7 +62,10 @@ class Settings:
     """The community whose top posts are followed."""
 
     model: str | None = None
-    """A saved sentiment model to use in place of training one."""
+    """A saved linear or kernel sentiment model to use in place of training one."""
+
+    long_text_factor: float | None = LONG_TEXT_FACTOR
+    """A training text of more than so many times the usual length counts for less. With None, all count alike."""
 
     csv: str | None = None
     """Labelled CSV files to use in place of the ``labeled_files`` table."""
@@ -115,6 +122,11 @@ class Job:
             return self.output_topic(name)
         return FolderTopic(self.tables.locate(name), SCHEMAS[name], self.settings.files_per_batch)
 
+    def subscribe(self, name: str, reader: str) -> DataFrame:
+        """An input topic as a stream, from where ``reader`` started: its earliest message, unless ``from_latest``."""
+        since = self.settings.subscribe_at if self.settings.from_latest else None
+        return self.input_topic(name).subscribe(self.streams().starting_point(reader, since))
+
     def messages(self, name: str) -> DataFrame:
         """Everything that an input topic holds."""
         return self.input_topic(name).read() if self.settings.brokers else self.tables.read_for_text_work(name)

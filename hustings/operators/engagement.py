@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.functions.figures import total, untrusted_total
+from hustings.functions.figures import total
 from hustings.functions.times import HOUR, floor_time, shift_time, utc_date
 from hustings.operators.tagging import Watchlist, explode_tags
+from hustings.scale.joins import Lookup
 from hustings.scale.ordering import first_of_each, running_max, scan
 
 STEP_HOURS = 6
@@ -21,11 +22,11 @@ def engagement_totals(posts: DataFrame, watchlist: Watchlist) -> DataFrame:
     return by_name.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
-def reported_totals(tagged_posts: DataFrame) -> DataFrame:
-    """Per ``entity``, the sums of the valid ``upvotes`` and ``comments`` that messages reported."""
-    return tagged_posts.groupBy("entity").agg(
-        untrusted_total("upvotes").alias("upvotes"), untrusted_total("comments").alias("comments")
-    )
+def with_entity_totals(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Site ``counts`` with their person's ``totals`` beside them. Null is a person like any other."""
+    person = F.array("entity").alias("person")
+    figures = totals.select(person, "upvotes", "comments").toDF("person", "entity_upvotes", "entity_comments")
+    return Lookup(figures, ["person"]).attach(counts.select(person, "entity", "domain", "n"), "left").drop("person")
 
 
 def engagement_series(posts: DataFrame, watchlist: Watchlist, bucket: int = STEP_HOURS * HOUR) -> DataFrame:
@@ -45,9 +46,11 @@ def engagement_series(posts: DataFrame, watchlist: Watchlist, bucket: int = STEP
     return series.where(F.col("posts") > 0).drop("posts")
 
 
-def totals_after_each_fetch(tagged_posts: DataFrame, fetches: DataFrame, watchlist: Watchlist) -> DataFrame:
-    """The running totals of everyone mentioned so far, at each ``fetched_at`` of ``fetches``."""
-    listed = tagged_posts.select("fetched_at", "entity", "upvotes", "comments", F.lit(1).alias("posts"))
+def totals_after_each_fetch(listed: DataFrame, fetches: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """The running totals of everyone mentioned so far, at each ``fetched_at`` of ``fetches``.
+
+    ``listed`` has the ``posts``, ``upvotes`` and ``comments`` of each person and fetch.
+    """
     everyone = fetches.select("fetched_at").distinct().withColumn("entity", F.explode(watchlist.entity_array))
     measures = ("posts", "upvotes", "comments")
     per_fetch = listed.unionByName(everyone, allowMissingColumns=True).groupBy("entity", "fetched_at")
@@ -64,11 +67,12 @@ def engagement_rollup(posts: DataFrame, watchlist: Watchlist) -> DataFrame:
     levels = [["entity", "community", "post_date"], ["entity", "community"], ["entity", "post_date"], ["entity"]]
     return (
         watchlist.mentions(posts)
-        .withColumn("post_date", utc_date("created_at"))
+        .groupBy("entity", "community", utc_date("created_at").alias("post_date"), "post_id")
+        .agg(F.count("*").alias("rows"), F.sum("score").alias("score"), F.sum("num_comments").alias("num_comments"))
         .groupingSets(levels, "entity", "community", "post_date")
         .agg(
             level.otherwise("total").alias("level"),
-            F.count("*").alias("posts"),
+            F.sum("rows").alias("posts"),
             F.count_distinct("post_id").alias("distinct_posts"),
             total("score").alias("upvotes"),
             total("num_comments").alias("comments"),

@@ -1,9 +1,14 @@
 """Reading and writing the payloads of topics: lines, top posts and envelopes of tagged records."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from hustings.functions import payloads
 from hustings.functions.evaluation import with_computed
@@ -39,11 +44,6 @@ def open_envelopes(messages: DataFrame, fields: str) -> DataFrame:
     return with_computed(messages, "elements", payloads.json_objects("value", fields))
 
 
-def unreadable_envelopes(messages: DataFrame) -> DataFrame:
-    """The messages that ``open_envelopes`` cannot open."""
-    return open_envelopes(messages, "ID string").where(F.col("elements").isNull()).drop("elements")
-
-
 def unpack_lines(messages: DataFrame) -> DataFrame:
     """One row per tagged line: its message's columns, its ``position`` there, ``entity`` and ``line``."""
     return _unpack(messages, payloads.TAGGED_LINE, [F.col("element.line")])
@@ -76,25 +76,23 @@ def pack_posts(mentions: DataFrame, sources: Sequence[str], max_bytes: int = MAX
     return _pack(mentions, element, sources, max_bytes)
 
 
-def message_part(size: Column, bytes_so_far: Column, max_bytes: int) -> Column:
-    """A number shared by consecutive records that fit one message together, from their running size.
-
-    Records are grouped by the half-message in which they end, so a group overhangs by at most its first record.
-    A record larger than half a message goes alone.
-    """
-    half = max_bytes // 2
-    return 2 * F.floor((bytes_so_far - 1) / half) + (size < half).cast("int")
-
-
 def _pack(rows: DataFrame, element: Column, sources: Sequence[str], max_bytes: int) -> DataFrame:
-    """Cut each input partition into messages, so no task gathers more than one message's worth of elements."""
-    elements = rows.select(F.spark_partition_id(), F.struct(*sources), element).toDF("slice", "source", "json")
-    size = F.octet_length("json") + 1
-    so_far = Window.partitionBy("slice").orderBy("source").rowsBetween(Window.unboundedPreceding, 0)
-    parts = elements.withColumn("part", message_part(size, F.sum(size).over(so_far), max_bytes))
-    packed = parts.groupBy("slice", "part").agg(F.sort_array(F.collect_list(F.struct("source", "json"))).alias("items"))
-    value = F.concat(F.lit("["), F.array_join("items.json", ","), F.lit("]"))
-    return packed.select(value.alias("value"), F.col("items.source").alias("sources"))
+    """Cut each input partition into messages where it lies, without a shuffle. An oversized element goes alone."""
+    elements = rows.select(element.alias("json"), F.struct(*sources).alias("sources"))
+    as_lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in elements.schema])
+    packed = elements.mapInArrow(partial(_fill_messages, max_bytes=max_bytes), as_lists)
+    return packed.select(F.concat(F.lit("["), F.array_join("json", ","), F.lit("]")).alias("value"), "sources")
+
+
+def _fill_messages(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # Each element is followed by a comma or the closing bracket, and a message opens with one more byte.
+        offsets = np.concatenate([[0], np.cumsum(pc.binary_length(batch["json"]).to_numpy() + 1)])
+        cuts = [0]
+        while cuts[-1] < batch.num_rows:
+            fitting = np.searchsorted(offsets, offsets[cuts[-1]] + max_bytes) - 1
+            cuts.append(max(int(fitting), cuts[-1] + 1))
+        yield pa.record_batch([pa.ListArray.from_arrays(cuts, column) for column in batch.columns], batch.column_names)
 
 
 def _unpack(messages: DataFrame, fields: str, content: Sequence[Column]) -> DataFrame:

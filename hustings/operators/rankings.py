@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hustings.functions.times import DAY, HOUR, utc_date
 from hustings.operators.posts import created_within, latest_deliveries, recent_posts
 from hustings.scale.joins import Lookup
-from hustings.scale.ordering import first_of_each, time_span, top_k
+from hustings.scale.lineage import materialize_measured
+from hustings.scale.ordering import first_of_each, top_k
 
 LIST_LENGTH = 10
 MAIN_COMMUNITY = "politics"
@@ -58,8 +59,9 @@ def top_per_community_day(submissions: DataFrame, k: int = LIST_LENGTH) -> DataF
 
 def top_by_period(submissions: DataFrame, community: str = MAIN_COMMUNITY, k: int = LIST_LENGTH) -> DataFrame:
     """The top posts of the hour, day and week up to the newest post, in ``community`` and in the whole forum."""
-    posts = latest_deliveries(submissions)
-    _, as_of = time_span(posts, "created_at")
+    posts = latest_deliveries(submissions).select("post_id", "created_at", "community", "title", "score")
+    posts, newest = materialize_measured(posts, at=F.max(F.unix_micros("created_at")))
+    as_of = F.timestamp_micros(F.lit(newest["at"]).cast("bigint"))
     periods = [F.when(created_within(seconds, as_of), name) for name, seconds in PERIODS.items()]
     scopes = [F.when(F.col("community") == community, community), F.lit("all")]
     listed = (

@@ -13,7 +13,6 @@ from hustings.functions import payloads
 from hustings.functions.payloads import to_record
 from hustings.operators.engagement import STEP_HOURS
 from hustings.operators.links import domain_order, domain_totals
-from hustings.operators.messages import message_part
 from hustings.scale.joins import Lookup
 from hustings.scale.lineage import materialize
 from hustings.scale.ordering import Order, running_sum, scan
@@ -64,17 +63,15 @@ def engagement_history(records: DataFrame) -> DataFrame:
     return with_steps(records).where(F.col("entity").isNotNull()).withColumn("hours", F.col("step") * STEP_HOURS)
 
 
-def latest_snapshots(rows: DataFrame) -> DataFrame:
+def latest_snapshots(rows: DataFrame, of: Sequence[str] = ("run_id",)) -> DataFrame:
     """The messages or records of each run's newest snapshot. Older ones are dropped before the shuffle."""
-    newest_first = Window.partitionBy("run_id").orderBy(F.desc("published_at"), F.desc("msg_id"))
+    newest_first = Window.partitionBy(*of).orderBy(F.desc("published_at"), F.desc("msg_id"))
     return rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1).drop("_age")
 
 
-def latest_of_run(messages: DataFrame, run_id: int) -> DataFrame:
-    """The messages of one run's newest snapshot."""
-    own = messages.where(F.col("run_id") == run_id)
-    stamp = F.struct("published_at", "msg_id")
-    return own.where(stamp == own.agg(F.max(stamp)).scalar())
+def latest_revisions(rows: DataFrame) -> DataFrame:
+    """Without the snapshots that their run has corrected, by another of the same time and a greater ``msg_id``."""
+    return latest_snapshots(rows, of=("run_id", "published_at"))
 
 
 def latest_domain_totals(records: DataFrame) -> DataFrame:
@@ -109,12 +106,22 @@ def _pack(table: DataFrame, record: Column, by: Sequence[str], order: Order, max
     placed = scan(records, by, order, {"_position": running_sum(F.lit(1)), "_so_far": running_sum("_size")})
     in_order = F.sort_array(F.collect_list(F.struct("_position", "_record")))
     return (
-        placed.groupBy(*by, message_part(F.col("_size"), F.col("_so_far"), max_bytes).alias("_part"))
+        placed.groupBy(*by, _message_part(F.col("_size"), F.col("_so_far"), max_bytes).alias("_part"))
         .agg((F.min("_position") - 1).alias("records_before"), F.to_json(in_order["_record"]).alias("value"))
         .drop("_part")
     )
 
 
+def _message_part(size: Column, bytes_so_far: Column, max_bytes: int) -> Column:
+    """A number shared by consecutive records that fit one message together, from their running size.
+
+    Records are grouped by the half-message in which they end, so a group overhangs by at most its first record.
+    A record larger than half a message goes alone.
+    """
+    half = max_bytes // 2
+    return 2 * F.floor((bytes_so_far - 1) / half) + (size < half).cast("int")
+
+
 def _unpack(messages: DataFrame, fields: str) -> DataFrame:
     records = messages.select(*IDENTITY, "records_before", F.posexplode(payloads.json_records("value", fields)))
     position = F.coalesce("records_before", F.lit(0)) + F.col("pos") + 1

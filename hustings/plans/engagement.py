@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hustings.job import DEFAULTS, Job, Settings
 from hustings.operators import engagement, sketches, snapshots
 from hustings.plans.feeds import publish_fetches
-from hustings.plans.messages import start_post_tagging
-from hustings.sources.tables import Folders
+from hustings.plans.messages import start_post_tagging, start_snapshots
+from hustings.sources.tables import Folders, Tables
 from hustings.streaming import engagement as current
 from hustings.streaming import snapshots as stages
 
@@ -47,12 +47,11 @@ def approx_engagement_quantiles(spark: SparkSession, input_dir: Folders, setting
 def engagement_totals_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep all-time totals per person from the tagged-post topic, and return the last snapshot published."""
     job = Job(spark, input_dir, settings)
-    envelopes = job.input_topic("post_envelopes").subscribe()
-    topic = job.output_topic("engagement_snapshots")
-    rejected = job.quarantine("post_envelopes", "engagement_totals")
+    topics = {stages.ENGAGEMENT: job.output_topic("engagement_snapshots")}
     with job.streams() as streams:
-        run_id = stages.publish_engagement(streams, envelopes, topic, rejected)
-    totals = snapshots.unpack_engagement(snapshots.latest_of_run(topic.read(), run_id))
+        envelopes = job.subscribe("post_envelopes", "engagement_totals")
+        stage = start_snapshots(job, streams, "engagement_totals", envelopes, topics)
+    totals = snapshots.unpack_engagement(stage.last_snapshot(stages.ENGAGEMENT))
     return totals.select("entity", "upvotes", "comments", F.col("position").cast("int"))
 
 
@@ -75,12 +74,34 @@ def top_posts_to_engagement(spark: SparkSession, input_dir: Folders, settings: S
     topic = job.output_topic("engagement_snapshots")
     top_posts = publish_fetches(job)
     with job.streams() as streams:
-        envelopes = start_post_tagging(job, streams, top_posts)
+        envelopes = start_post_tagging(job, streams, top_posts.subscribe())
+        streams.hand_over()
+        sums = stages.keep_fetch_sums(streams, envelopes.subscribe(), job.output / "fetch_sums")
         streams.hand_over()
-        stages.publish_per_fetch(top_posts, envelopes, job.watchlist, topic, streams.run_id("engagement_per_fetch"))
+        run_id = streams.run_id("engagement_per_fetch")
+        stages.publish_per_fetch(sums.read(), top_posts.read(), job.watchlist, topic, run_id)
         points = stages.record_points(streams, "top_post_history", topic.subscribe(), job.output / "top_post_history")
-    curves = snapshots.engagement_history(points.read()).withColumnRenamed("published_at", "fetched_at")
-    return curves.select("entity", "step", "hours", "fetched_at", "upvotes", "comments")
+    curves = snapshots.engagement_history(snapshots.latest_revisions(points.read()))
+    return curves.select("entity", "step", "hours", F.col("published_at").alias("fetched_at"), "upvotes", "comments")
+
+
+def hot_posts_from_latest(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
+    """Start the top-post flow on topics that hold history: tag, total and count only what comes after subscribing."""
+    job = Job(spark, input_dir, replace(settings, from_latest=True))
+    topics = {
+        stages.ENGAGEMENT: job.output_topic("engagement_snapshots"),
+        stages.DOMAINS: job.output_topic("domain_snapshots"),
+    }
+    with job.streams() as streams:
+        own = start_post_tagging(job, streams, job.subscribe("hot_post_messages", "tag_hot_posts"))
+        streams.hand_over()
+        envelopes = own.subscribe(streams.starting_point("latest_totals", settings.subscribe_at)).drop("sources")
+        # As folders, the tagged-post topic has two parts: what others publish in the input, and this job's own.
+        if not settings.brokers and Tables(spark, input_dir).has("post_envelopes"):
+            envelopes = envelopes.unionByName(job.subscribe("post_envelopes", "latest_totals"))
+        stage = start_snapshots(job, streams, "latest_totals", envelopes, topics)
+    counts = snapshots.unpack_domains(stage.last_snapshot(stages.DOMAINS))
+    return engagement.with_entity_totals(counts, snapshots.unpack_engagement(stage.last_snapshot(stages.ENGAGEMENT)))
 
 
 def current_engagement_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,7 +122,7 @@ def upsert_current_posts(spark: SparkSession, input_dir: Folders, settings: Sett
 
 
 def _history(job: Job, metric: str) -> DataFrame:
-    messages = job.input_topic("engagement_snapshots").subscribe()
+    messages = job.subscribe("engagement_snapshots", f"{metric}_history")
     with job.streams() as streams:
         points = stages.record_points(streams, f"{metric}_history", messages, job.output / f"{metric}_history")
     history = snapshots.engagement_history(points.read().select(*snapshots.IDENTITY, "position", "entity", metric))

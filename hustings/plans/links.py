@@ -10,10 +10,9 @@ from hustings.job import DEFAULTS, Job, Settings
 from hustings.operators import links, sketches, snapshots
 from hustings.operators.posts import latest_deliveries
 from hustings.plans.feeds import publish_fetches
-from hustings.plans.messages import start_post_tagging
+from hustings.plans.messages import start_post_tagging, start_snapshots
 from hustings.scale.ordering import number_rows
 from hustings.sources.tables import Folders
-from hustings.sources.topics import Topic
 from hustings.streaming import snapshots as stages
 from hustings.streaming.engagement import keep_domain_counters
 
@@ -37,7 +36,8 @@ def domain_counts(spark: SparkSession, input_dir: Folders, settings: Settings =
 def domain_counts_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep all-time counts of linked sites per person from the tagged-post topic, and return the last snapshot."""
     job = Job(spark, input_dir, settings)
-    return _count_domains(job, job.input_topic("post_envelopes")).select("entity", "domain", "n", "position")
+    counts = _count_domains(job, job.subscribe("post_envelopes", "domain_counts"))
+    return counts.select("entity", "domain", "n", "position")
 
 
 def top_posts_to_domains(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,14 +47,14 @@ def top_posts_to_domains(spark: SparkSession, input_dir: Folders, settings: Sett
     """
     job = Job(spark, input_dir, replace(settings, follow=False))
     with job.streams() as streams:
-        envelopes = start_post_tagging(job, streams, publish_fetches(job))
-    return links.with_domain_totals(_count_domains(job, envelopes).select("entity", "domain", "n"))
+        envelopes = start_post_tagging(job, streams, publish_fetches(job).subscribe())
+    return links.with_domain_totals(_count_domains(job, envelopes.subscribe()).select("entity", "domain", "n"))
 
 
 def domain_totals_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each run's links per site, over all people, from the topic of cumulative domain snapshots."""
     job = Job(spark, input_dir, settings)
-    messages = job.input_topic("domain_snapshots").subscribe()
+    messages = job.subscribe("domain_snapshots", "domain_totals")
     with job.streams() as streams:
         table = stages.keep_domain_totals(streams, messages, job.output / "domain_totals")
     return table.read().where(F.col("n").isNotNull()).select("run_id", "domain", "n")
@@ -104,9 +104,8 @@ def _current_posts(job: Job) -> DataFrame:
     return latest_deliveries(job.tables.read("submissions"))
 
 
-def _count_domains(job: Job, envelopes: Topic) -> DataFrame:
-    topic = job.output_topic("domain_snapshots")
-    rejected = job.quarantine("post_envelopes", "domain_counts")
+def _count_domains(job: Job, envelopes: DataFrame) -> DataFrame:
+    topics = {stages.DOMAINS: job.output_topic("domain_snapshots")}
     with job.streams() as streams:
-        run_id = stages.publish_domain_counts(streams, envelopes.subscribe(), topic, rejected)
-    return snapshots.unpack_domains(snapshots.latest_of_run(topic.read(), run_id))
+        stage = start_snapshots(job, streams, "domain_counts", envelopes, topics)
+    return snapshots.unpack_domains(stage.last_snapshot(stages.DOMAINS))

@@ -44,7 +44,7 @@ def mention_counts(spark: SparkSession, input_dir: Folders, settings: Settings =
 def count_mentions_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep running mention counts from the tagged-line topic, and return the last ones saved."""
     job = Job(spark, input_dir, settings)
-    envelopes = job.input_topic("line_envelopes").subscribe()
+    envelopes = job.subscribe("line_envelopes", "count_mentions")
     with job.streams() as streams:
         saved = counters.count_mentions(streams, envelopes, job.watchlist, job.output / "mention_counts")
     return job.watchlist.complete(saved.read_last().drop("time_label"))
@@ -56,10 +56,10 @@ def live_feed_to_mentions(spark: SparkSession, input_dir: Folders, settings: Set
     with job.streams() as streams:
         lines = start_live_feed(job, streams)
         streams.hand_over()
-        envelopes = start_line_tagging(job, streams, lines)
+        envelopes = start_line_tagging(job, streams, lines.subscribe())
         streams.hand_over()
-        saved = counters.record_growth(streams, envelopes.subscribe(), job.watchlist, job.output / "mention_growth")
-    return saved.read_last()
+        growth = counters.record_growth(streams, envelopes.subscribe(), job.watchlist, job.output / "mention_growth")
+    return growth.read().drop("revision")
 
 
 def sliding_mentions_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that parse, tag, repair and check the messages in topics."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,14 @@ from hustings.sources.tables import Folders
 from hustings.sources.topics import Topic
 from hustings.streaming import tagging
 from hustings.streaming.runner import Streams
+from hustings.streaming.snapshots import SnapshotStage, Tally
 
 
 def tag_line_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Tag the line topic with the people it mentions, publish envelopes, and return what they hold."""
     job = Job(spark, input_dir, settings)
     with job.streams() as streams:
-        envelopes = start_line_tagging(job, streams, job.input_topic("line_messages"))
+        envelopes = start_line_tagging(job, streams, job.subscribe("line_messages", "tag_lines"))
     return messages.unpack_lines(envelopes.read()).select("source.msg_id", "entity", "line")
 
 
@@ -25,7 +28,7 @@ def tag_hot_post_stream(spark: SparkSession, input_dir: Folders, settings: Setti
     """Tag the top-post topic with the people it mentions, publish envelopes, and return what they hold."""
     job = Job(spark, input_dir, settings)
     with job.streams() as streams:
-        envelopes = start_post_tagging(job, streams, job.input_topic("hot_post_messages"))
+        envelopes = start_post_tagging(job, streams, job.subscribe("hot_post_messages", "tag_hot_posts"))
     return messages.unpack_post_strings(envelopes.read()).select("source.msg_id", "entity", *POST_FIELDS)
 
 
@@ -69,17 +72,26 @@ def topic_health(spark: SparkSession, input_dir: Folders, settings: Settings = D
     return health.topic_health({name: job.messages(name) for name in health.TOPICS})
 
 
-def start_line_tagging(job: Job, streams: Streams, lines: Topic) -> Topic:
-    """The stage from a line topic to the tagged-line topic."""
+def start_line_tagging(job: Job, streams: Streams, lines: DataFrame) -> Topic:
+    """The stage from a stream of line messages to the tagged-line topic."""
     envelopes = job.output_topic("line_envelopes", tagging.SOURCES_COLUMN)
     rejected = job.quarantine("line_messages", "tag_lines")
-    tagging.tag_lines(streams, lines.subscribe(), job.watchlist, envelopes, rejected)
+    tagging.tag_lines(streams, lines, job.watchlist, envelopes, rejected)
     return envelopes
 
 
-def start_post_tagging(job: Job, streams: Streams, top_posts: Topic) -> Topic:
-    """The stage from a top-post topic to the tagged-post topic."""
+def start_post_tagging(job: Job, streams: Streams, top_posts: DataFrame) -> Topic:
+    """The stage from a stream of top-post messages to the tagged-post topic."""
     envelopes = job.output_topic("post_envelopes", tagging.SOURCES_COLUMN)
     rejected = job.quarantine("hot_post_messages", "tag_hot_posts")
-    tagging.tag_posts(streams, top_posts.subscribe(), job.watchlist, envelopes, rejected)
+    tagging.tag_posts(streams, top_posts, job.watchlist, envelopes, rejected)
     return envelopes
+
+
+def start_snapshots(
+    job: Job, streams: Streams, name: str, envelopes: DataFrame, topics: Mapping[Tally, Topic]
+) -> SnapshotStage:
+    """The stage from a stream of tagged-post envelopes to topics of snapshots."""
+    stage = SnapshotStage(name, streams, topics, job.output / name)
+    stage.follow(envelopes, job.quarantine("post_envelopes", name))
+    return stage

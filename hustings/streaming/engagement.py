@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.operators import engagement, rankings, sketches
-from hustings.scale.lineage import materialize
+from hustings.scale.lineage import materialize, materialize_measured
 from hustings.sources.files import Location
 from hustings.sources.merge_table import MergeTable
 from hustings.sources.topics import Topic
@@ -47,8 +47,11 @@ def keep_current_totals(streams: Streams, readings: DataFrame, location: Locatio
     totals = MergeTable(location / "totals", _TOTALS, engagement.add_contributions)
 
     def handle(batch: Batch) -> None:
-        arrived = materialize(engagement.newest_readings(batch.rows))
-        before = materialize(newest.read(lambda rows: rows.join(arrived.select("post_id"), "post_id", "left_semi")))
+        arrived = engagement.newest_readings(batch.rows)
+        arrived, ids = materialize_measured(arrived, least=F.min("post_id"), greatest=F.max("post_id"))
+        # Files are sorted by post, so Parquet skips the stored posts outside the range that a fetch lists.
+        in_range, listed = F.col("post_id").between(ids["least"], ids["greatest"]), arrived.select("post_id")
+        before = materialize(newest.read(lambda rows: rows.where(in_range).join(listed, "post_id", "left_semi")))
         after = engagement.newest_readings(arrived.unionByName(before))
         totals.merge(engagement.contributions(after).union(engagement.contributions(before, sign=-1)), batch.id)
         newest.merge(arrived, batch.id)

@@ -1,11 +1,12 @@
 """Stages that bring posts into topics and tables."""
 
-from datetime import datetime, timezone
+import logging
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.times import MICROS, shift_time
+from hustings.functions.times import shift_time
 from hustings.operators.digests import in_intervals
 from hustings.operators.health import LISTING_HORIZON, match_listings, settle_matches
 from hustings.operators.messages import decode_lines, hot_post_record
@@ -15,11 +16,14 @@ from hustings.scale.joins import Lookup, without_keys
 from hustings.scale.lineage import cached, materialize, materialize_measured
 from hustings.scale.ordering import time_span
 from hustings.sources.archive import TextArchive
+from hustings.sources.batch_folder import BatchFolder
 from hustings.sources.files import Location
 from hustings.sources.merge_table import MergeTable
 from hustings.sources.topics import Topic
 from hustings.streaming.runner import Batch, Streams
 
+log = logging.getLogger(__name__)
+
 RECEIVED_LINE = "reader string, msg_id bigint, published_at timestamp, line string"
 
 _DELIVERY = "post_id bigint, created_at timestamp, received_at timestamp, community string, line string, upvotes bigint"
@@ -51,31 +55,39 @@ def publish_and_archive(streams: Streams, lines: DataFrame, topic: Topic, archiv
     streams.each_batch("publish_relevant", TextArchive.columns_of(in_intervals(lines, "received_at")), handle)
 
 
-def publish_new_fetches(readings: DataFrame, community: str, topic: Topic) -> None:
+def publish_new_fetches(readings: DataFrame, community: str, topic: Topic, too_late: BatchFolder) -> None:
     """Publish the top posts of every fetch that the topic does not have yet.
 
     A top list needs its whole fetch, so this runs after a fetch has landed and not on its files as they arrive.
+    No fetch is published twice: a reading that belongs on a list but came after it is reported and kept in ``too_late``.
     """
-    unpublished = without_keys(readings, topic.read().select("fetched_at"))
-    messages = top_per_fetch(unpublished, community).select(
+    top = materialize(top_per_fetch(readings, community))
+    published = topic.read().select("fetched_at", "post_id")
+    if not published.isEmpty():
+        fetches = Lookup(published.select("fetched_at").distinct(), ["fetched_at"])
+        known = published.union(too_late.read().select(*published.columns))
+        missed = without_keys(fetches.attach(top, "left_semi"), known)
+        if count := missed.count():
+            too_late.append_next(missed)
+            log.warning("%d top readings came after their fetch was published; see %s", count, too_late.location.path)
+        top = fetches.attach(top, "left_anti")
+    messages = top.select(
         F.col("fetched_at").alias("published_at"), hot_post_record().alias("value"), "fetched_at", "position", "post_id"
     )
-    publish_by_time("top_posts", messages, topic)
+    publish_as_one("top_posts", messages, topic, serial=F.unix_micros("published_at"))
 
 
-def publish_by_time(stage: str, messages: DataFrame, topic: Topic) -> None:
-    """Publish messages, if there are any, as one batch named after the newest of them."""
-    messages, newest = materialize_measured(messages, at=F.max(F.unix_micros("published_at")))
-    if newest["at"] is not None:
-        topic.publish(f"{stage}-{newest['at']}", messages)
+def publish_as_one(stage: str, messages: DataFrame, topic: Topic, serial: Column) -> None:
+    """Publish messages, if there are any, as one batch named after their greatest ``serial``, which never recurs."""
+    messages, found = materialize_measured(messages, last=F.max(serial))
+    if found["last"] is not None:
+        topic.publish(f"{stage}-{found['last']}", messages)
 
 
 def follow_lines(streams: Streams, reader: str, topic: Topic, table: Location, since: datetime | None) -> None:
     """Store the decoded messages that ``reader`` gets. Its first start fixes its starting point for good."""
-    if since is not None:
-        micros = streams.remember(f"read_{reader}_since", round(since.timestamp() * MICROS))
-        since = datetime.fromtimestamp(micros / MICROS, timezone.utc)
-    lines = decode_lines(topic.subscribe(since)).withColumn("reader", F.lit(reader))
+    messages = topic.subscribe(streams.starting_point(f"read_{reader}", since))
+    lines = decode_lines(messages).withColumn("reader", F.lit(reader))
     streams.to_table(f"read_{reader}", lines.select("reader", "msg_id", "published_at", "line"), table)
 
 

@@ -8,12 +8,14 @@ from hustings.functions.times import time_label
 from hustings.operators import mentions
 from hustings.operators.messages import open_envelopes, unpack_lines
 from hustings.operators.tagging import Watchlist
+from hustings.scale.lineage import materialize_measured
 from hustings.sources.batch_folder import BatchFolder
 from hustings.sources.files import Location
-from hustings.sources.merge_table import MergeTable, newest_revision
+from hustings.sources.merge_table import MergeTable, newest_revision, summed
 from hustings.streaming.runner import Batch, Streams
 
 _COUNTS = "time_label string, entity string, posts bigint, occurrences bigint"
+_HOUR = "hour timestamp, entity string, posts bigint, occurrences bigint"
 _WINDOW = "entity string, window_start timestamp, posts bigint, upvotes bigint, revision bigint"
 _BURST = "entity string, community string, first_at timestamp, last_at timestamp, posts bigint, upvotes bigint"
 
@@ -31,16 +33,27 @@ def count_mentions(streams: Streams, envelopes: DataFrame, watchlist: Watchlist,
     return saved
 
 
-def record_growth(streams: Streams, envelopes: DataFrame, watchlist: Watchlist, location: Location) -> BatchFolder:
-    """Save, after each batch, everyone's totals at the end of every hour. A late line corrects all later hours."""
-    saved = BatchFolder(location, _COUNTS)
+def record_growth(streams: Streams, envelopes: DataFrame, watchlist: Watchlist, location: Location) -> MergeTable:
+    """Keep everyone's totals at the end of every hour. A batch upserts only the hours from its earliest line on."""
+    hours = MergeTable(location / "hours", _HOUR, summed("hour", "entity"))
+    growth = mention_growth_table(location)
 
     def handle(batch: Batch) -> None:
-        saved.append(batch.name, mentions.mention_growth(batch.rows, watchlist))
+        added, earliest = materialize_measured(mentions.hourly_mentions(batch.rows), hour=F.min(F.unix_seconds("hour")))
+        if earliest["hour"] is not None:
+            hours.merge(added, batch.id)
+            is_changed = F.col("time_label") > time_label(F.timestamp_seconds(F.lit(earliest["hour"])))
+            changed = mentions.mention_growth(hours.read(), watchlist).where(is_changed)
+            growth.merge(changed.withColumn("revision", F.lit(batch.id)), batch.id)
 
-    hourly = mentions.hourly_mentions(unpack_lines(envelopes).withColumn("received_at", F.col("source.published_at")))
-    streams.aggregate("mention_growth", hourly, handle, "complete", small_state=True)
-    return saved
+    lines = unpack_lines(envelopes).select("entity", "line", F.col("source.published_at").alias("received_at"))
+    streams.each_batch("mention_growth", lines, handle)
+    return growth
+
+
+def mention_growth_table(location: Location) -> MergeTable:
+    """The labelled totals that ``record_growth`` keeps."""
+    return MergeTable(location / "totals", f"{_COUNTS}, revision bigint", newest_revision("time_label", "entity"))
 
 
 def keep_sliding_windows(streams: Streams, tagged: DataFrame, location: Location) -> MergeTable:

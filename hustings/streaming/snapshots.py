@@ -1,51 +1,108 @@
 """Stages that publish running totals as snapshots, and stages that read such snapshots."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.functions.payloads import TAGGED_FIGURES
 from hustings.operators import snapshots
-from hustings.operators.engagement import reported_totals, totals_after_each_fetch
+from hustings.operators.engagement import totals_after_each_fetch
 from hustings.operators.links import domain_counts
-from hustings.operators.messages import unpack_posts, unreadable_envelopes
+from hustings.operators.messages import open_envelopes, unpack_posts, with_integer_figures
 from hustings.operators.tagging import Watchlist
-from hustings.scale.joins import without_keys
+from hustings.scale.lineage import cached, materialize
 from hustings.sources.batch_folder import BatchFolder
 from hustings.sources.files import Location
-from hustings.sources.merge_table import MergeTable
+from hustings.sources.merge_table import MergeTable, Transform, summed
 from hustings.sources.topics import Topic
-from hustings.streaming.feeds import publish_by_time
+from hustings.streaming.feeds import publish_as_one
 from hustings.streaming.runner import Batch, Streams
 
 _IDENTITY = "run_id bigint, published_at timestamp, msg_id bigint"
 _POINT = f"{_IDENTITY}, position bigint, entity string, upvotes bigint, comments bigint"
 _DOMAIN_TOTAL = f"{_IDENTITY}, domain string, n bigint"
+_FETCH_SUM = "fetched_at timestamp, entity string, posts bigint, upvotes bigint, comments bigint"
+_REPORTED = "entity string, upvotes decimal(38, 0), comments decimal(38, 0)"
+_LINKED = "entity string, domain string, n bigint"
 
 
-def publish_engagement(streams: Streams, envelopes: DataFrame, topic: Topic, rejected: BatchFolder) -> int:
-    """Publish everyone's all-time upvotes and comments after each batch, under the run id that is returned."""
-    _set_aside(streams, "engagement_rejects", envelopes, rejected)
-    totals = reported_totals(unpack_posts(envelopes))
-    return _publish_snapshots(streams, "engagement_totals", totals, snapshots.pack_engagement, topic)
+class Tally(NamedTuple):
+    """One kind of running totals over tagged posts: its table, what posts add to that, and its form as a snapshot."""
 
+    name: str
+    schema: str
+    keys: tuple[str, ...]
+    of_posts: Transform
+    pack: Transform
 
-def publish_domain_counts(streams: Streams, envelopes: DataFrame, topic: Topic, rejected: BatchFolder) -> int:
-    """Publish the all-time counts of linked sites per person after each batch, under the run id that is returned."""
-    _set_aside(streams, "domain_rejects", envelopes, rejected)
-    counts = domain_counts(unpack_posts(envelopes))
-    return _publish_snapshots(streams, "domain_counts", counts, snapshots.pack_domains, topic)
 
+def _pack_reported(totals: DataFrame) -> DataFrame:
+    """Figures come from messages, so a sum beyond 64 bits is sent as null and does not fail the stream."""
+    narrowed = {name: F.col(name).try_cast("bigint") for name in ("upvotes", "comments")}
+    return snapshots.pack_engagement(totals.withColumns(narrowed))
 
-def publish_per_fetch(top_posts: Topic, envelopes: Topic, watchlist: Watchlist, topic: Topic, run_id: int) -> None:
-    """Publish one snapshot of the engagement totals for every fetch that has none yet, timed by its fetch."""
-    tagged = unpack_posts(envelopes.read()).withColumn("fetched_at", F.col("source.published_at"))
-    totals = totals_after_each_fetch(tagged, top_posts.read(), watchlist)
-    published = topic.read().where(F.col("run_id") == run_id).select("published_at")
-    due = without_keys(totals.withColumnRenamed("fetched_at", "published_at"), published)
-    messages = snapshots.pack_engagement(due, by=["published_at"])
-    identity = {"run_id": F.lit(run_id), "msg_id": F.unix_micros("published_at")}
-    publish_by_time("engagement_per_fetch", messages.withColumns(identity), topic)
+
+ENGAGEMENT = Tally("engagement", _REPORTED, ("entity",), with_integer_figures, _pack_reported)
+DOMAINS = Tally("domains", _LINKED, ("entity", "domain"), domain_counts, snapshots.pack_domains)
+
+
+class SnapshotStage:
+    """Keeps all-time tallies of tagged posts, and after each batch publishes each of them whole to its topic.
+
+    The envelopes are read and parsed once, for all tallies and for setting the unreadable aside. The totals are kept
+    in tables and not in streaming state, since the number of sites has no bound.
+    """
+
+    def __init__(self, name: str, streams: Streams, topics: Mapping[Tally, Topic], location: Location):
+        self._name, self._streams, self._topics = name, streams, topics
+        self._run_id = streams.run_id(name)
+        self._tables = {each: MergeTable(location / each.name, each.schema, summed(*each.keys)) for each in topics}
+
+    def follow(self, envelopes: DataFrame, rejected: BatchFolder) -> None:
+        unreadable = F.col("elements").isNull()
+
+        def handle(batch: Batch) -> None:
+            identity = {"run_id": F.lit(self._run_id), "msg_id": F.lit(batch.id)}
+            with cached(batch.rows):
+                rejected.append(batch.name, batch.rows.where(unreadable))
+                posts = batch.rows.select(F.inline("elements")).select(F.col("ID").alias("entity"), "post_data.*")
+                for tally, table in self._tables.items():
+                    table.merge(tally.of_posts(posts), batch.id)
+                    self._topics[tally].publish(batch.name, tally.pack(table.read()).withColumns(identity))
+
+        opened = open_envelopes(envelopes, TAGGED_FIGURES).withColumn("value", F.when(unreadable, F.col("value")))
+        self._streams.each_batch(self._name, opened, handle)
+
+    def last_snapshot(self, tally: Tally) -> DataFrame:
+        """The messages last published for a tally, which a stop may have left one batch behind its table."""
+        recent = (F.col("run_id") == self._run_id) & (F.col("msg_id") >= self._tables[tally].next_batch_id() - 2)
+        return snapshots.latest_snapshots(self._topics[tally].read().where(recent))
+
+
+def keep_fetch_sums(streams: Streams, envelopes: DataFrame, location: Location) -> MergeTable:
+    """Keep what each fetch adds to each person's totals, so that no envelope is ever parsed again."""
+    listed = unpack_posts(envelopes).withColumns({"fetched_at": F.col("source.published_at"), "posts": F.lit(1)})
+    return streams.merge_into("fetch_sums", listed, MergeTable(location, _FETCH_SUM, summed("fetched_at", "entity")))
+
+
+def publish_per_fetch(sums: DataFrame, fetches: DataFrame, watchlist: Watchlist, topic: Topic, run_id: int) -> None:
+    """Publish a snapshot of the engagement totals, timed by its fetch, for every fetch that lacks a right one.
+
+    A fetch that lands late changes all later totals. Their snapshots are published again under the next ``msg_id``.
+    """
+    totals = totals_after_each_fetch(sums, fetches, watchlist).withColumnRenamed("fetched_at", "published_at")
+    due = totals.withColumn("msg_id", F.unix_micros("published_at"))
+    own = topic.read().where(F.col("run_id") == run_id)
+    if not own.isEmpty():
+        standing = materialize(snapshots.unpack_engagement(snapshots.latest_revisions(own)))
+        changed = totals.subtract(standing.select(*totals.columns)).select("published_at")
+        next_ids = standing.groupBy("published_at").agg((F.max("msg_id") + 1).alias("next_id"))
+        due = due.join(changed, "published_at", "left_semi").join(next_ids, "published_at", "left")
+        due = due.withColumn("msg_id", F.coalesce("next_id", "msg_id"))
+    messages = snapshots.pack_engagement(due, by=["published_at", "msg_id"]).withColumn("run_id", F.lit(run_id))
+    publish_as_one("engagement_per_fetch", messages, topic, serial=F.col("msg_id"))
 
 
 def record_points(streams: Streams, stage: str, messages: DataFrame, location: Location) -> BatchFolder:
@@ -68,19 +125,3 @@ def keep_domain_totals(streams: Streams, messages: DataFrame, location: Location
 
     streams.each_batch("domain_totals", snapshots.only_snapshots(messages), handle)
     return table
-
-
-def _set_aside(streams: Streams, stage: str, envelopes: DataFrame, rejected: BatchFolder) -> None:
-    streams.each_batch(stage, unreadable_envelopes(envelopes), lambda batch: rejected.append(batch.name, batch.rows))
-
-
-def _publish_snapshots(
-    streams: Streams, stage: str, totals: DataFrame, pack: Callable[[DataFrame], DataFrame], topic: Topic
-) -> int:
-    run_id = streams.run_id(stage)
-
-    def handle(batch: Batch) -> None:
-        topic.publish(batch.name, pack(batch.rows).withColumns({"run_id": F.lit(run_id), "msg_id": F.lit(batch.id)}))
-
-    streams.aggregate(stage, totals, handle, "complete")
-    return run_id

@@ -7,9 +7,12 @@ from contextlib import contextmanager
 import pytest
 
 from hustings import cli
-from hustings.plans import engagement_sql, links_sql
+from hustings.plans import engagement_sql, links_sql, summaries
+from hustings.sources.files import Location
+from hustings.sources.summary_store import SummaryStore
+from hustings.streaming.mentions import mention_growth_table
 from tests import awkward
-from tests.support import assert_same_rows, keywords, post, sql, tuples, write_tables
+from tests.support import Outage, assert_same_rows, at, keywords, post, sql, tuples, write_tables
 
 
 def result(spark, output, job):
@@ -57,15 +60,15 @@ def test_two_followed_jobs_share_one_application(spark, awkward_dir, tmp_path):
         "domain_counts_stream": links_sql.REPORTED_DOMAIN_COUNTS,
     }
     with following(spark, *jobs, "--input", awkward_dir, "--output", str(tmp_path)) as wait_until:
-        wait_until(lambda: sum(bool(query.lastProgress) for query in spark.streams.active) == 4)
+        wait_until(lambda: sum(bool(query.lastProgress) for query in spark.streams.active) == 2)
+        assert len(spark.streams.active) == 2
     for job, statement in jobs.items():
         assert_same_rows(result(spark, tmp_path, job), sql(awkward_dir, statement))
 
 
 def test_a_followed_flow_carries_new_posts_through_all_its_stages(spark, tmp_path):
     def totals():
-        saved = sorted(tmp_path.glob("mention_growth/batch=*"))
-        return saved and [row.posts for row in spark.read.parquet(str(saved[-1])).collect()]
+        return [row.posts for row in mention_growth_table(Location(spark, tmp_path / "mention_growth")).read().collect()]
 
     watchlist = keywords(Arden=["arden"])
     folder = write_tables(tmp_path / "input", submissions=[post(1, "Arden")], tracked_keywords=watchlist)
@@ -74,3 +77,40 @@ def test_a_followed_flow_carries_new_posts_through_all_its_stages(spark, tmp_pat
         write_tables(tmp_path / "input", submissions=[post(2, "arden"), post(3, "nobody")])
         wait_until(lambda: totals() == [2])
         assert len(spark.streams.active) == 3
+
+
+def test_followed_summaries_of_disordered_files_equal_drained_ones_despite_an_outage(spark, tmp_path, monkeypatch):
+    def deliver(*minutes):
+        posts = [post(int(minute * 60), f"Arden at {minute}", created_at=at(minutes=minute)) for minute in minutes]
+        return write_tables(tmp_path / "input", submissions=posts)
+
+    def runs_with_records():
+        return len(list(tmp_path.glob("output/interval_summaries/records/run-*/records")))
+
+    write_tables(tmp_path / "input", tracked_keywords=awkward.KEYWORDS, prompt_templates=[])
+    folder, _ = deliver(0, 10, 60), deliver(1, 4)
+    output = str(tmp_path / "output")
+    command = ["summarize_intervals", "--input", folder, "--output", output, "--files-per-batch", "1"]
+    Outage(monkeypatch).pending.add(f"{output}/interval_summaries/archive")
+    with pytest.raises(Exception, match="simulated outage"):
+        cli.main(command)
+    store = SummaryStore(Location(spark, f"{output}/interval_summaries/records"))
+    with following(spark, *command) as wait_until:
+        wait_until(lambda: runs_with_records() == 1)
+        assert_same_rows(store.read().select("serial", "n_posts"), [(1, 2), (2, 1), (3, 1)])
+        deliver(4.5)
+        wait_until(lambda: runs_with_records() == 2)
+    drained = summaries.summarize_intervals(spark, folder)
+    assert tuples(store.read().select(*drained.columns)) == tuples(drained)[:-1]
+
+
+def test_a_stage_can_start_at_the_latest_message_and_keeps_that_start(spark, tmp_path):
+    def run(hours, *options):
+        lines = [{"msg_id": hour, "published_at": at(hours=hour), "value": b"Arden"} for hour in hours]
+        folder = write_tables(tmp_path / "input", line_messages=lines)
+        cli.main(["tag_line_stream", "--input", folder, "--output", str(tmp_path), "--drain", *options])
+
+    write_tables(tmp_path / "input", tracked_keywords=keywords(Arden=["arden"]))
+    run([0, 2], "--subscribe-at", at(hours=2).isoformat())
+    run([1, 3])
+    assert_same_rows(result(spark, tmp_path, "tag_line_stream").select("msg_id").distinct(), [(2,), (3,)])

@@ -1,19 +1,20 @@
 """Message parsing against Python's own readers, and packing as an exact inverse of unpacking."""
 
 import json
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from hustings.functions.payloads import POST_FIELDS
-from hustings.job import Settings
+from hustings.job import SECOND_WEEK, Settings
 from hustings.operators import snapshots
 from hustings.operators.health import TOPICS
 from hustings.operators.messages import pack_lines, unpack_lines
 from hustings.plans import engagement, feeds, messages
 from tests.plain_readers import content_size, dictionary_post, figure, five_fields, lenient_post, strict_json
-from tests.support import assert_same_rows, at, records, tuples
+from tests.support import assert_same_rows, at, records, tuples, write_tables
 
 
 def test_top_post_messages_are_parsed_or_kept_as_corrupt(spark, any_dir):
@@ -110,3 +111,40 @@ def test_topic_and_archive_hold_the_same_lines(spark, awkward_dir, tmp_path):
     archived = feeds.publish_relevant_feed(spark, awkward_dir, Settings(output=str(tmp_path)))
     published = spark.read.parquet(f"{tmp_path}/line_messages").select("post_id", F.col("value").cast("string"))
     assert tuples(published) == tuples(archived.select("post_id", "line"))
+
+
+def test_a_total_beyond_64_bits_is_null_and_not_an_error(spark, tmp_path):
+    for figures in [("over", 2**63 - 1), ("back", 2**63 - 1), ("back", 1)], [("over", 1), ("back", -2)]:
+        value = json.dumps([{"ID": entity, "post_data": {"upvotes": str(n)}} for entity, n in figures])
+        folder = write_tables(tmp_path / "input", post_envelopes=[{"msg_id": 1, "published_at": at(), "value": value}])
+        totals = engagement.engagement_totals_stream(spark, folder, Settings(output=str(tmp_path / "output")))
+    assert_same_rows(totals.select("entity", "upvotes"), [("over", None), ("back", 2**63 - 2)])
+
+
+def test_a_flow_from_the_latest_position_counts_only_later_messages(spark, sample_dir, tmp_path):
+    topics = {name: records(sample_dir, name) for name in ("hot_post_messages", "post_envelopes")}
+    later = {name: [row["value"] for row in rows if row["published_at"] >= SECOND_WEEK] for name, rows in topics.items()}
+    keywords, posts = records(sample_dir, "tracked_keywords"), defaultdict(list)
+    for fields in filter(None, map(lenient_post, later["hot_post_messages"])):
+        line = f"{fields[0] or ''} {fields[1] or ''}".lower()
+        for entity in {row["entity"] for row in keywords if row["keyword"].lower() in line}:
+            posts[entity].append(dict(zip(POST_FIELDS, fields)))
+    for value in later["post_envelopes"]:
+        for element in strict_json(value) if value and content_size("post_envelopes", value) else []:
+            posts[element.get("ID")].append(element.get("post_data") or {})
+
+    def total(entity, name):
+        valid = [n for post in posts[entity] if (n := figure(post.get(name))) is not None]
+        return sum(valid) if valid else None
+
+    def site(post):
+        return (found := re.search(r"https?://(?:www\.)?([^/]+)", post.get("url") or "")) and found[1]
+
+    counts = Counter((entity, site(post)) for entity in posts for post in posts[entity])
+    expected = [(*key, n, total(key[0], "upvotes"), total(key[0], "comments")) for key, n in counts.items()]
+    write_tables(tmp_path / "input", tracked_keywords=keywords)
+    for half, subscribe_at in enumerate([SECOND_WEEK, at(days=99)]):
+        folder = write_tables(tmp_path / "input", **{name: rows[half::2] for name, rows in topics.items()})
+        settings = Settings(output=str(tmp_path / "output"), subscribe_at=subscribe_at)
+        result = engagement.hot_posts_from_latest(spark, folder, settings)
+    assert_same_rows(result, expected)

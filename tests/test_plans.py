@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from hustings.operators.messages import pack_lines
 from hustings.operators.rankings import top_lists
 from hustings.plans import engagement, mentions, messages, rankings, text
 from hustings.sources.tables import Tables
@@ -44,3 +45,8 @@ def test_ranking_a_community_reads_only_its_rows_and_no_text(spark, awkward_dir)
 
 def test_vectorising_shuffles_only_to_find_each_posts_last_delivery(spark, awkward_dir):
     assert plan(text.vectorize_posts(spark, awkward_dir)).count("Exchange hashpartitioning") == 1
+
+
+def test_envelopes_are_packed_without_a_shuffle(spark):
+    lines = spark.range(0, 100, 1, 4).selectExpr("id AS msg_id", "'Arden' AS entity", "string(id) AS line")
+    assert "Exchange" not in plan(pack_lines(lines, ["msg_id"]))
