@@ -1,17 +1,19 @@
 """Jobs that train, test, explain and apply the sentiment classifier."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.functions.labels import sentiment_class
 from hustings.job import DEFAULTS, Job, Settings
 from hustings.operators import labeled_csv, mood, sentiment
 from hustings.operators.kernel import KernelModel
 from hustings.operators.posts import latest_deliveries, with_line
-from hustings.operators.sentiment import SentimentModel, TrainingSet
+from hustings.operators.sentiment import Classifier, SentimentModel, TrainingSet
+from hustings.scale.concurrency import side_by_side
 from hustings.sources import csv_files
 from hustings.sources.batch_folder import BatchFolder
+from hustings.sources.files import Location
 from hustings.sources.model_store import ModelStore
 from hustings.sources.tables import Folders
 from hustings.streaming import sentiment as stages
@@ -33,43 +35,47 @@ def read_labeled_csv(spark: SparkSession, input_dir: Folders, settings: Settings
 def train_sentiment_model(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Train the classifier on the labelled CSV files, save it, and classify the labelled texts with the saved model."""
     job = Job(spark, input_dir, settings)
-    model = _saved(job, SentimentModel.train(TrainingSet(_csv_records(job))))
+    model = _saved(job, SentimentModel.train(_training_set(job, _csv_records(job))))
     return sentiment.predictions(model, _labeled_texts(job))
 
 
 def evaluate_sentiment_model(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Train on four fifths of the labelled texts, and return the confusion matrix of the other fifth."""
-    labeled = _labeled_texts(Job(spark, input_dir, settings))
-    model = SentimentModel.train(TrainingSet(labeled.where(~sentiment.is_held_out())))
+    job = Job(spark, input_dir, settings)
+    labeled = _labeled_texts(job)
+    model = SentimentModel.train(_training_set(job, labeled.where(~sentiment.is_held_out())))
     return sentiment.confusion_matrix(sentiment.predictions(model, labeled.where(sentiment.is_held_out())))
 
 
 def tune_sentiment_model(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose the regularisation strength by cross-validation, and save a model refitted with it on all texts."""
     job = Job(spark, input_dir, settings)
-    training = TrainingSet(_labeled_texts(job), keep=["text_id"])
-    trials = sentiment.cross_validate(training)
-    _saved(job, SentimentModel.train(training, float(trials.where("chosen").first().strength)))
+    labeled = _labeled_texts(job)
+    trials = sentiment.cross_validate(labeled, long_text_factor=settings.long_text_factor)
+    _saved(job, SentimentModel.train(_training_set(job, labeled), float(trials.where("chosen").first().strength)))
     return trials
 
 
 def sentiment_term_weights(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain the classifier by the twenty common terms that push hardest towards each class."""
-    return _model(Job(spark, input_dir, settings)).strongest_terms()
+    model = _model(Job(spark, input_dir, settings))
+    if not isinstance(model, SentimentModel):
+        raise ValueError("only a linear model has term weights")
+    return model.strongest_terms()
 
 
 def kernel_sentiment_model(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
     """Train and save the radial-kernel classifier on four fifths of the labelled texts, and classify all of them."""
     job = Job(spark, input_dir, settings)
     labeled = _labeled_texts(job)
-    trained = KernelModel.train(TrainingSet(labeled.where(~sentiment.is_held_out())))
+    trained = KernelModel.train(_training_set(job, labeled.where(~sentiment.is_held_out())))
     path = ModelStore(job.output / "kernel_model").add(trained.save)
-    marked = labeled.withColumns({"held_out": sentiment.is_held_out(), "actual": sentiment_class("sentiment")})
-    return KernelModel.load(spark, path).classify(marked).select("text_id", "held_out", "actual", "predicted")
+    outcomes = sentiment.predictions(KernelModel.load(spark, path), labeled)
+    return outcomes.select("text_id", sentiment.is_held_out().alias("held_out"), "actual", "predicted")
 
 
 def predict_post_sentiment(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
-    """Classify every stored post with the saved model, and store it with the score of each class."""
+    """Classify every stored post with the saved model, and store it with a linear model's score of each class."""
     job = Job(spark, input_dir, settings)
     posts = with_line(latest_deliveries(job.tables.read("submissions")))
     scored = BatchFolder(job.output / "post_sentiment", _SCORED_POST)
@@ -97,7 +103,7 @@ def sentiment_board_stream(spark: SparkSession, input_dir: Folders, settings: Se
     """Classify the tagged-line topic, and keep a board of negative, neutral and positive posts per person."""
     job = Job(spark, input_dir, settings)
     model = _model(job)
-    envelopes = job.input_topic("line_envelopes").subscribe()
+    envelopes = job.subscribe("line_envelopes", "sentiment_board")
     with job.streams() as streams:
         counts = stages.keep_board(streams, envelopes, job.watchlist, model, job.output / "sentiment_board")
     return mood.sentiment_board(counts.read(), job.watchlist)
@@ -112,6 +118,22 @@ def live_feed_to_sentiment(spark: SparkSession, input_dir: Folders, settings: Se
     return scored.read()
 
 
+def compare_models_stream(spark: SparkSession, input_dir: Folders, settings: Settings = DEFAULTS) -> DataFrame:
+    """Classify the tagged-line topic with the kernel and the linear model, to show what the choice changes."""
+    job = Job(spark, input_dir, settings)
+    folder = job.output / "model_comparison"
+    stores = {KernelModel: ModelStore(folder / "kernel_model"), SentimentModel: _models(job)}
+    kernel, linear = side_by_side(spark, [partial(_newest, job, *each) for each in stores.items()])
+    envelopes = job.subscribe("line_envelopes", "compare_models")
+    with job.streams() as streams:
+        scored = stages.compare_models(streams, envelopes, job.watchlist, {"kernel": kernel, "linear": linear}, folder)
+    return scored.read()
+
+
+def _training_set(job: Job, labeled: DataFrame) -> TrainingSet:
+    return TrainingSet(labeled, job.settings.long_text_factor)
+
+
 def _labeled_texts(job: Job) -> DataFrame:
     return job.tables.read_for_text_work("labeled_texts").withColumnRenamed("clean_text", "text")
 
@@ -138,13 +160,18 @@ def _saved(job: Job, model: SentimentModel) -> SentimentModel:
     return SentimentModel.load(job.spark, _models(job).add(model.save))
 
 
-def _model(job: Job) -> SentimentModel:
-    """The model named in the settings, else the newest in the output folder, else one trained now on all texts."""
+def _newest(job: Job, kind: type[SentimentModel | KernelModel], store: ModelStore) -> Classifier:
+    """The store's newest model, which is first trained on all labelled texts if there is none."""
+    path = store.newest(or_save=lambda path: kind.train(_training_set(job, _labeled_texts(job))).save(path))
+    return kind.load(job.spark, path)
 
-    def train_and_save(path: str) -> None:
-        SentimentModel.train(TrainingSet(_labeled_texts(job))).save(path)
 
-    return SentimentModel.load(job.spark, job.settings.model or _models(job).newest(or_save=train_and_save))
+def _model(job: Job) -> Classifier:
+    """The linear or kernel model named in the settings, or else the output folder's linear one."""
+    if not (path := job.settings.model):
+        return _newest(job, SentimentModel, _models(job))
+    kind = KernelModel if (Location(job.spark, path) / "landmarks").exists() else SentimentModel
+    return kind.load(job.spark, path)
 
 
 def _classified_mentions(job: Job, *columns: str) -> DataFrame:

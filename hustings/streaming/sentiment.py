@@ -1,5 +1,7 @@
 """Stages that classify a stream with a saved sentiment model."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,16 +9,17 @@ from hustings.functions.labels import CLASSES
 from hustings.functions.times import time_label
 from hustings.operators import mood
 from hustings.operators.messages import unpack_lines
-from hustings.operators.sentiment import SentimentModel
+from hustings.operators.sentiment import Classifier
 from hustings.operators.tagging import Watchlist
 from hustings.sources.batch_folder import BatchFolder
 from hustings.sources.files import Location
-from hustings.sources.merge_table import MergeTable
+from hustings.sources.merge_table import MergeTable, summed
 from hustings.streaming.runner import Batch, Streams
 
 _COUNTS = ", ".join(["entity string", *[f"{name} bigint" for name in CLASSES]])
 _BOARD = "time_label string, entity string, sentiment string, label string, position int, n bigint, entity_total bigint"
 _SCORED = "post_id bigint, received_at timestamp, entity string, line string, sentiment string"
+_COUNTS_BY_MODEL = "model string, entity string, sentiment string, n bigint"
 
 
 def running_counts(location: Location) -> MergeTable:
@@ -25,7 +28,7 @@ def running_counts(location: Location) -> MergeTable:
 
 
 def keep_board(
-    streams: Streams, envelopes: DataFrame, watchlist: Watchlist, model: SentimentModel, location: Location
+    streams: Streams, envelopes: DataFrame, watchlist: Watchlist, model: Classifier, location: Location
 ) -> MergeTable:
     """Classify the lines tagged with a tracked person, and save the whole board after each batch under its time."""
     counts = running_counts(location / "counts")
@@ -43,7 +46,7 @@ def keep_board(
 
 
 def score_posts(
-    streams: Streams, posts: DataFrame, watchlist: Watchlist, model: SentimentModel, location: Location
+    streams: Streams, posts: DataFrame, watchlist: Watchlist, model: Classifier, location: Location
 ) -> BatchFolder:
     """Append every mention with its post's class to a table, and keep running counts beside it."""
     scored = BatchFolder(location / "mentions", _SCORED)
@@ -56,3 +59,26 @@ def score_posts(
 
     streams.each_batch("score_posts", posts.select("post_id", "received_at", "line"), handle)
     return scored
+
+
+def compare_models(
+    streams: Streams, envelopes: DataFrame, watchlist: Watchlist, models: Mapping[str, Classifier], location: Location
+) -> BatchFolder:
+    """Append every tracked line's class by each named model to a table, and keep running counts per model beside it."""
+    classes = [f"{name}_sentiment string" for name in models]
+    scored = BatchFolder(location / "lines", ", ".join(["msg_id bigint, position int, entity string", *classes]))
+    counts = MergeTable(location / "counts", _COUNTS_BY_MODEL, summed("model", "entity", "sentiment"))
+    prepared = {name: model.prepare() for name, model in models.items()}
+
+    def handle(batch: Batch) -> None:
+        rows = batch.rows
+        for name, model in prepared.items():
+            rows = model.classify(rows).select(*rows.columns, F.col("sentiment").alias(f"{name}_sentiment"))
+        scored.append(batch.name, rows)
+        by_model = [F.col(f"{name}_sentiment").alias(name) for name in models]
+        verdicts = scored.read([batch.name]).unpivot("entity", by_model, "model", "sentiment")
+        counts.merge(verdicts.withColumn("n", F.lit(1)), batch.id)
+
+    lines = unpack_lines(envelopes).where(watchlist.is_tracked(F.col("entity")))
+    streams.each_batch("compare_models", lines.select("msg_id", "position", "entity", "line"), handle)
+    return scored

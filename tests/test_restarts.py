@@ -6,13 +6,12 @@ from datetime import timedelta
 import pytest
 
 from hustings.job import Settings
-from hustings.plans import engagement, feeds, links, mentions, messages, rankings, summaries
+from hustings.plans import engagement, feeds, links, mentions, messages, rankings, sentiment, summaries
 from hustings.session import configured
-from hustings.sources.files import Location
 from hustings.streaming.runner import SMALL_STATE_PARTITIONS
 from tests import awkward
 from tests.statements import STATEMENTS
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, at, run_selected, sql, write_tables
+from tests.support import AS_ON_A_CLUSTER, Outage, assert_same_rows, at, keywords, post, run_selected, sql, write_tables
 
 IN_ANY_ORDER = [
     feeds.publish_live_feed,
@@ -37,34 +36,28 @@ IN_ANY_ORDER = [
     summaries.interval_digest_stream,
     summaries.read_archived_interval,
 ]
+# SQL cannot state these, so they are held against a run in one batch.
+LIKE_ONE_BATCH = [
+    messages.tag_hot_post_stream,
+    links.approx_heavy_domains_stream,
+    summaries.summarize_intervals,
+    sentiment.sentiment_board_stream,
+    sentiment.live_feed_to_sentiment,
+    sentiment.compare_models_stream,
+]
 FETCH_BY_FETCH = [feeds.publish_top_posts, engagement.top_posts_to_engagement, links.top_posts_to_domains]
 WITH_SPARKS_OWN_SINK = [feeds.read_line_topic, feeds.land_new_posts]
-
-
-class Outage:
-    """Makes a job fail just after it has committed a batch, and so before its checkpoint records that."""
-
-    def __init__(self, patch: pytest.MonkeyPatch):
-        self.pending: set[str] = set()
-        rename_to = Location.rename_to
-
-        def rename_and_fail(source: Location, target: Location) -> None:
-            rename_to(source, target)
-            for output in [each for each in list(self.pending) if target.path.startswith(each)]:
-                self.pending.remove(output)
-                raise OSError("simulated outage")
-
-        patch.setattr(Location, "rename_to", rename_and_fail)
+FIXED = {name: awkward.TABLES[name] for name in ("tracked_keywords", "prompt_templates", "labeled_texts")}
 
 
 def instalments(job) -> list[dict]:
-    """The awkward tables in three parts: shuffled, or for the top-post flows in whole fetches."""
+    """The awkward tables in three parts: shuffled, or for the top-post flows in whole fetches out of order."""
     if job in FETCH_BY_FETCH:
-        spans = [(at(days=-9), at(hours=6)), (at(hours=6), at(days=7)), (at(days=7), at(days=99))]
+        spans = [(at(hours=6), at(days=7)), (at(days=7), at(days=99)), (at(days=-9), at(hours=6))]
         readings = awkward.TABLES["post_readings"]
         parts = [[row for row in readings if start <= row["fetched_at"] < end] for start, end in spans]
         return [{"post_readings": part} for part in parts]
-    growing = {name: rows for name, rows in awkward.TABLES.items() if name != "tracked_keywords"}
+    growing = {name: rows for name, rows in awkward.TABLES.items() if name not in FIXED}
     shuffled = {name: random.Random(1).sample(rows, len(rows)) for name, rows in growing.items()}
     return [{name: rows[part::3] for name, rows in shuffled.items()} for part in range(3)]
 
@@ -77,7 +70,7 @@ def interrupted(request, spark, tmp_path_factory):
         folder = root / job.__name__
         settings = Settings(output=str(folder / "output"), files_per_batch=1)
         first, *later = instalments(job)
-        input_dir = write_tables(folder / "input", tracked_keywords=awkward.KEYWORDS, **first)
+        input_dir = write_tables(folder / "input", **FIXED, **first)
         job(spark, input_dir, settings)
         for tables in later:
             write_tables(folder / "input", **tables)
@@ -97,6 +90,36 @@ def test_nothing_is_lost_or_repeated(job, interrupted, awkward_dir):
     assert_same_rows(interrupted[job].result(), sql(awkward_dir, STATEMENTS[job]))
 
 
+@pytest.mark.parametrize("job", LIKE_ONE_BATCH)
+def test_an_interrupted_run_equals_one_in_a_single_batch(spark, job, interrupted, awkward_dir):
+    # Serials follow the order in which intervals were closed.
+    whole = job(spark, awkward_dir).drop("serial").toArrow()
+    assert_same_rows(interrupted[job].result().select(whole.column_names), whole)
+
+
+def reading(post_id, hours, score):
+    return post(post_id, "Arden", fetched_at=at(hours=hours), score=score)
+
+
+def test_a_late_fetch_corrects_the_totals_after_it(spark, tmp_path):
+    write_tables(tmp_path / "input", tracked_keywords=keywords(Arden=["arden"]))
+    for readings in [reading(1, 6, 10), reading(3, 18, 1)], [reading(2, 12, 100)], []:
+        folder = write_tables(tmp_path / "input", post_readings=readings)
+        curve = engagement.top_posts_to_engagement(spark, folder, Settings(output=str(tmp_path / "output")))
+    assert_same_rows(curve.select("step", "upvotes"), [(1, 10), (2, 110), (3, 111)])
+    assert spark.read.parquet(f"{tmp_path}/output/engagement_snapshots").count() == 4
+
+
+def test_a_top_reading_that_misses_its_fetch_is_set_aside_once(spark, tmp_path, caplog):
+    on_time = [reading(post_id, 6, 50) for post_id in range(10)]
+    for readings in on_time, [reading(10, 6, 99), reading(11, 6, 1)], []:
+        folder = write_tables(tmp_path / "input", post_readings=readings)
+        published = feeds.publish_top_posts(spark, folder, Settings(output=str(tmp_path / "output")))
+    assert_same_rows(published.select("post_id"), [(post_id,) for post_id in range(10)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/output/quarantine/top_posts").select("post_id"), [(10,)])
+    assert caplog.text.count("1 top readings came after") == 1
+
+
 def test_a_restarted_reader_keeps_its_first_starting_point(spark, tmp_path):
     def message(msg_id):
         return [{"msg_id": msg_id, "published_at": at(hours=msg_id), "value": b"x"}]

@@ -109,8 +109,8 @@ def test_tuning_chooses_the_best_strength_and_saves_a_model(spark, sample_dir, t
 
 def test_a_fold_learns_nothing_from_the_texts_that_it_is_tested_on(spark):
     own_words = [(text_id, f"only{text_id}", "negative" if text_id % 4 else "positive") for text_id in range(120)]
-    training = TrainingSet(spark.createDataFrame(own_words, f"text_id bigint, {LABELED}"), keep=["text_id"])
-    assert_same_rows(cross_validate(training, ["0.001"]).select("n_test", "correct"), [(40, 30)] * 3)
+    labeled = spark.createDataFrame(own_words, f"text_id bigint, {LABELED}")
+    assert_same_rows(cross_validate(labeled, ["0.001"]).select("n_test", "correct"), [(40, 30)] * 3)
 
 
 def test_the_strongest_terms_are_typical_of_their_class(spark, sample_dir):
@@ -185,11 +185,19 @@ def test_the_live_flow_reuses_its_model_across_a_restart(spark, classified, tmp_
     assert_same_rows(counts, [(entity, *per_class(rows)) for (entity, _), rows in grouped(expected, lambda row: None)])
 
 
-def test_a_vocabulary_wider_than_the_coefficient_array_keeps_every_term(spark, either_scale):
-    texts = [(f"{name} {name} filler{number}", name) for number in range(100) for name in CLASSES]
-    model = SentimentModel.train(TrainingSet(spark.createDataFrame(texts, LABELED), max_features=16))
-    lines = spark.createDataFrame([(f"{name} {name} filler7",) for name in CLASSES], ["line"])
-    assert_same_rows(model.classify(lines).select("known_terms", "sentiment"), [(3, name) for name in CLASSES])
+def test_every_term_has_a_weight_of_its_own_or_the_model_is_refused(spark, either_scale):
+    texts = [(f"{name}{number}", name) for number in range(100) for name in CLASSES]
+    labeled = spark.createDataFrame(texts, LABELED)
+    model = SentimentModel.train(TrainingSet(labeled, max_features=300))
+    assert_same_rows(model.classify(labeled.select("text"), "text").select("text", "sentiment"), texts)
+    with pytest.raises(ValueError, match="300 terms exceeds max_features=299"):
+        TrainingSet(labeled, max_features=299)
+
+
+def test_long_texts_count_fully_on_request(spark):
+    labeled = spark.createDataFrame([("aa", "neutral")] * 20 + [("bb " * 500, "positive")], LABELED)
+    assert TrainingSet(labeled).counts.where("influence < 1").count() == 1
+    assert TrainingSet(labeled, long_text_factor=None).counts.where("influence = 1").count() == 21
 
 
 @pytest.mark.parametrize("texts", [["aa", "bb"], [None, "?"]], ids=["one class", "no terms"])
@@ -197,7 +205,7 @@ def test_degenerate_training_sets_give_the_only_class(spark, texts):
     training = TrainingSet(spark.createDataFrame([(text, "neutral") for text in texts], LABELED))
     unseen = spark.range(1).withColumn("text", F.lit("aa"))
     assert SentimentModel.train(training).classify(unseen, "text").first().sentiment == "neutral"
-    assert KernelModel.train(training).classify(unseen).first().predicted == "neutral"
+    assert KernelModel.train(training).classify(unseen, "text").first().sentiment == "neutral"
 
 
 def test_training_without_texts_is_refused(spark):
@@ -216,4 +224,19 @@ def test_the_kernel_model_learns_negation_which_no_linear_model_can(spark):
     rule = [("good", "positive"), ("bad", "negative"), ("so so", "neutral")]
     rule += [("not good", "negative"), ("not bad", "positive")]
     model = KernelModel.train(TrainingSet(spark.createDataFrame(rule * 40, LABELED)))
-    assert_same_rows(model.classify(spark.createDataFrame(rule, LABELED)).drop("sentiment"), rule)
+    assert_same_rows(model.classify(spark.createDataFrame(rule, LABELED).select("text"), "text"), rule)
+
+
+def test_streams_classify_with_the_saved_kernel_model_as_a_table_does(spark, awkward_dir, classified, tmp_path):
+    compared = sentiment.compare_models_stream(spark, awkward_dir, Settings(output=str(tmp_path)))
+    kernel_model = f"{tmp_path}/model_comparison/kernel_model/version-1"
+    tracked = [row for row in classified(TAGGED_LINES) if row["entity"] in {row["entity"] for row in awkward.KEYWORDS}]
+    lines = spark.createDataFrame([(row["line"],) for row in tracked], "line string")
+    by_kernel = dict(KernelModel.load(spark, kernel_model).classify(lines).collect())
+    keys = ("msg_id", "position", "entity")
+    assert_same_rows(compared, [(*map(row.get, keys), by_kernel[row["line"]], row["sentiment"]) for row in tracked])
+    counts = spark.read.parquet(f"{tmp_path}/model_comparison/counts/*/*").groupBy("model").sum("n")
+    assert_same_rows(counts, [("kernel", len(tracked)), ("linear", len(tracked))])
+
+    board = sentiment.sentiment_board_stream(spark, awkward_dir, Settings(model=kernel_model))
+    assert_same_rows(board, board_of([{**row, "sentiment": by_kernel[row["line"]]} for row in tracked]))
