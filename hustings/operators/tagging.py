@@ -134,7 +134,7 @@ def _tags_in_one_pass(keywords: Mapping[str, Sequence[str]], whole_word: bool) -
 
 
 def _prefix_tree(words: Sequence[str]) -> str:
-    """A pattern for any of the sorted, distinct ``words`` that reads a shared beginning once and prefers the longest."""
+    """A pattern for any of the sorted, distinct ``words`` that reads a shared start once and prefers the longest."""
     shared = commonprefix(words)
     if len(words) == 1:
         return re.escape(shared)

@@ -29,7 +29,7 @@ class AnswerStore:
         self._prompt = F.concat(F.lit(opening), "text").alias("prompt")
 
     def summarise(self, texts: DataFrame) -> DataFrame:
-        """Add the ``summary`` of each ``text``, asking only for those not stored. Null, and logged, where that failed."""
+        """Add the ``summary`` of each ``text``, asking only for those not stored. A failure is logged, and null."""
         prompt_id = F.sha2(F.concat_ws("\n", F.lit(self._summariser.name), self._prompt), 256)
         keyed = materialize(texts.withColumn("prompt_id", prompt_id))
         unanswered = keyed.select("prompt_id", self._prompt).distinct().join(self._answered(), "prompt_id", "left_anti")

@@ -86,7 +86,7 @@ class TextArchive:
 
 
 def _keyed(lines: DataFrame) -> DataFrame:
-    """The start is repeated as a plain ``second``, for which Parquet keeps statistics however timestamps are written."""
+    """Add the start as a plain ``second``, for which Parquet keeps statistics however timestamps are written."""
     return lines.withColumns({"day": utc_date("window_start"), "second": F.unix_seconds("window_start")})
 
 

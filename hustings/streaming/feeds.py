@@ -59,7 +59,7 @@ def publish_new_fetches(readings: DataFrame, community: str, topic: Topic, too_l
     """Publish the top posts of every fetch that the topic does not have yet.
 
     A top list needs its whole fetch, so this runs after a fetch has landed and not on its files as they arrive.
-    No fetch is published twice: a reading that belongs on a list but came after it is reported and kept in ``too_late``.
+    No fetch is published twice: a reading that belongs on a list but came after it is logged and kept in ``too_late``.
     """
     top = materialize(top_per_fetch(readings, community))
     published = topic.read().select("fetched_at", "post_id")

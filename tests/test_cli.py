@@ -68,7 +68,8 @@ def test_two_followed_jobs_share_one_application(spark, awkward_dir, tmp_path):
 
 def test_a_followed_flow_carries_new_posts_through_all_its_stages(spark, tmp_path):
     def totals():
-        return [row.posts for row in mention_growth_table(Location(spark, tmp_path / "mention_growth")).read().collect()]
+        growth = mention_growth_table(Location(spark, f"{tmp_path}/mention_growth"))
+        return [row.posts for row in growth.read().collect()]
 
     watchlist = keywords(Arden=["arden"])
     folder = write_tables(tmp_path / "input", submissions=[post(1, "Arden")], tracked_keywords=watchlist)

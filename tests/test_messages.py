@@ -123,7 +123,7 @@ def test_a_total_beyond_64_bits_is_null_and_not_an_error(spark, tmp_path):
 
 def test_a_flow_from_the_latest_position_counts_only_later_messages(spark, sample_dir, tmp_path):
     topics = {name: records(sample_dir, name) for name in ("hot_post_messages", "post_envelopes")}
-    later = {name: [row["value"] for row in rows if row["published_at"] >= SECOND_WEEK] for name, rows in topics.items()}
+    later = {key: [row["value"] for row in rows if row["published_at"] >= SECOND_WEEK] for key, rows in topics.items()}
     keywords, posts = records(sample_dir, "tracked_keywords"), defaultdict(list)
     for fields in filter(None, map(lenient_post, later["hot_post_messages"])):
         line = f"{fields[0] or ''} {fields[1] or ''}".lower()
