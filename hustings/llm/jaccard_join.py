@@ -37,6 +37,7 @@ TILE_SETS = 256
 SHINGLES_PER_SET = 2048
 
 _SET = ("set_id", "set_check")
+_SHINGLE_SET = "size bigint, set_id bigint, set_check bigint, shingles array<bigint>"
 
 
 class SimilarDocuments:
@@ -93,7 +94,7 @@ class SimilarDocuments:
 
     def _shingle_sets(self, texts: DataFrame, share: float) -> DataFrame:
         others = [f"{name} bigint" for name in texts.columns if name not in (*KEY, "text")]
-        schema = ", ".join([KEY_SCHEMA, *others, "size bigint, set_id bigint, set_check bigint, shingles array<bigint>"])
+        schema = ", ".join([KEY_SCHEMA, *others, _SHINGLE_SET])
         return texts.mapInArrow(partial(_shingle, width=self._width, share=share), schema)
 
     def _classes(self, probed: DataFrame) -> DataFrame:

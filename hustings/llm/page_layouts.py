@@ -21,7 +21,11 @@ class Part(NamedTuple):
     phrases: tuple[str, ...] = ()
 
 
-MENU = Part("nav", "nav navbar navigation menu main-menu topnav breadcrumb breadcrumbs pagination", ("Home", "About us"))
+MENU = Part(
+    "nav",
+    "nav navbar navigation menu main-menu topnav breadcrumb breadcrumbs pagination",
+    ("Home", "About us"),
+)
 HEADER = Part("header", "header site-header masthead top topbar head banner logo brand", ("Sign in", "Search"))
 FOOTER = Part(
     "footer",

@@ -35,7 +35,8 @@ def maximal_matches(text, items):
 def corpus():
     writer = Writer()
     long, other = writer.words(40), writer.text(12)
-    items = [(2, " ".join(long)), (10, " ".join(long[20:])), (3, "Short item, É!"), (4, None), (5, "?!"), (6, "ho " * 12)]
+    items = [(2, " ".join(long)), (10, " ".join(long[20:])), (3, "Short item, É!")]
+    items += [(4, None), (5, "?!"), (6, "ho " * 12)]
     items += [(None, other), (3, "the same id"), (3, "the same id")]
     texts = [
         f"{writer.text(7)} {', '.join(long).replace('a', 'A')}. {writer.text(5)}",
