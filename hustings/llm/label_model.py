@@ -2,6 +2,9 @@
 
 A rule that does not abstain names the true class with its own accuracy, independently of the others (Dawid and Skene,
 1979; Ratner et al., "Data Programming", 2016). The counts of the distinct ballots are all that the fit needs.
+
+Accuracy is estimated for each class apart. Most rules see only one kind of junk and approve of the other kinds; with
+a single accuracy, earned on the many good documents, they would outvote the rules that do see it.
 """
 
 import math
@@ -14,23 +17,43 @@ from pyspark.sql import functions as F
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # Every estimate starts here, and counts as seen this many times, so that a rule which seldom votes keeps some say.
-PRIOR_ACCURACY = 0.8
+# A rule is expected to pass nearly all good documents, and to see about half of the bad ones.
+PRIOR_GOOD_SHARE = 0.8
+PRIOR_ON_GOOD = 0.95
+PRIOR_ON_BAD = 0.5
 PRIOR_VOTES = 10
 TOLERANCE = 1e-7
 
 
+class Accuracy(NamedTuple):
+    """How often a rule is right when it votes on a good document, and when it votes on a bad one."""
+
+    on_good: float
+    on_bad: float
+
+    def evidence(self, vote: int) -> float:
+        """What a vote adds to the log odds of a good document."""
+        ratios = {GOOD: self.on_good / (1 - self.on_bad), ABSTAIN: 1, BAD: (1 - self.on_good) / self.on_bad}
+        return math.log(ratios[vote])
+
+
 class LabelModel(NamedTuple):
-    """The share of good documents, and each rule's accuracy when it votes."""
+    """The share of good documents, and each rule's accuracy."""
 
     good_share: float
-    accuracies: tuple[float, ...]
+    accuracies: tuple[Accuracy, ...]
 
     def posterior(self, votes: Sequence[Column]) -> Column:
         """The probability that a document with these votes is good."""
-        return 1 / (1 + F.exp(-self.log_odds(votes)))
+        evidence = [
+            F.when(vote == GOOD, rule.evidence(GOOD)).when(vote == BAD, rule.evidence(BAD)).otherwise(0.0)
+            for vote, rule in zip(votes, self.accuracies)
+        ]
+        return 1 / (1 + F.exp(-sum(evidence, F.lit(_logit(self.good_share)))))
 
-    def log_odds(self, votes: Sequence[int] | Sequence[Column]) -> float | Column:
-        return sum((vote * _logit(each) for vote, each in zip(votes, self.accuracies)), _logit(self.good_share))
+    def probability(self, ballot: Sequence[int]) -> float:
+        """The ``posterior`` of one ballot."""
+        return 1 / (1 + math.exp(-sum(map(Accuracy.evidence, self.accuracies, ballot), _logit(self.good_share))))
 
 
 def fit_label_model(ballots: Mapping[tuple[int, ...], int], known: Sequence[float | None]) -> LabelModel:
@@ -39,23 +62,32 @@ def fit_label_model(ballots: Mapping[tuple[int, ...], int], known: Sequence[floa
     No rule is taken to be worse than chance, which keeps the classes from trading places.
     """
     ballots = dict(sorted(ballots.items()))
-    model = LabelModel(PRIOR_ACCURACY, tuple(accuracy or PRIOR_ACCURACY for accuracy in known))
+    assumed = [Accuracy(accuracy or PRIOR_ON_GOOD, accuracy or PRIOR_ON_BAD) for accuracy in known]
+    model = LabelModel(PRIOR_GOOD_SHARE, tuple(assumed))
     while True:
-        good = {votes: 1 / (1 + math.exp(-model.log_odds(votes))) for votes in ballots}
-        accuracies = []
-        for rule, accuracy in enumerate(known):
-            cast = [votes for votes in ballots if votes[rule] != ABSTAIN]
-            right = sum(ballots[votes] * (good[votes] if votes[rule] == GOOD else 1 - good[votes]) for votes in cast)
-            accuracies.append(accuracy or max(0.5, _smoothed(right, sum(map(ballots.get, cast)))))
-        good_share = _smoothed(sum(count * good[votes] for votes, count in ballots.items()), sum(ballots.values()))
-        change = math.dist((good_share, *accuracies), (model.good_share, *model.accuracies))
-        model = LabelModel(good_share, tuple(accuracies))
-        if change < TOLERANCE:
+        good = {votes: count * model.probability(votes) for votes, count in ballots.items()}
+        bad = {votes: count - good[votes] for votes, count in ballots.items()}
+        accuracies = [assumed[rule] if fixed else _estimate(rule, good, bad) for rule, fixed in enumerate(known)]
+        updated = LabelModel(_smoothed(sum(good.values()), sum(ballots.values()), PRIOR_GOOD_SHARE), tuple(accuracies))
+        changes = [abs(updated.good_share - model.good_share), *map(math.dist, updated.accuracies, model.accuracies)]
+        model = updated
+        if max(changes) < TOLERANCE:
             return model
 
 
-def _smoothed(hits: float, trials: float) -> float:
-    return (hits + PRIOR_VOTES * PRIOR_ACCURACY) / (trials + PRIOR_VOTES)
+def _estimate(rule: int, good: Mapping[tuple[int, ...], float], bad: Mapping[tuple[int, ...], float]) -> Accuracy:
+    """A rule's accuracy, from the expected numbers of good and of bad documents with each ballot."""
+
+    def share(documents: Mapping[tuple[int, ...], float], right: int, prior: float) -> float:
+        cast = [(votes[rule], count) for votes, count in documents.items() if votes[rule] != ABSTAIN]
+        return _smoothed(sum(count for vote, count in cast if vote == right), sum(count for _, count in cast), prior)
+
+    on_good = share(good, GOOD, PRIOR_ON_GOOD)
+    return Accuracy(on_good, max(share(bad, BAD, PRIOR_ON_BAD), 1 - on_good))
+
+
+def _smoothed(hits: float, trials: float, prior: float) -> float:
+    return (hits + PRIOR_VOTES * prior) / (trials + PRIOR_VOTES)
 
 
 def _logit(probability: float) -> float:

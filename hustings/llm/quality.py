@@ -52,7 +52,7 @@ RULES = (
     Rule("stop_words", bad="n_stop_words < 0.05 * n_words", good="n_stop_words >= 0.15 * n_words"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
     Rule("shouting", bad="n_shouted_words > 0.3 * n_words", good="n_shouted_words <= 0.05 * n_words"),
-    Rule("ended_lines", bad="n_ended_lines < 0.3 * n_lines", good="n_ended_lines > 0.9 * n_lines"),
+    Rule("ended_lines", bad="n_ended_lines + 1 < 0.3 * n_lines", good="n_ended_lines > 0.9 * n_lines"),
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_words", bad="n_repeat_words > 0.3 * n_words"),
     Rule("abuse", bad="n_abusive_words >= greatest(2, 0.005 * n_words)", accuracy=1 - 1e-15),

@@ -3,9 +3,12 @@
 import random
 import re
 from collections import Counter
+from itertools import chain
 
 import pytest
+from pyspark.sql import functions as F
 
+from hustings.llm.corpus import read_table
 from hustings.llm.label_model import fit_label_model
 from hustings.llm.quality import assess_quality, find_abusive_words, keep_good_documents
 from tests.llm import corpora
@@ -57,14 +60,21 @@ def test_a_corpus_without_junk_loses_nothing(spark):
 
 
 def test_accuracies_are_recovered_without_labels():
-    pick, accuracies = random.Random(0), [0.95, 0.85, 0.75, 0.6, 0.9]
-    truths = pick.choices([1, -1], [0.7, 0.3], k=40_000)
+    pick, accuracies = random.Random(0), [(0.95, 0.95), (0.85, 0.85), (0.75, 0.75), (0.6, 0.6), (0.9, 0.9), (0.98, 0.3)]
+    truths = pick.choices([1, -1], [0.7, 0.3], k=80_000)
     ballots = Counter(
-        tuple((pick.random() < 0.6) * (truth if pick.random() < each else -truth) for each in accuracies)
+        tuple((pick.random() < 0.6) * (truth if pick.random() < each[truth < 0] else -truth) for each in accuracies)
         for truth in truths
     )
     model = fit_label_model(ballots, [None] * len(accuracies))
-    assert [model.good_share, *model.accuracies] == pytest.approx([0.7, *accuracies], abs=0.02)
+    assert [model.good_share, *chain(*model.accuracies)] == pytest.approx([0.7, *chain(*accuracies)], abs=0.02)
+
+
+def test_verdicts_agree_with_quality_labels_that_the_model_never_saw(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    judged = assess_quality(docs).rows.where("NOT base_failed AND votes.abuse = 0")
+    kept = dict(judged.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] >= 0.99 and kept[0] <= 0.05
 
 
 def test_abusive_words_are_found_from_labels(spark):
