@@ -9,6 +9,7 @@ The result is exact, as if every window had been compared with every other.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,18 @@ from hustings.llm.occurrences import PLACE, along_runs
 from hustings.llm.spans import cut_repeats
 from hustings.llm.words import Minimisers, Words, as_bytes, beside, mix, pieces, run_starts, spread
 from hustings.scale.joins import Lookup
+from hustings.scale.ordering import running_max, scan
 
 MIN_WORDS = 50
-# The most suffixes with the same opening words that are compared in one task.
-RUN_LIMIT = 512
+# The most neighbouring suffixes that are compared at once.
+BLOCK_SUFFIXES = 10_000
 
 _OCCURRENCE = f"{KEY_SCHEMA}, head bigint, position int"
 _SUFFIX = f"{_OCCURRENCE}, after binary, before binary"
-_SPAN = f"{KEY_SCHEMA}, start int, end int, is_copy boolean"
+_MATCH = f"{KEY_SCHEMA}, start int, end int, is_copy boolean, window bigint"
 
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, run_limit: int = RUN_LIMIT) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, block: int = BLOCK_SUFFIXES) -> DataFrame:
     """Every row of ``docs`` without the words of any ``min_words`` in a row that already occurred earlier.
 
     Words are split at white space, with A to Z lower-cased. Earlier means in an earlier document or earlier in the
@@ -38,40 +40,43 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, run_limi
     row is one document and no copy of itself. Null ids, ties, long texts, empty tables and further columns follow
     the rules of the package.
     """
-    return cut_repeats(docs, repeated_spans(docs, min_words, run_limit))
+    return cut_repeats(docs, repeated_spans(docs, min_words, block))
 
 
-def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, run_limit: int = RUN_LIMIT) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, block: int = BLOCK_SUFFIXES) -> DataFrame:
     """Overlapping spans (``KEY``, ``start``, ``end``, ``is_copy``) that cover exactly the repeated windows.
 
     The suffixes are first sorted by their ``head`` alone, a hash of their first half window. Only those that tie
-    fetch the words around them and are sorted further. A run of more than ``run_limit`` is not given to one task:
-    each of its suffixes is extended to all its windows, and these are sorted in as many ranges as they need.
+    fetch the words around them and are sorted further, in even ranges, so a long run of equal heads is spread over
+    many tasks. Each ``block`` of neighbours finds its own copies. Of the two runs at its borders it also reports the
+    first occurrence of every window, to be matched with those of other blocks.
     """
     if min_words < 2:
         raise ValueError("a passage has at least two words")
     texts = keyed_texts(docs)
     heads = stored(texts.mapInArrow(partial(_heads, min_words=min_words), _OCCURRENCE))
-    ties = stored(
-        along_runs(heads, ["head"])
-        .where(F.col("n_occurrences") > 1)
-        .groupBy(*KEY, (F.col("n_occurrences") > run_limit).alias("crowded"))
-        .agg(F.collect_set("position").alias("positions"))
-    )
-    in_runs, in_crowds = (
-        Lookup(ties.where(F.col("crowded") == crowded).drop("crowded"), KEY).attach(texts) for crowded in (False, True)
-    )
-    from_runs = stored(
-        in_runs.mapInArrow(partial(_suffixes, min_words=min_words), _SUFFIX)
-        .repartition("head")
+    tied = along_runs(heads, ["head"]).where(F.col("n_occurrences") > 1)
+    ties = Lookup(stored(tied.groupBy(*KEY).agg(F.collect_set("position").alias("positions"))), KEY)
+    # The task of origin parts the suffixes of a row that is repeated very often.
+    matches = stored(
+        ties.attach(texts)
+        .mapInArrow(partial(_suffixes, min_words=min_words), _SUFFIX)
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange("head", "after", *PLACE, "origin")
         .sortWithinPartitions("head", "after", *PLACE)
-        .mapInArrow(partial(_match_neighbours, min_words=min_words), _SPAN)
+        .mapInArrow(partial(_match_neighbours, min_words=min_words, block=block), _MATCH)
     )
+    within_blocks = matches.where(F.col("window").isNull()).drop("window")
+    return within_blocks.unionByName(_across_blocks(matches.where(F.col("window").isNotNull())))
+
 
-    windows = stored(in_crowds.mapInArrow(partial(_windows, min_words=min_words), _OCCURRENCE).distinct())
-    start, is_copy = F.col("position"), F.col("first") != F.struct(*PLACE)
-    repeated = along_runs(windows, ["head"]).where(F.col("n_occurrences") > 1)
-    return from_runs.union(repeated.select(*KEY, start, start + min_words, is_copy))
+def _across_blocks(windows: DataFrame) -> DataFrame:
+    """The spans of the windows that several blocks report: each is a copy of the one before it."""
+    span = (*KEY, "start", "end")
+    distinct = windows.select("window", *span).distinct()
+    paired = scan(distinct, ["window"], span, {"previous": running_max(F.struct(*span))}, inclusive=False)
+    copy, copied = F.struct(*span, F.lit(True).alias("is_copy")), F.col("previous").withField("is_copy", F.lit(False))
+    return paired.where(F.col("previous").isNotNull()).select(F.inline(F.array(copy, copied)))
 
 
 def _head_words(min_words: int) -> int:
@@ -100,16 +105,6 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
         yield _occurrences(piece, words, at, hashes, after=after, before=before)
 
 
-def _windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Every window that chose one of the listed suffixes, by a hash of all its words."""
-    for piece in pieces(batches):
-        words = Words(piece["text"])
-        listed = _listed(piece, words, min_words)
-        suffix, step = spread(listed.last_window - listed.first_window + 1)
-        starts = listed.first_window[suffix] + step
-        yield _occurrences(piece, words, starts, words.window_hashes(min_words)[starts].view(np.int64))
-
-
 def _listed(piece: pa.RecordBatch, words: Words, min_words: int) -> Minimisers:
     """The retained suffixes that the piece's ``positions`` name."""
     is_listed = np.zeros(len(words), bool)
@@ -127,20 +122,14 @@ def _occurrences(
     return beside(piece.select([*KEY, "text"]), rows, head=heads, position=positions, **context)
 
 
-def _match_neighbours(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Work through sorted suffixes, holding each batch's last run back until it is complete."""
-    held = None
+def _match_neighbours(batches: Iterator[pa.RecordBatch], min_words: int, block: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = pa.concat_batches([held, batch]) if held else batch
-        last_run = np.flatnonzero(run_starts(rows["head"].to_numpy()))[-1]
-        yield from _extend(rows.slice(0, last_run), min_words)
-        held = rows.slice(last_run)
-    if held:
-        yield from _extend(held, min_words)
+        for start in range(0, batch.num_rows, block):
+            yield from _extend(batch.slice(start, block), min_words)
 
 
 def _extend(suffixes: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
-    """The spans of the repeated windows among complete runs of sorted suffixes.
+    """The spans of the repeated windows in a block of sorted suffixes, and the first windows of its outer runs.
 
     A window takes some words before the head and the rest after it. Its equals are the neighbours that agree far
     enough to the right, and among those the ones that agree far enough to the left.
@@ -153,25 +142,39 @@ def _extend(suffixes: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch
     by_age = np.lexsort((position, version, doc))
     by_age = by_age[run_starts(doc[by_age]) | run_starts(version[by_age]) | run_starts(position[by_age])]
 
-    originals, copies = np.zeros((2, len(head), slack + 1), bool)
-    leftwards = np.zeros(len(head), np.uint64)
+    firsts, originals, copies = np.zeros((3, len(head), slack + 1), bool)
+    leftwards = _prefix_hashes(np.zeros(len(head), np.uint64), before)
     for left in range(slack + 1):
-        if left:
-            leftwards = mix(leftwards + before[:, left - 1])
         run = np.cumsum(agreed < slack - left, dtype=np.uint64)
         rows = by_age[((left <= n_before) & (slack - left <= n_after))[by_age]]
-        windows = leftwards[rows] + run[rows]
+        windows = leftwards[left, rows] + run[rows]
         together = np.argsort(windows, kind="stable")
         opens = run_starts(windows[together])
+        firsts[rows[together], left] = opens
         copies[rows[together], left] = ~opens
         originals[rows[together], left] = opens & ~np.roll(opens, -1)
 
-    for is_copy, found in enumerate([originals, copies]):
+    def spans(rows: np.ndarray, start: np.ndarray, end: np.ndarray, is_copy: bool, window: pa.Array) -> pa.RecordBatch:
+        span = [start.astype(np.int32), end.astype(np.int32), np.full(len(rows), is_copy), window]
+        return pa.record_batch([doc[rows], version[rows], *span], [*KEY, "start", "end", "is_copy", "window"])
+
+    for is_copy, found in [(False, originals), (True, copies)]:
         rows = np.flatnonzero(found.any(axis=1))
         start = position[rows] - slack + found[rows, ::-1].argmax(axis=1)
         end = position[rows] + min_words - found[rows].argmax(axis=1)
-        span = [start.astype(np.int32), end.astype(np.int32), np.full(len(rows), bool(is_copy))]
-        yield pa.record_batch([doc[rows], version[rows], *span], [*KEY, "start", "end", "is_copy"])
+        yield spans(rows, start, end, is_copy, pa.nulls(len(rows), pa.int64()))
+
+    outer = np.flatnonzero((head == head[0]) | (head == head[-1]))
+    rightwards = _prefix_hashes(head[outer].view(np.uint64), after[outer])
+    suffix, left = np.nonzero(firsts[outer])
+    rows = outer[suffix]
+    windows = (mix(rightwards[slack - left, suffix]) + leftwards[left, rows]).view(np.int64)
+    yield spans(rows, position[rows] - left, position[rows] - left + min_words, False, pa.array(windows))
+
+
+def _prefix_hashes(seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """By length from 0, the hash of the first words in each row of a matrix."""
+    return np.stack(list(accumulate(words.T, lambda so_far, word: mix(so_far + word), initial=seeds)))
 
 
 def _padded(codes: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

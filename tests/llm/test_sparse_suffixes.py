@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from hustings.llm.sparse_suffixes import RUN_LIMIT, drop_repeated_passages
+from hustings.llm.sparse_suffixes import BLOCK_SUFFIXES, drop_repeated_passages
 from hustings.session import configured
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, rows_of, words_of
@@ -44,11 +44,11 @@ def corpus(width):
     return [*enumerate(texts), (None, twice), (500, lonely), (500, lonely), (3, texts[3]), (3, "shares only an id")]
 
 
-@pytest.mark.parametrize("width, run_limit, conf", [(50, RUN_LIMIT, {}), (50, 8, AS_ON_A_CLUSTER), (7, 40, {})])
-def test_exactly_the_repeated_windows_are_found_and_their_first_stays(spark, width, run_limit, conf):
+@pytest.mark.parametrize("width, block, conf", [(50, BLOCK_SUFFIXES, {}), (50, 8, AS_ON_A_CLUSTER), (7, 40, {})])
+def test_exactly_the_repeated_windows_are_found_and_their_first_stays(spark, width, block, conf):
     rows = corpus(width)
     with configured(spark, {**conf, "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        found = drop_repeated_passages(documents(spark, rows), width, run_limit).collect()
+        found = drop_repeated_passages(documents(spark, rows), width, block).collect()
     results = [(row.doc_id, row.n_words, row.n_repeated, *words_of(row.text)) for row in found]
     assert Counter(results) == Counter(all_windows(rows, width))
 
