@@ -3,14 +3,19 @@
 from bisect import bisect_left, bisect_right
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hustings.functions.times import utc_date
+from hustings.scale.joins import Lookup
 from hustings.sources.batch_folder import BatchFolder, no_rows
 from hustings.sources.files import Location
 
+# Up to this many intervals are named in the scan's filter; more are found by their time span and a join.
+MAX_NAMED_INTERVALS = 500
+
 _DAY = "day="
 
 
@@ -58,8 +63,12 @@ class TextArchive:
         # The calendar bounds this list, however many lines there are.
         wanted = _keyed(intervals).groupBy("day").agg(F.sort_array(F.collect_set("second"))).collect()
         folders = [folder for day, seconds in wanted for folder in self._spanning(day, seconds)]
-        listed = ", ".join(f"{second}L" for _, seconds in wanted for second in seconds)
-        return self.columns_of(self._read(folders).where(f"second IN ({listed or 'NULL'})"))
+        lines, starts = self._read(folders), [second for _, seconds in wanted for second in seconds]
+        if len(starts) <= MAX_NAMED_INTERVALS:
+            return self.columns_of(lines.where(F.col("second").isin(starts)))
+        listed = Lookup(lines.sparkSession.createDataFrame(pa.table({"second": starts})), ["second"])
+        in_span = lines.where(F.col("second").between(min(starts), max(starts)))
+        return self.columns_of(listed.attach(in_span, "left_semi"))
 
     def _file_by_day(self, batch: str) -> None:
         spans = self._batches.read([batch]).groupBy("day").agg(F.min("second"), F.max("second"))
