@@ -13,7 +13,8 @@ from hustings.sources.files import Location
 from hustings.sources.tables import occupy_cores
 
 SPACE = r"\x20\x09-\x0D"
-WORD = f"[^{SPACE}]+"
+# In the JVM, \s is exactly SPACE, and is matched faster than a class that spells it out.
+WORD = r"\S+"
 
 # The columns that identify a document in working tables. Neither is null, and together they order the documents.
 KEY = ("_doc", "_version")

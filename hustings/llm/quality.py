@@ -4,15 +4,15 @@ One pass measures every text inside its own row. The rules vote on those figures
 agreement over the whole corpus how accurate each is, and a document stays if it is more probably good than bad.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.evaluation import bind, with_computed
+from hustings.functions.evaluation import bind
 from hustings.functions.text import or_empty
-from hustings.llm.corpus import KEY, SPACE, WORD, Given, count_matches, doc_id, keyed_texts, stored, with_key
+from hustings.llm.corpus import KEY, WORD, Given, count_matches, doc_id, keyed_texts, stored, with_key
 from hustings.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from hustings.scale.joins import Lookup
 
@@ -32,7 +32,7 @@ STOP_WORDS = frozenset(
 # Common English insults.
 INSULTS = frozenset("asshole bastard bitch dumbass idiot imbecile loser moron scum scumbag slut whore".split())
 
-_PLAIN_WORD = rf"""(?<![^{SPACE}])["'(“‘«¿¡]?+\p{{L}}[\p{{L}}\p{{M}}'’-]*+[.,;:!?]?+["')”»]?+[.,]?+(?![^{SPACE}])"""
+_PLAIN_WORD = r"""(?<!\S)["'(“‘«¿¡]?+\p{L}[\p{L}\p{M}'’-]*+[.,;:!?]?+["')”»]?+[.,]?+(?!\S)"""
 _SENTENCE_END = r"""(?<![!?])[.!?…。]["')”»]?\s*\z"""
 
 
@@ -127,54 +127,66 @@ def _terms(text: str) -> Column:
 
 
 def _figures(docs: DataFrame, abusive_words: Collection[str]) -> DataFrame:
-    parts = F.struct(
-        F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"),
-        _terms("text").alias("terms"),
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-    )
-    words, terms, lines = F.col("parts.words"), F.col("parts.terms"), F.col("parts.lines")
+    parts = {
+        "words": F.regexp_extract_all("text", F.lit(WORD), 0),
+        "terms": _terms("text"),
+        "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+    }
+    words, terms, lines = map(F.col, parts)
+    # Spark interprets the whole argument of a lambda function. As a column of its own, the sort is compiled.
+    texts = keyed_texts(docs).withColumns(parts).withColumn("windows", _sorted_windows(words))
+
+    def uses_of(listed: Collection[str]) -> Column:
+        return F.size(F.filter(terms, lambda term: term.isin(sorted(listed))))
+
+    has_abuse = F.arrays_overlap(terms, F.lit(sorted(abusive_words)).cast("array<string>"))
     figures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": count_matches("text", "[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(words),
+        "n_repeat_words": _words_in_repeats(words, F.col("windows")),
         "n_lines": F.size(lines),
         "n_ended_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(_SENTENCE_END))),
         "n_plain_words": count_matches("text", _PLAIN_WORD),
         "n_shouted_words": count_matches("text", r"\p{Lu}{2,}+"),
-        "n_stop_words": F.size(F.filter(terms, lambda term: term.isin(sorted(STOP_WORDS)))),
-        "n_abusive_words": F.size(F.filter(terms, lambda term: term.isin(sorted(abusive_words)))),
+        "n_stop_words": uses_of(STOP_WORDS),
+        "n_abusive_words": F.when(has_abuse, uses_of(abusive_words)).otherwise(0),
     }
-    measured = [figure.cast("bigint").alias(name) for name, figure in figures.items()]
-    return with_computed(keyed_texts(docs), "parts", parts).select(*KEY, doc_id(), *measured)
+    return texts.select(*KEY, doc_id(), *[figure.cast("bigint").alias(name) for name, figure in figures.items()])
+
 
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start + step] for step in range(REPEAT_WINDOW)]
 
-def _words_in_repeats(words: Column) -> Column:
+
+def _sorted_windows(words: Column) -> Column:
+    """A number for each window of a text, with a short hash in its high half and the window's start in the low one."""
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    packed = F.transform(starts, lambda start: F.shiftleft(F.hash(*_window(words, start)).cast("bigint"), 32) + start)
+    return F.when(F.size(words) > REPEAT_WINDOW, F.sort_array(packed))
+
+
+def _words_in_repeats(words: Column, sorted_windows: Column) -> Column:
     """How many words lie in a window that the text holds twice, in time n log n.
 
-    Sorting short hashes finds the few windows that may repeat, and sorting those by their words settles it.
+    The sorted hashes give the few windows that may repeat, and sorting those by their words settles it.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(REPEAT_WINDOW)]
-
-    def beside_equal(items: Column, key) -> Column:
-        def has_twin(each: Column, item: Column, at: Column) -> Column:
-            return (key(item) == key(F.get(each, at - 1))) | (key(item) == key(F.get(each, at + 1)))
+    def beside_equal(items: Column, key: Callable[[Column], Column]) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(items, at - 1))) | (key(item) == key(F.get(items, at + 1)))
 
-        return bind(F.sort_array(items), lambda each: F.filter(each, lambda item, at: has_twin(each, item, at)))
+        return F.filter(items, has_twin)
 
     def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(starts, lambda start, at: F.least(F.lit(REPEAT_WINDOW), start - F.get(starts, at - 1)))
         return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
-    all_starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashed = F.transform(all_starts, lambda start: F.shiftleft(F.hash(*window(start)).cast("bigint"), 32) + start)
-    suspects = beside_equal(hashed, lambda packed: F.shiftright(packed, 32))
+    suspects = beside_equal(sorted_windows, lambda packed: F.shiftright(packed, 32))
     windows = F.transform(suspects, lambda packed: spelled(packed.bitwiseAND(2**31 - 1).cast("int")))
-    repeated = beside_equal(windows, lambda each: each["text"])["start"]
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(F.sort_array(repeated), covered)).otherwise(0)
+    repeated = bind(F.sort_array(windows), lambda each: beside_equal(each, lambda window: window["text"]))["start"]
+    return F.zeroifnull(bind(F.sort_array(repeated), covered))
