@@ -1,5 +1,6 @@
 """Chaining and aligning the seed matches of one pair of documents."""
 
+import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -7,8 +8,7 @@ from typing import NamedTuple
 # What a chain pays for each word that it skips in either document; a matched word earns 1.
 GAP_COST = 0.05
 # How many edits in a row may bring no gain before an alignment gives up, between two matches and at its ends.
-GAP_PATIENCE = 16
-END_PATIENCE = 5
+PATIENCE = 16
 
 
 class Match(NamedTuple):
@@ -97,14 +97,26 @@ def collinear_chains(matches: Sequence[Match], gap_cost: float = GAP_COST) -> It
             yield chain[::-1]
 
 
+def end_words(max_edit_rate: float) -> int:
+    """How many equal words a passage begins and ends with: the fewest that make up for an edit beside them."""
+    return math.ceil(1 / max_edit_rate) - 1
+
+
 def align_chain(chain: Sequence[Match], ours: list[int], theirs: list[int], max_edit_rate: float) -> Iterator[Passage]:
     """Align the words between and around a chain's matches. It breaks where a gap would take too many edits."""
     edit_cost = 1 / max_edit_rate
 
     def widened(core: Passage) -> Passage:
         start, end, source_start, source_end, edits = core
-        back = _reach(ours, theirs, start - 1, source_start - 1, -1, edit_cost)
-        ahead = _reach(ours, theirs, end, source_end, 1, edit_cost)
+        spare = end - start - edit_cost * edits
+        backs = _reaches(ours, theirs, start - 1, source_start - 1, -1, max_edit_rate)
+        aheads = _reaches(ours, theirs, end, source_end, 1, max_edit_rate)
+        *_, back, ahead = max(
+            (min(back[:2]) + min(ahead[:2]) - back[2] - ahead[2], -back[2] - ahead[2], back, ahead)
+            for back in backs
+            for ahead in aheads
+            if edit_cost * (back[2] + ahead[2]) <= max(spare, 0) + back[0] + ahead[0]
+        )
         return Passage(
             start - back[0], end + ahead[0], source_start - back[1], source_end + ahead[1], edits + back[2] + ahead[2]
         )
@@ -124,27 +136,38 @@ def align_chain(chain: Sequence[Match], ours: list[int], theirs: list[int], max_
 
 def _edit_distance(ours: list[int], theirs: list[int], edit_cost: float) -> int | None:
     """The word edit distance, or None if the two have a long stretch with too little in common."""
-    for taken, source_taken, edits in _wavefront(ours, theirs, 0, 0, 1, edit_cost, GAP_PATIENCE):
+    for taken, source_taken, edits in _wavefront(ours, theirs, 0, 0, 1, edit_cost):
         if taken == len(ours) and source_taken == len(theirs):
             return edits
     return None
 
 
-def _reach(
-    ours: list[int], theirs: list[int], at: int, source_at: int, step: int, edit_cost: float
-) -> tuple[int, int, int]:
-    """The most rewarding extension from a pair of places in one direction: its words on both sides, and its edits."""
-    points = _wavefront(ours, theirs, at, source_at, step, edit_cost, END_PATIENCE)
-    return max(points, key=lambda point: (min(point[:2]) - edit_cost * point[2], point[2]))
+def _reaches(
+    ours: list[int], theirs: list[int], at: int, source_at: int, step: int, max_edit_rate: float
+) -> list[tuple[int, int, int]]:
+    """Ever further points in one direction at which a passage could end: the words on both sides, and the edits."""
+    points = _wavefront(ours, theirs, at, source_at, step, 1 / max_edit_rate)
+    ends, run = [next(points)], end_words(max_edit_rate)
+    room = len(ours) - at if step > 0 else at + 1
+    for taken, source_taken, edits in points:
+        if ends[-1][0] == room:
+            break
+        if taken > ends[-1][0] and taken >= run and source_taken >= run:
+            for back in range(1, run + 1):
+                if ours[at + step * (taken - back)] != theirs[source_at + step * (source_taken - back)]:
+                    break
+            else:
+                ends.append((taken, source_taken, edits))
+    return ends
 
 
 def _wavefront(
-    ours: list[int], theirs: list[int], at: int, source_at: int, step: int, edit_cost: float, patience: int
+    ours: list[int], theirs: list[int], at: int, source_at: int, step: int, edit_cost: float
 ) -> Iterator[tuple[int, int, int]]:
     """The furthest point of each diagonal after 0, 1, 2... edits (Ukkonen, 1985), while that still pays."""
     room, source_room = (len(ours) - at, len(theirs) - source_at) if step > 0 else (at + 1, source_at + 1)
     front, edits, best, last_gain = {0: 0}, 0, 0.0, 0
-    while front and edits - last_gain <= patience:
+    while front and edits - last_gain <= PATIENCE:
         following: dict[int, int] = {}
         for diagonal, taken in front.items():
             limit = min(room, source_room - diagonal)

@@ -1,35 +1,45 @@
 """Removing passages that repeat an earlier document with small edits, by seeding, chaining and aligning.
 
-Each seed is joined to its first occurrence in the corpus, so a passage in a million documents gives a million pairs
-and not their square. The seeds of a pair are chained by position alone. Only then are words fetched, and only the
-excerpts around each chain are aligned.
+There are three searches, each for what those before it left uncut:
+
+1. Sparse seeds are joined to their first occurrence in the corpus. That settles most copies cheaply, and a passage in a
+   million documents gives a million pairs and not their square.
+2. Every gram and every whole window of a passage's length that could still be a copy is joined to its first occurrence.
+3. Where an uncut stretch could still hold a passage, its rarest grams are joined to all their earlier occurrences.
+
+The seeds of a pair are chained by position alone. Only then are words fetched, and only the excerpts around each chain
+are aligned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm.chaining import Match, Passage, align_chain, collinear_chains, merge_seeds
+from hustings.llm.chaining import Match, Passage, align_chain, collinear_chains, end_words, merge_seeds
 from hustings.llm.corpus import KEY, KEY_SCHEMA, doc_id, keyed_texts, stored
-from hustings.llm.occurrences import along_runs
+from hustings.llm.occurrences import PLACE, along_runs
+from hustings.llm.shared_grams import Density, shared_grams
 from hustings.llm.spans import cut_repeats
-from hustings.llm.words import Words, as_bytes, beside, pieces, run_starts
+from hustings.llm.words import Words, as_bytes, beside, mix, offsets_of, pieces, run_starts, window_hashes
 from hustings.scale.joins import Lookup, spread_join
 from hustings.scale.ordering import first_of_each
 
 MIN_WORDS = 50
 MAX_EDIT_RATE = 0.2
-# Short seeds survive edits: one of six words is taken from every twenty words.
+# In the first search, one seed of six words is taken from every twenty words.
 SEED_WORDS = 6
 SEED_WINDOW = 20
 
 _SOURCE = ("source_doc", "source_version")
 _PAIR = (*KEY, *_SOURCE)
 _PAIR_SCHEMA = ", ".join(f"{name} bigint" for name in _PAIR)
+_SEED_SCHEMA = f"{KEY_SCHEMA}, seed bigint, position int, length int"
+_SEEDS_AT_ONCE = 1 << 17
 _CODE = np.dtype(np.uint32)
 
 
@@ -37,9 +47,10 @@ class FuzzyPassages:
     """The passages of at least ``min_words`` words that an earlier document holds with few edits.
 
     Words are split at white space, with A to Z lower-cased. A passage may need ``max_edit_rate`` insertions,
-    deletions and replacements per word. It is found if its intact seeds span ``SEED_WINDOW`` words, which is likely
-    up to about one edit in ten words. Beside the short seeds, every ``min_words`` words give one of half that length,
-    which unlike a short one does not first occur in some unrelated text by chance.
+    deletions and replacements per word. It begins and ends with enough equal words to make up for an edit, by default
+    four. Every word of a verbatim passage is cut. Up to half of ``max_edit_rate``, no passage is left whole for want
+    of a seed, whichever other documents hold parts of it; beyond that rate some are. An alignment breaks after
+    ``PATIENCE`` edits without gain, and each part then counts on its own.
 
     Null, empty and short texts have no passages, and a repeated row is one document and no copy of itself. Null ids,
     ties, long texts, empty tables and further columns follow the rules of the package.
@@ -50,10 +61,26 @@ class FuzzyPassages:
             raise ValueError("a passage has at least two words, and an edit rate between 0 and 1")
         self._docs = docs
         texts = keyed_texts(docs)
-        chains = stored(_chains(texts, min_words))
-        align = partial(_align, min_words=min_words, max_edit_rate=max_edit_rate)
-        schema = ", ".join([_PAIR_SCHEMA, *(f"{name} int" for name in Passage._fields)])
-        self._passages = stored(_with_excerpts(chains, texts, margin=2 * min_words).mapInArrow(align, schema))
+        density = Density(min(end_words(max_edit_rate), min_words), min_words, max_edit_rate)
+        grams = shared_grams(texts, density)
+        chains = _sparse_chains(texts, min_words)
+        words = _words_of(texts, grams.select(*KEY).union(chains.select(*KEY)).union(chains.select(*_SOURCE)))
+        aligned = partial(_aligned, words=words, max_edit_rate=max_edit_rate)
+        self._passages = aligned(chains, density=density)
+
+        suspects = grams.join(words.hint("merge"), list(KEY))
+        close = density._replace(edit_rate=max_edit_rate / 2)
+        for choose, sought, to_all in ((_uncut_seeds, density, False), (_rarest_seeds, close, True)):
+            cuts = self._passages.groupBy(*KEY).agg(F.flatten(F.collect_set(F.array("start", "end"))).alias("cuts"))
+            probes = stored(_sown(suspects.join(cuts.hint("merge"), list(KEY), "left"), choose, sought))
+            if probes.isEmpty():
+                break
+            every_seed = _sown(suspects, _all_grams if to_all else _all_seeds, density)
+            holders = Lookup(probes.select("seed").distinct(), ["seed"]).attach(every_seed)
+            holders = holders.select("seed", F.struct(*PLACE, "length").alias("holder"))
+            pairs = _with_all_holders(probes, holders) if to_all else _with_first_holder(probes, holders)
+            found = aligned(_chains(_at_both_ends(pairs)), density=sought, dense_only=to_all)
+            self._passages = self._passages.union(found)
 
     def passages(self) -> DataFrame:
         """A row per passage: ``doc_id``, ``source_id`` of the earlier document, the word spans in both, ``edits``."""
@@ -66,17 +93,90 @@ class FuzzyPassages:
         return cut_repeats(self._docs, copies.union(sources))
 
 
-def _chains(texts: DataFrame, min_words: int) -> DataFrame:
-    """Pairs of a document and an earlier one, once for each ``chain`` of matches that is long enough to align."""
+class _Suspect(NamedTuple):
+    """A document's row of ``shared_grams``, and how many uncut words come before each word."""
+
+    positions: np.ndarray
+    rivals: np.ndarray
+    uncut_before: np.ndarray
+
+    def uncut(self, starts: np.ndarray, length: int) -> np.ndarray:
+        return self.uncut_before[starts + length] - self.uncut_before[starts]
+
+
+# Where the seeds of each length start.
+_Seeds = dict[int, np.ndarray]
+_Choice = Callable[[_Suspect, Density], _Seeds]
+
+
+def _all_grams(suspect: _Suspect, density: Density) -> _Seeds:
+    return {density.gram: suspect.positions}
+
+
+def _all_seeds(suspect: _Suspect, density: Density) -> _Seeds:
+    return _with_windows(suspect.positions, density)
+
+
+def _uncut_seeds(suspect: _Suspect, density: Density) -> _Seeds:
+    """The grams and windows that could be in a copy and have a word that is not cut yet."""
+    copied = suspect.positions[suspect.rivals > 0]
+    seeds = _with_windows(copied[density.allows(copied)], density)
+    return {length: starts[suspect.uncut(starts, length) > 0] for length, starts in seeds.items()}
+
+
+def _rarest_seeds(suspect: _Suspect, density: Density) -> _Seeds:
+    """Uncut grams, the rarest first, until the rest could make no passage; so every uncut passage has one intact."""
+    left = np.flatnonzero((suspect.rivals > 0) & (suspect.uncut(suspect.positions, density.gram) == density.gram))
+    chosen = np.zeros(len(suspect.positions), bool)
+    while len(left := left[density.allows(suspect.positions[left])]):
+        chosen[left] = suspect.rivals[left] // 2 < suspect.rivals[left].min()
+        left = left[~chosen[left]]
+    return {density.gram: suspect.positions[chosen]}
+
+
+def _with_windows(grams: np.ndarray, density: Density) -> _Seeds:
+    """The grams, and the windows of ``min_words`` words that consist of them alone."""
+    further = density.min_words - density.gram
+    starts = grams[: max(len(grams) - further, 0)]
+    return {density.gram: grams, density.min_words: starts[grams[further:] - starts == further]}
+
+
+def _sown(suspects: DataFrame, choose: _Choice, density: Density) -> DataFrame:
+    return suspects.mapInArrow(partial(_chosen_seeds, choose=choose, density=density), _SEED_SCHEMA)
+
+
+def _with_first_holder(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    return Lookup(holders.groupBy("seed").agg(F.min("holder").alias("holder")), ["seed"]).attach(probes)
+
+
+def _with_all_holders(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    return spread_join(probes, holders, ["seed"])
+
+
+def _at_both_ends(pairs: DataFrame) -> DataFrame:
+    """Match two runs of one word that differ in length twice: where they begin, and where they end."""
+    length = F.least("length", "holder.length")
+    at_end = F.explode(F.sequence(F.lit(0), (F.col("length") != F.col("holder.length")).cast("int")))
+    ours = F.col("position") + F.col("at_end") * (F.col("length") - length)
+    theirs = F.col("holder.position") + F.col("at_end") * (F.col("holder.length") - length)
+    moved = {"position": ours, "holder": F.col("holder").withField("position", theirs), "length": length}
+    return pairs.withColumn("at_end", at_end).withColumns(moved)
+
+
+def _sparse_chains(texts: DataFrame, min_words: int) -> DataFrame:
+    """The chains of the first search. Short ones are mostly stock phrases, and are left to the later searches."""
     long_seed = min_words // 2 + 1
-    min_span = min(SEED_WINDOW, long_seed)
     sow = partial(_seeds, shapes=[(SEED_WORDS, SEED_WINDOW), (long_seed, min_words)])
-    seeds = stored(texts.mapInArrow(sow, f"{KEY_SCHEMA}, seed bigint, position int, length int"))
-    source = [F.col("first")[name].alias(alias) for name, alias in zip(KEY, _SOURCE)]
+    seeds = along_runs(stored(texts.mapInArrow(sow, _SEED_SCHEMA)), ["seed"])
+    return _chains(seeds.withColumnRenamed("first", "holder"), min_span=min(SEED_WINDOW, long_seed))
+
+
+def _chains(seeds: DataFrame, min_span: int = 0) -> DataFrame:
+    """Pairs of a document and an earlier ``holder`` of its seeds, once for each ``chain`` of matches."""
+    source = [F.col("holder")[name].alias(alias) for name, alias in zip(KEY, _SOURCE)]
     pairs = (
-        along_runs(seeds, ["seed"])
-        .select(*KEY, *source, "position", "length", F.col("first.position").alias("source_position"))
-        .where((F.col("_doc") != F.col("source_doc")) | (F.col("_version") != F.col("source_version")))
+        seeds.select(*KEY, *source, "position", "length", F.col("holder.position").alias("source_position"))
+        .where(F.array(*_SOURCE) < F.array(*KEY))
         .groupBy(*_PAIR)
         .agg(
             F.flatten(F.sort_array(F.collect_set(F.array("position", "source_position", "length")))).alias("seeds"),
@@ -84,14 +184,26 @@ def _chains(texts: DataFrame, min_words: int) -> DataFrame:
         )
         .where(F.col("span") >= min_span)
     )
-    return pairs.mapInArrow(partial(_chain, min_span=min_span), f"{_PAIR_SCHEMA}, chain array<array<int>>")
+    return stored(pairs.mapInArrow(partial(_chain, min_span=min_span), f"{_PAIR_SCHEMA}, chain array<array<int>>"))
+
 
+def _words_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The packed ``words`` of the documents with these keys, once each."""
+    packed = Lookup(keys.distinct(), KEY).attach(texts).mapInArrow(_pack_words, f"{KEY_SCHEMA}, words binary")
+    return stored(first_of_each(packed, KEY, KEY))
 
-def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
+
+def _aligned(
+    chains: DataFrame, words: DataFrame, density: Density, max_edit_rate: float, dense_only: bool = False
+) -> DataFrame:
+    """The passages around the chains. ``dense_only`` passes over those where a pair's grams rule the density out."""
+    align = partial(_align, density=density, max_edit_rate=max_edit_rate, dense_only=dense_only)
+    schema = ", ".join([_PAIR_SCHEMA, *(f"{name} int" for name in Passage._fields)])
+    return stored(_with_excerpts(chains, words, margin=2 * density.min_words).mapInArrow(align, schema))
+
+
+def _with_excerpts(chains: DataFrame, packed: DataFrame, margin: int) -> DataFrame:
     """Add both documents' packed words around each chain, and the word at which each excerpt begins."""
-    involved = Lookup(chains.select(*KEY).union(chains.select(*_SOURCE)).distinct(), KEY).attach(texts)
-    packed = involved.mapInArrow(_pack_words, f"{KEY_SCHEMA}, words binary")
-    packed = stored(first_of_each(packed, KEY, KEY))
     first, last = F.col("chain")[0], F.element_at("chain", -1)
     for key, side, name in ((_SOURCE, 1, "theirs"), (KEY, 0, "ours")):
         start = F.greatest(first[side] - margin, F.lit(0))
@@ -116,6 +228,36 @@ def _seeds(batches: Iterator[pa.RecordBatch], shapes: list[tuple[int, int]]) ->
             yield beside(piece, rows[kept], seed=hashes[kept], position=positions[kept], length=lengths)
 
 
+def _chosen_seeds(batches: Iterator[pa.RecordBatch], choose: _Choice, density: Density) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        held, count = [], 0
+        for row, packed in enumerate(batch["words"]):
+            words = mix(np.frombuffer(packed.as_py(), _CODE).astype(np.uint64))
+            is_uncut = np.ones(len(words), bool)
+            if "cuts" in batch.column_names and batch["cuts"][row].is_valid:
+                for start, end in batch["cuts"][row].values.to_numpy().reshape(-1, 2):
+                    is_uncut[start:end] = False
+            grams = (batch[name][row].values.to_numpy() for name in ("positions", "rivals"))
+            for length, starts in choose(_Suspect(*grams, offsets_of(is_uncut)), density).items():
+                if len(starts):
+                    hashes = window_hashes(words, length)[starts].view(np.int64)
+                    seeds = _as_runs(hashes, starts, length, tiled=length == density.min_words)
+                    held.append((np.full(len(seeds[0]), row), *seeds))
+                    count += len(seeds[0])
+            if count >= _SEEDS_AT_ONCE or (held and row == batch.num_rows - 1):
+                rows, *seeds = map(np.concatenate, zip(*held))
+                keys = batch.select(KEY).take(rows).columns
+                yield pa.record_batch([*keys, *seeds], [*KEY, "seed", "position", "length"])
+                held, count = [], 0
+
+
+def _as_runs(hashes: np.ndarray, starts: np.ndarray, length: int, tiled: bool) -> tuple[np.ndarray, ...]:
+    """Hashes, starts and lengths, with a repeated word's seeds as one; if ``tiled``, one that two seeds can cover."""
+    opens = run_starts(hashes) | run_starts(starts - np.arange(len(starts)))
+    firsts = np.flatnonzero(opens | run_starts(starts // length) if tiled else opens)
+    return hashes[firsts], starts[firsts], (np.diff(firsts, append=len(starts)) + length - 1).astype(np.int32)
+
+
 def _pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         words = Words(piece["text"])
@@ -134,16 +276,33 @@ def _chain(batches: Iterator[pa.RecordBatch], min_span: int) -> Iterator[pa.Reco
         yield pairs.append_column("chain", pa.array(chains, pa.list_(pa.list_(pa.int32()))))
 
 
-def _align(batches: Iterator[pa.RecordBatch], min_words: int, max_edit_rate: float) -> Iterator[pa.RecordBatch]:
+def _grams_in_both(ours: list[int], theirs: list[int], gram: int) -> np.ndarray:
+    """Where the grams of ``ours`` start that ``theirs`` has too."""
+    our_grams, their_grams = (zip(*(words[shift:] for shift in range(gram))) for words in (ours, theirs))
+    return np.flatnonzero(np.fromiter(map(set(their_grams).__contains__, our_grams), bool))
+
+
+def _align(
+    batches: Iterator[pa.RecordBatch], density: Density, max_edit_rate: float, dense_only: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         columns = batch.select(["chain", "ours", "theirs", "ours_from", "theirs_from"]).columns
         for row, values in enumerate(zip(*columns)):
             chain, *excerpts, shift, source_shift = (value.as_py() for value in values)
             ours, theirs = (np.frombuffer(excerpt, _CODE).tolist() for excerpt in excerpts)
+            shared = _grams_in_both(ours, theirs, density.gram)
+            if dense_only and not density.allows(shared).any():
+                continue
+            # No passage reaches beyond the outermost shared grams.
+            low = int(shared.min(initial=chain[0][0] - shift))
+            high = int((shared + density.gram).max(initial=chain[-1][0] + chain[-1][2] - shift))
+            if high - low < density.min_words:
+                continue
+            ours, shift = ours[low:high], shift + low
             matches = [Match(start - shift, source - source_shift, length) for start, source, length in chain]
             for start, end, source_start, source_end, edits in align_chain(matches, ours, theirs, max_edit_rate):
-                if end - start >= min_words:
+                if end - start >= density.min_words:
                     spans = start + shift, end + shift, source_start + source_shift, source_end + source_shift
                     found.append((row, *spans, edits))
         rows, *figures = np.array(found, np.int32).reshape(-1, 1 + len(Passage._fields)).T

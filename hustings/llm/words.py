@@ -84,7 +84,7 @@ class Words:
 
     def window_hashes(self, width: int) -> np.ndarray:
         """A hash of the ``width`` words from each word on. It means something only at ``window_starts``."""
-        return mix(_polynomial(np.append(self.hashes, np.zeros(width, np.uint64)), width)[:-1])
+        return window_hashes(self.hashes, width)
 
     def minimisers(self, gram: int, window: int) -> Minimisers:
         """Of every ``window`` words, the start of the ``gram`` words with the least hash; the leftmost on a tie."""
@@ -127,6 +127,11 @@ def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterat
             yield batch.slice(start, end - start)
 
 
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` word hashes from each one on, with zeros after the last."""
+    return mix(_polynomial(np.append(hashes, np.zeros(width, np.uint64)), width)[:-1])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
     values = (values ^ (values >> 30)) * np.uint64(_FIRST_MIX)

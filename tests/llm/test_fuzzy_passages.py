@@ -1,5 +1,8 @@
 """Chaining and alignment against their quadratic versions, and the whole search against planted passages."""
 
+import itertools
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,5 +77,39 @@ def test_a_passage_in_many_documents_stays_in_the_first(spark):
     corpora.assert_clashing_columns_kept(cut)
 
 
+def removed_words(spark, texts):
+    cut = FuzzyPassages(documents(spark, enumerate(" ".join(words) for words in texts))).cut().orderBy("doc_id")
+    return [{at for span in row["removed"] for at in range(span["start"], span["end"])} for row in rows_of(cut)]
+
+
+def fresh(count, numbers=itertools.count()):
+    """Words that occur nowhere else."""
+    return [f"w{next(numbers)}" for _ in range(count)]
+
+
+def replaced(words, places):
+    return [fresh(1)[0] if at in places else word for at, word in enumerate(words)]
+
+
+def test_earlier_holders_of_parts_do_not_hide_a_passage(spark, either_scale):
+    texts, expected = [], []
+    for parts, edits in itertools.product([[(0, 45)], [(0, 45), (10, 55)]] * 5, [[], [9, 18, 27, 36, 45]]):
+        passage = fresh(55)
+        held = [*(passage[start:end] for start, end in parts), passage, *(replaced(passage, edits) for _ in range(3))]
+        texts += [fresh(20) + words + fresh(20) for words in held]
+        expected += [set()] * (len(parts) + 1) + [set(range(20, 75))] * 3
+    assert removed_words(spark, texts) == expected
+
+
+def test_every_verbatim_window_is_cut_from_stuttering_texts(spark):
+    # The stuttering is made up for the test.
+    pick, vocabulary, seen = random.Random(0), fresh(6), set()
+    texts = [[word for word in pick.choices(vocabulary, k=5) for _ in range(run)] for run in [12, 30, 55, 170] * 6]
+    for words, removed in zip(texts, removed_words(spark, texts)):
+        windows = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        assert removed >= {at + step for at, window in enumerate(windows) if window in seen for step in range(50)}
+        seen.update(windows)
+
+
 def test_an_empty_table(spark):
     assert FuzzyPassages(documents(spark, [])).cut().collect() == []
