@@ -111,5 +111,16 @@ def test_every_verbatim_window_is_cut_from_stuttering_texts(spark):
         seen.update(windows)
 
 
+def test_every_passage_with_one_edit_in_ten_words_is_cut(spark):
+    pick, texts, expected = random.Random(0), [], []
+    for length in [50, 60, 100] * 20:
+        edits, passage = length // 10, fresh(length)
+        evenly = [length * (at + 1) // (edits + 1) for at in range(edits)]
+        places = pick.choice([evenly, pick.sample(range(4, length - 4), edits), range(4, 4 + edits)])
+        texts += [fresh(20) + words + fresh(20) for words in (passage, replaced(passage, places))]
+        expected += [set(), set(range(20, 20 + length))]
+    assert removed_words(spark, texts) == expected
+
+
 def test_an_empty_table(spark):
     assert FuzzyPassages(documents(spark, [])).cut().collect() == []
