@@ -21,12 +21,14 @@ from hustings.scale.joins import spread_join
 
 # The counts of at most this many words are sent to every task. The counts of all others are joined.
 COMMON_WORDS = 1 << 18
+# As context, each common word has its own embedding, and all others are hashed to at most this many more.
+RARE_BUCKETS = 1 << 16
 ROUNDS = 3
 LEARNING_RATE = 0.1
 
 _WORDS_COUNTED_AT_ONCE = 1 << 22
 _WEIGHT_BLOCKS = 256
-_BORDER, _RARE = 0, 1
+_BORDER, _HASHED = 0, -1
 
 
 class Lexicon(NamedTuple):
@@ -38,6 +40,9 @@ class Lexicon(NamedTuple):
     log_shares: np.ndarray
     """Each word's share of its class; in the last entry, that of a word seen once."""
 
+    buckets: range
+    """The inputs that the words without one of their own are hashed to."""
+
 
 class MaskedModel(NamedTuple):
     """A trained model. ``rare_counts`` is a stored table of the ``word`` and ``count`` of all but the common words."""
@@ -74,13 +79,17 @@ def train_masked_model(
 
     An epoch deals the documents over ``ROUNDS`` rounds. In a round each task trains its own copy of the network on
     the documents that it reads, and the copies are then averaged by their words. Repeated rows count each time, and
-    an empty table gives an untrained model.
+    an empty table gives an untrained model. If ``shape`` fixes too few inputs for the vocabulary, the commonest
+    words get up to half of them, and all others are hashed to the rest.
     """
     texts = keyed_texts(docs)
     partial_counts = texts.select("text").mapInArrow(_count_words, "word bigint, count bigint")
     counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    rare_up_to, rare_total = _rare_words(counts, common_words)
-    lexicon, class_shares = _lexicon(counts.where(F.col("count") > rare_up_to).toArrow(), rare_total, shape)
+    rare_up_to, rare_words, rare_total = _rare_words(counts, common_words)
+    common = counts.where(F.col("count") > rare_up_to).toArrow()
+    if shape.inputs is None:
+        shape = shape._replace(inputs=1 + len(common) + min(rare_words + 1, RARE_BUCKETS))
+    lexicon, class_shares = _lexicon(common, rare_words, rare_total, shape)
 
     weights = WindowNetwork.untrained(shape, class_shares, seed).weights
     for turn in range(epochs * ROUNDS):
@@ -90,15 +99,15 @@ def train_masked_model(
     return MaskedModel(shape, weights, lexicon, counts.where(F.col("count") <= rare_up_to))
 
 
-def _rare_words(counts: DataFrame, common_words: int) -> tuple[int, int]:
-    """The count that at most ``common_words`` exceed, and how often all other words occur together."""
+def _rare_words(counts: DataFrame, common_words: int) -> tuple[int, int, int]:
+    """The count that at most ``common_words`` exceed, how many other words there are, and their summed count."""
     # A corpus of n words has fewer than the square root of 2n different counts.
     levels = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
     rare = levels[np.searchsorted(np.cumsum([words for _, words in levels]), common_words, "right") :]
-    return rare[0][0] if rare else 0, sum(count * words for count, words in rare)
+    return rare[0][0] if rare else 0, sum(words for _, words in rare), sum(count * words for count, words in rare)
 
 
-def _lexicon(common: pa.Table, rare_total: int, shape: Shape) -> tuple[Lexicon, np.ndarray]:
+def _lexicon(common: pa.Table, rare_words: int, rare_total: int, shape: Shape) -> tuple[Lexicon, np.ndarray]:
     """Half the classes are the commonest words, one is the rare words, and the others part the rest by equal mass."""
     hashes, counts = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
     by_count = np.lexsort((hashes, -counts))
@@ -107,12 +116,15 @@ def _lexicon(common: pa.Table, rare_total: int, shape: Shape) -> tuple[Lexicon,
     shared = np.where(ranks < single, 0, counts)
     bands = (np.cumsum(shared) - shared) * (shape.classes - single - 1) // max(shared.sum(), 1)
     classes = np.append(np.where(ranks < single, ranks, single + bands), shape.classes - 1)
-    inputs = np.append(np.where(ranks + 2 < shape.inputs, ranks + 2, _RARE), _RARE)
+    has_room = 1 + len(counts) + min(rare_words + 1, RARE_BUCKETS) <= shape.inputs
+    own = len(counts) if has_room else min(len(counts), (shape.inputs - 1) // 2)
+    inputs = np.append(np.where(ranks < own, ranks + 1, _HASHED), _HASHED)
     totals = np.bincount(classes, np.append(counts, rare_total + 1), shape.classes)
     log_shares = np.log(np.append(counts, 1) / totals[classes])
     order = np.append(np.argsort(hashes), len(hashes))
-    compact = inputs[order].astype(np.min_scalar_type(shape.inputs)), classes[order].astype(np.int16)
-    return Lexicon(np.sort(hashes), *compact, log_shares[order]), np.maximum(totals / totals.sum(), 1e-12)
+    compact = inputs[order].astype(np.int32), classes[order].astype(np.int16)
+    lexicon = Lexicon(np.sort(hashes), *compact, log_shares[order], range(1 + own, shape.inputs))
+    return lexicon, np.maximum(totals / totals.sum(), 1e-12)
 
 
 def _averaged(copies: DataFrame, unchanged: np.ndarray) -> np.ndarray:
@@ -137,7 +149,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sequence(words: Words, entries: np.ndarray, lexicon: Lexicon, reach: int) -> tuple[np.ndarray, np.ndarray]:
     borders = np.repeat(words.offsets, reach)
-    return np.insert(lexicon.inputs[entries], borders, _BORDER), np.insert(lexicon.classes[entries], borders, -1)
+    inputs = lexicon.inputs[entries]
+    hashed = np.flatnonzero(inputs == _HASHED)
+    inputs[hashed] = lexicon.buckets.start + words.hashes[hashed] % len(lexicon.buckets)
+    return np.insert(inputs, borders, _BORDER), np.insert(lexicon.classes[entries], borders, -1)
 
 
 def _train(

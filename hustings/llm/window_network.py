@@ -14,8 +14,8 @@ BATCH_WORDS = 1024
 class Shape(NamedTuple):
     """The size of the network."""
 
-    inputs: int = 1 << 14
-    """Words with an embedding of their own, including one for text borders and one for all rarer words."""
+    inputs: int | None = None
+    """Embeddings, including one for text borders. If not given, training takes the number from the vocabulary."""
 
     reach: int = 2
     """Words seen on each side."""

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -66,6 +67,17 @@ def test_common_and_rare_words_share_one_distribution(spark, either_scale):
     assert sum(math.exp(row["log_likelihood"]) for row in scores) == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("common_words", [20_001, 1], ids=["own embeddings", "hashed"])
+def test_the_words_of_a_large_vocabulary_differ_as_context(spark, common_words):
+    docs = documents(spark, [(rank, f"w{rank} follows") for rank in range(20_000)])
+    model = train_masked_model(docs, Shape(classes=3), common_words=common_words)
+    # The trained network is so sure of these texts that their scores round to the same few numbers.
+    model = model._replace(weights=np.random.default_rng(0).normal(0, 0.3, len(model.weights)).astype(np.float32))
+    scores = Counter(row["log_likelihood"] for row in rows_of(model.score(docs)))
+    # All first words have one count and one class, so only their embeddings can tell the texts apart.
+    assert max(scores.values()) < 1000
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "said twice"), (50, "said twice"), (60, "long one " * 150_000)]
     docs = corpora.with_clashing_columns(documents(spark, rows))
