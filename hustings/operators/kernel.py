@@ -3,6 +3,9 @@
 The kernel is approximated through a fixed number of landmark texts (the Nyström method; Williams and Seeger, 2001).
 Every text is mapped to its whitened similarities to the landmarks, and linear machines are trained there on all
 texts. The work grows linearly with the corpus, and no two texts are ever compared unless one is a landmark.
+
+The similarities take a hundred times the room of a short text, so those of a bounded sample alone are stored. Where
+that is not the whole corpus, its machines only start a fit on all texts, which computes them anew in each pass.
 """
 
 from functools import cached_property, partial
@@ -18,17 +21,22 @@ from pyspark.sql import functions as F
 from hustings.functions.evaluation import with_computed
 from hustings.functions.labels import CLASSES, best_class
 from hustings.functions.text import terms
+from hustings.operators.hinge import fit_contests
 from hustings.operators.sentiment import TrainingSet, fit_binary
 from hustings.operators.vocabulary import TermTable
 from hustings.scale.concurrency import side_by_side
-from hustings.scale.lineage import materialize
+from hustings.scale.lineage import as_written_table
 
 LANDMARKS = 768
 # Landmarks are broadcast, so only texts with at most this many distinct terms can be one. All texts are trained on.
 MAX_LANDMARK_TERMS = 2_000
+# The similarities of about this many texts are stored, at 8 bytes a landmark.
+STORED_TEXTS = 20_000
 CONTESTS = list(combinations(CLASSES, 2))
 
 _TEXTS_AT_ONCE = 256
+# A term is laid out densely if at least one in so many pairs of a text and a landmark share it.
+_DENSE_ONE_IN = 512
 _VOCABULARY_SCHEMA = "term string, term_id bigint"
 _LANDMARK_SCHEMA = "counts array<struct<index: int, n: int>>, weights array<double>"
 _SETTINGS_SCHEMA = "gamma double, intercepts array<double>"
@@ -49,11 +57,12 @@ class KernelModel:
         landmarks: int = LANDMARKS,
         max_landmark_terms: int = MAX_LANDMARK_TERMS,
         cost: float = 1.0,
+        stored_texts: int = STORED_TEXTS,
     ) -> "KernelModel":
         """Fit with a kernel machine's usual defaults: a ``cost`` of 1, and gamma scaled to the counts' variance."""
         if not training.size:
             raise ValueError("there are no labelled texts to train on")
-        counts = materialize(training.counts)
+        counts = as_written_table(training.counts)
         gamma = _scaled_gamma(counts, training.width)
         eligible = counts.where(F.size("counts") <= max_landmark_terms).select("counts").distinct()
         chosen = eligible.orderBy(F.xxhash64("counts")).limit(landmarks).toArrow()
@@ -63,20 +72,34 @@ class KernelModel:
         whitening = _inverse_root(_similarities(landmark_counts, landmark_counts, gamma))
         spark = counts.sparkSession
         features = array_to_vector(_projected(spark, chosen, gamma, whitening)).alias("features")
-        examples = training.for_fitting(counts.select("actual", "influence", features))
-        present = {row.actual for row in examples.select("actual").distinct().collect()}
-
-        def fit(first: str, second: str) -> tuple[np.ndarray, float]:
-            if not {first, second} <= present:
-                return np.zeros(chosen.num_rows), 1.0 if first in present else -1.0
+        classes = counts.groupBy("actual").agg(F.count("*").alias("texts"), F.sum("influence").alias("influence"))
+        present = {row.actual: row for row in classes.collect()}
+        is_sampled = training.size > stored_texts
+        shares = {name: min(1.0, stored_texts / len(present) / row.texts) for name, row in present.items()}
+        sample = counts.sampleBy("actual", shares, seed=0) if is_sampled else counts
+        examples = training.for_fitting(sample.select("actual", "influence", features))
+        sampled = dict(examples.groupBy("actual").count().collect())
+
+        def fit(first: str, second: str) -> np.ndarray:
+            if not {first, second} <= sampled.keys():
+                return np.append(np.zeros(whitening.shape[1]), 1.0 if first in present else -1.0)
             contestants = examples.where(F.col("actual").isin(first, second))
-            strength = 1 / (cost * contestants.count())
+            strength = 1 / (cost * (sampled[first] + sampled[second]))
             machine = fit_binary(contestants, F.col("actual") == first, "margin", strength)
-            return whitening @ machine.coefficients.toArray(), machine.intercept
+            return np.append(machine.coefficients.toArray(), machine.intercept)
 
-        weights, intercepts = zip(*side_by_side(spark, [partial(fit, *contest) for contest in CONTESTS]))
-        weighted = chosen.append_column("weights", pa.array(list(np.column_stack(weights))))
-        return cls(training.vocabulary, weighted, Row(gamma=gamma, intercepts=list(intercepts)))
+        def penalty(first: Row, second: Row) -> float:
+            return (first.influence + second.influence) / (cost * (first.texts + second.texts))
+
+        machines = np.array(side_by_side(spark, [partial(fit, *contest) for contest in CONTESTS]))
+        if is_sampled:
+            held = [place for place, contest in enumerate(CONTESTS) if set(contest) <= present.keys()]
+            contests = [CONTESTS[place] for place in held]
+            penalties = [penalty(present[first], present[second]) for first, second in contests]
+            similarities = partial(_similarities_of_rows, landmarks=landmark_counts, gamma=gamma)
+            machines[held] = fit_contests(counts, similarities, whitening, contests, penalties, machines[held])
+        weighted = chosen.append_column("weights", pa.array(list(whitening @ machines[:, :-1].T)))
+        return cls(training.vocabulary, weighted, Row(gamma=gamma, intercepts=machines[:, -1].tolist()))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KernelModel":
@@ -140,6 +163,10 @@ class _Counts(NamedTuple):
         matrix[self.owners[kept], np.searchsorted(columns, self.indices[kept])] = self.values[kept]
         return matrix
 
+    def of_terms(self, indices: np.ndarray) -> "_Counts":
+        kept = np.isin(self.indices, indices)
+        return _Counts(self.texts, self.owners[kept], self.indices[kept], self.values[kept])
+
     def squared_norms(self) -> np.ndarray:
         return np.bincount(self.owners, self.values**2, self.texts)
 
@@ -151,10 +178,29 @@ def _as_counts(texts: pa.Array) -> _Counts:
 
 
 def _similarities(texts: _Counts, landmarks: _Counts, gamma: float) -> np.ndarray:
-    """The radial kernel, one row per text. Only the terms that both sides use are laid out densely."""
-    shared = np.intersect1d(texts.indices, landmarks.indices)
-    products = texts.dense(shared) @ landmarks.dense(shared).T
-    return np.exp(-gamma * (texts.squared_norms()[:, None] + landmarks.squared_norms() - 2 * products))
+    """The radial kernel, one row per text. Only the terms that both sides use often are laid out densely."""
+    ours, theirs = np.unique_counts(texts.indices), np.unique_counts(landmarks.indices)
+    shared, our_place, their_place = np.intersect1d(ours.values, theirs.values, True, return_indices=True)
+    is_common = _DENSE_ONE_IN * ours.counts[our_place] * theirs.counts[their_place] >= texts.texts * landmarks.texts
+    products = texts.dense(shared[is_common]) @ landmarks.dense(shared[is_common]).T
+    _add_products(products, texts.of_terms(shared[~is_common]), landmarks.of_terms(shared[~is_common]))
+    products -= texts.squared_norms()[:, None] / 2
+    products -= landmarks.squared_norms() / 2
+    products *= 2 * gamma
+    return np.exp(products, out=products)
+
+
+def _add_products(products: np.ndarray, texts: _Counts, landmarks: _Counts) -> None:
+    by_term = np.argsort(landmarks.indices, kind="stable")
+    first, last = (np.searchsorted(landmarks.indices[by_term], texts.indices, side) for side in ("left", "right"))
+    ours = np.repeat(np.arange(len(first)), last - first)
+    theirs = by_term[np.arange(len(ours)) + (last - np.cumsum(last - first))[ours]]
+    cells = texts.owners[ours] * landmarks.texts + landmarks.owners[theirs]
+    np.add.at(products.ravel(), cells, texts.values[ours] * landmarks.values[theirs])
+
+
+def _similarities_of_rows(rows: pa.RecordBatch, landmarks: _Counts, gamma: float) -> np.ndarray:
+    return _similarities(_as_counts(rows["counts"]), landmarks, gamma)
 
 
 def _inverse_root(similarities: np.ndarray) -> np.ndarray:

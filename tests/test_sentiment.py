@@ -227,6 +227,17 @@ def test_the_kernel_model_learns_negation_which_no_linear_model_can(spark):
     assert_same_rows(model.classify(spark.createDataFrame(rule, LABELED).select("text"), "text"), rule)
 
 
+def test_the_kernel_model_learns_from_all_texts_and_stores_the_similarities_of_few(spark, monkeypatch):
+    rule = [("good", "positive"), ("bad", "negative"), ("so so", "neutral")]
+    rare = [(f"rare{name}{number}", name) for number in range(8) for name in CLASSES]
+    labeled = spark.createDataFrame(rule * 1_000 + rare * 3, LABELED)
+    stored, for_fitting = [], TrainingSet.for_fitting
+    monkeypatch.setattr(TrainingSet, "for_fitting", lambda *given: stored.append(for_fitting(*given)) or stored[-1])
+    model = KernelModel.train(TrainingSet(labeled), stored_texts=100)
+    assert sum(examples.count() for examples in stored) < 150
+    assert_same_rows(model.classify(labeled.select("text").distinct(), "text"), rule + rare)
+
+
 def test_streams_classify_with_the_saved_kernel_model_as_a_table_does(spark, awkward_dir, classified, tmp_path):
     compared = sentiment.compare_models_stream(spark, awkward_dir, Settings(output=str(tmp_path)))
     kernel_model = f"{tmp_path}/model_comparison/kernel_model/version-1"
