@@ -7,10 +7,12 @@ import pytest
 from pyspark.ml.clustering import LDA
 
 from hustings.job import Settings
+from hustings.operators.recognition import EntityRecogniser
 from hustings.operators.tagging import Watchlist
 from hustings.operators.themes import theme_mix
 from hustings.plans import text
-from tests.support import assert_same_rows, at, keywords, post, records, tuples, write_tables
+from hustings.session import configured
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, at, keywords, post, records, tuples, write_tables
 
 NAMES = {
     "person": ["Mira Arden", "Tolan Quist", "Bex O'Bree", "Ila Stone-Reyes", "Varo"],
@@ -63,6 +65,16 @@ def test_a_saved_recogniser_finds_names_in_contexts_it_has_not_seen(spark, tmp_p
     assert_same_rows(text.recognize_named_entities(spark, folder, settings), expected)
 
 
+def test_a_large_recogniser_shuffles_no_row_per_clue(spark):
+    schema = "text string, marks array<struct<phrase string, kind string>>"
+    annotated = spark.createDataFrame(list(sentences(FRAMES, 100)), schema)
+    lines = spark.createDataFrame([(1, "Drevia welcomes Mira Arden")], "msg_id bigint, line string")
+    with configured(spark, AS_ON_A_CLUSTER):
+        names = EntityRecogniser.train(annotated.coalesce(1)).recognise(lines)
+        assert_same_rows(names, [(1, 1, "drevia", "place"), (1, 2, "mira arden", "person")])
+    assert "Join" not in names._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_precision_and_recall_on_held_out_annotated_texts(spark, sample_dir, tmp_path):
     texts = records(sample_dir, "annotated_texts WHERE marks IS NOT NULL AND text <> ''")
     held_out = {row["text"]: row["marks"] for row in texts[::5]}
