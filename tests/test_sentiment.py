@@ -4,14 +4,17 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
 from hustings.functions.labels import CLASSES
 from hustings.job import Settings
 from hustings.operators.kernel import KernelModel
-from hustings.operators.sentiment import SentimentModel, TrainingSet, cross_validate
+from hustings.operators.linear_machines import fit_machines
+from hustings.operators.sentiment import TOLERANCE, SentimentModel, TrainingSet, cross_validate, fit_binary
 from hustings.plans import sentiment
 from hustings.plans.common_sql import DOMAIN, LATEST_POSTS, LIVE, MENTIONS, TAGGED_LINES, terms
+from hustings.scale.lineage import as_written_table
 from hustings.sources.files import Location
 from hustings.streaming.sentiment import running_counts
 from tests import awkward
@@ -113,6 +116,30 @@ def test_a_fold_learns_nothing_from_the_texts_that_it_is_tested_on(spark):
     assert_same_rows(cross_validate(labeled, ["0.001"]).select("n_test", "correct"), [(40, 30)] * 3)
 
 
+def noisy_texts(spark):
+    pick = random.Random(0)
+    names = pick.choices(CLASSES, k=600)
+    lengths = [400, *(pick.randrange(12) for _ in names[1:])]
+    texts = [
+        " ".join(f"{pick.choice([name, *CLASSES])}{int(pick.paretovariate(0.5))}" for _ in range(length))
+        for name, length in zip(names, lengths)
+    ]
+    return spark.createDataFrame(list(zip(range(600), texts, names)), f"text_id bigint, {LABELED}").coalesce(2)
+
+
+def test_machines_fitted_together_equal_those_fitted_one_by_one(spark):
+    training, machines = TrainingSet(noisy_texts(spark)), list(zip(CLASSES, [0.001, 0.01, 0.1]))
+    together = fit_machines(as_written_table(training.counts), training.width, machines, TOLERANCE)
+    for (name, strength), fitted in zip(machines, together):
+        alone = fit_binary(training.examples, F.col("actual") == name, name, strength)
+        assert list(fitted) == pytest.approx([*alone.coefficients, alone.intercept], abs=1e-6)
+
+
+def test_tuning_collects_no_dense_gradient_for_each_strength_and_class(spark, monkeypatch):
+    monkeypatch.setattr(LinearSVC, "fit", lambda *_: pytest.fail("a machine was fitted on its own"))
+    assert all(trial.correct > trial.n_test / 2 for trial in cross_validate(noisy_texts(spark), folds=2).collect())
+
+
 def test_the_strongest_terms_are_typical_of_their_class(spark, sample_dir):
     texts = records(sample_dir, f"(SELECT sentiment, {terms('clean_text')} AS used FROM labeled_texts)")
     strongest = sentiment.sentiment_term_weights(spark, sample_dir).orderBy("position").collect()
