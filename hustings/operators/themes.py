@@ -2,6 +2,8 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 from hustings.functions.text import terms
 from hustings.functions.times import utc_date
 from hustings.operators.tagging import Watchlist, explode_tags
+from hustings.operators.theme_blocks import inferred_mix, learn_themes
 from hustings.operators.vocabulary import TermTable, build_vocabulary, sparse_vector
 from hustings.scale.joins import Lookup
-from hustings.scale.lineage import materialize
+from hustings.scale.lineage import as_written_table, materialize, materialize_measured
 
 THEMES = 8
 # Every update reads every post.
@@ -23,6 +26,8 @@ CONCENTRATION = 1.05
 TERMS_PER_LABEL = 8
 # A larger vocabulary is refused: MLlib broadcasts a matrix with a row per term and a column per theme.
 MAX_FEATURES = 2**22
+# MLlib shuffles every post in every update. More posts than this get the same updates in blocks that stay in place.
+MAX_SHUFFLED_POSTS = 50_000
 
 _SCHEMA = "entity string, post_date date, topic int, top_terms string, posts bigint, share double"
 
@@ -33,6 +38,7 @@ def theme_mix(
     themes: int = THEMES,
     updates: int = UPDATES,
     max_features: int = MAX_FEATURES,
+    max_shuffled_posts: int = MAX_SHUFFLED_POSTS,
 ) -> DataFrame:
     """Per person, day and ``topic``: the topic's ``top_terms``, and its mean ``share`` in that day's ``posts``.
 
@@ -42,27 +48,42 @@ def theme_mix(
     spark = posts.sparkSession
     relevant = watchlist.tag(posts).where(F.size("tags") > 0)
     documents = relevant.select(utc_date("created_at").alias("post_date"), "tags", terms("line").alias("terms"))
-    documents = materialize(documents)
+    documents, size = materialize_measured(documents, posts=F.count("*"))
     vocabulary = TermTable(build_vocabulary(documents, keep=_is_informative(watchlist)))
     if not vocabulary.size:
         return spark.createDataFrame([], _SCHEMA)
 
-    features = sparse_vector(vocabulary.width(max_features)).alias("features")
     length = F.aggregate("counts.n", F.lit(0), lambda total, n: total + n).alias("length")
-    vectors = materialize(vocabulary.add_counts(documents).select("post_date", "tags", features, length))
-    priors = {"docConcentration": [CONCENTRATION], "topicConcentration": CONCENTRATION}
-    model = LDA(k=themes, maxIter=updates, optimizer="em", seed=1, **priors).fit(vectors).toLocal()
+    counts = vocabulary.add_counts(documents).select("post_date", "tags", "counts", length)
+    learn = _learn_as_graph if size["posts"] <= max_shuffled_posts else _learn_in_blocks
+    mixes, topics = learn(counts, vocabulary.width(max_features), themes, updates)
 
-    mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "smoothed")
-    mixed = explode_tags(model.transform(vectors).select("post_date", "tags", "length", mix))
+    mixed = explode_tags(mixes.select("post_date", "tags", "length", F.posexplode("mix").alias("topic", "smoothed")))
     # The inferred mix counts the prior as words of every theme, which would drown the few words of a short post.
     own_words = F.col("smoothed") * (F.col("length") + themes * CONCENTRATION) - CONCENTRATION
     share = F.coalesce(F.try_divide(F.greatest(own_words, F.lit(0.0)), "length"), F.lit(1 / themes))
     daily = mixed.groupBy("entity", "post_date", "topic").agg(F.count("*").alias("posts"), F.avg(share).alias("share"))
-    labels = Lookup(_labels(model.describeTopics(TERMS_PER_LABEL), vocabulary.table), ["topic"])
+    labels = Lookup(_labels(topics, vocabulary.table), ["topic"])
     return labels.attach(daily).select("entity", "post_date", "topic", "top_terms", "posts", "share")
 
 
+def _learn_as_graph(counts: DataFrame, width: int, themes: int, updates: int) -> tuple[DataFrame, DataFrame]:
+    """The posts with their ``mix``, and each ``topic`` with the ``termIndices`` of its label."""
+    vectors = materialize(counts.withColumn("features", sparse_vector(width)).drop("counts"))
+    priors = {"docConcentration": [CONCENTRATION], "topicConcentration": CONCENTRATION}
+    model = LDA(k=themes, maxIter=updates, optimizer="em", seed=1, **priors).fit(vectors).toLocal()
+    mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
+    return mixes, model.describeTopics(TERMS_PER_LABEL)
+
+
+def _learn_in_blocks(counts: DataFrame, width: int, themes: int, updates: int) -> tuple[DataFrame, DataFrame]:
+    spark, counts = counts.sparkSession, as_written_table(counts)
+    uses = learn_themes(counts, width, themes, updates, CONCENTRATION)
+    heaviest = np.argsort(-uses, kind="stable")[:, :TERMS_PER_LABEL]
+    topics = pa.table({"topic": np.arange(themes, dtype=np.int32), "termIndices": list(heaviest)})
+    return counts.withColumn("mix", inferred_mix(spark, uses, CONCENTRATION)), spark.createDataFrame(topics)
+
+
 def _is_informative(watchlist: Watchlist) -> Column:
     keywords = [word for words in watchlist.keywords.values() for word in words]
     words = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *keywords])

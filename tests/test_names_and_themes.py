@@ -128,3 +128,19 @@ def test_themes_are_learned_from_every_post_and_every_term(spark, monkeypatch):
     assert list(models[0].topicsMatrix().toArray().sum(axis=1)) == pytest.approx(uses)
     with pytest.raises(ValueError, match="8 terms exceeds max_features=7"):
         theme_mix(posts, watchlist, max_features=7)
+
+
+def test_many_posts_get_the_same_themes_without_being_shuffled_as_a_graph(spark, monkeypatch):
+    chooser = random.Random(0)
+    subjects = [[f"{subject}{rank}" for rank in range(8) for _ in range(2**rank)] for subject in ("tax", "goal")]
+    lines = [" ".join(["arden", *chooser.choices(subjects[number % 3 == 0], k=12)]) for number in range(600)]
+    dated = [(at(days=number % 6), line) for number, line in enumerate([*lines, "arden"])]
+    posts, watchlist = spark.createDataFrame(dated, ["created_at", "line"]).coalesce(2), Watchlist({"Arden": ["arden"]})
+
+    def shares(**options):
+        rows = theme_mix(posts, watchlist, themes=2, **options).collect()
+        return {(row.post_date, row.top_terms, row.posts): row.share for row in rows}
+
+    expected = shares()
+    monkeypatch.setattr(LDA, "fit", lambda *_: pytest.fail("the posts were shuffled as a graph"))
+    assert shares(max_shuffled_posts=100) == pytest.approx(expected, abs=1e-3)
