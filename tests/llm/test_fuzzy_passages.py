@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hustings.llm import fuzzy_passages
 from hustings.llm.chaining import Match, collinear_chains, merge_seeds
+from hustings.llm.corpus import stored
 from hustings.llm.fuzzy_passages import FuzzyPassages
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, rows_of, words_of
@@ -122,5 +124,26 @@ def test_every_passage_with_one_edit_in_ten_words_is_cut(spark):
     assert removed_words(spark, texts) == expected
 
 
+def tables_stored_by(module, monkeypatch):
+    tables = []
+    monkeypatch.setattr(module, "stored", lambda rows: tables.append(stored(rows)) or tables[-1])
+    return tables
+
+
+def test_texts_that_stutter_one_word_are_not_all_paired_and_edited_stutters_are_still_cut(spark, monkeypatch):
+    # The stuttering is made up for the test.
+    (common, other, lonely), tables = fresh(3), tables_stored_by(fuzzy_passages, monkeypatch)
+    crowd = [text for own in fresh(100) for text in ([own] * 30 + [common] * 30, [other] * 30 + [own] * 30)]
+    notice = fresh(25)
+    crowd += [text for own in fresh(100) for text in ([own] * 30 + notice, notice + [own] * 30)]
+    sources = [[common] * 26 + fresh(1) + [other] * 26, [lonely] * 30 + [common] * 30, [lonely] * 50]
+    copies = [[common] * 26 + fresh(2) + [other] * 26, [lonely] * 24 + fresh(2) + [lonely] * 24]
+    sources.append(notice + fresh(1) + [lonely] * 28)
+    copies.append(notice + fresh(2) + [lonely] * 28)
+    expected = [set()] * len(crowd + sources) + [set(range(len(copy))) for copy in copies]
+    assert removed_words(spark, crowd + sources + copies) == expected
+    assert sum(table.count() for table in tables if "chain" in table.columns) < 10 * len(crowd)
+
+
 def test_an_empty_table(spark):
     assert FuzzyPassages(documents(spark, [])).cut().collect() == []
