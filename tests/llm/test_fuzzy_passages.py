@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hustings.llm import fuzzy_passages
+from hustings.llm import fuzzy_passages, shared_grams
 from hustings.llm.chaining import Match, collinear_chains, merge_seeds
-from hustings.llm.corpus import stored
+from hustings.llm.corpus import keyed_texts, stored
 from hustings.llm.fuzzy_passages import FuzzyPassages
+from hustings.session import configured
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, rows_of, words_of
 
@@ -145,5 +146,16 @@ def test_texts_that_stutter_one_word_are_not_all_paired_and_edited_stutters_are_
     assert sum(table.count() for table in tables if "chain" in table.columns) < 10 * len(crowd)
 
 
+def test_more_shuffle_partitions_do_not_splinter_the_shared_grams(spark, monkeypatch):
+    writer, rows = Writer(), []
+    texts = keyed_texts(documents(spark, enumerate([writer.text(100) for _ in range(100)] * 2)))
+    for partitions in ("2", "32"):
+        tables = tables_stored_by(shared_grams, monkeypatch)
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+            assert shared_grams.shared_grams(texts, shared_grams.Density(4, 50, 0.2)).count() == 200
+        rows.append(tables[0].count())
+    assert rows[0] == rows[1]
+
+
 def test_an_empty_table(spark):
     assert FuzzyPassages(documents(spark, [])).cut().collect() == []
