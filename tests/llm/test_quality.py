@@ -70,6 +70,15 @@ def test_accuracies_are_recovered_without_labels():
     assert [model.good_share, *chain(*model.accuracies)] == pytest.approx([0.7, *chain(*accuracies)], abs=0.02)
 
 
+@pytest.mark.parametrize("abusive", [0, 5_000, 8_000, 20_000])
+def test_well_written_abuse_does_not_count_against_other_well_written_documents(abusive):
+    clean, insulting, junk = (1, 1, 1, 1, 0), (1, 1, 1, 1, -1), [(-1, -1, 1, 1, 0), (-1, -1, -1, 1, 0)]
+    ballots = {clean: 40_000 - abusive, insulting: abusive, **dict.fromkeys(junk, 2_000)}
+    model = fit_label_model(ballots, [None] * 4 + [1 - 1e-15])
+    assert model.probability(clean) > 0.99
+    assert max(map(model.probability, [insulting, *junk])) < 0.01
+
+
 def test_verdicts_agree_with_quality_labels_that_the_model_never_saw(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     judged = assess_quality(docs).rows.where("NOT base_failed AND votes.abuse = 0")
