@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ LEARNING_RATE = 0.1
 _WORDS_COUNTED_AT_ONCE = 1 << 22
 _WEIGHT_BLOCKS = 256
 _BORDER, _HASHED = 0, -1
+# A task meets only some of the words, so it sends a bit for each weight, and just the weights that it has changed.
+_COPY_SCHEMA = "block bigint, words bigint, changed binary, weights array<float>"
 
 
 class Lexicon(NamedTuple):
@@ -94,8 +97,10 @@ def train_masked_model(
     weights = WindowNetwork.untrained(shape, class_shares, seed).weights
     for turn in range(epochs * ROUNDS):
         dealt = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(ROUNDS)) == turn % ROUNDS).select("text")
-        train = partial(_train, shape=shape, weights=weights, lexicon=lexicon, rate=LEARNING_RATE / (1 + turn) ** 0.5)
-        weights = _averaged(dealt.mapInArrow(train, "block bigint, words bigint, weights array<float>"), weights)
+        start = docs.sparkSession.sparkContext.broadcast(weights)
+        train = partial(_train, shape=shape, start=start, lexicon=lexicon, rate=LEARNING_RATE / (1 + turn) ** 0.5)
+        weights = _averaged(dealt.mapInArrow(train, _COPY_SCHEMA), start)
+        start.destroy()
     return MaskedModel(shape, weights, lexicon, counts.where(F.col("count") <= rare_up_to))
 
 
@@ -127,10 +132,11 @@ def _lexicon(common: pa.Table, rare_words: int, rare_total: int, shape: Shape) -
     return lexicon, np.maximum(totals / totals.sum(), 1e-12)
 
 
-def _averaged(copies: DataFrame, unchanged: np.ndarray) -> np.ndarray:
+def _averaged(copies: DataFrame, start: Broadcast) -> np.ndarray:
     """The mean of the tasks' networks. It is taken block by block on the executors, and one network is collected."""
-    merged = copies.repartition("block").mapInArrow(_average_blocks, "block bigint, weights array<float>").toArrow()
-    return merged.sort_by("block")["weights"].combine_chunks().flatten().to_numpy() if merged else unchanged
+    average = partial(_average_blocks, start=start)
+    merged = stored(copies.repartition("block").mapInArrow(average, "block bigint, weights array<float>")).toArrow()
+    return merged.sort_by("block")["weights"].combine_chunks().flatten().to_numpy() if merged else start.value
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,24 +162,37 @@ def _sequence(words: Words, entries: np.ndarray, lexicon: Lexicon, reach: int) -
 
 
 def _train(
-    batches: Iterator[pa.RecordBatch], shape: Shape, weights: np.ndarray, lexicon: Lexicon, rate: float
+    batches: Iterator[pa.RecordBatch], shape: Shape, start: Broadcast, lexicon: Lexicon, rate: float
 ) -> Iterator[pa.RecordBatch]:
-    network, index, seen = WindowNetwork(shape, weights.copy()), HashIndex(lexicon.hashes), 0
+    network, index, seen = WindowNetwork(shape, start.value.copy()), HashIndex(lexicon.hashes), 0
     for piece in pieces(batches):
         words = Words(piece["text"])
         network.learn(*_sequence(words, index.find(words.hashes), lexicon, shape.reach), rate)
         seen += len(words)
     if seen:
         blocks = np.array_split(network.weights, _WEIGHT_BLOCKS)
-        yield pa.record_batch({"block": range(len(blocks)), "words": [seen] * len(blocks), "weights": blocks})
+        changed = np.array_split(network.weights != start.value, _WEIGHT_BLOCKS)
+        yield pa.record_batch(
+            {
+                "block": range(len(blocks)),
+                "words": [seen] * len(blocks),
+                "changed": [np.packbits(bits).tobytes() for bits in changed],
+                "weights": pa.array([block[bits] for block, bits in zip(blocks, changed)], pa.list_(pa.float32())),
+            }
+        )
 
 
-def _average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _average_blocks(batches: Iterator[pa.RecordBatch], start: Broadcast) -> Iterator[pa.RecordBatch]:
     sums: dict[int, tuple[np.ndarray, int]] = {}
+    unchanged = np.array_split(start.value, _WEIGHT_BLOCKS)
     for batch in batches:
-        for block, words, weights in zip(batch["block"].to_pylist(), batch["words"].to_pylist(), batch["weights"]):
+        heads = (batch[name].to_pylist() for name in ("block", "words", "changed"))
+        for block, words, changed, weights in zip(*heads, batch["weights"]):
+            copy = unchanged[block].astype(np.float64)
+            bits = np.unpackbits(np.frombuffer(changed, np.uint8), count=len(copy))
+            copy[bits.view(bool)] = weights.values.to_numpy()
             total, seen = sums.get(block, (0, 0))
-            sums[block] = total + words * weights.values.to_numpy().astype(np.float64), seen + words
+            sums[block] = total + words * copy, seen + words
     if sums:
         means = [(total / seen).astype(np.float32) for total, seen in sums.values()]
         yield pa.record_batch({"block": list(sums), "weights": means})

@@ -6,7 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from hustings.llm import pseudo_likelihood
 from hustings.llm.pseudo_likelihood import train_masked_model
 from hustings.llm.window_network import Shape, WindowNetwork
 from tests.llm import corpora
@@ -78,6 +80,18 @@ def test_the_words_of_a_large_vocabulary_differ_as_context(spark, common_words):
     assert max(scores.values()) < 1000
 
 
+def test_tasks_send_only_the_weights_that_they_changed(spark, monkeypatch):
+    sent, averaged = [], pseudo_likelihood._averaged
+
+    def measured(copies, start):
+        sent.append(copies.agg(F.sum(F.size("weights"))).first()[0])
+        return averaged(copies, start)
+
+    monkeypatch.setattr(pseudo_likelihood, "_averaged", measured)
+    model = train_masked_model(documents(spark, enumerate(walks(60, seed=1))), Shape(inputs=100_000))
+    assert 0 < sum(sent) < len(model.weights) / 10
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "said twice"), (50, "said twice"), (60, "long one " * 150_000)]
     docs = corpora.with_clashing_columns(documents(spark, rows))
