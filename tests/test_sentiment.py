@@ -1,7 +1,9 @@
 """The classifiers by held-out accuracy, and everything built on them against scoring by hand."""
 
+import json
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.ml.classification import LinearSVC
@@ -18,7 +20,7 @@ from hustings.scale.lineage import as_written_table
 from hustings.sources.files import Location
 from hustings.streaming.sentiment import running_counts
 from tests import awkward
-from tests.support import assert_same_rows, records, write_tables
+from tests.support import assert_same_rows, at, keywords, records, write_tables
 
 LABELED = "text string, sentiment string"
 
@@ -278,3 +280,13 @@ def test_streams_classify_with_the_saved_kernel_model_as_a_table_does(spark, awk
 
     board = sentiment.sentiment_board_stream(spark, awkward_dir, Settings(model=kernel_model))
     assert_same_rows(board, board_of([{**row, "sentiment": by_kernel[row["line"]]} for row in tracked]))
+
+
+def test_a_stream_compares_a_kernel_model_whose_similarities_were_not_all_stored(spark, tmp_path, monkeypatch):
+    texts = [dict(text_id=number, clean_text=name, sentiment=name) for number, name in enumerate(list(CLASSES) * 100)]
+    value = json.dumps([{"ID": "Arden", "line": name} for name in CLASSES])
+    envelopes, watchlist = [dict(msg_id=1, published_at=at(), value=value)], keywords(Arden=["arden"])
+    folder = write_tables(tmp_path, labeled_texts=texts, line_envelopes=envelopes, tracked_keywords=watchlist)
+    monkeypatch.setattr(KernelModel, "train", partial(KernelModel.train, stored_texts=30))
+    expected = [(1, place, "Arden", name, name) for place, name in enumerate(CLASSES, 1)]
+    assert_same_rows(sentiment.compare_models_stream(spark, folder), expected)
