@@ -64,8 +64,7 @@ class KernelModel:
             raise ValueError("there are no labelled texts to train on")
         counts = as_written_table(training.counts)
         gamma = _scaled_gamma(counts, training.width)
-        eligible = counts.where(F.size("counts") <= max_landmark_terms).select("counts").distinct()
-        chosen = eligible.orderBy(F.xxhash64("counts")).limit(landmarks).toArrow()
+        chosen = _first_by_hash(counts.where(F.size("counts") <= max_landmark_terms), landmarks)
         if not chosen.num_rows:
             raise ValueError(f"a landmark needs a text with at most {max_landmark_terms} distinct terms")
         landmark_counts = _as_counts(chosen["counts"].combine_chunks())
@@ -138,6 +137,14 @@ class KernelModel:
         return _projected(self._vocabulary.table.sparkSession, self._landmarks, self._settings.gamma, weights)
 
 
+def _first_by_hash(counts: DataFrame, number: int) -> pa.Table:
+    """The distinct ``counts`` with the least hashes. Of all others, only the hash is shuffled."""
+    hashed = F.xxhash64("counts")
+    least = counts.select(hashed.alias("hash")).distinct().orderBy("hash").limit(number)
+    candidates = counts.where(hashed <= F.lit(least.agg(F.max("hash")).first()[0]))
+    return candidates.select("counts").distinct().orderBy(hashed).limit(number).toArrow()
+
+
 def _scaled_gamma(counts: DataFrame, width: int) -> float:
     """One over the number of features times the variance of all counts, zeros included."""
 

@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.scale.lineage import cached
 from hustings.scale.sums import BLOCK_SCHEMA, as_blocks, summed_blocks
 
 _STEPS_REMEMBERED = 10
@@ -25,9 +26,15 @@ _TRIES_PER_STEP = 19
 def fit_machines(counts: DataFrame, width: int, machines: Sequence[tuple[str, float]], tolerance: float) -> np.ndarray:
     """For each class and strength, the term weights and then the intercept that tell the class from all others.
 
-    ``counts`` is a stored table of the ``actual`` class, ``influence`` and ``counts`` of at least one text.
+    ``counts`` has the ``actual`` class, ``influence`` and ``counts`` of at least one text. It is read once, and kept on
+    the executors in whole batches, so that no pass converts it row by row.
     """
-    moments = summed_blocks(counts.mapInArrow(partial(_moments, width=width), BLOCK_SCHEMA))
+    with cached(counts.mapInArrow(_pack, "texts binary")) as packed:
+        return _fit_packed(packed, width, machines, tolerance)
+
+
+def _fit_packed(packed: DataFrame, width: int, machines: Sequence[tuple[str, float]], tolerance: float) -> np.ndarray:
+    moments = summed_blocks(packed.mapInArrow(partial(_moments, width=width), BLOCK_SCHEMA))
     (total, squared), (means, squares) = moments[:2], moments[2:].reshape(2, width) / moments[0]
     varies = squares - means**2 > 1e-12 * squares
     scales = np.sqrt(np.divide(1 - squared / total**2, squares - means**2, out=np.zeros(width), where=varies))
@@ -40,8 +47,8 @@ def fit_machines(counts: DataFrame, width: int, machines: Sequence[tuple[str, fl
     fitted = np.array([unscaled(next(search)) for search in searches])
     unsettled = list(range(len(machines)))
     while unsettled:
-        shared = counts.sparkSession.sparkContext.broadcast([(machines[at][0], fitted[at]) for at in unsettled])
-        sums = summed_blocks(counts.mapInArrow(partial(_hinge_sums, machines=shared), BLOCK_SCHEMA)) / total
+        shared = packed.sparkSession.sparkContext.broadcast([(machines[at][0], fitted[at]) for at in unsettled])
+        sums = summed_blocks(packed.mapInArrow(partial(_hinge_sums, machines=shared), BLOCK_SCHEMA)) / total
         shared.destroy()
         for at, figures in zip(unsettled.copy(), sums.reshape(-1, width + 2)):
             (loss, tilt), pull = figures[:2], machines[at][1] * fitted[at, :-1]
@@ -108,6 +115,20 @@ def _direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndar
     return np.where(direction * gradient < 0, direction, 0)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(batch)
+        yield pa.record_batch({"texts": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in batch["texts"]:
+            yield from pa.ipc.open_stream(texts.as_py())
+
+
 def _entries(counts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     indices, n = counts.flatten().flatten()
     owners = np.repeat(np.arange(len(counts)), counts.value_lengths().to_numpy())
@@ -117,7 +138,7 @@ def _entries(counts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The sums of the influences and of their squares, and by influence those of each term's counts and squares."""
     sums = np.zeros(2 + 2 * width)
-    for batch in batches:
+    for batch in _unpack(batches):
         (owners, indices, n), influence = _entries(batch["counts"]), batch["influence"].to_numpy()
         by_term = [np.bincount(indices, influence[owners] * n**power, width) for power in (1, 2)]
         sums += np.concatenate([[influence.sum(), influence @ influence], *by_term])
@@ -128,7 +149,7 @@ def _hinge_sums(batches: Iterator[pa.RecordBatch], machines: Broadcast) -> Itera
     """Per machine, the summed loss and its slopes along the intercept and each weight."""
     width = len(machines.value[0][1]) - 1
     sums = np.zeros((len(machines.value), 2 + width))
-    for batch in batches:
+    for batch in _unpack(batches):
         (owners, indices, n), influence = _entries(batch["counts"]), batch["influence"].to_numpy()
         actual = batch["actual"].to_numpy(zero_copy_only=False)
         for (name, weights), figures in zip(machines.value, sums):

@@ -123,7 +123,8 @@ def compare_models_stream(spark: SparkSession, input_dir: Folders, settings: Set
     job = Job(spark, input_dir, settings)
     folder = job.output / "model_comparison"
     stores = {KernelModel: ModelStore(folder / "kernel_model"), SentimentModel: _models(job)}
-    kernel, linear = side_by_side(spark, [partial(_newest, job, *each) for each in stores.items()])
+    training = _training_set(job, _labeled_texts(job)) if any(store.is_empty() for store in stores.values()) else None
+    kernel, linear = side_by_side(spark, [partial(_newest, job, *each, training) for each in stores.items()])
     envelopes = job.subscribe("line_envelopes", "compare_models")
     with job.streams() as streams:
         scored = stages.compare_models(streams, envelopes, job.watchlist, {"kernel": kernel, "linear": linear}, folder)
@@ -160,10 +161,15 @@ def _saved(job: Job, model: SentimentModel) -> SentimentModel:
     return SentimentModel.load(job.spark, _models(job).add(model.save))
 
 
-def _newest(job: Job, kind: type[SentimentModel | KernelModel], store: ModelStore) -> Classifier:
-    """The store's newest model, which is first trained on all labelled texts if there is none."""
-    path = store.newest(or_save=lambda path: kind.train(_training_set(job, _labeled_texts(job))).save(path))
-    return kind.load(job.spark, path)
+def _newest(
+    job: Job, kind: type[SentimentModel | KernelModel], store: ModelStore, training: TrainingSet | None = None
+) -> Classifier:
+    """The store's newest model. If there is none, it is first trained on ``training`` or else on all labelled texts."""
+
+    def save(path: str) -> None:
+        kind.train(training or _training_set(job, _labeled_texts(job))).save(path)
+
+    return kind.load(job.spark, store.newest(or_save=save))
 
 
 def _model(job: Job) -> Classifier:

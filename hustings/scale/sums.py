@@ -1,14 +1,19 @@
 """Adding up the vectors that the tasks of a training pass have computed."""
 
+import threading
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hustings.session import DROP_SHUFFLE_FILES, configured
+
 BLOCK_SCHEMA = "block bigint, values array<double>"
 _BLOCK_LENGTH = 1 << 16
 _CODEC = "zstd"
+# Fits run side by side, and each must put the session's own setting back.
+_planning = threading.Lock()
 
 
 def as_blocks(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -18,8 +23,13 @@ def as_blocks(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def summed_blocks(blocks: DataFrame) -> np.ndarray:
-    """The sum of the tasks' vectors. It is taken block by block on the executors, and collected compressed."""
-    totals = blocks.repartition("block").mapInArrow(_add, "block bigint, size bigint, packed binary").collect()
+    """The sum of the tasks' vectors. It is taken block by block on the executors, and collected compressed.
+
+    Its shuffle files are freed at once, or a fit would keep those of all its passes.
+    """
+    with _planning, configured(blocks.sparkSession, DROP_SHUFFLE_FILES):
+        added = blocks.repartition("block").mapInArrow(_add, "block bigint, size bigint, packed binary")
+    totals = added.collect()
     return np.concatenate([np.frombuffer(pa.decompress(packed, size, _CODEC)) for _, size, packed in sorted(totals)])
 
 

@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter, defaultdict
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.ml.classification import LinearSVC
@@ -142,6 +143,22 @@ def test_tuning_collects_no_dense_gradient_for_each_strength_and_class(spark, mo
     assert all(trial.correct > trial.n_test / 2 for trial in cross_validate(noisy_texts(spark), folds=2).collect())
 
 
+def test_a_large_corpus_gives_the_same_model_and_leaves_no_gradients_on_disk(spark, monkeypatch):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffles():
+        return {file.name.split("_")[1] for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    training = TrainingSet(noisy_texts(spark))
+    expected = sorted(SentimentModel.train(training).table.collect())
+    monkeypatch.setattr("hustings.operators.sentiment.SHARED_PASS_TEXTS", training.size, raising=False)
+    monkeypatch.setattr(LinearSVC, "fit", lambda *_: pytest.fail("a machine was fitted on its own"))
+    before = shuffles()
+    model = SentimentModel.train(training)
+    assert len(shuffles() - before) <= 1
+    assert sorted(model.table.collect()) == [pytest.approx(tuple(row), abs=1e-6) for row in expected]
+
+
 def test_the_strongest_terms_are_typical_of_their_class(spark, sample_dir):
     texts = records(sample_dir, f"(SELECT sentiment, {terms('clean_text')} AS used FROM labeled_texts)")
     strongest = sentiment.sentiment_term_weights(spark, sample_dir).orderBy("position").collect()
@@ -290,3 +307,15 @@ def test_a_stream_compares_a_kernel_model_whose_similarities_were_not_all_stored
     monkeypatch.setattr(KernelModel, "train", partial(KernelModel.train, stored_texts=30))
     expected = [(1, place, "Arden", name, name) for place, name in enumerate(CLASSES, 1)]
     assert_same_rows(sentiment.compare_models_stream(spark, folder), expected)
+
+
+def test_two_models_are_trained_on_one_stored_copy_of_the_texts(spark, tmp_path, monkeypatch):
+    texts = [row.asDict() for row in noisy_texts(spark).withColumnRenamed("text", "clean_text").collect()]
+    envelopes = [dict(msg_id=1, published_at=at(), value=json.dumps([{"ID": "Arden", "line": "neutral1 " * 4}]))]
+    tables = dict(labeled_texts=texts, line_envelopes=envelopes, tracked_keywords=keywords(Arden=["arden"]))
+    folder, made = write_tables(tmp_path, **tables), []
+    monkeypatch.setattr(sentiment, "TrainingSet", lambda *given: made.append(TrainingSet(*given)) or made[-1])
+    for _ in range(2):
+        compared = sentiment.compare_models_stream(spark, folder, Settings(output=str(tmp_path / "output")))
+        assert_same_rows(compared, [(1, 1, "Arden", "neutral", "neutral")])
+    assert len(made) == 1
