@@ -3,11 +3,12 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hustings.llm import fuzzy_passages, shared_grams
+from hustings.llm import chaining, fuzzy_passages, shared_grams
 from hustings.llm.chaining import Match, collinear_chains, merge_seeds
 from hustings.llm.corpus import keyed_texts, stored
 from hustings.llm.fuzzy_passages import FuzzyPassages
@@ -146,6 +147,46 @@ def test_texts_that_stutter_one_word_are_not_all_paired_and_edited_stutters_are_
     assert sum(table.count() for table in tables if "chain" in table.columns) < 10 * len(crowd)
 
 
+def pairs_with_all_holders(monkeypatch):
+    counts, join = [], fuzzy_passages._with_all_holders
+
+    def counted(probes, holders):
+        pairs = stored(join(probes, holders))
+        counts.append(pairs.where("holder._doc < _doc").count())
+        return pairs
+
+    monkeypatch.setattr(fuzzy_passages, "_with_all_holders", counted)
+    return counts
+
+
+def test_texts_are_not_paired_by_common_stutters_that_make_no_passage_alone(spark, monkeypatch):
+    # The stuttering is made up for the test.
+    (first, second, long), rare, counts = fresh(3), fresh(200), pairs_with_all_holders(monkeypatch)
+    crowd = [[own] * 28 + [long] * 28 for own in rare]
+    crowd += [[own] * 28 + [first] * 13 + [second] * 13 for own in rare]
+    sources = [[first] * 13 + [second] * 13 + [rare[0]] * 28, [long] * 24 + fresh(1) + [long] * 25]
+    copies = [[first] * 13 + [second] * 13 + fresh(2) + [rare[0]] * 28, [long] * 24 + fresh(2) + [long] * 25]
+    expected = [set()] * len(crowd + sources) + [set(range(len(copy))) for copy in copies]
+    assert removed_words(spark, crowd + sources + copies) == expected
+    assert 0 < sum(counts) < 5 * len(crowd)
+
+
+@given(st.lists(st.lists(st.sampled_from([1, 1, 1, 1, 2, 5, 9, 70]), min_size=1, max_size=40), min_size=1, max_size=6))
+@settings(deadline=None)
+def test_texts_judged_together_allow_the_same_grams_as_one_by_one(steps):
+    density, texts = shared_grams.Density(4, 15, 0.2), [np.cumsum(each) for each in steps]
+    together = density.allows_each(np.concatenate(texts), np.concatenate([text == text[0] for text in texts]))
+    assert together.tolist() == [allowed for text in texts for allowed in density.allows(text)]
+
+
+def test_an_alignment_does_not_search_where_no_passage_could_end(monkeypatch):
+    points, wavefront = [], chaining._wavefront
+    monkeypatch.setattr(chaining, "_wavefront", lambda *given: (points.append(at) or at for at in wavefront(*given)))
+    ours, theirs = ([*range(own, own + 80), *range(60), *range(own + 80, own + 160)] for own in (1000, 2000))
+    assert list(chaining.align_chain([Match(90, 90, 6)], ours, theirs, 0.2)) == [(80, 140, 80, 140, 0)]
+    assert len(points) < 10
+
+
 def test_more_shuffle_partitions_do_not_splinter_the_shared_grams(spark, monkeypatch):
     writer, rows = Writer(), []
     texts = keyed_texts(documents(spark, enumerate([writer.text(100) for _ in range(100)] * 2)))
