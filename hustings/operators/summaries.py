rank_interval_sentences: weigh words where their lines land

Symptom: rank_interval_sentences shuffled 100 MB for 47 MB of posts, and daily_briefing, which ranks every piece the same way, 322 MB.
Evidence: Sentences were spread by their text, so 2.5 million word rows (38 MB) were shuffled to find weights, the weights were broadcast (218 MB), and sentences moved three times (22, 25 and 11 MB).
Fix: Shuffle the lines once by interval and weigh, score and rank them in place; an interval too large for a task is split into shards that exchange word counts and their best sentences.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 588 -> 441 s, shuffle 2.10 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 419 -> 118 MB; at 6 GB of input CPU 2350 -> 1564 s, shuffle 11.63 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 579 -> 239 MB; with hot keys, at 1 GB of input CPU 605 -> 425 s, shuffle 2.10 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 419 -> 118 MB.

@@ -1,38 +1,44 @@
 """Offline summaries of what was said, chosen from the posts' own sentences."""
 
+import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hustings.functions.figures import total
 from hustings.functions.text import content_words, sentences
 from hustings.operators.digests import ARRIVAL_ORDER, gather
-from hustings.scale.joins import Lookup
-from hustings.scale.lineage import materialize
+from hustings.scale.joins import Lookup, hot_key_limit, shuffle_partitions
+from hustings.scale.lineage import materialize, materialize_measured
 from hustings.scale.ordering import top_k
 
 SUMMARY_SENTENCES = 3
 
 _INTERVAL = ("window_start",)
 _PIECE = ("window_start", "piece_no")
+# The shortest word and the character after it, which turns a limit on rows of words into one on text.
+_CHARACTERS_PER_WORD = 5
+# Text grows severalfold as it becomes a row per word, so it may take more tasks than a shuffle usually has.
+_TASKS_PER_PARTITION = 4
 
 
 def rank_sentences(lines: DataFrame, k: int = SUMMARY_SENTENCES, by: Sequence[str] = _INTERVAL) -> DataFrame:
     """Each interval's ``k`` distinct sentences that best cover its frequent words, after Luhn (1958).
 
     A word weighs as much as it occurs in the interval, or other ``by`` group, and a sentence scores the weights of
-    its distinct words. Words are joined by sentence id, so a long sentence is not shuffled again with each of them.
+    its distinct words. Lines are shuffled whole, and their words are weighed in the task where they land. A group
+    too large for one task is split into shards, which exchange their word counts and their best sentences.
     """
-    said = lines.select(*by, F.explode(sentences("line")).alias("sentence"))
-    distinct = said.groupBy(*by, "sentence").agg(F.count("*").alias("copies"))
-    described = {"id": F.monotonically_increasing_id(), "words": content_words("sentence")}
-    distinct = materialize(distinct.withColumns(described))
-    uses = distinct.select(*by, "copies", F.explode("words").alias("word"))
-    weights = Lookup(uses.groupBy(*by, "word").agg(F.sum("copies").alias("weight")), [*by, "word"])
-    covered = distinct.select(*by, "id", F.explode(F.array_distinct("words")).alias("word"))
-    scores = weights.attach(covered).groupBy("id").agg(F.sum("weight").alias("score"))
-    scored = distinct.select("id", *by, "sentence").join(scores, "id", "left").fillna(0, ["score"])
-    return top_k(scored, by, [F.desc("score"), "sentence"], k).select(*by, "position", "sentence", "score")
+    lines, tasks = _in_shards(lines, by)
+    shard = [*by, "shard"]
+    elsewhere = _uses_in_other_shards(_word_uses(lines.where(F.col("shards") > 1), by, tasks), by)
+    # Both sides are partitioned alike, so the union keeps every shard in one task.
+    uses = _word_uses(lines, by, tasks).unionByName(elsewhere.repartition(tasks, *shard), allowMissingColumns=True)
+    candidates = _best_distinct(_scored_sentences(uses, shard), shard, k)
+    return _best_distinct(candidates, by, k)
 
 
 def extractive_summaries(lines: DataFrame, k: int = SUMMARY_SENTENCES) -> DataFrame:
@@ -51,3 +57,54 @@ def _with_summary(rows: DataFrame, ranked: DataFrame, by: Sequence[str]) -> Data
     best_first = F.sort_array(F.collect_list(F.struct("position", "sentence")))["sentence"]
     chosen = ranked.groupBy(*by).agg(F.array_join(best_first, "\n").alias("summary"))
     return rows.join(chosen, list(by), "left").fillna("", ["summary"])
+
+
+def _in_shards(lines: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The lines with their ``shard`` among their group's ``shards``, and how many tasks their text needs."""
+    shard_length = _CHARACTERS_PER_WORD * hot_key_limit(lines.sparkSession)
+    length = total(F.char_length("line"))
+    keyed = lines.select(*by, "line", F.xxhash64(*by).alias("_group"), F.monotonically_increasing_id().alias("_row"))
+    keyed, size = materialize_measured(keyed, length=length)
+    groups = keyed.groupBy("_group").agg(F.least(F.ceil(length / shard_length), F.count("line")).alias("shards"))
+    counted = Lookup(groups.where(F.col("shards") > 1), ["_group"]).attach(keyed, "left").fillna(1, ["shards"])
+    sharded = counted.select(*by, "line", "shards", F.pmod(F.xxhash64("_row"), "shards").alias("shard"))
+    tasks = min(math.ceil(size["length"] / shard_length), _TASKS_PER_PARTITION * shuffle_partitions(lines.sparkSession))
+    return sharded, max(tasks, 1)
+
+
+def _word_uses(lines: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
+    """A row per use of a ``word``, with the ``id`` of its sentence, partitioned by shard.
+
+    Only a sentence's first row carries its text, so a long one is not sorted again with each of its words. A sentence
+    without words has one row too. That row counts as no use, and neither does any under a null key.
+    """
+    said = lines.repartition(tasks, *by, "shard").select(*by, "shard", F.explode(sentences("line")).alias("sentence"))
+    said = said.withColumns({"id": F.monotonically_increasing_id(), "words": content_words("sentence")})
+    each_word = F.inline(F.arrays_zip("words", F.array("sentence"))).alias("word", "sentence")
+    is_use = reduce(operator.and_, [F.col(name).isNotNull() for name in (*by, "word")])
+    return said.select(*by, "shard", "id", each_word).withColumn("uses", is_use.cast("bigint"))
+
+
+def _uses_in_other_shards(uses: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For the words of each shard, their ``uses`` in the rest of its group."""
+    own = uses.groupBy(*by, "shard", "word").agg(F.sum("uses").alias("uses"))
+    in_group = F.sum("uses").over(Window.partitionBy("word", *by))
+    return own.withColumn("uses", in_group - F.col("uses")).where(F.col("uses") > 0)
+
+
+def _scored_sentences(uses: DataFrame, shard: Sequence[str]) -> DataFrame:
+    """Every ``sentence`` with its ``score``. Rows without a sentence's ``id`` only add to their word's weight."""
+    same_word = Window.partitionBy("word", *shard).orderBy("id")
+    weight = F.sum("uses").over(same_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    repeated = F.lag("id").over(same_word) == F.col("id")
+    weighed = uses.withColumn("weight", F.when(repeated, 0).otherwise(weight)).where(F.col("id").isNotNull())
+    score = F.sum("weight").over(Window.partitionBy("id", *shard))
+    return weighed.select(*shard, "sentence", score.alias("score")).where(F.col("sentence").isNotNull())
+
+
+def _best_distinct(scored: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` best distinct sentences. Copies sort side by side, so one sort drops them and ranks the rest."""
+    best_first = [F.desc("score"), "sentence"]
+    paired = scored.withColumn("previous", F.lag("sentence").over(Window.partitionBy(*by).orderBy(*best_first)))
+    distinct = paired.where(~F.col("sentence").eqNullSafe(F.col("previous")))
+    return top_k(distinct, by, best_first, k).select(*by, "position", "sentence", "score")

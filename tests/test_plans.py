@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 
 from hustings.operators.messages import pack_lines
 from hustings.operators.rankings import top_lists
+from hustings.operators.summaries import rank_sentences
 from hustings.plans import engagement, mentions, messages, rankings, text
+from hustings.scale.joins import HOT_KEY_ROWS_SETTING
+from hustings.session import configured
 from hustings.sources.tables import Tables
 
 
@@ -15,6 +18,13 @@ def plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_keys(result: DataFrame) -> list[list[str]]:
+    """The columns of every shuffle by key that computing ``result`` takes, the last shuffle first."""
+    result.collect()
+    as_run = plan(result).partition("== Initial Plan ==")[0]
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", as_run)]
+
+
 def test_engagement_totals_read_four_columns_and_shuffle_only_sums(spark, awkward_dir):
     steps = plan(engagement.engagement_totals(spark, awkward_dir))
     assert "ReadSchema: struct<title:string,selftext:string,score:bigint,num_comments:bigint>" in steps
@@ -50,3 +60,17 @@ def test_vectorising_shuffles_only_to_find_each_posts_last_delivery(spark, awkwa
 def test_envelopes_are_packed_without_a_shuffle(spark):
     lines = spark.range(0, 100, 1, 4).selectExpr("id AS msg_id", "'Arden' AS entity", "string(id) AS line")
     assert "Exchange" not in plan(pack_lines(lines, ["msg_id"]))
+
+
+def test_ranking_sentences_shuffles_lines_and_then_candidates_but_no_words(spark):
+    lines = spark.range(0, 400, 1, 4).selectExpr("id % 40 AS key", "concat('Harbour vote ', id) AS line")
+    with configured(spark, {HOT_KEY_ROWS_SETTING: "100"}):
+        assert shuffle_keys(rank_sentences(lines, by=["key"])) == [["key"], ["key", "shard"]]
+
+
+def test_the_shards_of_a_busy_interval_exchange_only_counts_of_words(spark):
+    lines = spark.range(0, 400, 1, 4).selectExpr("id % 2 AS key", "concat('Harbour vote ', id) AS line")
+    with configured(spark, {HOT_KEY_ROWS_SETTING: "100"}):
+        ranked = rank_sentences(lines, by=["key"])
+        assert [keys for keys in shuffle_keys(ranked) if keys != ["key", "shard"]] == [["key"], ["word", "key"]]
+    assert re.search(r"Exchange hashpartitioning\(word.*\n.*HashAggregate", plan(ranked))

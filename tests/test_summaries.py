@@ -15,7 +15,10 @@ import pytest
 from hustings.job import Settings
 from hustings.operators.model_summaries import PermanentFailure, Summariser
 from hustings.operators.pieces import split_into_pieces
+from hustings.operators.summaries import rank_sentences
 from hustings.plans import summaries, summaries_sql
+from hustings.scale.joins import HOT_KEY_ROWS_SETTING
+from hustings.session import configured
 from hustings.sources import answer_store
 from hustings.sources.chat import ChatModel
 from tests import awkward
@@ -60,6 +63,39 @@ def best_sentences(text):
     return "\n".join(sentence for _, sentence in ranked[:3])
 
 
+def test_ranking_takes_copies_and_null_empty_or_wordless_lines(spark, either_scale):
+    lines = {
+        1: ["Harbour vote. Vote VOTE now!", "Harbour vote.", "Harbour vote.", None, "", " \r\n", "So be it"],
+        2: [None, ""],
+        3: ["d. c. b. a. a."],
+        None: ["Harbour vote. Budget vote.", "Harbour vote."],
+    }
+    rows = spark.createDataFrame([(key, line) for key in lines for line in lines[key]], "key int, line string")
+    expected = [
+        *[(1, 1, "Harbour vote.", 8), (1, 2, "Vote VOTE now!", 5), (1, 3, "So be it", 0)],
+        *[(3, 1, "a.", 0), (3, 2, "b.", 0), (3, 3, "c.", 0)],
+        *[(None, 1, "Budget vote.", 0), (None, 2, "Harbour vote.", 0)],
+    ]
+    assert_same_rows(rank_sentences(rows, by=["key"]), expected)
+    assert_same_rows(rank_sentences(rows.limit(0), by=["key"]), [])
+
+
+@pytest.mark.parametrize("hot_key_rows", ["100", "1000000"], ids=["split", "whole"])
+def test_a_busy_interval_is_ranked_by_the_words_of_all_its_lines(spark, hot_key_rows):
+    draw = random.Random(0)
+    vocabulary = [f"word{number}" for number in range(200)]
+    sayings = [" ".join(draw.choices(vocabulary, k=6)) for _ in range(80)]
+    lines = {at(minutes=2 * place): draw.choices(sayings, k=size) for place, size in enumerate([400, 60, 5])}
+    expected = []
+    for start, said in lines.items():
+        weights = Counter(" ".join(said).split())
+        ranked = sorted((-sum(map(weights.get, set(each.split()))), each) for each in set(said))
+        expected += [(start, position, each, -score) for position, (score, each) in enumerate(ranked[:3], 1)]
+    rows = [(start, line) for start in lines for line in lines[start]]
+    with configured(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        assert_same_rows(rank_sentences(spark.createDataFrame(rows, "window_start timestamp, line string")), expected)
+
+
 def test_without_a_chat_model_a_summary_depends_on_all_the_text(spark, tmp_path):
     titles = ["Arden waves", *[f"Arden backs the harbour budget, part {part}" for part in "abc"]]
     folder = write_tables(tmp_path, submissions=[post(*each) for each in enumerate(titles)], **SETUP)
