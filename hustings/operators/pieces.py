daily_briefing: number pieces without moving their text

Symptom: daily_briefing still shuffled 98 MB for 47 MB of posts once words were weighed in place (322 MB before that).
Evidence: All relevant text moved twice only to be given numbers: 20 MB to join the starts of 4 blocks, and 16 MB to number each day's pieces in one task.
Fix: Attach the block starts, one row per million characters of a long hour, through the size-checked Lookup; number a day's pieces by their keys alone and join the numbers to the text where it already lies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 816 -> 623 s, shuffle 3.70 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 136 MB; at 6 GB of input CPU 3054 -> 2134 s, shuffle 25.33 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 872 -> 185 MB; with hot keys, at 1 GB of input CPU 936 -> 591 s, shuffle 3.70 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 136 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.times import floor_time
 from hustings.operators.digests import each_ended
+from hustings.scale.joins import Lookup
 from hustings.scale.lineage import materialize_measured
 from hustings.scale.ordering import number_rows, running_sum, scan
 
@@ -37,7 +38,8 @@ def split_into_pieces(
     fresh = {"fill": limit, "pieces_before": 0}
     if layout["last"]:
         of_long_intervals = blocks.where(F.element_at("lines.end", -1) >= limit * pieces_per_block)
-        blocks = blocks.join(_block_starts(of_long_intervals, limit), ["window_start", "block"], "left").fillna(fresh)
+        starts = Lookup(_block_starts(of_long_intervals, limit), ["window_start", "block"])
+        blocks = starts.attach(blocks, "left").fillna(fresh)
     else:
         blocks = blocks.withColumns({name: F.lit(value) for name, value in fresh.items()})
 
@@ -54,10 +56,16 @@ def split_into_pieces(
 
 
 def renumbered_within(pieces: DataFrame, seconds: int) -> DataFrame:
-    """The same pieces in the same order, as those of longer intervals of ``seconds``."""
-    placed = pieces.withColumn("longer", floor_time("window_start", seconds))
-    numbered = number_rows(placed, ["window_start", "piece_no"], "place", by=["longer"])
-    return numbered.select("longer", "place", "n_posts", "text").toDF("window_start", "piece_no", "n_posts", "text")
+    """The same pieces in the same order, as those of longer intervals of ``seconds``.
+
+    ``pieces`` are read twice: their keys are numbered alone and joined back. ``split_into_pieces`` leaves the text
+    partitioned by those keys, so it is neither shuffled again nor gathered in one task per longer interval.
+    """
+    key = ["window_start", "piece_no"]
+    placed = pieces.select(*key, floor_time("window_start", seconds).alias("longer"))
+    numbered = pieces.join(number_rows(placed, key, "place", by=["longer"]), key, "left")
+    # Pieces without a time match nothing, and keep their numbers.
+    return numbered.select("longer", F.coalesce("place", "piece_no"), "n_posts", "text").toDF(*key, "n_posts", "text")
 
 
 def _block_starts(blocks: DataFrame, limit: int) -> DataFrame:

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from hustings.functions.times import DAY
 from hustings.operators.messages import pack_lines
+from hustings.operators.pieces import renumbered_within, split_into_pieces
 from hustings.operators.rankings import top_lists
 from hustings.operators.summaries import rank_sentences
 from hustings.plans import engagement, mentions, messages, rankings, text
@@ -74,3 +76,11 @@ def test_the_shards_of_a_busy_interval_exchange_only_counts_of_words(spark):
         ranked = rank_sentences(lines, by=["key"])
         assert [keys for keys in shuffle_keys(ranked) if keys != ["key", "shard"]] == [["key"], ["word", "key"]]
     assert re.search(r"Exchange hashpartitioning\(word.*\n.*HashAggregate", plan(ranked))
+
+
+def test_numbering_pieces_shuffles_their_text_neither_by_block_nor_by_day(spark, capsys):
+    lines = spark.range(0, 400, 1, 4).selectExpr("timestamp_seconds(id % 2 * 3600) window_start", "id", "'Arden' line")
+    renumbered_within(split_into_pieces(lines, ["id"], limit=40, pieces_per_block=3), DAY).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    # "buf" holds the lines that are being collected into a piece.
+    assert re.findall(r"\b(lines|buf|text)#", " ".join(shuffled)) == ["buf"]

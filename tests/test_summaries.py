@@ -12,9 +12,10 @@ from pathlib import Path
 
 import pytest
 
+from hustings.functions.times import DAY
 from hustings.job import Settings
 from hustings.operators.model_summaries import PermanentFailure, Summariser
-from hustings.operators.pieces import split_into_pieces
+from hustings.operators.pieces import renumbered_within, split_into_pieces
 from hustings.operators.summaries import rank_sentences
 from hustings.plans import summaries, summaries_sql
 from hustings.scale.joins import HOT_KEY_ROWS_SETTING
@@ -192,6 +193,25 @@ def test_pieces_filled_block_by_block_equal_pieces_filled_in_one_pass(spark, eit
     assert_same_rows(split_into_pieces(rows, ["place"], 40, pieces_per_block), pieces)
 
 
+def test_a_days_pieces_are_numbered_through_copies_empty_lines_and_null_times(spark, either_scale):
+    lines = {
+        at(hours=1): [(1, "one"), (1, "one"), (2, "two"), (3, ""), (4, "far too long")],
+        at(hours=5): [(5, "five"), (6, "six")],
+        at(hours=25): [(7, "seven")],
+        None: [(8, "eight"), (9, "nine")],
+    }
+    rows = [(hour, *line) for hour in lines for line in lines[hour]]
+    rows = spark.createDataFrame(rows, "window_start timestamp, place int, line string")
+    texts = {
+        at(): ["one\none\n", "two\n\n", "far too long\n", "five\n", "six\n"],
+        at(days=1): ["seven\n"],
+        None: ["eight\n", "nine\n"],
+    }
+    expected = [(day, place, text.count("\n"), text) for day in texts for place, text in enumerate(texts[day], 1)]
+    assert_same_rows(renumbered_within(split_into_pieces(rows, ["place"], 8, 1), DAY), expected)
+    assert_same_rows(renumbered_within(split_into_pieces(rows.limit(0), ["place"], 8, 1), DAY), [])
+
+
 def test_the_chat_client_retries_only_what_can_succeed(monkeypatch):
     statuses, requests = [429, 503, 200, 400], []
 
