@@ -11,6 +11,7 @@ from hustings.scale.graphs import ITERATIONS_PER_CHECKPOINT, Propagation, connec
 from hustings.scale.joins import Lookup
 from hustings.scale.lineage import materialize, materialize_measured
 from hustings.scale.ordering import order_statistics
+from hustings.session import COLLECT_BY_SORTING, configured
 
 AUTHORITY_ITERATIONS = 20
 
@@ -61,16 +62,22 @@ def domain_lean(mentions: DataFrame, min_posts: int = 3) -> DataFrame:
 
 
 def link_spread(posts: DataFrame) -> DataFrame:
-    """For every web address posted more than once: where it first appeared, how far it went and for how long."""
+    """For every web address posted more than once: where it first appeared, how far it went and for how long.
+
+    Communities are counted as a set, since a distinct count would shuffle every address twice. Each task reduces its
+    own posts first and holds one set at a time, which has a community once however often the address was posted there.
+    """
     linking = posts.where(F.col("url").contains("http://") | F.col("url").contains("https://"))
     spread = linking.groupBy("url").agg(
         F.count("*").alias("posts"),
-        F.count_distinct("community").alias("communities"),
+        F.size(F.collect_set("community")).cast("bigint").alias("communities"),
         F.min(F.struct("created_at", "post_id", "community")).alias("first"),
         F.max("created_at").alias("last_at"),
         total("score").alias("upvotes"),
     )
-    return spread.where(F.col("posts") >= 2).select(
+    with configured(posts.sparkSession, COLLECT_BY_SORTING):
+        repeated = materialize(spread.where(F.col("posts") >= 2))
+    return repeated.select(
         "url",
         "posts",
         "communities",

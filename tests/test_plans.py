@@ -10,7 +10,7 @@ from hustings.operators.messages import pack_lines
 from hustings.operators.pieces import renumbered_within, split_into_pieces
 from hustings.operators.rankings import top_lists
 from hustings.operators.summaries import rank_sentences
-from hustings.plans import engagement, mentions, messages, rankings, text
+from hustings.plans import engagement, links, mentions, messages, rankings, text
 from hustings.scale.joins import HOT_KEY_ROWS_SETTING
 from hustings.session import configured
 from hustings.sources.tables import Tables
@@ -84,3 +84,16 @@ def test_numbering_pieces_shuffles_their_text_neither_by_block_nor_by_day(spark,
     shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     # "buf" holds the lines that are being collected into a piece.
     assert re.findall(r"\b(lines|buf|text)#", " ".join(shuffled)) == ["buf"]
+
+
+def test_links_are_reduced_in_each_task_and_shuffled_once_by_address(spark, awkward_dir, monkeypatch):
+    def planned(rows):
+        steps.append(plan(rows))
+        return rows
+
+    steps = []
+    monkeypatch.setattr("hustings.operators.links.materialize", planned)
+    planned(links.link_spread(spark, awkward_dir))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", steps[0]) == ["url", "post_id"]
+    assert re.search(r"Exchange hashpartitioning\(url.*\n.*SortAggregate.*partial_count", steps[0])
+    assert spark.conf.get("spark.sql.execution.useObjectHashAggregateExec") == "true"
